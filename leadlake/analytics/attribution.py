@@ -8,6 +8,7 @@ from leadlake.operators.joins import lookup
 from leadlake.operators.latest import union_by_name
 from leadlake.operators.markov import expected_visits
 from leadlake.operators.sequence import FirstKnown, LastKnown, Neighbor, RunningSum, scan
+from leadlake.operators.slicing import Cuts, settled
 from leadlake.plans.facts import paying_users, successful_payments
 from leadlake.runtime import materialize
 from leadlake.sources.lake import open_tables
@@ -47,7 +48,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         last_campaign=LastKnown("campaign_id"),
     )
     share = F.try_divide("net_revenue", "touch_count")
-    timeline = scan(counted, "user_id", order, cuts, owed=RunningSum(share, backward=True))
+    timeline = scan(settled(counted, cuts), "user_id", order, cuts, owed=RunningSum(share, backward=True))
 
     def credit(campaign: str, **amounts: Column) -> Column:
         kinds = {"first_touch": "bigint", "last_touch": "bigint", "linear_credit": "double"}
@@ -76,8 +77,9 @@ def campaign_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     contacts = lookup(touches(tables), paying_users(tables).select("user_id", "first_paid_at"), "user_id")
-    journeys = tables.settled(contacts.where("first_paid_at IS NULL OR activity_date <= first_paid_at"), "activities")
-    visits = expected_visits(_step_probabilities(journeys, tables))
+    cuts = tables.cuts("user_id", "activities")
+    journeys = settled(contacts.where("first_paid_at IS NULL OR activity_date <= first_paid_at"), cuts)
+    visits = expected_visits(_step_probabilities(journeys, cuts))
 
     origin, target = F.col("origin"), F.col("target")
     base = F.lit(visits.where((origin == START) & (target == PAID)).agg(total("weight")).first()[0])
@@ -106,13 +108,13 @@ def campaign_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _step_probabilities(journeys: DataFrame, tables: Tables) -> DataFrame:
+def _step_probabilities(journeys: DataFrame, cuts: Cuts | None) -> DataFrame:
     state = F.col("campaign_id").cast("string")
     linked = scan(
         journeys,
         "user_id",
         ["activity_date", "activity_id"],
-        tables.cuts("user_id", "activities"),
+        cuts,
         before=Neighbor("campaign_id"),
         after=Neighbor("campaign_id", backward=True),
     )

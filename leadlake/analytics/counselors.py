@@ -12,9 +12,10 @@ from leadlake.operators.history import START, version_starts
 from leadlake.operators.joins import lookup
 from leadlake.operators.quantiles import exact_median
 from leadlake.operators.ranking import dense_rank
-from leadlake.operators.slicing import find_cuts
+from leadlake.operators.slicing import find_cuts, settled
 from leadlake.plans.dimensions import assignment_events
 from leadlake.plans.facts import paying_users, successful_payments
+from leadlake.runtime import materialize
 from leadlake.sources.lake import open_tables
 from leadlake.sources.tables import Tables
 
@@ -24,9 +25,10 @@ _AT_PAYMENT = {"event_time": "payment_datetime", "event_id": "payment_id"}
 def with_counselor(payments: DataFrame, tables: Tables) -> DataFrame:
     """Add the counselor that the user had at each payment, since when, and their team and manager at that time."""
     by_user = tables.cuts("user_id", "payments", "opportunities")
-    assignments = version_starts(assignment_events(tables), "user_id", "effective_at", ["counselor_id"], by_user)
+    events = settled(assignment_events(tables), by_user)
+    assignments = settled(version_starts(events, "user_id", "effective_at", ["counselor_id"], by_user), by_user)
     assigned = as_of_join(
-        payments,
+        settled(payments, by_user),
         assignments.withColumnRenamed(START, "assigned_since"),
         key="user_id",
         state_time="assigned_since",
@@ -34,7 +36,9 @@ def with_counselor(payments: DataFrame, tables: Tables) -> DataFrame:
         cuts=by_user,
         **_AT_PAYMENT,
     )
-    assigned = tables.settled(assigned, "payments")
+    if tables.is_large("payments"):
+        # No stored table tells how payments are distributed over counselors, so these rows are sampled too.
+        assigned = materialize(assigned)
     return as_of_join(
         assigned,
         tables.versions("counselors", "team_name", "manager_name"),
@@ -66,7 +70,7 @@ def point_in_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         **_AT_PAYMENT,
     )
     return (
-        with_counselor(tables.settled(located, "payments", "users"), tables)
+        with_counselor(located, tables)
         .groupBy(or_unknown("city").alias("city"), or_unknown("team_name").alias("team_name"))
         .agg(
             F.count("*").alias("payment_count"),

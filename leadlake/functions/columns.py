@@ -11,6 +11,11 @@ def column(value: ColumnLike) -> Column:
     return value if isinstance(value, Column) else F.col("`" + value.replace("`", "``") + "`")
 
 
+def computed_once(value: Column) -> Column:
+    """The value behind a generator. Spark would otherwise copy a costly expression into every later filter."""
+    return F.explode(F.array(value))
+
+
 def or_zero(value: ColumnLike) -> Column:
     return F.coalesce(value, F.lit(0))
 

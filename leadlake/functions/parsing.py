@@ -19,7 +19,8 @@ _SPELLINGS = {
 }
 _TRUE, _FALSE = ("true", "True", "TRUE", "1", "1.0"), ("false", "False", "FALSE", "0", "0.0")
 
-# Skips strings, integers and punctuation up to the next JSON number with a fraction or an exponent.
+# A quick test for a JSON number with a fraction or an exponent, and the exact search that skips strings.
+_FRACTION_VALUE = r'"\s*+:\s*+-?\d++[.eE]'
 _NEXT_FRACTION = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
@@ -57,7 +58,8 @@ def json_fields(line: ColumnLike) -> Column:
     5000000780.0 into 5.00000078E9, so those are quoted first. And it ignores whatever follows the first
     value, so the line is parsed inside an array that must go on with a known end mark.
     """
-    spelled = F.regexp_replace(line, _NEXT_FRACTION, '$1"$2"')
+    line = column(line)
+    spelled = F.when(line.rlike(_FRACTION_VALUE), F.regexp_replace(line, _NEXT_FRACTION, '$1"$2"')).otherwise(line)
     framed = F.concat(F.lit("["), spelled, F.lit(f',{{"{_END_MARK}":""}}]'))
     parsed = F.from_json(framed, "array<map<string,string>>", _STRICT_JSON)
 

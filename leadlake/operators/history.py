@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.sequence import Neighbor, scan
-from leadlake.operators.slicing import Cuts
+from leadlake.operators.slicing import Cuts, settled
 
 START, END = "effective_start_date", "effective_end_date"
 
@@ -21,7 +21,7 @@ def version_starts(observations: DataFrame, key: str, time: str, tracked: Sequen
 
 def type2_history(observations: DataFrame, key: str, time: str, tracked: Sequence[str], cuts: Cuts | None) -> DataFrame:
     """One row per version, valid from its start up to the next one's. The last version is open and active."""
-    starts = version_starts(observations, key, time, tracked, cuts)
+    starts = settled(version_starts(observations, key, time, tracked, cuts), cuts)
     closed = scan(starts, key, [START], cuts, **{END: Neighbor(START, backward=True)})
     return closed.withColumn("is_active", F.col(END).isNull())
 

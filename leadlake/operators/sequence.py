@@ -105,7 +105,7 @@ class Neighbor(Measure):
         return (F.lead if self.backward else F.lag)(self.value).over(rows.window())
 
     def corrected(self, rows, carried):
-        at_edge = Neighbor(SLICE, self.backward).within(rows).isNull() & F.col(SLICE).isNotNull()
+        at_edge = Neighbor(SLICE, self.backward).within(rows).isNull()
         return F.when(at_edge, carried).otherwise(self.within(rows))
 
 
@@ -118,9 +118,8 @@ def scan(rows: DataFrame, key: str, order: Sequence[str], cuts: Cuts | None, **m
         whole_keys = _Ordering([key], order)
         return rows.withColumns({name: measure.within(whole_keys) for name, measure in measures.items()})
 
-    sliced = cuts.apply(rows, key, order)
     summaries = (
-        sliced.where(F.col(SLICE).isNotNull())
+        cuts.apply(rows, key, order, crowded_only=True)
         .groupBy(F.col(key).alias("_carry_key"), F.col(SLICE).alias("_carry_slice"))
         .agg(*[measure.summary(F.struct(*order)).alias(f"_carry_{name}") for name, measure in measures.items()])
     )
@@ -135,7 +134,8 @@ def scan(rows: DataFrame, key: str, order: Sequence[str], cuts: Cuts | None, **m
     same_slice = F.col(key).eqNullSafe(F.col("_carry_key")) & (F.col(SLICE) == F.col("_carry_slice"))
     in_slice = _Ordering([key, SLICE], order)
     return (
-        sliced.join(F.broadcast(carries), same_slice, "left")
+        cuts.apply(rows, key, order)
+        .join(F.broadcast(carries), same_slice, "left")
         .withColumns({name: measure.corrected(in_slice, F.col(f"_carry_{name}")) for name, measure in measures.items()})
         .drop(SLICE, *carries.columns)
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadlake.functions.columns import computed_once
 from leadlake.runtime import materialize
 
 SLICE_ROWS_SETTING = "spark.leadlake.sliceRows"
@@ -37,20 +38,25 @@ class Cuts:
     longest: int
     width: int
 
-    def apply(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-        """Add the `SLICE` number: null for ordinary keys, else the count of cuts at or before the row."""
+    def apply(self, rows: DataFrame, key: str, order: Sequence[str], crowded_only: bool = False) -> DataFrame:
+        """Add the `SLICE` number: the count of its key's cuts at or before the row, so 0 for ordinary keys."""
         fields = [f"_{place}" for place in range(min(self.width, len(order)))]
         position = F.struct(*[F.col(name).alias(field) for name, field in zip(order, fields)])
         shortened = F.transform("_cuts", lambda cut: F.struct(*[cut[field].alias(field) for field in fields]))
         cuts = F.broadcast(self.table.withColumn("_cuts", shortened))
-        sliced = rows.join(cuts, F.col(key).eqNullSafe(F.col("_cut_key")), "left")
-        sliced = sliced.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+        sliced = rows.join(cuts, F.col(key).eqNullSafe(F.col("_cut_key")), "inner" if crowded_only else "left")
+        sliced = sliced.withColumn(SLICE, F.lit(0))
         # A binary search, unrolled into one projection per bit so that it stays in generated code.
         for bit in reversed(range(self.longest.bit_length())):
             probe = F.col(SLICE) + (1 << bit)
             passed = F.try_element_at("_cuts", probe) <= position
             sliced = sliced.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
-        return sliced.drop("_cut_key", "_cuts")
+        return sliced.select(*rows.columns, computed_once(F.col(SLICE)).alias(SLICE))
+
+
+def settled(rows: DataFrame, cuts: Cuts | None) -> DataFrame:
+    """Materialize costly rows if they are about to be sliced, which reads them twice."""
+    return materialize(rows) if cuts else rows
 
 
 def find_cuts(positions: DataFrame, row_count: int | None = None) -> Cuts | None:

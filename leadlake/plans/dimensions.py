@@ -12,7 +12,7 @@ from leadlake.operators.history import surrogate_key, type2_history
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import latest_per_key
 from leadlake.operators.sequence import Neighbor, scan
-from leadlake.operators.slicing import Cuts, find_cuts
+from leadlake.operators.slicing import Cuts, find_cuts, settled
 from leadlake.plans.silver import Cleaner
 from leadlake.runtime import cached
 from leadlake.sources.lake import Lake, open_tables
@@ -93,8 +93,7 @@ def assignment_events(tables: Tables) -> DataFrame:
     effective_at = F.coalesce(F.when(F.col("earlier").isNull(), F.col("created_at")), "updated_at")
     events = ordered.where("user_id IS NOT NULL").withColumn("effective_at", effective_at)
     decisive = latest_per_key(events, ["user_id", "effective_at"], ["opportunity_id", "updated_at"])
-    named = decisive.select("user_id", "effective_at", F.col("assigned_counselor_id").alias("counselor_id"))
-    return tables.settled(named, "opportunities")
+    return decisive.select("user_id", "effective_at", F.col("assigned_counselor_id").alias("counselor_id"))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +115,4 @@ def counselor_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which counselor each user had during which interval. A null counselor means that they had none."""
     tables = open_tables(spark, data_dir)
     cuts = tables.cuts("user_id", "opportunities")
-    return type2_history(assignment_events(tables), "user_id", "effective_at", ["counselor_id"], cuts)
+    return type2_history(settled(assignment_events(tables), cuts), "user_id", "effective_at", ["counselor_id"], cuts)

@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 
 from leadlake.entities import CAMPAIGN_FEED, FEEDS, PAYMENT_FEED, PAYMENTS, TIME, Feed
 from leadlake.functions import paths
-from leadlake.functions.columns import or_zero
+from leadlake.functions.columns import computed_once, or_zero
 from leadlake.functions.text import or_unknown
 from leadlake.functions.times import instant, to_local, utc_now
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import first_per_key, union_by_name
 from leadlake.runtime import cached, together
-from leadlake.sources.archive import Archive
 from leadlake.sources.errors import set_aside
 from leadlake.sources.json_lines import typed_fields, with_fields
-from leadlake.sources.lake import Lake
+from leadlake.sources.lake import Lake, open_tables
 from leadlake.sources.table import Table, by_key_range
-from leadlake.sources.tables import current_rows
+from leadlake.sources.tables import Tables, current_rows
 
 LINE = ("object_key", "line_no")
 
 
 def routed(rows: DataFrame) -> DataFrame:
     """Add the `decoded_key` of each `object_key`, and its `feed` if it has one."""
-    return rows.withColumn("decoded_key", paths.decoded_key("object_key")).withColumn("feed", paths.feed_of("decoded_key"))
+    decoded = rows.withColumn("decoded_key", computed_once(paths.decoded_key("object_key")))
+    return decoded.withColumn("feed", paths.feed_of("decoded_key"))
 
 
 def parsed_lines(lines: DataFrame, *feeds: Feed) -> DataFrame:
@@ -180,35 +180,35 @@ def upsert_payments(lake: Lake, candidates: DataFrame) -> None:
         payments.rewrite(partitions, winners.join(counts, PAYMENTS.key))
 
 
-def _rebuild_mirror(lake: Lake, archive: Archive, feed: Feed) -> DataFrame:
-    with cached(typed_records(feed, parsed_lines(archive.feed_lines(), feed))) as records:
+def _rebuild_mirror(lake: Lake, tables: Tables, feed: Feed) -> DataFrame:
+    with cached(typed_records(feed, parsed_lines(tables.feed_lines(), feed))) as records:
         return mirror(lake, feed).overwrite(latest_per_file(feed, records))
 
 
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's latest record within each landed file, with UNKNOWN for a missing mode or currency."""
-    rows = _rebuild_mirror(Lake.scratch(spark), Archive(spark, data_dir), PAYMENT_FEED)
+    rows = _rebuild_mirror(Lake.scratch(spark), open_tables(spark, data_dir), PAYMENT_FEED)
     return rows.drop("decoded_key", "arrived_at")
 
 
 def silver_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's latest record within each landed file, by `updated_at` or else by `start_date`."""
-    rows = _rebuild_mirror(Lake.scratch(spark), Archive(spark, data_dir), CAMPAIGN_FEED)
+    rows = _rebuild_mirror(Lake.scratch(spark), open_tables(spark, data_dir), CAMPAIGN_FEED)
     return rows.drop("decoded_key", "arrived_at")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines of feed files that are not records, and return them as stored."""
-    with cached(bad_lines(parsed_lines(Archive(spark, data_dir).feed_lines()))) as lines:
+    with cached(bad_lines(parsed_lines(open_tables(spark, data_dir).feed_lines()))) as lines:
         return set_aside(lines, Lake.scratch(spark).errors_root, LINE)
 
 
 def feed_merge_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current payments with those of all landed files merged in, and which side each winner came from."""
-    lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    known = current_rows(PAYMENTS, archive.raw(PAYMENTS.name), *PAYMENTS.attributes)
+    lake, tables = Lake.scratch(spark), open_tables(spark, data_dir)
+    known = current_rows(PAYMENTS, tables.raw(PAYMENTS.name), *PAYMENTS.attributes)
     _, landed = together(
-        spark, table=lambda: upsert_payments(lake, known), files=lambda: _rebuild_mirror(lake, archive, PAYMENT_FEED)
+        spark, table=lambda: upsert_payments(lake, known), files=lambda: _rebuild_mirror(lake, tables, PAYMENT_FEED)
     )
     upsert_payments(lake, landed)
     return merged_payments(lake).read().select(*PAYMENTS.columns, "origin", "candidate_count")

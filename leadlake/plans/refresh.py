@@ -12,15 +12,14 @@ from leadlake.entities import DATABASE_TABLES, ENTITIES, TIME, Entity
 from leadlake.operators.latest import union_by_name
 from leadlake.plans.silver import RULES, merge_into_silver
 from leadlake.runtime import cached, for_each, small_frame
-from leadlake.sources import bronze_csv, json_lines
+from leadlake.sources import bronze_csv
 from leadlake.sources.bronze_csv import FILE, RAW_KEY
 from leadlake.sources.lake import Lake
 from leadlake.sources.table import Table
-from leadlake.streaming.runner import file_stream, new_paths, start_batches
+from leadlake.streaming.runner import FILES_PER_BATCH, bronze_stream, file_stream, new_paths, start_batches
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 50_000
 ACCEPTED = "ACCEPTED"
 
 _REPORT_SCHEMA = (
@@ -54,7 +53,6 @@ def follow_bronze(
     spark, entity = lake.spark, ENTITIES.get(name)
     tally = Counter() if tally is None else tally
     checkpoint = f"{lake.silver_root}/_checkpoints/{name}"
-    reader = file_stream(spark, files_per_batch)
 
     def absorb(rows: DataFrame, label: str) -> None:
         with cached(rows):
@@ -64,10 +62,10 @@ def follow_bronze(
         absorb(bronze_csv.read_files(spark, [row.path for row in listing.collect()], entity), label)
 
     if entity and entity.is_feed:
-        records = json_lines.extracted_rows(entity, json_lines.read_lines(reader, lake.bronze(name)))
-        return start_batches(records, checkpoint, absorb, every)
+        return start_batches(bronze_stream(lake, name, files_per_batch), checkpoint, absorb, every)
     # A CSV stream has one fixed header, so the stream supplies only the names of at most `files_per_batch` files.
-    return start_batches(new_paths(reader, lake.bronze(name), "*.csv"), checkpoint, absorb_files, every)
+    paths = new_paths(file_stream(spark, files_per_batch), lake.bronze(name), "*.csv")
+    return start_batches(paths, checkpoint, absorb_files, every)
 
 
 def verdict(entity: Entity, raw_key: Column) -> Column:

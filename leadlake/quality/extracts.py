@@ -63,10 +63,11 @@ def source_deletes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("table_name", F.col("extracted_at").alias("last_seen_at"), next_load.alias("missing_since"))
         .dropna()
     )
+    loads = F.collect_set("extracted_at")
     sightings = (
         rows.dropna()
-        .groupBy("table_name", "key_id")
-        .agg(F.max("extracted_at").alias("last_seen_at"), F.count_distinct("extracted_at").alias("loads_seen"))
+        .groupBy("key_id", "table_name")
+        .agg(F.array_max(loads).alias("last_seen_at"), F.size(loads).cast("bigint").alias("loads_seen"))
     )
     vanished = lookup(sightings, followed_loads, ["table_name", "last_seen_at"], "inner")
     return vanished.select("table_name", "key_id", "last_seen_at", "missing_since", "loads_seen")

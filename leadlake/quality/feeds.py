@@ -8,11 +8,11 @@ from leadlake.functions.parsing import read_value
 from leadlake.operators.joins import lookup
 from leadlake.plans.feeds import LINE, parsed_lines
 from leadlake.runtime import materialize
-from leadlake.sources.archive import Archive
+from leadlake.sources.lake import open_tables
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_lines(Archive(spark, data_dir).feed_lines()).where("fields IS NOT NULL")
+    return parsed_lines(open_tables(spark, data_dir).feed_lines()).where("fields IS NOT NULL")
 
 
 def feed_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

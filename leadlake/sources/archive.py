@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.entities import ENTITIES, ddl
+from leadlake.runtime import on_all_cores
 from leadlake.sources.files import Files
 from leadlake.sources.tables import Tables, current_rows, localize
 
@@ -38,5 +39,4 @@ class Archive(Tables):
         return localize(ENTITIES[name], self.raw(name))
 
     def feed_lines(self) -> DataFrame:
-        """The text of landed feed files, one row per line. A file announced twice has its lines twice."""
-        return self.spark.read.schema(FEED_LINES_SCHEMA).parquet(self.path("feed_lines"))
+        return on_all_cores(self.spark.read.schema(FEED_LINES_SCHEMA).parquet(self.path("feed_lines")))

@@ -8,8 +8,9 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leadlake.entities import LINEAGE, TEXT, TIME, Entity, ddl
@@ -26,7 +27,6 @@ RAW_KEY, FILE = "_raw_key", "_file"
 
 # A file whose values may hold line breaks cannot be split, so one task reads it whole.
 ROWS_PER_FILE = 500_000
-_HEADER_BYTES = 16_384
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -75,30 +75,35 @@ def read_files(spark: SparkSession, paths: Sequence[str], entity: Entity | None
     `run_id` comes from the path. A row that does not say when it was extracted gets its file's time.
     """
     kinds = entity.columns if entity else {}
-    frames = [_typed(_read_text(spark, header, files), kinds) for header, files in _by_header(spark, paths).items()]
+    frames = [_typed(_read_text(spark.read, header, files), kinds) for header, files in _by_header(spark, paths).items()]
     if not frames:
         return small_frame(spark, [], ddl({**kinds, **LINEAGE, RAW_KEY: TEXT, FILE: TEXT}))
     return union_by_name(frames)
 
 
+def read_stream(reader: DataStreamReader, folder: str, entity: Entity) -> DataFrame:
+    """A stream of the entity's exported rows. It fails on a file whose header is not the declared one."""
+    header = _Header((*entity.columns, "extracted_at"), "\n")
+    return _typed(_read_text(reader, header, folder), entity.columns).select(*entity.extracted_columns)
+
+
 def _by_header(spark: SparkSession, paths: Sequence[str]) -> dict[_Header, list[str]]:
     folders, groups = defaultdict(list), defaultdict(list)
     for path in sorted(paths):
         folders[path.rpartition("/")[0]].append(path)
     files = Files(spark, paths[0]) if paths else None
     for members in folders.values():
-        if start := next(filter(None, (files.head(path, _HEADER_BYTES) for path in members)), None):
-            line = start.partition(b"\n")[0].decode("utf-8-sig")
+        if line := next(filter(None, map(files.first_line, members)), b"").decode("utf-8-sig"):
             names = tuple(next(csv.reader([line])))
             groups[_Header(names, "\r\n" if line.endswith("\r") else "\n")] += members
     return groups
 
 
-def _read_text(spark: SparkSession, header: _Header, paths: list[str]) -> DataFrame:
+def _read_text(reader: DataFrameReader | DataStreamReader, header: _Header, paths: str | list[str]) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in header.names])
     # Spark reads a bare empty field as the null marker. With a marker that no text equals, "" stays empty text.
     options = {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**_DIALECT, **options, lineSep=header.line_end).csv(paths)
+    return reader.schema(schema).options(**_DIALECT, **options, lineSep=header.line_end).csv(paths)
 
 
 def _typed(text: DataFrame, kinds: Mapping[str, str]) -> DataFrame:

@@ -19,15 +19,15 @@ class Files:
         """The bytes of a file, or of everything under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def head(self, path: str, length: int) -> bytes:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readNBytes(length))
-        finally:
-            stream.close()
+    def first_line(self, path: str) -> bytes:
+        """The bytes before the first line feed."""
+        length = 2048
+        while b"\n" not in (start := self._head(path, length)) and len(start) == length:
+            length *= 8
+        return start.partition(b"\n")[0]
 
     def read_text(self, path: str) -> str:
-        return self.head(path, self.size(path)).decode()
+        return self._head(path, self.size(path)).decode()
 
     def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all."""
@@ -42,3 +42,10 @@ class Files:
             raise FileExistsError(path)
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"Could not publish {path}")
+
+    def _head(self, path: str, length: int) -> bytes:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()

@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from leadlake.entities import Entity
+from leadlake.functions.columns import computed_once
 from leadlake.functions.parsing import json_fields, read_value
 from leadlake.functions.paths import folder_path, folder_value
 from leadlake.functions.times import HOUR_FOLDERS, as_utc, time_folders
 from leadlake.operators.folders import spread_over_folders
+from leadlake.sources.files import Files
+
+Reader = DataFrameReader | DataStreamReader
 
 # Some tens of megabytes. Files are cleaned one by one, and a task reads each of them whole.
 LINES_PER_FILE = 100_000
@@ -21,14 +25,22 @@ def in_hour_folders(lines: DataFrame) -> DataFrame:
     return lines.withColumns(time_folders("arrived_at", HOUR_FOLDERS)).select("line", *HOUR_FOLDERS)
 
 
+def check_writer(spark: SparkSession, feed_folder: str, streaming: bool) -> None:
+    """Refuse to mix batch and stream landing. Readers of a stream's folder see only the files in its log."""
+    files = Files(spark, feed_folder)
+    if files.exists(feed_folder) and files.exists(f"{feed_folder}/_spark_metadata") != streaming:
+        raise ValueError(f"{feed_folder} is already landed by a {'batch job' if streaming else 'stream'}")
+
+
 def write_lines(lines: DataFrame, feed_folder: str) -> None:
     """Add each `line` to the folder of its `arrived_at` hour."""
+    check_writer(lines.sparkSession, feed_folder, streaming=False)
     placed = spread_over_folders(in_hour_folders(lines), HOUR_FOLDERS)
     writer = placed.write.mode("append").partitionBy(*HOUR_FOLDERS).option("maxRecordsPerFile", LINES_PER_FILE)
     writer.text(feed_folder, compression="none")
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, feed_folder: str) -> DataFrame:
+def read_lines(reader: Reader, feed_folder: str | list[str]) -> DataFrame:
     """Each `line` under a folder, with its `file` and the UTC time at which that `landed_at`."""
     return reader.text(feed_folder, recursiveFileLookup=True).select(
         F.col("value").alias("line"),
@@ -37,7 +49,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, feed_folder: str) ->
     )
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, feed_folder: str, feed: str) -> DataFrame:
+def read_files(reader: Reader, feed_folder: str | list[str], feed: str) -> DataFrame:
     """One row per file: the `object_key` that would announce it, its whole `text` and when it `arrived_at`."""
     below_feed = F.substring_index("_metadata.file_path", f"/{feed}/", -1)
     return reader.text(feed_folder, wholetext=True, recursiveFileLookup=True).select(
@@ -60,11 +72,8 @@ def landed_folder(feed: str) -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the `fields` of each `line`, null unless it is a record.
-
-    The parse runs in a generator, which Spark does not copy into later filters. Each line is parsed once.
-    """
-    return lines.withColumn("fields", F.explode(F.array(json_fields("line"))))
+    """Add the `fields` of each `line`, null unless it is a record."""
+    return lines.withColumn("fields", computed_once(json_fields("line")))
 
 
 def typed_fields(kinds: Mapping[str, str]) -> list[Column]:

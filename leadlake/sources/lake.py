@@ -5,7 +5,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.entities import ENTITIES, Entity, ddl
+from leadlake.entities import ENTITIES, FEEDS, Entity, ddl
+from leadlake.operators.latest import union_by_name
 from leadlake.runtime import small_frame, work_folder
 from leadlake.sources import bronze_csv, json_lines
 from leadlake.sources.archive import Archive
@@ -49,6 +50,10 @@ class Lake(Tables):
     def bronze(self, name: str) -> str:
         return f"{self.bronze_root}/{name}"
 
+    def landed(self, name: str) -> list[str]:
+        """The bronze folder as a list of paths to read, which is empty until something has landed."""
+        return [self.bronze(name)] if self.has(name) else []
+
     def silver(self, name: str) -> Table:
         """The table with one row per key. A feed's own name is taken by its file-by-file mirror."""
         entity = ENTITIES.get(name)
@@ -88,6 +93,10 @@ class Lake(Tables):
         entity = ENTITIES[name]
         return _declared_columns(entity, restore_raw_values(self.silver(name).read_or_empty(self.no_rows(entity))))
 
+    def feed_lines(self) -> DataFrame:
+        files = [json_lines.read_files(self.spark.read, self.landed(name), name) for name in FEEDS]
+        return json_lines.numbered_lines(union_by_name(files))
+
     def size(self, *names: str) -> int:
         return sum(self.likeness(name).count() for name in names)
 

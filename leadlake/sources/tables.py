@@ -10,7 +10,6 @@ from leadlake.entities import ENTITIES, Entity
 from leadlake.functions.times import to_local
 from leadlake.operators.latest import latest_per_key
 from leadlake.operators.slicing import Cuts, find_cuts, slice_rows
-from leadlake.runtime import materialize
 
 
 def localize(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -60,6 +59,10 @@ class Tables(ABC):
     def likeness(self, name: str) -> DataFrame:
         """Rows that are distributed like the current ones, and at least as many, but take no shuffle to read."""
 
+    @abstractmethod
+    def feed_lines(self) -> DataFrame:
+        """The text of the landed feed files: `object_key`, `line_no`, `line` and `arrived_at`."""
+
     def versions(self, name: str, *columns: str) -> DataFrame:
         """Every dated version of every key, with raw values and local times."""
         return localize(ENTITIES[name], dated_versions(ENTITIES[name], self.raw(name), *columns))
@@ -83,7 +86,3 @@ class Tables(ABC):
             return None
         positions = [self.likeness(name).select(by, ENTITIES[name].version, ENTITIES[name].key) for name in names]
         return find_cuts(reduce(DataFrame.union, positions), self.size(*names))
-
-    def settled(self, rows: DataFrame, *names: str) -> DataFrame:
-        """Materialize an intermediate result of large tables, so that slicing it does not compute it again."""
-        return materialize(rows) if self.is_large(*names) else rows

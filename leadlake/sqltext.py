@@ -19,6 +19,10 @@ def statement(name: str | Path) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{body})"
 
 
+def statement_names() -> list[str]:
+    return sorted(_files())
+
+
 def _resolve(file: Path, views: dict[str, str]) -> str:
     text = file.read_text(encoding="utf-8")
     used = [name for line in text.splitlines() if line.startswith(_USES) for name in line[len(_USES) :].split()]

@@ -53,8 +53,9 @@ def lead_states(changes: DataFrame) -> DataFrame:
 def track_lead_state(changes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Aggregate a stream of status changes in Spark's state store, and upsert the leads that each batch updates."""
 
-    def upsert(updated: DataFrame, _: str) -> None:
-        with cached(updated):
+    def upsert(states: DataFrame, _: str) -> None:
+        # Spark fails to cache a batch that still carries its aggregation's sort order, which a shuffle drops.
+        with cached(states.repartition(F.hash("opportunity_id"))) as updated:
             lead_state_table(lake).replace_keys(updated.select("opportunity_id"), updated)
 
     return start_batches(lead_states(changes), lake.checkpoint("lead_state"), upsert, every, mode="update")

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.entities import REFUNDS
 from leadlake.operators.joins import lookup
 from leadlake.plans.feeds import refine_files, refined_files
-from leadlake.plans.refresh import FILES_PER_BATCH, follow_bronze
+from leadlake.plans.refresh import follow_bronze
 from leadlake.plans.silver import read_published
 from leadlake.sources import bronze_csv, json_lines
-from leadlake.sources.archive import Archive
 from leadlake.sources.lake import Lake, open_tables
 from leadlake.streaming.runner import REPLAY_BATCHES, file_stream, replay, start_batches
 
@@ -30,13 +29,13 @@ def refine_announced(
 
 def refine_landed(lake: Lake, feed: str, every: str | None = None) -> StreamingQuery:
     """`refine_announced` where nothing announces files: each new file in the feed's bronze folder counts."""
-    files = json_lines.read_files(file_stream(lake.spark, FILES_PER_BATCH), lake.bronze(feed), feed)
+    files = json_lines.read_files(file_stream(lake.spark), lake.bronze(feed), feed)
     return refine_announced(files, json_lines.numbered_lines, lake, every, job=f"refine_{feed}")
 
 
 def refine_api_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine every archived feed file as it is announced, and return what became of each."""
-    lake, lines = Lake.scratch(spark), Archive(spark, data_dir).feed_lines()
+    lake, lines = Lake.scratch(spark), open_tables(spark, data_dir).feed_lines()
 
     def lines_of(announced: DataFrame) -> DataFrame:
         return lookup(lines, announced.select("object_key").distinct(), "object_key", "left_semi")
