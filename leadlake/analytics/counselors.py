@@ -36,16 +36,18 @@ def with_counselor(payments: DataFrame, tables: Tables) -> DataFrame:
         cuts=by_user,
         **_AT_PAYMENT,
     )
+    by_counselor = None
     if tables.is_large("payments"):
         # No stored table tells how payments are distributed over counselors, so these rows are sampled too.
         assigned = materialize(assigned)
+        by_counselor = find_cuts(assigned.select("counselor_id", "payment_datetime", "payment_id"))
     return as_of_join(
         assigned,
         tables.versions("counselors", "team_name", "manager_name"),
         key="counselor_id",
         state_time="updated_at",
         values=["team_name", "manager_name"],
-        cuts=find_cuts(assigned.select("counselor_id", *_AT_PAYMENT.values()), tables.size("payments")),
+        cuts=by_counselor,
         **_AT_PAYMENT,
     )
 

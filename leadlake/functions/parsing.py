@@ -14,8 +14,8 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _SPELLINGS = {
     INTEGER: r"-?\d+(\.0)?",
     REAL: r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
-    TIME: r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?",
-    DATE: r"\d{4}-\d\d-\d\d",
+    TIME: r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?",
+    DATE: r"(?!0000)\d{4}-\d\d-\d\d",
 }
 _TRUE, _FALSE = ("true", "True", "TRUE", "1", "1.0"), ("false", "False", "FALSE", "0", "0.0")
 

@@ -12,6 +12,8 @@ from leadlake.functions.columns import ColumnLike, column
 
 # A light ridge penalty, which keeps the weights finite when few subjects are separable or features coincide.
 RIDGE = 0.01
+# The share of subjects at each end whose amounts are clipped for training.
+TAIL = 0.005
 
 
 def damped(value: ColumnLike) -> Column:
@@ -19,6 +21,18 @@ def damped(value: ColumnLike) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
+def clipped(training: DataFrame, *names: str) -> list[Column]:
+    """Each column held within the range of all but the most extreme training subjects.
+
+    Least squares would otherwise bend the whole model towards a single shared account.
+    """
+    ranges = training.agg(*[F.percentile_approx(name, [TAIL, 1 - TAIL]) for name in names]).first()
+    return [
+        F.least(F.greatest(name, F.lit(bounds[0])), F.lit(bounds[1])) if bounds else F.col(name)
+        for name, bounds in zip(names, ranges, strict=True)
+    ]
+
+
 def fit_probability(training: DataFrame, inputs: Sequence[Column], label: ColumnLike) -> Column:
     """The probability of label 1 by logistic regression, or the smoothed base rate if only one label occurs."""
     examples = _examples(training, inputs, label)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.columns import or_zero
 from leadlake.functions.times import days_after
 from leadlake.models import features
-from leadlake.models.linear import damped, fit_amount, fit_probability
+from leadlake.models.linear import clipped, damped, fit_amount, fit_probability
 from leadlake.operators.joins import lookup
 from leadlake.plans.facts import successful_payments
 from leadlake.runtime import materialize
@@ -75,8 +75,9 @@ def ltv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     featured, names = features.with_features(users, "user_id", sources)
     labeled = materialize(featured.join(later, "user_id", "left").fillna({"later_net_revenue": 0}))
-    inputs = [F.col("early_revenue"), *map(damped, names)]
-    prediction = fit_amount(labeled.where("NOT is_test"), inputs, "later_net_revenue")
+    training = labeled.where("NOT is_test")
+    early_revenue, label = clipped(training, "early_revenue", "later_net_revenue")
+    prediction = fit_amount(training, [early_revenue, *map(damped, names)], label)
     return labeled.select("user_id", "is_test", "early_revenue", "later_net_revenue", prediction.alias("prediction"))
 
 

@@ -14,7 +14,8 @@ def dense_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
 
     Only the distinct values are sorted, and in slices if there are too many for one task.
     """
-    valued = materialize(rows.withColumn("_value", value))
-    values = valued.select(F.lit(0).alias("_all"), "_value").distinct()
+    valued = materialize(rows.withColumns({"_all": F.lit(0), "_value": value}))
+    values = valued.select("_all", "_value").distinct()
     ranks = scan(values, "_all", ["_value"], find_cuts(values, valued.count()), _rank=RunningSum(F.lit(1)))
-    return lookup(valued, ranks.select("_value", F.col("_rank").cast("int").alias(name)), "_value").drop("_value")
+    ranked = lookup(valued, ranks.select("_value", F.col("_rank").cast("int").alias(name)), "_value")
+    return ranked.drop("_all", "_value")

@@ -92,11 +92,12 @@ def update_payment_fact(lake: Lake) -> None:
     versions = {name: lake.silver(name).version.number for name in PAYMENT_FACT_INPUTS}
     if fact.progress == versions:
         return
-    if fact.progress and lake.is_large("payments"):
+    is_large = lake.is_large("payments")
+    if is_large and fact.progress:
         affected = materialize(_affected_payments(lake, fact))
         fact.replace_keys(affected, payment_fact(lake, only=affected), progress=versions)
     else:
-        fact.overwrite(payment_fact(lake), progress=versions)
+        fact.overwrite(payment_fact(lake), progress=versions, partitioned=is_large)
 
 
 def _affected_payments(lake: Lake, fact: Table) -> DataFrame:

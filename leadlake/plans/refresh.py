@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.entities import DATABASE_TABLES, ENTITIES, TIME, Entity
 from leadlake.operators.latest import union_by_name
-from leadlake.plans.silver import RULES, merge_into_silver
+from leadlake.plans.silver import RULES, merge_into_silver, require_key_and_version
 from leadlake.runtime import cached, for_each, small_frame
 from leadlake.sources import bronze_csv
 from leadlake.sources.bronze_csv import FILE, RAW_KEY
@@ -89,7 +89,7 @@ def screen_bronze(lake: Lake, name: str) -> DataFrame:
     judged = _judged(entity, bronze_csv.read_folder(lake.spark, lake.bronze(name), entity))
     rejects = rejected_rows(lake, name).overwrite(judged.where(F.col("verdict") != ACCEPTED))
     rows = union_by_name([judged.where(F.col("verdict") == ACCEPTED), rejects])
-    return rows.select("raw_id", *entity.columns, "verdict")
+    return rows.select("raw_id", *[column for column in entity.columns if column in rows.columns], "verdict")
 
 
 def _judged(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -98,6 +98,7 @@ def _judged(entity: Entity, rows: DataFrame) -> DataFrame:
 
 
 def _merge(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> dict[str, int]:
+    require_key_and_version(entity, rows)
     counts = rows.agg(F.count("*").alias("read"), F.count_if(~entity.is_usable()).alias("rejected")).first()
     rejects = rejected_rows(lake, entity.name)
     if counts.rejected and rejects.progress != label:

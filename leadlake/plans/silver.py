@@ -60,10 +60,16 @@ RULES = {
     "refunds": Rules(repeats_of="payment_id"),
     "payments": Rules(cleaners=dict.fromkeys(entities.PAYMENT_FEED.defaulted, or_unknown)),
     # The lineage label takes the name `source`, so the campaign's own goes on as `campaign_source`.
-    "campaigns": Rules(cleaners={"source": F.col}, derived={"campaign_source": ("source", F.col)}),
+    "campaigns": Rules(derived={"campaign_source": ("source", F.col)}),
 }
 
 
+def require_key_and_version(entity: Entity, rows: DataFrame) -> None:
+    """Any other column may come and go, but without these two a load cannot be merged."""
+    if missing := {entity.key, entity.version} - set(rows.columns):
+        raise ValueError(f"A load of {entity.name} lacks {', '.join(sorted(missing))}")
+
+
 def admit(entity: Entity, rows: DataFrame, now: datetime | None = None) -> DataFrame:
     """The usable extracted rows in local time, stamped with the job's clock (given in UTC)."""
     usable = localize(entity, rows.where(entity.is_usable()))
@@ -80,16 +86,13 @@ def reconcile(entity: Entity, admitted: DataFrame, stored: DataFrame | None = No
     order = [column(name).desc_nulls_last() for name in (*declared, *undeclared)]
     winners = first_per_key(rivals, [entity.key], [*order, INGESTED])
 
-    cleaners = {name: clean for name, clean in rules.cleaners.items() if name in present}
-    cleaned = winners.withColumns(
-        {
-            **{name: make(origin) for name, (origin, make) in rules.derived.items() if origin in present},
-            **{RAW + name: F.col(name) for name in cleaners},
-            **{name: clean(name) for name, clean in cleaners.items()},
-            "source": F.lit(entity.source),
-            "batch_id": F.col("run_id"),
-        }
-    )
+    values = {
+        **{name: clean(name) for name, clean in rules.cleaners.items() if name in present},
+        **{name: make(origin) for name, (origin, make) in rules.derived.items() if origin in present},
+        "source": F.lit(entity.source),
+        "batch_id": F.col("run_id"),
+    }
+    cleaned = winners.withColumns(values | {RAW + name: F.col(name) for name in values if name in present})
     return flag_repeats(entity, cleaned, rules.repeats_of) if rules.repeats_of in present else cleaned
 
 
@@ -106,8 +109,7 @@ def flag_repeats(entity: Entity, rows: DataFrame, parent: str) -> DataFrame:
 
 def merge_into_silver(table: Table, entity: Entity, rows: DataFrame, now: datetime | None = None) -> None:
     """Upsert extracted rows by column name, rewriting only the key ranges that they touch. Nothing is deleted."""
-    if missing := {entity.key, entity.version} - set(rows.columns):
-        raise ValueError(f"A load of {entity.name} lacks {', '.join(sorted(missing))}")
+    require_key_and_version(entity, rows)
     batch = admit(entity, rows, now)
     parent = RULES[entity.name].repeats_of
     if parent and table.exists:
@@ -144,8 +146,8 @@ def read_published(lake: Lake, entity: Entity) -> DataFrame:
 
 def _uncleaned(entity: Entity, stored: DataFrame) -> DataFrame:
     rules = RULES[entity.name]
-    added = {*rules.derived, *rules.flags, "source", "batch_id"} - set(entity.columns)
-    return restore_raw_values(stored).drop(*added)
+    added = [*rules.derived, *rules.flags, "source", "batch_id"]
+    return restore_raw_values(stored).drop(*[name for name in added if RAW + name not in stored.columns])
 
 
 def _stored_siblings(entity: Entity, parent: str, stored: DataFrame, batch: DataFrame) -> DataFrame:

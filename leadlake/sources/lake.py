@@ -97,9 +97,6 @@ class Lake(Tables):
         files = [json_lines.read_files(self.spark.read, self.landed(name), name) for name in FEEDS]
         return json_lines.numbered_lines(union_by_name(files))
 
-    def size(self, *names: str) -> int:
-        return sum(self.likeness(name).count() for name in names)
-
     def no_rows(self, entity: Entity) -> DataFrame:
         return small_frame(self.spark, [], ddl(entity.extracted_columns))
 

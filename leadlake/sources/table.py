@@ -112,9 +112,12 @@ class Table:
         unused = set().union(*uses[keep_versions:]).difference(*uses[:keep_versions])
         return sorted(f"{self.path}/{path}" for path in unused)
 
-    def overwrite(self, rows: DataFrame, progress: Any = None) -> DataFrame:
-        """Replace everything and return the stored rows. Partitioning waits for the first merge, if any."""
-        self._publish(rows, self._write(rows, {}), self.version.folders, progress)
+    def overwrite(self, rows: DataFrame, progress: Any = None, partitioned: bool = False) -> DataFrame:
+        """Replace everything and return the stored rows.
+
+        Partitioning takes a shuffle and serves only merges, so unless asked for it is left to the first of them.
+        """
+        self._publish(rows, self._write(rows, self._layout if partitioned else {}), self.version.folders, progress)
         return self.read()
 
     def append(self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Any = None) -> None:

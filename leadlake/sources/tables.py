@@ -37,7 +37,6 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._counts: dict[str, int] = {}
 
     @abstractmethod
     def has(self, name: str) -> bool:
@@ -71,18 +70,11 @@ class Tables(ABC):
         """The `row_count` of all extracted rows."""
         return self.raw(name).agg(F.count("*").alias("row_count"))
 
-    def size(self, *names: str) -> int:
-        """An upper bound of the tables' current rows."""
-        for name in set(names) - set(self._counts):
-            self._counts[name] = self.likeness(name).count()
-        return sum(self._counts[name] for name in names)
-
-    def is_large(self, *names: str) -> bool:
-        return self.size(*names) > slice_rows(self.spark)
+    def is_large(self, name: str) -> bool:
+        """Whether the table has more rows than one slice."""
+        return self.likeness(name).count() > slice_rows(self.spark)
 
     def cuts(self, by: str, *names: str) -> Cuts | None:
         """Where to slice the crowded values of column `by`, for these tables' rows in order of time and key."""
-        if not self.is_large(*names):
-            return None
         positions = [self.likeness(name).select(by, ENTITIES[name].version, ENTITIES[name].key) for name in names]
-        return find_cuts(reduce(DataFrame.union, positions), self.size(*names))
+        return find_cuts(reduce(DataFrame.union, positions))

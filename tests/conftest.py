@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from leadlake.sources.database import Database
 from leadlake.sources.lake import Lake
 from tests.messy import messy_tables
 from tests.support import write_archive
@@ -63,3 +65,9 @@ def archive(request) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "the lake"))
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty database inside Spark's own process."""
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)

@@ -1,18 +1,23 @@
 """Building small tables and comparing results."""
 
 import math
+import traceback
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlake.entities import ENTITIES
+from leadlake.entities import ENTITIES, ddl
 from leadlake.operators.slicing import SLICE_ROWS_SETTING
+from leadlake.sources.files import Files
 
 LOCAL = timedelta(hours=5, minutes=30)
 ARROW_TYPES = {
@@ -40,8 +45,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
-    schema = ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
-    return spark.createDataFrame(arrow_table(name, rows), schema)
+    return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
 
 
 def write_archive(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -98,3 +102,32 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def slices_of(spark: SparkSession, rows: int):
     """Make tables and keys of more than so many rows count as large."""
     return settings(spark, {SLICE_ROWS_SETTING: rows})
+
+
+def put_file(path: str, text: str) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(text.encode())
+
+
+class Crash(Exception):
+    """A stop in the middle of a job."""
+
+
+@contextmanager
+def crash_before_publishing(table_suffix: str) -> Iterator[None]:
+    """Expect the block to fail, because any table whose path ends like this is written but never published."""
+    publish = Files.publish_text
+
+    def crashing(files: Files, path: str, text: str) -> None:
+        if f"{table_suffix}/_versions/" in path:
+            raise Crash("made-up crash")
+        publish(files, path, text)
+
+    with mock.patch.object(Files, "publish_text", crashing), pytest.raises(Exception) as failure:
+        yield
+    assert "made-up crash" in "".join(traceback.format_exception(failure.value))
+
+
+def in_parts(rows: DataFrame, count: int) -> list[DataFrame]:
+    """The rows dealt out arbitrarily, so that a key's versions arrive in no order."""
+    return [rows.where(F.pmod(F.hash("*"), F.lit(count)) == part) for part in range(count)]
