@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadlake.entities import CALL_OUTCOMES
 from leadlake.functions.columns import total
 from leadlake.functions.text import or_unknown
-from leadlake.functions.times import month_of
+from leadlake.functions.times import month_of, seconds_between
 from leadlake.operators.asof import as_of_join
 from leadlake.operators.history import START, version_starts
 from leadlake.operators.joins import lookup
@@ -126,3 +126,22 @@ def counselor_call_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     medians = exact_median(calls, ["card"], "talk", "median_seconds")
     return volumes.join(medians, "card", "left").select("card.*", "*").drop("card")
+
+
+def lead_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each counselor's dated leads got a call, and how soon. Calls before a lead's creation don't count."""
+    tables = open_tables(spark, data_dir)
+    leads = tables.current("opportunities", "assigned_counselor_id", "created_at").dropna()
+    calls = lookup(tables.current("calls", "opportunity_id", "call_datetime"), leads, "opportunity_id", "inner")
+    first_calls = (
+        calls.where("call_datetime >= created_at")
+        .groupBy("opportunity_id")
+        .agg(F.floor(F.min(seconds_between("created_at", "call_datetime")) / 60).alias("minutes"))
+    )
+    waits = leads.join(first_calls, "opportunity_id", "left").withColumnRenamed("assigned_counselor_id", "counselor_id")
+    counts = waits.groupBy("counselor_id").agg(
+        F.count("*").alias("lead_count"),
+        F.count("minutes").alias("called_leads"),
+        F.count_if(F.col("minutes") < 24 * 60).alias("called_within_a_day"),
+    )
+    return counts.join(exact_median(waits, ["counselor_id"], "minutes", "median_minutes"), "counselor_id", "left")

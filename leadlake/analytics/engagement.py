@@ -113,3 +113,29 @@ def sessions_without_attendance(spark: SparkSession, data_dir: str) -> DataFrame
     logged = tables.current("session_attendance", "session_id").select("session_id").distinct()
     sessions = tables.current("sessions", "session_type", "session_datetime", "mentor_id")
     return sessions.join(logged, "session_id", "left_anti")
+
+
+def mentor_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, missing logs, seats and attendance rate per mentor and session type. Null is a group of its own."""
+    tables = open_tables(spark, data_dir)
+    seats = (
+        tables.current("session_attendance", "session_id", "attended_flag")
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("seats"),
+            F.count("attended_flag").alias("known"),
+            F.count_if("attended_flag").alias("attended"),
+        )
+    )
+    return (
+        tables.current("sessions", "session_type", "mentor_id")
+        .join(seats, "session_id", "left")
+        .groupBy("mentor_id", "session_type")
+        .agg(
+            F.count("*").alias("session_count"),
+            F.count_if(F.isnull("seats")).alias("unlogged_sessions"),
+            total("seats").alias("seat_count"),
+            total("attended").alias("attended_count"),
+            F.try_divide(F.sum("attended"), F.sum("known")).alias("attendance_rate"),
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlake.entities import CURSOR, DATABASE_TABLES, ENTITIES, FULL_TABLES, INCREMENTAL_TABLES
 from leadlake.functions.columns import total
+from leadlake.functions.times import seconds_between
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import union_by_name
 from leadlake.plans.extract import LOOKBACK
@@ -107,3 +108,29 @@ def extract_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(keyed & same).alias("unchanged_keys"),
         )
     )
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table with rows: its last run, how old its newest version was by then, and its longest pause between runs.
+
+    A source that has stopped delivering raises no error anywhere else.
+    """
+    tables = open_tables(spark, data_dir)
+    runs = union_by_name(
+        tables.raw(name)
+        .groupBy(F.lit(name).alias("table_name"), "extracted_at")
+        .agg(F.max(entity.version).alias("newest"))
+        for name, entity in ENTITIES.items()
+    )
+    previous_run = F.lag("extracted_at").over(Window.partitionBy("table_name").orderBy("extracted_at"))
+    return (
+        runs.withColumn("pause", seconds_between(previous_run, "extracted_at"))
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.max("extracted_at").alias("last_run_at"),
+            F.max("newest").alias("newest_version"),
+            seconds_between(F.max("newest"), F.max("extracted_at")).alias("staleness_seconds"),
+            F.max("pause").alias("longest_pause_seconds"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.entities import FEEDS, TEXT, TIME, Feed
+from leadlake.entities import FEEDS, INTEGER, TEXT, TIME, Feed
 from leadlake.functions.parsing import read_value
 from leadlake.operators.joins import lookup
 from leadlake.plans.feeds import LINE, parsed_lines
@@ -75,3 +75,30 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_seen",
         F.coalesce(*known).alias("is_known"),
     )
+
+
+def feed_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that came in more than one file, and whether their amounts disagree.
+
+    Files are deduplicated one by one, so adding up a feed's mirror would count these several times.
+    """
+
+    def field(names: dict[str, str]) -> Column:
+        texts = [F.when(F.col("feed") == feed, F.col("fields")[name]) for feed, name in names.items()]
+        return read_value(F.coalesce(*texts), INTEGER)
+
+    record_id = field({name: feed.key for name, feed in FEEDS.items()})
+    money = field({name: feed.money for name, feed in FEEDS.items()})
+    return (
+        _records(spark, data_dir)
+        .withColumns({"record_id": record_id, "money": money})
+        .dropna(subset=["record_id"])
+        .groupBy("feed", "record_id")
+        .agg(
+            F.count_distinct("object_key").alias("file_count"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+            (~F.equal_null(F.min("money"), F.max("money"))).alias("money_differs"),
+        )
+        .where("file_count > 1")
+    )

@@ -1,13 +1,13 @@
 """Whether the links between entities hold, in identity, in time and in money."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.entities import ACTIVITIES, ENTITIES, PAYMENTS, SUCCESS, Entity
-from leadlake.functions.columns import or_zero
+from leadlake.entities import ACTIVITIES, ENTITIES, PAYMENTS, REFUNDS, SUCCESS, Entity
+from leadlake.functions.columns import or_zero, total
 from leadlake.functions.times import seconds_between
 from leadlake.operators.joins import lookup
-from leadlake.operators.latest import union_by_name
+from leadlake.operators.latest import latest_per_key, union_by_name
 from leadlake.operators.sequence import RunningSum, scan
 from leadlake.sources.lake import open_tables
 
@@ -97,3 +97,46 @@ def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("payment_id").isNotNull(), F.col("so_far")).alias("refunded_so_far"),
         finding.alias("finding"),
     )
+
+
+def stage_history_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads whose stage is not the last status in their history, so that funnel reports can disagree on them."""
+    tables = open_tables(spark, data_dir)
+    changes = tables.current("lead_status_history", "opportunity_id", "status", "updated_at").dropna()
+    last = latest_per_key(changes, ["opportunity_id"], ["updated_at", "id"]).select(
+        "opportunity_id", F.col("status").alias("last_status"), F.col("updated_at").alias("last_status_at")
+    )
+    leads = tables.current("opportunities", "stage", "updated_at")
+    return leads.join(last, "opportunity_id", "left").where(~F.equal_null("stage", "last_status"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every extracted payment and refund row went, with its money, to reconcile net revenue with the source.
+
+    A row is KEYLESS, SUPERSEDED by another row of its key, or current. A current row is COUNTED if it is a
+    successful payment or a refund of one, and else NOT_SUCCESSFUL or, for a refund, NO_PAYMENT.
+    """
+    tables = open_tables(spark, data_dir)
+    status = F.when(F.col("payment_status") == SUCCESS, "COUNTED").otherwise("NOT_SUCCESSFUL")
+    payments = tables.current("payments", "amount", "payment_status").withColumn("outcome", status)
+    refunds = tables.current("refunds", "payment_id", "refund_amount")
+    refunds = lookup(refunds, payments.select("payment_id", "outcome"), "payment_id").fillna({"outcome": "NO_PAYMENT"})
+
+    def entries(entity: Entity, money: str, current: DataFrame) -> DataFrame:
+        """Book all keyed rows as superseded, then move the current ones to their own outcome."""
+
+        def entry(outcome: Column, sign: int) -> Column:
+            return F.struct(outcome.alias("outcome"), F.lit(sign).alias("rows"), (sign * F.col(money)).alias("money"))
+
+        keyed = F.when(F.col(entity.key).isNull(), "KEYLESS").otherwise("SUPERSEDED")
+        extracted = tables.raw(entity.name).select(F.inline(F.array(entry(keyed, 1))))
+        moved = current.select(F.inline(F.array(entry(F.lit("SUPERSEDED"), -1), entry(F.col("outcome"), 1))))
+        return extracted.union(moved).withColumn("table_name", F.lit(entity.name))
+
+    return (
+        entries(PAYMENTS, "amount", payments)
+        .union(entries(REFUNDS, "refund_amount", refunds))
+        .groupBy("table_name", "outcome")
+        .agg(F.sum("rows").alias("row_count"), total("money").alias("money"))
+        .where("row_count > 0")
+    )
