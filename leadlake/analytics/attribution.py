@@ -119,8 +119,10 @@ def _step_probabilities(journeys: DataFrame, cuts: Cuts | None) -> DataFrame:
         after=Neighbor("campaign_id", backward=True),
     )
     arrival = F.struct(F.coalesce(F.col("before").cast("string"), F.lit(START)).alias("origin"), state.alias("target"))
-    ending = F.struct(state.alias("origin"), F.when(F.col("first_paid_at").isNull(), LOST).otherwise(PAID).alias("target"))
-    steps = linked.select(F.inline(F.when(F.col("after").isNull(), F.array(arrival, ending)).otherwise(F.array(arrival))))
+    outcome = F.when(F.col("first_paid_at").isNull(), LOST).otherwise(PAID)
+    ending = F.struct(state.alias("origin"), outcome.alias("target"))
+    is_last = F.col("after").isNull()
+    steps = linked.select(F.inline(F.when(is_last, F.array(arrival, ending)).otherwise(F.array(arrival))))
     counts = materialize(steps.groupBy("origin", "target").agg(F.count("*").alias("steps")))
     departures = counts.groupBy("origin").agg(F.sum("steps").alias("departures"))
     return lookup(counts, departures, "origin").withColumn("weight", F.col("steps") / F.col("departures"))

@@ -110,6 +110,7 @@ def counselor_call_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "calls", "user_id", "counselor_id", "call_datetime", "duration_seconds", "call_outcome"
     )
     connected = F.col("call_outcome") == "CONNECTED"
+    has_known_outcome = F.col("call_outcome").isin(*CALL_OUTCOMES)
     # As one struct, a null counselor or month still matches itself in the join.
     calls = calls.withColumns(
         {
@@ -121,7 +122,7 @@ def counselor_call_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("call_count"),
         F.count_distinct("user_id").alias("called_users"),
         F.count_if(connected).alias("connected_count"),
-        F.try_divide(F.count_if(connected), F.count_if(F.col("call_outcome").isin(*CALL_OUTCOMES))).alias("connect_rate"),
+        F.try_divide(F.count_if(connected), F.count_if(has_known_outcome)).alias("connect_rate"),
         total("talk").alias("talk_seconds"),
     )
     medians = exact_median(calls, ["card"], "talk", "median_seconds")

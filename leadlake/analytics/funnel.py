@@ -142,7 +142,8 @@ def funnel_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     from the previous, and the days are summed up. No window holds more than one row per calendar day.
     """
     changes = status_changes(open_tables(spark, data_dir)).where(F.col("status").isin(*STAGES))
-    closing = latest_per_key(changes.withColumn("day", day_of("updated_at")), ["opportunity_id", "day"], ["updated_at", "id"])
+    dated = changes.withColumn("day", day_of("updated_at"))
+    closing = latest_per_key(dated, ["opportunity_id", "day"], ["updated_at", "id"])
     moves = closing.withColumn("left", F.lag("status").over(Window.partitionBy("opportunity_id").orderBy("day")))
     net_moves = [
         (F.count_if(F.col("status") == stage) - F.count_if(F.col("left") == stage)).alias(stage) for stage in STAGES
@@ -150,7 +151,10 @@ def funnel_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = moves.groupBy("day").agg(*net_moves).unpivot("day", list(STAGES), "status", "moved")
     by_day = Window.partitionBy("status").orderBy("day")
     standing = daily.withColumns(
-        {"lead_count": F.sum("moved").over(by_day), "until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")}
+        {
+            "lead_count": F.sum("moved").over(by_day),
+            "until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day"),
+        }
     )
     # Counting day numbers keeps the session's time zone out of the calendar.
     days = F.explode(F.sequence(F.unix_date("day"), F.unix_date("until")))

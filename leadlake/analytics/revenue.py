@@ -26,7 +26,8 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative net revenue per user of each signup month, by months since. Payments before signup count at 0."""
     tables = open_tables(spark, data_dir)
-    users = tables.current("users", "created_at").dropna().select("user_id", month_of("created_at").alias("cohort_month"))
+    signups = tables.current("users", "created_at").dropna()
+    users = signups.select("user_id", month_of("created_at").alias("cohort_month"))
     sizes = users.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
     user_months = (
         successful_payments(tables)
@@ -53,7 +54,8 @@ def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rate, reasons and lost amount by payment mode. Stray statuses are attempts, but not in the rate."""
-    payments = open_tables(spark, data_dir).current("payments", "amount", "payment_status", "payment_mode", "failure_reason")
+    tables = open_tables(spark, data_dir)
+    payments = tables.current("payments", "amount", "payment_status", "payment_mode", "failure_reason")
     failed, succeeded = F.col("payment_status") == FAILED, F.col("payment_status") == SUCCESS
     for_funds = F.count_if(failed & (F.col("failure_reason") == "INSUFFICIENT_FUNDS"))
     for_network = F.count_if(failed & (F.col("failure_reason") == "NETWORK_ERROR"))

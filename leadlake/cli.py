@@ -124,7 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable, *options: argparse.ArgumentParser, **more: object) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__[1:], parents=options, help=job.__doc__, description=job.__doc__, **more)
+        name, purpose = job.__name__.lstrip("_"), job.__doc__
+        added = commands.add_parser(name, parents=options, help=purpose, description=purpose, **more)
         added.set_defaults(job=job)
         return added
 

@@ -23,7 +23,8 @@ def signals(tables: Tables, name: str, key: str, columns: Sequence[str], **amoun
     """One row per event of a table: its subject, its time `at`, and what it adds to each named feature."""
     time = ENTITIES[name].version
     rows = tables.current(name, key, time, *columns)
-    return rows.select(key, F.col(time).alias("at"), *[value.cast("bigint").alias(feature) for feature, value in amounts.items()])
+    added = [value.cast("bigint").alias(feature) for feature, value in amounts.items()]
+    return rows.select(key, F.col(time).alias("at"), *added)
 
 
 def activity_signals(tables: Tables, key: str) -> DataFrame:
@@ -41,13 +42,20 @@ def activity_signals(tables: Tables, key: str) -> DataFrame:
 def call_signals(tables: Tables, key: str) -> DataFrame:
     outcome = F.col("call_outcome")
     return signals(
-        tables, "calls", key, ["call_outcome"], connected_count=outcome == "CONNECTED", unanswered_count=outcome == "NO_ANSWER"
+        tables,
+        "calls",
+        key,
+        ["call_outcome"],
+        connected_count=outcome == "CONNECTED",
+        unanswered_count=outcome == "NO_ANSWER",
     )
 
 
 def attendance_signals(tables: Tables) -> DataFrame:
     attended = F.col("attended_flag")
-    return signals(tables, "session_attendance", "user_id", ["attended_flag"], attended_count=attended, missed_count=~attended)
+    return signals(
+        tables, "session_attendance", "user_id", ["attended_flag"], attended_count=attended, missed_count=~attended
+    )
 
 
 def payment_signals(tables: Tables) -> DataFrame:

@@ -60,7 +60,8 @@ def lead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def ltv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from each user's first 30 days the net revenue of their payments after that."""
     tables = open_tables(spark, data_dir)
-    users = tables.current("users", "created_at").dropna().select("user_id", days_after("created_at", VALUE_DAYS).alias("cutoff"))
+    signups = tables.current("users", "created_at").dropna()
+    users = signups.select("user_id", days_after("created_at", VALUE_DAYS).alias("cutoff"))
     later = (
         lookup(successful_payments(tables), users, "user_id", "inner")
         .where("payment_datetime > cutoff")

@@ -27,7 +27,10 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:
     """Each value with mean 0 and variance 1 over the rows, or 0 if it is constant."""
     moments = rows.agg(*[F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values])
-    return [(value - mean) / spread if varies else F.lit(0.0) for value, (mean, spread, varies) in zip(values, moments.first())]
+    return [
+        (value - mean) / spread if varies else F.lit(0.0)
+        for value, (mean, spread, varies) in zip(values, moments.first(), strict=True)
+    ]
 
 
 def _find_centers(users: DataFrame, point: list[Column]) -> list[list[float]]:

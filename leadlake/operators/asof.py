@@ -41,4 +41,5 @@ def as_of_join(
     order = [event_time, event_id, "_state"]
     matched = scan(union_by_name([events, states]), key, order, cuts, _match=LastKnown("_state", backward=upcoming))
     match = F.when(F.col(event_time).isNotNull(), F.col("_match"))
-    return matched.where(F.col("_state").isNull()).select(*events.columns, *[match[name].alias(name) for name in values])
+    added = [match[name].alias(name) for name in values]
+    return matched.where(F.col("_state").isNull()).select(*events.columns, *added)

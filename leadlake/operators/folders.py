@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.runtime import shuffle_tasks
+
 
 def spread_over_folders(rows: DataFrame, levels: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Give each writing task an equal share of the rows, from as few folders as possible.
@@ -12,6 +14,6 @@ def spread_over_folders(rows: DataFrame, levels: Sequence[str], tasks: int | Non
     A small folder gets one file. A large one is divided by the task that its rows come from, which works
     even if they are all copies of one row.
     """
-    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or shuffle_tasks(rows.sparkSession)
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(tasks, *levels, "_origin").drop("_origin")

@@ -11,7 +11,9 @@ from leadlake.operators.slicing import Cuts, settled
 START, END = "effective_start_date", "effective_end_date"
 
 
-def version_starts(observations: DataFrame, key: str, time: str, tracked: Sequence[str], cuts: Cuts | None) -> DataFrame:
+def version_starts(
+    observations: DataFrame, key: str, time: str, tracked: Sequence[str], cuts: Cuts | None
+) -> DataFrame:
     """Of one observation per key and time, keep each key's first and those that change a tracked value."""
     values = F.struct(*tracked)
     observed = observations.select(key, *tracked, F.col(time).alias(START))

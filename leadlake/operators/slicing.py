@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.columns import computed_once
-from leadlake.runtime import materialize
+from leadlake.runtime import materialize, shuffle_tasks
 
 SLICE_ROWS_SETTING = "spark.leadlake.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 20_000
 MAX_CUTS = 8192
 SAMPLES_PER_SLICE = 16
 SLICE = "_slice"
@@ -62,16 +63,19 @@ def settled(rows: DataFrame, cuts: Cuts | None) -> DataFrame:
 def find_cuts(positions: DataFrame, row_count: int | None = None) -> Cuts | None:
     """Choose cuts from a sample of `positions`: a key column followed by order columns.
 
-    Returns None if no key is crowded. A caller that knows an upper bound of the rows saves the count.
-    The sample holds about `SAMPLES_PER_SLICE * MAX_CUTS` rows at most, whatever the size of the input.
+    A key is crowded if it has over a quarter of what an average task gets; if none is, this returns None. The
+    sample holds about `SAMPLES_PER_SLICE` rows per slice, however large the input. A caller that knows an
+    upper bound of the rows saves the count.
     """
+    spark = positions.sparkSession
     row_count = positions.count() if row_count is None else row_count
-    per_slice = max(slice_rows(positions.sparkSession), 2 * row_count // MAX_CUTS)
+    slices = min(4 * shuffle_tasks(spark), MAX_CUTS // 2)
+    per_slice = max(slice_rows(spark), row_count // slices)
     if row_count <= per_slice:
         return None
     fields = [f"_{place}" for place in range(len(positions.columns) - 1)]
     stride = min(SAMPLES_PER_SLICE, per_slice)
-    table = materialize(
+    chosen = (
         positions.toDF("_cut_key", *fields)
         .sample(stride / per_slice, seed=0)
         .withColumn("_place", F.row_number().over(Window.partitionBy("_cut_key").orderBy(*fields)))
@@ -80,5 +84,7 @@ def find_cuts(positions: DataFrame, row_count: int | None = None) -> Cuts | None
         .groupBy("_cut_key")
         .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("_cuts"))
     )
-    longest = table.agg(F.max(F.size("_cuts"))).first()[0]
-    return Cuts(table, longest, len(fields)) if longest else None
+    # Fetching the few cuts fixes them, so that every use and every retry slices alike.
+    fixed = chosen.toArrow()
+    longest = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
+    return Cuts(spark.createDataFrame(fixed, chosen.schema), longest, len(fields)) if longest else None

@@ -11,14 +11,14 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.entities import CAMPAIGN_FEED, FEEDS, PAYMENT_FEED, PAYMENTS, TIME, Feed
+from leadlake.entities import CAMPAIGN_FEED, FEEDS, PAYMENT_FEED, PAYMENTS, TIME, Feed, ddl
 from leadlake.functions import paths
 from leadlake.functions.columns import computed_once, or_zero
 from leadlake.functions.text import or_unknown
 from leadlake.functions.times import instant, to_local, utc_now
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import first_per_key, union_by_name
-from leadlake.runtime import cached, together
+from leadlake.runtime import cached, small_frame, together
 from leadlake.sources.errors import set_aside
 from leadlake.sources.json_lines import typed_fields, with_fields
 from leadlake.sources.lake import Lake, open_tables
@@ -87,12 +87,13 @@ def latest_per_file(feed: Feed, records: DataFrame, now: datetime | None = None)
 
 def mirror(lake: Lake, feed: Feed) -> Table:
     """A feed's cleaned files, in the hour folders that they have in bronze."""
-    return Table(lake.spark, f"{lake.silver_root}/{feed.name}", paths.hour_folders_of("decoded_key"))
+    return Table(lake.spark, f"{lake.silver_root}/{feed.name}", paths.hour_folders_of("decoded_key"), fine_grained=True)
 
 
 def refined_files(lake: Lake) -> Table:
     """One row per file that was ever announced, with what became of it."""
-    month = {level: value for level, value in paths.hour_folders_of("decoded_key").items() if level in ("year", "month")}
+    hour = paths.hour_folders_of("decoded_key")
+    month = {level: hour[level] for level in ("year", "month")}
     return Table(lake.spark, f"{lake.root}/state/refined_files", month)
 
 
@@ -161,12 +162,12 @@ def upsert_payments(lake: Lake, candidates: DataFrame) -> None:
     The latest payment time wins, then a feed row over a table row, then the later file and its earlier line.
     The lines that have competed are remembered, so a file that is merged again is not counted again.
     """
-    absent = {"object_key": "string", "line_no": "bigint", "arrived_at": TIME}
+    provenance = {"object_key": "string", "line_no": "bigint", "arrived_at": TIME}
     rivals = (
-        candidates.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items() if name not in candidates.columns})
+        union_by_name([candidates, small_frame(lake.spark, [], ddl(provenance))])
         .withColumns({name: or_unknown(name) for name in PAYMENT_FEED.defaulted})
         .where(PAYMENTS.is_usable())
-        .select(*PAYMENTS.columns, *absent)
+        .select(*PAYMENTS.columns, *provenance)
     )
     order = [*map(F.desc_nulls_last, ("payment_datetime", "arrived_at", "object_key")), "line_no"]
     competed, payments = lake.state("merged_payment_lines", PAYMENTS.key), merged_payments(lake)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.entities import DATABASE_TABLES, ENTITIES, TIME, Entity
 from leadlake.operators.latest import union_by_name
 from leadlake.plans.silver import RULES, merge_into_silver, require_key_and_version
-from leadlake.runtime import cached, for_each, small_frame
+from leadlake.runtime import cached, for_each, small_frame, together
 from leadlake.sources import bronze_csv
 from leadlake.sources.bronze_csv import FILE, RAW_KEY
 from leadlake.sources.lake import Lake
@@ -101,10 +101,12 @@ def _merge(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> dict[str,
     require_key_and_version(entity, rows)
     counts = rows.agg(F.count("*").alias("read"), F.count_if(~entity.is_usable()).alias("rejected")).first()
     rejects = rejected_rows(lake, entity.name)
+    steps = {}
     if counts.rejected and rejects.progress != label:
-        rejects.append(_judged(entity, rows.where(~entity.is_usable())), progress=label)
+        steps["rejects"] = lambda: rejects.append(_judged(entity, rows.where(~entity.is_usable())), progress=label)
     if counts.read > counts.rejected:
-        merge_into_silver(lake.silver(entity.name), entity, rows.drop(RAW_KEY, FILE))
+        steps["merge"] = lambda: merge_into_silver(lake.silver(entity.name), entity, rows.drop(RAW_KEY, FILE))
+    together(lake.spark, **steps)
     return counts.asDict()
 
 

@@ -22,7 +22,9 @@ def feed_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         checks = [
             F.when(
                 F.col("fields")[name].isNotNull() & read_value(F.col("fields")[name], kind).isNull(),
-                F.struct(F.lit(name).alias("field_name"), F.lit("timestamp" if kind == TIME else kind).alias("expected_type")),
+                F.struct(
+                    F.lit(name).alias("field_name"), F.lit("timestamp" if kind == TIME else kind).alias("expected_type")
+                ),
             )
             for name, kind in feed.fields.items()
             if kind != TEXT

@@ -21,7 +21,9 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def foreign_ids(child: Entity) -> DataFrame:
         links = [
-            F.struct(F.lit(name).alias("child_column"), F.col(name).alias("missing_id"), F.lit(parent).alias("parent_table"))
+            F.struct(
+                F.lit(name).alias("child_column"), F.col(name).alias("missing_id"), F.lit(parent).alias("parent_table")
+            )
             for name, parent in child.parents.items()
         ]
         rows = tables.current(child.name, *child.parents)
@@ -49,14 +51,18 @@ def temporal_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     users = tables.current("users", "created_at").withColumnRenamed("created_at", "user_created_at")
     early = lookup(events, users, "user_id", "inner").where("event_at < user_created_at")
     distance = seconds_between("event_at", "user_created_at")
-    return early.select("table_name", "key_id", "user_id", "event_at", "user_created_at", distance.alias("seconds_early"))
+    return early.select(
+        "table_name", "key_id", "user_id", "event_at", "user_created_at", distance.alias("seconds_early")
+    )
 
 
 def activity_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities that name another user or campaign than their lead does. Null differs from any id."""
     tables = open_tables(spark, data_dir)
     activities = tables.current("activities", "opportunity_id", "user_id", "campaign_id")
-    leads = tables.current("opportunities", "user_id", "campaign_id").toDF("opportunity_id", "lead_user_id", "lead_campaign_id")
+    leads = tables.current("opportunities", "user_id", "campaign_id").withColumnsRenamed(
+        {"user_id": "lead_user_id", "campaign_id": "lead_campaign_id"}
+    )
     return (
         lookup(activities, leads, "opportunity_id", "inner")
         .select(
@@ -83,7 +89,7 @@ def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.cuts("payment_id", "refunds"),
         so_far=RunningSum(or_zero("refund_amount")),
     )
-    payments = tables.current("payments", "amount", "payment_status", "payment_datetime").withColumn("found", F.lit(True))
+    payments = tables.current("payments", "amount", "payment_status", "payment_datetime")
     finding = (
         F.when(F.col("found").isNull(), "NO_PAYMENT")
         .when(~F.col("payment_status").eqNullSafe(SUCCESS), "NOT_SUCCESSFUL")
@@ -91,7 +97,7 @@ def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("so_far") > or_zero("amount"), "OVER_REFUNDED")
         .otherwise("OK")
     )
-    return lookup(refunds, payments, "payment_id").select(
+    return lookup(refunds, payments.withColumn("found", F.lit(True)), "payment_id").select(
         "refund_id",
         "payment_id",
         F.when(F.col("payment_id").isNotNull(), F.col("so_far")).alias("refunded_so_far"),

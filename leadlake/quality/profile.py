@@ -1,6 +1,7 @@
 """Row counts, null rates and stray values."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ def count_rows(source: Tables | Database, names: Sequence[str] = EXPECTED_TABLES
     """Each table's stored rows, repeats included. A table that does not exist is MISSING rather than an error."""
     present = [name for name in names if source.has(name)]
     missing = [(name, "MISSING", None) for name in names if name not in present]
-    counts = [source.row_count(name).withColumns({"table_name": F.lit(name), "status": F.lit("OK")}) for name in present]
-    return union_by_name([small_frame(source.spark, missing, "table_name string, status string, row_count bigint"), *counts])
+    counts = [source.row_count(name).select(F.lit(name), F.lit("OK"), "row_count") for name in present]
+    report = small_frame(source.spark, missing, "table_name string, status string, row_count bigint")
+    return reduce(DataFrame.union, counts, report)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(name: str) -> DataFrame:
         columns = list(ENTITIES[name].columns)
         filled = F.map_from_arrays(F.lit(columns), F.array(*map(F.count, columns)))
-        return tables.raw(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), filled.alias("filled"))
+        return tables.raw(name).agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), filled.alias("filled")
+        )
 
     rows, nulls = F.col("row_count"), F.col("row_count") - F.col("filled_count")
     return (

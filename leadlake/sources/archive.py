@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.entities import ENTITIES, ddl
-from leadlake.runtime import on_all_cores
 from leadlake.sources.files import Files
 from leadlake.sources.tables import Tables, current_rows, localize
 
 FEED_LINES_SCHEMA = "object_key string, line_no bigint, line string, arrived_at timestamp_ntz"
+_SMALLEST_SPLIT = 4 << 20
 
 
 class Archive(Tables):
@@ -39,4 +39,7 @@ class Archive(Tables):
         return localize(ENTITIES[name], self.raw(name))
 
     def feed_lines(self) -> DataFrame:
-        return on_all_cores(self.spark.read.schema(FEED_LINES_SCHEMA).parquet(self.path("feed_lines")))
+        path, cores = self.path("feed_lines"), self.spark.sparkContext.defaultParallelism
+        lines = self.spark.read.schema(FEED_LINES_SCHEMA).parquet(path)
+        # Text compresses so well that a table too small to give each core a split can still be slow to parse.
+        return lines.repartition(cores) if Files(self.spark, path).size(path) < cores * _SMALLEST_SPLIT else lines

@@ -75,7 +75,8 @@ def read_files(spark: SparkSession, paths: Sequence[str], entity: Entity | None
     `run_id` comes from the path. A row that does not say when it was extracted gets its file's time.
     """
     kinds = entity.columns if entity else {}
-    frames = [_typed(_read_text(spark.read, header, files), kinds) for header, files in _by_header(spark, paths).items()]
+    groups = _by_header(spark, paths)
+    frames = [_typed(_read_text(spark.read, header, files), kinds) for header, files in groups.items()]
     if not frames:
         return small_frame(spark, [], ddl({**kinds, **LINEAGE, RAW_KEY: TEXT, FILE: TEXT}))
     return union_by_name(frames)

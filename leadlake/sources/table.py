@@ -53,13 +53,17 @@ class Table:
     """A stored table whose partitions are given by `layout`: non-null expressions with few values.
 
     Every write takes a `progress` note, which is published together with the rows. A job that is not
-    idempotent compares it with its input to recognize a replay.
+    idempotent compares it with its input to recognize a replay. `fine_grained` is for layouts such as hours, where
+    creating the many small files takes longer than filling them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None, fine_grained: bool = False
+    ):
         self.spark = spark
         self.path = path
         self._layout = dict(layout or {})
+        self._fine_grained = fine_grained
         self._files = Files(spark, path)
 
     @cached_property
@@ -161,7 +165,8 @@ class Table:
             return {_UNPARTITIONED: f"write={write_id}"}
         placed = rows.withColumns(layout)
         if partitions is None or len(partitions) > FEW_PARTITIONS:
-            placed = spread_over_folders(placed, list(layout))
+            levels = list(layout)
+            placed = spread_over_folders(placed, levels) if self._fine_grained else placed.hint("rebalance", *levels)
         written = Observation()
         partition = folder_path({level: F.col(level) for level in layout})
         placed = placed.observe(written, F.collect_set(partition).alias("partitions"))

@@ -32,7 +32,8 @@ def update_customer_value(lake: Lake, payments: DataFrame, refunds: DataFrame) -
     reflect. Whatever was merged since then is still to be applied, and a replayed batch changes nothing.
     """
     arrived = {"payments": payments, "refunds": refunds}
-    current = dict(zip(_INPUTS, for_each(lake.spark, _INPUTS, lambda name: _merge(lake, *_INPUTS[name], arrived[name]))))
+    current = {name: lake.state(f"customer_value_{name}", entity.key) for name, (entity, _) in _INPUTS.items()}
+    for_each(lake.spark, current, lambda name: _merge(current[name], *_INPUTS[name], arrived[name]))
     totals = customer_value_table(lake)
     applied = totals.progress or dict.fromkeys(current, 0)
     newest = {name: table.version.number for name, table in current.items()}
@@ -44,7 +45,8 @@ def update_customer_value(lake: Lake, payments: DataFrame, refunds: DataFrame) -
         def contributions(versions: dict[str, int], sign: int) -> DataFrame:
             paid = current["payments"].read_version(versions["payments"], partitions)
             given_back = current["refunds"].read_version(versions["refunds"])
-            return _contributions(*(lookup(rows, touched, "payment_id", "left_semi") for rows in (paid, given_back)), sign)
+            paid, given_back = (lookup(rows, touched, "payment_id", "left_semi") for rows in (paid, given_back))
+            return _contributions(paid, given_back, sign)
 
         with cached(_summed(contributions(applied, -1).union(contributions(newest, 1)))) as corrections:
             users = totals.partitions_of(corrections)
@@ -52,11 +54,9 @@ def update_customer_value(lake: Lake, payments: DataFrame, refunds: DataFrame) -
             totals.rewrite(users, corrected.where("payment_count > 0"), progress=newest)
 
 
-def _merge(lake: Lake, entity: Entity, precedence: list[str], rows: DataFrame) -> Table:
-    table = lake.state(f"customer_value_{entity.name}", entity.key)
+def _merge(table: Table, entity: Entity, precedence: list[str], rows: DataFrame) -> None:
     batch = rows.where(entity.is_usable()).select(entity.key, *precedence)
     table.merge(batch, lambda stored: latest_per_key(stored.unionByName(batch), [entity.key], precedence))
-    return table
 
 
 def _contributions(payments: DataFrame, refunds: DataFrame, sign: int) -> DataFrame:
@@ -72,7 +72,9 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 
-def track_customer_value(payments: DataFrame, refunds: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def track_customer_value(
+    payments: DataFrame, refunds: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Keep `customer_value_table` up to date. Both streams run in one query, so the totals have one writer."""
     both = union_by_name([payments.withColumn("is_refund", F.lit(False)), refunds.withColumn("is_refund", F.lit(True))])
 

@@ -15,7 +15,8 @@ from leadlake.streaming.runner import replay, start_batches
 
 def track_lead_history(versions: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep `LEAD_HISTORY` up to date from a stream of opportunity rows. A late row restates its lead."""
-    return start_batches(versions, lake.checkpoint("lead_history"), lambda rows, _: LEAD_HISTORY.merge(lake, rows), every)
+    checkpoint = lake.checkpoint("lead_history")
+    return start_batches(versions, checkpoint, lambda rows, _: LEAD_HISTORY.merge(lake, rows), every)
 
 
 def lead_state_table(lake: Lake) -> Table:

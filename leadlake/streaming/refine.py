@@ -24,7 +24,8 @@ def refine_announced(
     job: str = "refine_announced",
 ) -> StreamingQuery:
     """Refine the files of a stream of announcements. `lines_of` gives all lines of a batch's files."""
-    return start_batches(announcements, lake.checkpoint(job), lambda files, _: refine_files(lake, lines_of(files)), every)
+    checkpoint = lake.checkpoint(job)
+    return start_batches(announcements, checkpoint, lambda files, _: refine_files(lake, lines_of(files)), every)
 
 
 def refine_landed(lake: Lake, feed: str, every: str | None = None) -> StreamingQuery:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.entities import ENTITIES, ddl
+from leadlake.operators import slicing
 from leadlake.operators.slicing import SLICE_ROWS_SETTING
 from leadlake.sources.files import Files
 
@@ -99,9 +100,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def slices_of(spark: SparkSession, rows: int):
-    """Make tables and keys of more than so many rows count as large."""
-    return settings(spark, {SLICE_ROWS_SETTING: rows})
+@contextmanager
+def slices_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Make tables and keys of more than so many rows count as large, as if there were thousands of tasks."""
+    with settings(spark, {SLICE_ROWS_SETTING: rows}), mock.patch.object(slicing, "shuffle_tasks", return_value=5000):
+        yield
 
 
 def put_file(path: str, text: str) -> None:

@@ -10,13 +10,14 @@ from leadlake.sources import bronze_csv
 from tests.support import assert_same, frame, put_file, rows_of
 
 # Deliberately awkward characters, made up for the test.
-AWKWARD = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "a", "﻿", "\x00", "🙂"]
+AWKWARD = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "a", "\ufeff", "\x00", "🙂"]
 
 
 def test_any_text_survives(spark, lake):
     notes = [None, "NULL", "x" * 100_000, *sorted({"".join(three) for three in itertools.product(AWKWARD, repeat=3)})]
     moment = datetime(2024, 3, 10, 2, 30, 0, 123_456)
-    rows = frame(spark, "activities", *[{"activity_type": note, "activity_date": moment, "notes": note} for note in notes])
+    records = [{"activity_type": note, "activity_date": moment, "notes": note} for note in notes]
+    rows = frame(spark, "activities", *records)
     bronze_csv.write_runs(rows, lake.bronze("activities"))
     assert_same(lake.raw("activities"), rows)
 
@@ -35,7 +36,7 @@ def test_files_of_other_exporters_are_matched_by_name(spark, lake):
     folder = lake.bronze("users")
     put_file(f"{folder}/run_id=007/a.csv", "user_id,city,updated_at\n1.0,Brapur,2024-01-02\n")
     put_file(f"{folder}/run_id=008/a.csv", "")
-    put_file(f"{folder}/run_id=008/b.csv", "﻿updated_at,loyalty.tier,user_id\r\n2024-01-03T04:05:06,gold,2\r\n")
+    put_file(f"{folder}/run_id=008/b.csv", "\ufeffupdated_at,loyalty.tier,user_id\r\n2024-01-03T04:05:06,gold,2\r\n")
     put_file(f"{folder}/loose.csv", "user_id\n3.5\n")
     rows = bronze_csv.read_folder(spark, folder, USERS)
     assert rows_of(rows, "user_id", bronze_csv.RAW_KEY, "city", "loyalty.tier", "updated_at", "run_id") == [

@@ -54,8 +54,9 @@ def test_a_watermark_never_moves_back(spark, lake):
 def test_a_failed_table_keeps_its_watermark_and_holds_up_no_other(spark, lake):
     export(lake, users=users(spark, 1), counselors=users(spark, 1))
     many = spark.range(100, numPartitions=4).withColumn("updated_at", F.expr("TIMESTAMP_NTZ '2024-06-01'"))
+    unwritable = many.withColumn("name", F.expr("if(id < 99, '', raise_error('boom'))"))
     with pytest.raises(ExceptionGroup, match="users"):
-        export(lake, users=many.withColumn("name", F.expr("if(id < 99, '', raise_error('boom'))")), counselors=users(spark, 5))
+        export(lake, users=unwritable, counselors=users(spark, 5))
     assert ControlTable(lake).watermarks() == {"users": at(1), "counselors": at(5)}
     assert lake.raw("users").count() == 1
 

@@ -90,7 +90,7 @@ def test_only_a_whole_json_object_is_a_record(check):
 
 def test_a_key_with_a_broken_escape_is_not_decoded(check):
     broken = ["a+100%.json", "a+%FF", "a%+1", "%2"]
-    check(paths.decoded_key, {"h%3D1/r%C3%A9+%2B": "h=1/ré +", "%EF%BF%BD": "�"} | {key: key for key in broken})
+    check(paths.decoded_key, {"h%3D1/r%C3%A9+%2B": "h=1/ré +", "%EF%BF%BD": "\ufffd"} | {key: key for key in broken})
 
 
 def test_keys_are_routed_by_their_second_segment(check):

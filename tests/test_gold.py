@@ -12,7 +12,9 @@ from leadlake.sqltext import statement, statement_names
 from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, rows_of, run_sql, slices_of
 
 
-@pytest.mark.parametrize(("history", "stated"), [(USER_HISTORY, "user_history"), (COUNSELOR_HISTORY, "counselor_history")])
+@pytest.mark.parametrize(
+    ("history", "stated"), [(USER_HISTORY, "user_history"), (COUNSELOR_HISTORY, "counselor_history")]
+)
 def test_merged_history_equals_a_rebuild(spark, lake, messy, history, stated):
     parts = in_parts(Archive(spark, messy).raw(history.entity.name), 3)
     for part in (*parts, parts[0]):

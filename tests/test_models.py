@@ -15,7 +15,8 @@ def auc(scores, labels):
 
 
 @pytest.mark.parametrize(
-    ("model", "stated"), [(churn_prediction, "churn_labels"), (lead_scoring, "lead_labels"), (ltv_prediction, "value_labels")]
+    ("model", "stated"),
+    [(churn_prediction, "churn_labels"), (lead_scoring, "lead_labels"), (ltv_prediction, "value_labels")],
 )
 def test_every_subject_has_its_label_and_a_prediction(spark, archive, model, stated):
     result = model(spark, archive).toArrow()
@@ -46,9 +47,16 @@ def test_neither_held_out_labels_nor_later_events_reach_the_model(spark, tmp_pat
     def scores(folder, won, late_responses):
         tables = {
             "opportunities": [{"opportunity_id": lead, "created_at": at(0)} for lead in range(40)],
-            "lead_status_history": [{"id": n, "opportunity_id": n, "status": "WON", "updated_at": at(999)} for n in won],
+            "lead_status_history": [
+                {"id": n, "opportunity_id": n, "status": "WON", "updated_at": at(999)} for n in won
+            ],
             "activities": [
-                {"activity_id": hour + n, "opportunity_id": n, "activity_type": "MEETING_HELD", "activity_date": at(hour)}
+                {
+                    "activity_id": hour + n,
+                    "opportunity_id": n,
+                    "activity_type": "MEETING_HELD",
+                    "activity_date": at(hour),
+                }
                 for hour, responders in {168: range(20), 269: late_responses}.items()
                 for n in responders
             ],
@@ -76,7 +84,8 @@ def lloyd(points, dice):
 def test_segments_are_nearly_as_tight_as_the_best_of_ten_runs(spark, request, folder):
     folder = request.getfixturevalue(folder)
     result = customer_segments(spark, folder).toArrow()
-    assert_same(result.drop_columns("segment"), run_sql(statement("customer_360"), folder).select(["user_id", *MEASURES]))
+    totals = run_sql(statement("customer_360"), folder)
+    assert_same(result.drop_columns("segment"), totals.select(["user_id", *MEASURES]))
     users = result.to_pandas()
     points, segments = np.log1p(users[list(MEASURES)].clip(lower=0).to_numpy()), users.segment.to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -91,6 +100,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_runs(spark, request, fo
 def test_few_distinct_users_get_as_many_segments_as_possible(spark, tmp_path, distinct):
     call_counts = [0] * 300 + list(range(distinct)) if distinct else []
     users = [{"user_id": user, "updated_at": at(0)} for user in range(len(call_counts))]
-    calls = [{"call_id": 10 * user + n, "user_id": user} for user, count in enumerate(call_counts) for n in range(count)]
-    pairs = set(rows_of(customer_segments(spark, write_archive(tmp_path, users=users, calls=calls)), "call_count", "segment"))
+    callers = [user for user, count in enumerate(call_counts) for _ in range(count)]
+    calls = [{"call_id": number, "user_id": user} for number, user in enumerate(callers)]
+    result = customer_segments(spark, write_archive(tmp_path, users=users, calls=calls))
+    pairs = set(rows_of(result, "call_count", "segment"))
     assert len(pairs) == distinct and len({segment for _, segment in pairs}) == min(distinct, SEGMENTS)

@@ -94,7 +94,8 @@ def test_as_of_join_equals_a_search_of_all_states(spark, slice_size, upcoming):
 
 
 def test_history_treats_null_as_a_value(spark):
-    rows = small_frame(spark, [(1, 1, "A"), (1, 2, "A"), (1, 3, None), (1, 4, "A"), (2, 1, None)], "k int, t int, c string")
+    observed = [(1, 1, "A"), (1, 2, "A"), (1, 3, None), (1, 4, "A"), (2, 1, None)]
+    rows = small_frame(spark, observed, "k int, t int, c string")
     assert rows_of(type2_history(rows, "k", "t", ["c"], None)) == [
         (1, None, 3, 4, False),
         (1, "A", 1, 3, False),

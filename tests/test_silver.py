@@ -108,7 +108,8 @@ def test_files_of_a_failed_merge_are_read_again(lake):
 
 def test_screening_types_floats_without_rounding(lake):
     land(lake, "session_attendance", "a", "attendance_id,attended_flag\n9007199254740993.0,1.0\n12.5,False\n,0.0\n")
-    assert rows_of(screen_bronze(lake, "session_attendance"), "raw_id", "attendance_id", "attended_flag", "verdict") == [
+    screened = screen_bronze(lake, "session_attendance")
+    assert rows_of(screened, "raw_id", "attendance_id", "attended_flag", "verdict") == [
         (None, None, False, "NULL_KEY"),
         ("12.5", None, False, "BAD_KEY"),
         ("9007199254740993.0", 2**53 + 1, True, "ACCEPTED"),
