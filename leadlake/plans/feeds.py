@@ -4,8 +4,9 @@ The input is one row per line: `object_key` as announced, `line_no`, `line` and
 file is a record if it is one JSON object, blank if it has only spaces, and otherwise a bad line.
 """
 
+from contextlib import ExitStack
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from leadlake.functions.text import or_unknown
 from leadlake.functions.times import instant, to_local, utc_now
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import first_per_key, union_by_name
-from leadlake.runtime import cached, small_frame, together
+from leadlake.runtime import cached, for_each, small_frame, together
 from leadlake.sources.errors import set_aside
 from leadlake.sources.json_lines import typed_fields, with_fields
 from leadlake.sources.lake import Lake, open_tables
@@ -102,33 +103,37 @@ def refine_files(lake: Lake, lines: DataFrame) -> None:
 
     A file that was refined before has its output replaced, so this step can be repeated safely.
     """
-    with cached(routed(lines.select("object_key").distinct())) as files, cached(parsed_lines(lines)) as parsed:
+    with ExitStack() as stack:
 
-        def refine(feed: Feed) -> DataFrame:
-            own_files = files.where(F.col("feed") == feed.name)
-            stored = _replace_files(mirror(lake, feed), own_files, latest_per_file(feed, typed_records(feed, parsed)))
-            return stored.groupBy("object_key").agg(F.count("*").alias("rows_written"))
+        def keep(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(cached(rows))
 
-        _, *written = together(
+        files, parsed = keep(routed(lines.select("object_key").distinct())), keep(parsed_lines(lines))
+        cleaned = {name: keep(latest_per_file(feed, typed_records(feed, parsed))) for name, feed in FEEDS.items()}
+
+        def store(name: str) -> None:
+            _replace_files(mirror(lake, FEEDS[name]), files.where(F.col("feed") == name), cleaned[name])
+
+        together(
             lake.spark,
+            records=lambda: for_each(lake.spark, FEEDS, store),
             bad_lines=lambda: set_aside(bad_lines(parsed), lake.errors_root, LINE),
-            **{name: partial(refine, feed) for name, feed in FEEDS.items()},
         )
-        _replace_files(refined_files(lake), files, _outcomes(files, parsed, union_by_name(written)))
+        _replace_files(refined_files(lake), files, _outcomes(files, parsed, union_by_name(cleaned.values())))
 
 
-def _replace_files(table: Table, files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Store the rows of these files and return their partitions. New files, the usual case, are only appended."""
+def _replace_files(table: Table, files: DataFrame, rows: DataFrame) -> None:
+    """Store the rows of these files. If all the files are new, as is usual, nothing is rewritten."""
     keys = files.select("object_key", "decoded_key")
     partitions = table.partitions_of(keys)
-    if table.exists and not lookup(table.read(partitions), keys, keys.columns, "left_semi").isEmpty():
+    if table.version.paths(partitions) and not lookup(table.read(partitions), keys, keys.columns, "inner").isEmpty():
         table.replace_keys(keys, rows, partitions)
     elif partitions or not table.exists:
         table.append(rows, partitions)
-    return table.read(partitions)
 
 
-def _outcomes(files: DataFrame, parsed: DataFrame, written: DataFrame) -> DataFrame:
+def _outcomes(files: DataFrame, parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
+    written = cleaned.groupBy("object_key").agg(F.count("*").alias("rows_written"))
     counts = (
         parsed.select(*LINE, F.col("fields").isNotNull().alias("is_record"))
         .distinct()

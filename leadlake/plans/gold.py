@@ -58,16 +58,7 @@ def publish_star(tables: Tables, lake: Lake) -> DataFrame:
 
 def land_load(lake: Lake, load: Mapping[str, DataFrame]) -> None:
     """Add extracted rows to bronze with their lineage: database rows as CSV and feed records as JSON lines."""
-
-    def land(name: str) -> None:
-        entity, rows = ENTITIES[name], load[name]
-        if entity.is_feed:
-            lines = rows.select(json_line(rows.columns).alias("line"), F.col("extracted_at").alias("arrived_at"))
-            json_lines.write_lines(lines, lake.bronze(name))
-        else:
-            bronze_csv.write_runs(rows, lake.bronze(name))
-
-    for_each(lake.spark, load, land)
+    for_each(lake.spark, load, lambda name: _land(lake, name, load[name]))
 
 
 def run_load(lake: Lake, load: Mapping[str, DataFrame]) -> None:
@@ -75,12 +66,25 @@ def run_load(lake: Lake, load: Mapping[str, DataFrame]) -> None:
 
     Each layer finds its own unfinished work, so after a stop it is enough to run the next load, or an empty one.
     """
-    land_load(lake, load)
-    landed = [name for name in dict.fromkeys([*facts.PAYMENT_FACT_INPUTS, *load]) if lake.has(name)]
-    for_each(lake.spark, landed, lambda name: follow_bronze(lake, name).awaitTermination())
+
+    def carry_to_silver(name: str) -> None:
+        if name in load:
+            _land(lake, name, load[name])
+        if lake.has(name):
+            follow_bronze(lake, name).awaitTermination()
+
+    for_each(lake.spark, sorted({*facts.PAYMENT_FACT_INPUTS, *load}), carry_to_silver)
     facts.update_payment_fact(lake)
 
 
+def _land(lake: Lake, name: str, rows: DataFrame) -> None:
+    if ENTITIES[name].is_feed:
+        lines = rows.select(json_line(rows.columns).alias("line"), F.col("extracted_at").alias("arrived_at"))
+        json_lines.write_lines(lines, lake.bronze(name))
+    else:
+        bronze_csv.write_runs(rows, lake.bronze(name))
+
+
 def revenue_by_month_and_platform(lake: Lake) -> DataFrame:
     """Payments of any status, revenue, refunds and net revenue, from the stored payment fact."""
     fact = facts.payment_fact_table(lake).read()
