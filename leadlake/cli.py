@@ -15,6 +15,7 @@ from leadlake.reports import catalog
 from leadlake.session import build_session
 from leadlake.sources.archive import Archive
 from leadlake.sources.database import Database
+from leadlake.sources.files import Files
 from leadlake.sources.lake import Lake, open_tables
 from leadlake.sources.rest import FETCH_LIMIT
 from leadlake.streaming import bursts, customer_value, leads, payment_health, refine
@@ -52,13 +53,16 @@ def _land(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Add an archive of extracts to bronze."""
+    _require(spark, args.archive)
     archive = Archive(spark, args.archive)
     gold.land_load(_lake(spark, args), {name: archive.raw(name) for name in ENTITIES if archive.has(name)})
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge new bronze files into the silver tables."""
-    return refresh.refresh_silver(_lake(spark, args), args.tables)
+    lake = _lake(spark, args)
+    _require(spark, lake.bronze_root)
+    return refresh.refresh_silver(lake, args.tables)
 
 
 def _refine(spark: SparkSession, args: Arguments) -> None:
@@ -69,6 +73,7 @@ def _refine(spark: SparkSession, args: Arguments) -> None:
 def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the gold star, or only bring its payment fact up to date."""
     lake = _lake(spark, args)
+    _require(spark, lake.bronze_root, lake.silver_root)
     if not args.incremental:
         return gold.publish_star(lake, lake)
     facts.update_payment_fact(lake)
@@ -98,6 +103,12 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     return catalog()[args.name](spark, args.folder)
 
 
+def _require(spark: SparkSession, *folders: str) -> None:
+    """Stop on a mistyped input, which would otherwise count as empty and could replace full tables."""
+    if missing := [folder for folder in folders if not Files(spark, folder).exists(folder)]:
+        raise SystemExit(f"No such folder: {', '.join(missing)}")
+
+
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.lake, args.bronze_root, args.silver_root, args.gold_root)
 

@@ -37,6 +37,8 @@ def refresh_silver(lake: Lake, names: Sequence[str] = DATABASE_TABLES) -> DataFr
         tally = Counter()
         if lake.has(name):
             follow_bronze(lake, name, tally=tally).awaitTermination()
+        else:
+            log.warning("Nothing has landed in %s yet", lake.bronze(name))
         return name, tally["read"], tally["rejected"], *_stored_totals(lake.silver(name), ENTITIES.get(name))
 
     return small_frame(lake.spark, for_each(lake.spark, names, refresh), _REPORT_SCHEMA)

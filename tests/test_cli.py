@@ -54,3 +54,10 @@ def test_the_help_explains_every_report(capsys):
         main(["report", "--help"])
     shown = capsys.readouterr().out
     assert all(f"\n{name}: " in shown for name in catalog())
+
+
+@pytest.mark.parametrize("command", [["gold"], ["refresh"], ["restore", "--archive", "/mistyped"]])
+def test_a_missing_input_is_an_error_and_publishes_nothing(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="No such folder"):
+        main([*command, "--lake", str(tmp_path)], spark)
+    assert not list(tmp_path.iterdir())
