@@ -5,7 +5,8 @@ WITH payers AS (
     WHERE paid_at IS NOT NULL
     GROUP BY ALL
 ), counted AS (
-    SELECT p.user_id, platform, count(*) FILTER (activity_type = 'EMAIL_SENT' AND activity_date < first_paid_at) AS emails
+    SELECT p.user_id, platform,
+        count(*) FILTER (activity_type = 'EMAIL_SENT' AND activity_date < first_paid_at) AS emails
     FROM payers AS p LEFT JOIN silver_activities USING (user_id)
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH starts AS (
     WHERE status = 'CONTACTED' AND opportunity_id IS NOT NULL AND updated_at IS NOT NULL
     GROUP BY ALL
 ), durations AS (
-    SELECT date_sub('second', started_at, min(updated_at) FILTER (status = 'WON' AND updated_at >= started_at)) AS seconds
+    SELECT date_sub('second', started_at, min(updated_at) FILTER (status = 'WON' AND updated_at >= started_at))
+        AS seconds
     FROM starts JOIN current_lead_status_history USING (opportunity_id)
     GROUP BY opportunity_id, started_at
 )

@@ -9,9 +9,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.entities import DATABASE_TABLES, ENTITIES, FEEDS
-from leadlake.plans import extract, facts, gold, landing, refresh, reload
+from leadlake.plans import extract, facts, feeds, gold, landing, refresh, reload
 from leadlake.quality.profile import count_rows
 from leadlake.reports import catalog
+from leadlake.runtime import small_frame
 from leadlake.session import build_session
 from leadlake.sources.archive import Archive
 from leadlake.sources.database import Database
@@ -66,8 +67,13 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _refine(spark: SparkSession, args: Arguments) -> None:
-    """Clean a feed's new bronze files one by one, and set bad lines aside."""
-    refine.refine_landed(_lake(spark, args), args.feed, args.every).awaitTermination()
+    """Clean a feed's new bronze files, or announced ones, one by one, and set bad lines aside."""
+    lake = _lake(spark, args)
+    if args.feed:
+        refine.refine_landed(lake, args.feed, args.every).awaitTermination()
+    else:
+        announcements = small_frame(spark, [(key,) for key in args.key], "object_key string")
+        feeds.refine_files(lake, feeds.announced_lines(lake, announcements))
 
 
 def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -146,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--limit", type=int, default=FETCH_LIMIT, help="records per call; fills {limit} in a URL")
     command(_restore, lake).add_argument("--archive", required=True)
     command(_refresh, lake, result).add_argument("--tables", nargs="+", default=list(ENTITIES))
-    command(_refine, lake, stream).add_argument("feed", choices=FEEDS)
+    files = command(_refine, lake, stream).add_mutually_exclusive_group(required=True)
+    files.add_argument("feed", nargs="?", choices=FEEDS)
+    files.add_argument("--key", nargs="+", help="URL-encoded object keys, such as bronze/payments/year%%3D2024/...")
     command(_gold, lake, result).add_argument("--incremental", action="store_true")
     command(_track, lake, stream).add_argument("table", choices=TRACKERS)
     command(_reload, folder, database, result)

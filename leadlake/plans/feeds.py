@@ -21,7 +21,7 @@ from leadlake.operators.joins import lookup
 from leadlake.operators.latest import first_per_key, union_by_name
 from leadlake.runtime import cached, for_each, small_frame, together
 from leadlake.sources.errors import set_aside
-from leadlake.sources.json_lines import typed_fields, with_fields
+from leadlake.sources.json_lines import numbered_lines, read_named_files, typed_fields, with_fields
 from leadlake.sources.lake import Lake, open_tables
 from leadlake.sources.table import Table, by_key_range
 from leadlake.sources.tables import Tables, current_rows
@@ -122,6 +122,21 @@ def refine_files(lake: Lake, lines: DataFrame) -> None:
         _replace_files(refined_files(lake), files, _outcomes(files, parsed, union_by_name(cleaned.values())))
 
 
+def announced_lines(lake: Lake, announcements: DataFrame) -> DataFrame:
+    """The lines of the feed files that a batch of `object_key`s names, such as `bronze/payments/...`.
+
+    Other files are not opened. Every file also gets a blank line 0, so that it is reported even if it has no others.
+    Only the batch's file names are fetched from the cluster, since Spark's reader takes them as a list.
+    """
+    files = routed(announcements.select("object_key").distinct())
+    below_bronze = F.regexp_replace("decoded_key", "^[^/]*/", "")
+    wanted = files.where("feed IS NOT NULL").select("object_key", below_bronze.alias("name"))
+    names = [row.name for row in wanted.select("name").distinct().collect()]
+    texts = read_named_files(lake.spark, lake.bronze_root, names).join(wanted, "name")
+    blanks = files.select("object_key", F.lit(0).alias("line_no"), F.lit("").alias("line"))
+    return union_by_name([numbered_lines(texts), blanks])
+
+
 def _replace_files(table: Table, files: DataFrame, rows: DataFrame) -> None:
     """Store the rows of these files. If all the files are new, as is usual, nothing is rewritten."""
     keys = files.select("object_key", "decoded_key")

@@ -86,10 +86,14 @@ def rejected_rows(lake: Lake, name: str) -> Table:
 
 
 def screen_bronze(lake: Lake, name: str) -> DataFrame:
-    """A dry run of typing all of a table's CSV files: store the rejects, and return every row with its verdict."""
+    """Type all of a table's CSV files without touching silver, and return every row with its verdict.
+
+    The rejects are also stored, apart from those that refreshes have collected.
+    """
     entity = ENTITIES[name]
     judged = _judged(entity, bronze_csv.read_folder(lake.spark, lake.bronze(name), entity))
-    rejects = rejected_rows(lake, name).overwrite(judged.where(F.col("verdict") != ACCEPTED))
+    table = Table(lake.spark, f"{lake.errors_root}/{name}/screened_rejects")
+    rejects = table.overwrite(judged.where(F.col("verdict") != ACCEPTED))
     rows = union_by_name([judged.where(F.col("verdict") == ACCEPTED), rejects])
     return rows.select("raw_id", *[column for column in entity.columns if column in rows.columns], "verdict")
 

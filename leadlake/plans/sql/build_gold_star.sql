@@ -3,7 +3,8 @@ SELECT 'dim_users' AS table_name, count(*) AS row_count, count(DISTINCT user_id)
     min(effective_start_date) AS first_time, max(effective_start_date) AS last_time, NULL::BIGINT AS net_revenue
 FROM dim_users
 UNION ALL
-SELECT 'dim_counselors', count(*), count(DISTINCT counselor_id), min(effective_start_date), max(effective_start_date), NULL
+SELECT 'dim_counselors', count(*), count(DISTINCT counselor_id), min(effective_start_date), max(effective_start_date),
+    NULL
 FROM dim_counselors
 UNION ALL
 SELECT 'dim_campaigns', count(*), count(DISTINCT campaign_id), min(updated_at), max(updated_at), NULL

@@ -5,7 +5,8 @@ WITH decoded AS (
     FROM feed_lines
 )
 SELECT *,
-    CASE WHEN split_part(decoded_key, '/', 2) IN ('payments', 'campaigns') THEN split_part(decoded_key, '/', 2) END AS feed,
+    CASE WHEN split_part(decoded_key, '/', 2) IN ('payments', 'campaigns')
+        THEN split_part(decoded_key, '/', 2) END AS feed,
     string_split(decoded_key, '/')[-1] AS batch_id,
     CASE
         WHEN feed IS NULL THEN 'FOREIGN'

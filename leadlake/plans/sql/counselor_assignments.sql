@@ -9,18 +9,21 @@ WITH versions AS (
     ) = 1
 ), effects AS (
     SELECT *,
-        if(updated_at = min(updated_at) OVER (PARTITION BY opportunity_id), coalesce(created_at, updated_at), updated_at)
+        if(updated_at = min(updated_at) OVER (PARTITION BY opportunity_id), coalesce(created_at, updated_at),
+            updated_at)
             + INTERVAL 330 MINUTE AS effective_start_date
     FROM versions
 ), decisive AS (
     SELECT user_id, assigned_counselor_id AS counselor_id, effective_start_date
     FROM effects
     WHERE user_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_id, effective_start_date ORDER BY opportunity_id DESC, updated_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY user_id, effective_start_date ORDER BY opportunity_id DESC,
+        updated_at DESC) = 1
 ), starts AS (
     SELECT *
     FROM decisive
-    QUALIFY [counselor_id] IS DISTINCT FROM lag([counselor_id]) OVER (PARTITION BY user_id ORDER BY effective_start_date)
+    QUALIFY [counselor_id]
+        IS DISTINCT FROM lag([counselor_id]) OVER (PARTITION BY user_id ORDER BY effective_start_date)
 )
 SELECT *, lead(effective_start_date) OVER (PARTITION BY user_id ORDER BY effective_start_date) AS effective_end_date,
     effective_end_date IS NULL AS is_active

@@ -12,6 +12,7 @@ WITH strays AS (
     UNION ALL SELECT 'campaigns', 'platform', platform, campaign_id
     FROM current_campaigns WHERE platform NOT IN ('facebook', 'google')
     UNION ALL SELECT 'activities', 'activity_type', activity_type, activity_id
-    FROM current_activities WHERE activity_type NOT IN ('EMAIL_SENT', 'EMAIL_OPENED', 'MEETING_SCHEDULED', 'MEETING_HELD')
+    FROM current_activities
+        WHERE activity_type NOT IN ('EMAIL_SENT', 'EMAIL_OPENED', 'MEETING_SCHEDULED', 'MEETING_HELD')
 )
 SELECT table_name, column_name, bad_value, count(*) AS row_count, min(key_id) AS first_key FROM strays GROUP BY ALL

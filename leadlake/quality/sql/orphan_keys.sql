@@ -6,12 +6,14 @@ WITH links (child_table, child_column, missing_id, parent_table) AS (
     UNION ALL SELECT 'calls', 'user_id', user_id, 'users' FROM current_calls
     UNION ALL SELECT 'session_attendance', 'user_id', user_id, 'users' FROM current_session_attendance
     UNION ALL SELECT 'payments', 'user_id', user_id, 'users' FROM current_payments
-    UNION ALL SELECT 'lead_status_history', 'opportunity_id', opportunity_id, 'opportunities' FROM current_lead_status_history
+    UNION ALL SELECT 'lead_status_history', 'opportunity_id', opportunity_id, 'opportunities'
+    FROM current_lead_status_history
     UNION ALL SELECT 'activities', 'opportunity_id', opportunity_id, 'opportunities' FROM current_activities
     UNION ALL SELECT 'calls', 'opportunity_id', opportunity_id, 'opportunities' FROM current_calls
     UNION ALL SELECT 'opportunities', 'campaign_id', campaign_id, 'campaigns' FROM current_opportunities
     UNION ALL SELECT 'activities', 'campaign_id', campaign_id, 'campaigns' FROM current_activities
-    UNION ALL SELECT 'opportunities', 'assigned_counselor_id', assigned_counselor_id, 'counselors' FROM current_opportunities
+    UNION ALL SELECT 'opportunities', 'assigned_counselor_id', assigned_counselor_id, 'counselors'
+    FROM current_opportunities
     UNION ALL SELECT 'calls', 'counselor_id', counselor_id, 'counselors' FROM current_calls
     UNION ALL SELECT 'session_attendance', 'session_id', session_id, 'sessions' FROM current_session_attendance
     UNION ALL SELECT 'refunds', 'payment_id', payment_id, 'payments' FROM current_refunds

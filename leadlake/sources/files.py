@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute_path(self, path: str) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._path(path)).toUri().getPath()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

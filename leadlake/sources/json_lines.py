@@ -1,6 +1,7 @@
 """Bronze JSON lines: uncompressed files under `<feed>/year=/month=/day=/hour=`, by UTC arrival."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,29 @@ def read_lines(reader: Reader, feed_folder: str | list[str]) -> DataFrame:
 
 
 def read_files(reader: Reader, feed_folder: str | list[str], feed: str) -> DataFrame:
-    """One row per file: the `object_key` that would announce it, its whole `text` and when it `arrived_at`."""
-    below_feed = F.substring_index("_metadata.file_path", f"/{feed}/", -1)
-    return reader.text(feed_folder, wholetext=True, recursiveFileLookup=True).select(
-        F.concat(F.lit(f"bronze/{feed}/"), F.replace(below_feed, F.lit("+"), F.lit("%2B"))).alias("object_key"),
-        F.col("value").alias("text"),
-        as_utc("_metadata.file_modification_time").alias("arrived_at"),
-    )
+    """One row per file: an `object_key` that decodes to its path, its whole `text` and when it `arrived_at`."""
+    below_feed = F.substring_index(_escaped_uri(), f"/{feed}/", -1)
+    return _whole_files(reader, feed_folder, F.concat(F.lit(f"bronze/{feed}/"), below_feed).alias("object_key"))
+
+
+def read_named_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """`read_files` for just these paths below a folder, each with its `name`. A missing file is an error."""
+    if escaping := [name for name in names if {"", ".", ".."} & set(name.split("/"))]:
+        raise ValueError(f"Not a plain path below {folder}: {escaping[0]}")
+    root = Files(spark, folder).absolute_path(folder)
+    path = F.url_decode(F.regexp_replace(_escaped_uri(), "^[^/]*(//[^/]*)?", ""))
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}") for name in names]
+    return _whole_files(spark.read, literal_paths, F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("name"))
+
+
+def _escaped_uri() -> Column:
+    return F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+
+
+def _whole_files(reader: Reader, paths: str | list[str], identity: Column) -> DataFrame:
+    texts = reader.text(paths, wholetext=True, recursiveFileLookup=True)
+    arrived_at = as_utc("_metadata.file_modification_time")
+    return texts.select(identity, F.col("value").alias("text"), arrived_at.alias("arrived_at"))
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -82,7 +99,10 @@ def typed_fields(kinds: Mapping[str, str]) -> list[Column]:
 
 
 def extracted_rows(entity: Entity, lines: DataFrame) -> DataFrame:
-    """The records of `read_lines` as rows of an entity. A record without lineage gets that of its file."""
+    """The records of `read_lines` as rows of an entity. Other lines are for refining to set aside.
+
+    A record without lineage gets that of its file.
+    """
     records = with_fields(lines).where("fields IS NOT NULL")
     return records.select(*typed_fields(entity.extracted_columns), "file", "landed_at").select(
         *entity.columns,

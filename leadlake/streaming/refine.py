@@ -23,7 +23,10 @@ def refine_announced(
     every: str | None = None,
     job: str = "refine_announced",
 ) -> StreamingQuery:
-    """Refine the files of a stream of announcements. `lines_of` gives all lines of a batch's files."""
+    """Refine the files of a stream of announcements.
+
+    `lines_of` gives all lines of a batch's files. For files in the lake's bronze that is `announced_lines`.
+    """
     checkpoint = lake.checkpoint(job)
     return start_batches(announcements, checkpoint, lambda files, _: refine_files(lake, lines_of(files)), every)
 

@@ -3,7 +3,8 @@ WITH outcomes AS (
     FROM payments
     WHERE payment_id IS NOT NULL AND payment_datetime IS NOT NULL AND payment_status IN ('SUCCESS', 'FAILED')
 )
-SELECT date_trunc('hour', payment_datetime + INTERVAL 330 MINUTE) AS hour_start, payment_mode, count(*) AS outcome_count,
+SELECT date_trunc('hour', payment_datetime + INTERVAL 330 MINUTE) AS hour_start, payment_mode,
+    count(*) AS outcome_count,
     count(*) FILTER (payment_status = 'FAILED') AS failed_count, failed_count / outcome_count AS failure_rate
 FROM outcomes
 GROUP BY 1, 2

@@ -1,8 +1,10 @@
 import json
 from pathlib import Path
+from urllib.parse import quote_plus
 
 import pytest
 
+from leadlake.cli import main
 from leadlake.entities import CAMPAIGN_FEED, PAYMENT_FEED
 from leadlake.plans import feeds
 from leadlake.sources.archive import Archive
@@ -77,6 +79,31 @@ def test_landed_files_are_neither_lost_nor_doubled_by_a_stop(spark, lake, table)
     assert spark.read.json(f"{lake.errors_root}/payments/BROKEN_OBJECT").count() == 1
 
 
+def test_announced_keys_are_decoded_routed_and_read(spark, lake):
+    names = {
+        f"payments/{HOUR}/é [1]+*.json": '{"payment_id": 1}\n',
+        f"payments/{HOUR}/é 1+unannounced.json": "{}",
+        "campaigns/none": "",
+    }
+    for name, text in names.items():
+        put_file(f"{lake.bronze_root}/{name}", text)
+    keys = [quote_plus(f"bronze/{name}", safe="/") for name in names if "unannounced" not in name]
+    main(["refine", "--lake", lake.root, "--key", *keys, keys[0], "bronze/users/absent.csv"], spark)
+    assert rows_of(feeds.refined_files(lake).read(), "status", "object_key", "rows_written") == [
+        ("EMPTY", keys[1], 0),
+        ("IGNORED", "bronze/users/absent.csv", 0),
+        ("WRITTEN", keys[0], 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("key", "error"), [("bronze/payments/absent", "PATH_NOT_FOUND"), ("bronze/payments/../../x", "plain path")]
+)
+def test_an_announced_feed_file_must_exist_in_bronze(spark, lake, key, error):
+    with pytest.raises(Exception, match=error):
+        main(["refine", "--lake", lake.root, "--key", key], spark)
+
+
 def test_merging_files_in_any_order_or_again_gives_the_same_payments(spark, lake):
     def landed(name, amount):
         record = {"payment_id": 1, "amount": amount, "payment_datetime": at(5)}
