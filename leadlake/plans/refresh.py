@@ -13,7 +13,7 @@ from leadlake.operators.latest import union_by_name
 from leadlake.plans.silver import RULES, merge_into_silver, require_key_and_version
 from leadlake.runtime import cached, for_each, small_frame, together
 from leadlake.sources import bronze_csv
-from leadlake.sources.bronze_csv import FILE, RAW_KEY
+from leadlake.sources.bronze_csv import RAW_KEY
 from leadlake.sources.lake import Lake
 from leadlake.sources.table import Table
 from leadlake.streaming.runner import FILES_PER_BATCH, bronze_stream, file_stream, new_paths, start_batches
@@ -61,7 +61,9 @@ def follow_bronze(
             tally.update(_merge(lake, entity, rows, label) if name in RULES else _pass_through(lake, name, rows, label))
 
     def absorb_files(listing: DataFrame, label: str) -> None:
-        absorb(bronze_csv.read_files(spark, [row.path for row in listing.collect()], entity), label)
+        rows = bronze_csv.read_files(spark, [row.path for row in listing.collect()], entity)
+        # The run id is lineage enough, and a path on every row would slow the caching by a fifth.
+        absorb(rows.drop(bronze_csv.FILE), label)
 
     if entity and entity.is_feed:
         return start_batches(bronze_stream(lake, name, files_per_batch), checkpoint, absorb, every)
@@ -111,7 +113,7 @@ def _merge(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> dict[str,
     if counts.rejected and rejects.progress != label:
         steps["rejects"] = lambda: rejects.append(_judged(entity, rows.where(~entity.is_usable())), progress=label)
     if counts.read > counts.rejected:
-        steps["merge"] = lambda: merge_into_silver(lake.silver(entity.name), entity, rows.drop(RAW_KEY, FILE))
+        steps["merge"] = lambda: merge_into_silver(lake.silver(entity.name), entity, rows.drop(RAW_KEY))
     together(lake.spark, **steps)
     return counts.asDict()
 
@@ -120,7 +122,7 @@ def _pass_through(lake: Lake, name: str, rows: DataFrame, label: str) -> dict[st
     log.warning("%s has no silver rules; its rows are kept as they are, without deduplication", name)
     table, count = lake.silver(name), rows.count()
     if count and table.progress != label:
-        table.append(rows.drop(RAW_KEY, FILE), progress=label)
+        table.append(rows.drop(RAW_KEY), progress=label)
     return {"read": count}
 
 

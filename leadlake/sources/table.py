@@ -6,6 +6,7 @@ up the table. Until then readers see the previous version. Nothing is deleted, a
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlake.functions.paths import folder_path
 from leadlake.operators.folders import spread_over_folders
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import union_by_name
@@ -26,6 +26,7 @@ KEY_RANGE_BITS = 22
 KEY_RANGES = 4096
 # Up to this many partitions, one file per task and partition is cheaper than a shuffle.
 FEW_PARTITIONS = 16
+# After this many appends a partition is written again as one folder.
 MAX_FOLDERS = 32
 _UNPARTITIONED = ""
 
@@ -87,7 +88,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
-        return rows.agg(F.collect_set(folder_path(self._layout))).first()[0]
+        return self._partition_names(rows.agg(F.collect_set(F.struct(*self._layout.values()))).first()[0])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or at least those of the given partitions."""
@@ -121,7 +122,8 @@ class Table:
 
         Partitioning takes a shuffle and serves only merges, so unless asked for it is left to the first of them.
         """
-        self._publish(rows, self._write(rows, self._layout if partitioned else {}), self.version.folders, progress)
+        expected = None if partitioned else [_UNPARTITIONED]
+        self._publish(rows, self._write(rows, expected), self.version.folders, progress)
         return self.read()
 
     def append(self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Any = None) -> None:
@@ -133,18 +135,18 @@ class Table:
         if self.exists:
             rows = union_by_name([self._scan([path for paths in fragmented.values() for path in paths]), rows])
         expected = None if partitions is None else {*partitions, *fragmented}
-        self._publish(rows, self._write(rows, self._layout, expected), fragmented, progress)
+        self._publish(rows, self._write(rows, expected), fragmented, progress)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, progress: Any = None) -> None:
         """Put `rows` in the place of what `read(partitions)` gives."""
         expected = None if _UNPARTITIONED in self.version.folders else partitions
-        self._publish(rows, self._write(rows, self._layout, expected), {_UNPARTITIONED, *partitions}, progress)
+        self._publish(rows, self._write(rows, expected), {_UNPARTITIONED, *partitions}, progress)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any = None) -> list[str]:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite the partitions that a batch touches as `combine(their stored rows)`, and return their names."""
         partitions = self.partitions_of(batch)
         if partitions or not self.exists:
-            self.rewrite(partitions, combine(self.read_or_empty(batch, partitions)), progress)
+            self.rewrite(partitions, combine(self.read_or_empty(batch, partitions)))
         return partitions
 
     def replace_keys(
@@ -156,22 +158,28 @@ class Table:
             rows = union_by_name([lookup(self.read(partitions), keys, keys.columns, "left_anti"), rows])
         self.rewrite(partitions, rows, progress)
 
-    def _write(
-        self, rows: DataFrame, layout: Mapping[str, Column], partitions: Collection[str] | None = None
-    ) -> dict[str, str]:
-        write_id = uuid.uuid4().hex
-        if not layout:
-            rows.write.parquet(f"{self.path}/write={write_id}")
-            return {_UNPARTITIONED: f"write={write_id}"}
-        placed = rows.withColumns(layout)
-        if partitions is None or len(partitions) > FEW_PARTITIONS:
-            levels = list(layout)
-            placed = spread_over_folders(placed, levels) if self._fine_grained else placed.hint("rebalance", *levels)
-        written = Observation()
-        partition = folder_path({level: F.col(level) for level in layout})
-        placed = placed.observe(written, F.collect_set(partition).alias("partitions"))
-        placed.withColumn("write", F.lit(write_id)).write.parquet(self.path, "append", [*layout, "write"])
-        return {name: f"{name}/write={write_id}" for name in written.get["partitions"]}
+    def _write(self, rows: DataFrame, partitions: Collection[str] | None) -> dict[str, str]:
+        """Write rows that lie within `partitions`, if those are known, and return each partition's new folder."""
+        write_id, levels = uuid.uuid4().hex, list(self._layout)
+        partitions = partitions if levels else [_UNPARTITIONED]
+        if partitions is not None and len(partitions) == 1:
+            (only,) = partitions
+            rows.write.parquet(posixpath.join(self.path, only, f"write={write_id}"))
+        else:
+            placed = rows.withColumns(self._layout)
+            if partitions is None or len(partitions) > FEW_PARTITIONS:
+                placed = self._gathered(placed, levels)
+            written = Observation()
+            placed = placed.observe(written, F.collect_set(F.struct(*levels)).alias("values"))
+            placed.withColumn("write", F.lit(write_id)).write.parquet(self.path, "append", [*levels, "write"])
+            partitions = self._partition_names(written.get["values"])
+        return {name: posixpath.join(name, f"write={write_id}") for name in partitions}
+
+    def _gathered(self, rows: DataFrame, levels: list[str]) -> DataFrame:
+        return spread_over_folders(rows, levels) if self._fine_grained else rows.hint("rebalance", *levels)
+
+    def _partition_names(self, values: Collection[tuple]) -> list[str]:
+        return ["/".join(f"{level}={value}" for level, value in zip(self._layout, row, strict=True)) for row in values]
 
     def _publish(self, rows: DataFrame, written: Mapping[str, str], replaced: Collection[str], progress: Any) -> None:
         folders = {name: list(paths) for name, paths in self.version.folders.items() if name not in replaced}
