@@ -4,12 +4,14 @@ import argparse
 import inspect
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.entities import DATABASE_TABLES, ENTITIES, FEEDS
 from leadlake.plans import extract, facts, feeds, gold, landing, refresh, reload
+from leadlake.plans.dimensions import COUNSELOR_HISTORY, LEAD_HISTORY, USER_HISTORY
 from leadlake.quality.profile import count_rows
 from leadlake.reports import catalog
 from leadlake.runtime import small_frame
@@ -26,7 +28,9 @@ SHOWN_ROWS = 50
 
 # Each live table's job, and the entities whose bronze files it follows.
 TRACKERS = {
-    "lead_history": (leads.track_lead_history, ["opportunities"]),
+    "user_history": (partial(leads.track_history, USER_HISTORY), ["users"]),
+    "counselor_history": (partial(leads.track_history, COUNSELOR_HISTORY), ["counselors"]),
+    "lead_history": (partial(leads.track_history, LEAD_HISTORY), ["opportunities"]),
     "lead_state": (leads.track_lead_state, ["lead_status_history"]),
     "payment_health": (payment_health.track_payment_health, ["payments"]),
     "customer_value": (customer_value.track_customer_value, ["payments", "refunds"]),
@@ -48,6 +52,8 @@ def _land(spark: SparkSession, args: Arguments) -> DataFrame:
         if feed not in FEEDS:
             raise SystemExit(f"Unknown feed {feed}; choose from {', '.join(FEEDS)}")
         endpoints[feed].append(url)
+    if args.preview:
+        return landing.preview_feeds(spark, endpoints, args.limit)
     lines = landing.fetch_feeds(spark, endpoints, args.limit)
     return landing.delivery_totals(landing.land_feeds(lines, _lake(spark, args)))
 
@@ -66,6 +72,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.refresh_silver(lake, args.tables)
 
 
+def _screen(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Type a table's bronze CSV and give each row's verdict, leaving silver alone."""
+    return refresh.screen_bronze(_lake(spark, args), args.table)
+
+
 def _refine(spark: SparkSession, args: Arguments) -> None:
     """Clean a feed's new bronze files, or announced ones, one by one, and set bad lines aside."""
     lake = _lake(spark, args)
@@ -150,8 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     land = command(_land, lake, result)
     land.add_argument("--endpoint", nargs=2, action="append", required=True, metavar=("FEED", "URL"))
     land.add_argument("--limit", type=int, default=FETCH_LIMIT, help="records per call; fills {limit} in a URL")
+    land.add_argument("--preview", action="store_true", help="show the records instead of landing them")
     command(_restore, lake).add_argument("--archive", required=True)
     command(_refresh, lake, result).add_argument("--tables", nargs="+", default=list(ENTITIES))
+    command(_screen, lake, result).add_argument("table", choices=DATABASE_TABLES)
     files = command(_refine, lake, stream).add_mutually_exclusive_group(required=True)
     files.add_argument("feed", nargs="?", choices=FEEDS)
     files.add_argument("--key", nargs="+", help="URL-encoded object keys, such as bronze/payments/year%%3D2024/...")

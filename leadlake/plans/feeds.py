@@ -109,6 +109,7 @@ def refine_files(lake: Lake, lines: DataFrame) -> None:
             return stack.enter_context(cached(rows))
 
         files, parsed = keep(routed(lines.select("object_key").distinct())), keep(parsed_lines(lines))
+        unusable = keep(bad_lines(parsed))
         cleaned = {name: keep(latest_per_file(feed, typed_records(feed, parsed))) for name, feed in FEEDS.items()}
 
         def store(name: str) -> None:
@@ -117,7 +118,7 @@ def refine_files(lake: Lake, lines: DataFrame) -> None:
         together(
             lake.spark,
             records=lambda: for_each(lake.spark, FEEDS, store),
-            bad_lines=lambda: set_aside(bad_lines(parsed), lake.errors_root, LINE),
+            bad_lines=lambda: set_aside(unusable, lake.errors_root, LINE),
         )
         _replace_files(refined_files(lake), files, _outcomes(files, parsed, union_by_name(cleaned.values())))
 

@@ -13,28 +13,40 @@ from leadlake.sources.json_lines import typed_fields, with_fields
 # The records that one API call asks for.
 FETCH_LIMIT = 1000
 TIMEOUT_SECONDS = 60
+_URL_SCHEMES = ("http://", "https://", "file://")
 
 
 def fetch_lines(spark: SparkSession, urls: Sequence[str], limit: int = FETCH_LIMIT) -> DataFrame:
-    """One JSON `line` per element of the array at each URL, up to `limit` per call. Each call is one task.
+    """One JSON `line` per element of the array at each URL, up to `limit` per call.
 
-    `{limit}` in a URL is filled in, as in `https://api.example/payments?limit={limit}`. A failed request
-    fails its task, which Spark retries before it fails the job.
+    `{limit}` in a URL is filled in, as in `https://api.example/payments?limit={limit}`. In place of a URL,
+    any path that Spark reads can name a saved answer.
     """
-    requests = [url.replace("{limit}", str(limit)) for url in urls]
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            with urlopen(requests[number], timeout=TIMEOUT_SECONDS) as response:
-                records = json.load(response)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for body in (body for batch in batches for body in batch["value"]):
+            records = json.loads(body.as_py())
             if not isinstance(records, list):
-                raise ValueError(f"Request {number} did not return a JSON array")
-            lines = [json.dumps(record) for record in records[:limit]]
-            yield pa.record_batch({"line": pa.array(lines, pa.string())})
+                raise ValueError("An endpoint did not return a JSON array")
+            yield pa.record_batch({"line": pa.array(map(json.dumps, records[:limit]), pa.string())})
 
-    return spark.range(len(requests), numPartitions=max(len(requests), 1)).mapInArrow(fetch, "line string")
+    addresses = [url.replace("{limit}", str(limit)) for url in urls]
+    requests = [address for address in addresses if address.startswith(_URL_SCHEMES)]
+    saved = [address for address in addresses if not address.startswith(_URL_SCHEMES)]
+    return _answers(spark, requests).union(spark.read.text(saved, wholetext=True)).mapInArrow(split, "line string")
 
 
 def fetch_records(spark: SparkSession, feed: Feed, urls: Sequence[str], limit: int = FETCH_LIMIT) -> DataFrame:
     """`fetch_lines` with the feed's known fields as typed columns."""
     return with_fields(fetch_lines(spark, urls, limit)).select(*typed_fields(feed.fields))
+
+
+def _answers(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+    """The body at each URL, fetched by a task of its own. Spark retries a failed request, then fails the job."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            with urlopen(urls[number], timeout=TIMEOUT_SECONDS) as response:
+                yield pa.record_batch({"value": [response.read().decode()]})
+
+    return spark.range(len(urls), numPartitions=max(len(urls), 1)).mapInArrow(fetch, "value string")

@@ -6,17 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.text import stage_name, stage_rank
 from leadlake.functions.times import to_local
-from leadlake.plans.dimensions import LEAD_HISTORY
+from leadlake.plans.dimensions import LEAD_HISTORY, History
 from leadlake.runtime import cached
 from leadlake.sources.lake import Lake, open_tables
 from leadlake.sources.table import Table
 from leadlake.streaming.runner import replay, start_batches
 
 
-def track_lead_history(versions: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep `LEAD_HISTORY` up to date from a stream of opportunity rows. A late row restates its lead."""
-    checkpoint = lake.checkpoint("lead_history")
-    return start_batches(versions, checkpoint, lambda rows, _: LEAD_HISTORY.merge(lake, rows), every)
+def track_history(history: History, versions: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep a history's table up to date from a stream of its entity's rows. A late row restates its key."""
+    checkpoint = lake.checkpoint(f"{history.entity.name}_history")
+    return start_batches(versions, checkpoint, lambda rows, _: history.merge(lake, rows), every)
 
 
 def lead_state_table(lake: Lake) -> Table:
@@ -65,7 +65,7 @@ def track_lead_state(changes: DataFrame, lake: Lake, every: str | None = None) -
 def stream_lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 history of each lead's stage and counselor, backfilled by streaming all extracted versions."""
     lake, rows = Lake.scratch(spark), open_tables(spark, data_dir).raw("opportunities").drop("run_id", "created_at")
-    track_lead_history(replay(rows, "extracted_at", "opportunity_id"), lake).awaitTermination()
+    track_history(LEAD_HISTORY, replay(rows, "extracted_at", "opportunity_id"), lake).awaitTermination()
     return LEAD_HISTORY.table(lake).read()
 
 

@@ -1,3 +1,5 @@
+"""Bronze CSV in both directions. All file content is made up for the tests."""
+
 import itertools
 from datetime import datetime, timedelta
 from pathlib import Path

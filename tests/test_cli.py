@@ -1,9 +1,12 @@
+"""The commands, from the sources to a report."""
+
 import json
 
 import pytest
 
 from leadlake.cli import main
 from leadlake.entities import FEEDS
+from leadlake.plans.dimensions import USER_HISTORY
 from leadlake.plans.feeds import refined_files
 from leadlake.reports import catalog
 from leadlake.sqltext import statement
@@ -27,17 +30,21 @@ def test_from_the_database_and_the_api_to_a_report(spark, lake, database, sample
     assert "MISSING" not in run("counts", *with_database)
     assert "INCREMENTAL" not in run("extract", *in_lake, *with_database)
     assert "INCREMENTAL" in run("extract", *in_lake, *with_database, "--tables", "users")
+    assert "record_id" in run("land", *in_lake, *endpoints, "--preview") and not lake.has("payments")
     run("land", *in_lake, *endpoints)
+    assert "ACCEPTED" in run("screen", "calls", *in_lake)
     run("refine", "payments", *in_lake)
     run("refresh", *in_lake)
     run("gold", *in_lake)
     assert "google" in run("gold", *in_lake, "--incremental")
     run("track", "customer_value", *in_lake)
+    run("track", "user_history", *in_lake)
     run("report", "platform_ltv", "--folder", lake.root, "--out", f"{tmp_path}/report")
 
     assert rows_of(refined_files(lake).read(), "status") == [("WRITTEN",)]
     assert "payment_mode" in run("report", "feed_schema_drift", "--folder", lake.root)
     assert_same(lake.gold("fact_payments").read(), run_sql(statement("fact_payments"), sample))
+    assert_same(USER_HISTORY.table(lake).read(), lake.gold("dim_users").read().drop("user_sk"))
     assert_same(customer_value_table(lake).read(), run_sql(statement("stream_customer_value"), sample))
     assert_same(spark.read.parquet(f"{tmp_path}/report"), run_sql(statement("platform_ltv"), sample))
 

@@ -1,3 +1,5 @@
+"""Exports and their watermarks."""
+
 from pathlib import Path
 
 import pytest

@@ -1,3 +1,5 @@
+"""Refining feed files. All records and object keys are made up for the tests."""
+
 import json
 from pathlib import Path
 from urllib.parse import quote_plus

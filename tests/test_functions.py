@@ -1,3 +1,5 @@
+"""The column functions. Names, addresses and the deliberately unreadable values are made up for the tests."""
+
 from datetime import date, datetime
 
 import pytest

@@ -1,3 +1,5 @@
+"""Incremental gold tables equal their full rebuilds."""
+
 import pytest
 
 from leadlake.entities import ENTITIES

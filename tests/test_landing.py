@@ -1,3 +1,5 @@
+"""Fetching, delivering and landing feeds. All records and answers are made up for the tests."""
+
 import json
 from collections import Counter
 from pathlib import Path

@@ -1,20 +1,27 @@
+"""The shared folder and parallel steps."""
+
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from leadlake.runtime import for_each, materialize, shared_folder
 
 
+def cluster_session(master, conf):
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
 def test_intermediates_lie_in_the_folder_that_the_session_names(spark):
+    assert shared_folder(cluster_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert files and all(urlparse(shared_folder(spark)).path in file for file in files)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(cluster_session(master, {}))
 
 
 def test_parallel_steps_keep_their_order_and_all_failures(spark):

@@ -1,3 +1,5 @@
+"""Merging into silver. The CSV texts, with their deliberately corrupted keys, are made up for the tests."""
+
 import pytest
 
 from leadlake.entities import DATABASE_TABLES, ENTITIES, OPPORTUNITIES, REFUNDS, USERS

@@ -1,5 +1,7 @@
 """Each live table ends as its statement says, although its stream is stopped halfway and gets rows twice."""
 
+from functools import partial
+
 import pytest
 
 from leadlake.entities import PAYMENT_FEED, PAYMENTS
@@ -14,7 +16,7 @@ from leadlake.streaming.runner import bronze_stream, file_stream, replay, start_
 from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, rows_of, run_sql
 
 JOBS = {
-    "lead_history": (leads.track_lead_history, ["opportunities"], LEAD_HISTORY.table),
+    "lead_history": (partial(leads.track_history, LEAD_HISTORY), ["opportunities"], LEAD_HISTORY.table),
     "lead_state": (leads.track_lead_state, ["lead_status_history"], leads.lead_state_table),
     "payment_health": (payment_health.track_payment_health, ["payments"], payment_health.payment_health_table),
     "activity_bursts": (bursts.track_activity_bursts, ["activities"], bursts.bursts_table),

@@ -1,3 +1,5 @@
+"""Stored tables: what a write touches, and what is left when it fails."""
+
 from pathlib import Path
 
 import pytest
