@@ -33,11 +33,15 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts = touches(tables).select(
         "user_id", F.col("activity_date").alias("at"), F.col("activity_id").alias("id"), "campaign_id"
     )
-    # With the greatest id, a payment follows all touches of its own instant. An undated one precedes them all.
-    payments = successful_payments(tables).select(
-        "user_id", F.col("payment_datetime").alias("at"), F.lit(2**63 - 1).alias("id"), "payment_id", "net_revenue"
+    # The payments of one instant share their touches and act as one. The greatest id puts it after those of
+    # its own instant, while an undated one precedes them all.
+    payments = (
+        successful_payments(tables)
+        .groupBy("user_id", F.col("payment_datetime").alias("at"))
+        .agg(F.sum("net_revenue").alias("net_revenue"))
+        .withColumn("id", F.lit(2**63 - 1))
     )
-    order = ["at", "id", "payment_id"]
+    order = ["at", "id", "net_revenue"]
     counted = scan(
         union_by_name([contacts, payments]),
         "user_id",
@@ -61,7 +65,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         credit("last_campaign", last_touch=worth),
     )
     of_touch = F.array(credit("campaign_id", linear_credit=F.col("owed")))
-    credits = F.when(F.col("payment_id").isNotNull(), of_payment).when(F.col("owed").isNotNull(), of_touch)
+    credits = F.when(worth.isNotNull(), of_payment).when(F.col("owed").isNotNull(), of_touch)
     return (
         timeline.select(F.inline(credits))
         .groupBy("campaign_id")

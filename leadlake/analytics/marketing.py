@@ -14,11 +14,10 @@ from leadlake.sources.tables import Tables
 
 
 def acquired_users(tables: Tables) -> DataFrame:
-    """Each known user who has a lead, with the `platform` whose campaign brought their first one."""
+    """Each known user who has a lead, with the `campaign_id` that brought their first one."""
     leads = tables.current("opportunities", "user_id", "campaign_id", "created_at").dropna(subset=["user_id"])
     first_leads = first_per_key(leads, ["user_id"], [F.asc_nulls_last("created_at"), "opportunity_id"])
-    known = first_leads.join(tables.keys("users"), "user_id", "left_semi")
-    return with_platform(known, tables).select("user_id", "platform")
+    return first_leads.join(tables.keys("users"), "user_id", "left_semi").select("user_id", "campaign_id")
 
 
 def platform_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +25,7 @@ def platform_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     value = successful_payments(tables).groupBy("user_id").agg(F.sum("net_revenue").alias("value"))
     return (
-        acquired_users(tables)
-        .join(value, "user_id", "left")
+        with_platform(acquired_users(tables).join(value, "user_id", "left"), tables)
         .groupBy("platform")
         .agg(
             F.count("*").alias("user_count"),
@@ -72,10 +70,9 @@ def emails_before_payment(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("emails"))
     )
+    users = acquired_users(tables).join(payers, "user_id", "left_semi").join(emails, "user_id", "left")
     return (
-        acquired_users(tables)
-        .join(payers, "user_id", "left_semi")
-        .join(emails, "user_id", "left")
+        with_platform(users, tables)
         .groupBy("platform")
         .agg(
             F.count("*").alias("paying_users"),

@@ -31,6 +31,7 @@ def restrict_to(value: ColumnLike, allowed: Sequence[str], other: str) -> Column
 
 
 def known_activity_type(value: ColumnLike) -> Column:
+    """One of the four declared types, or OTHERS."""
     return restrict_to(value, ACTIVITY_TYPES, "OTHERS")
 
 

@@ -16,6 +16,7 @@ HOUR_FOLDERS = (*DAY_FOLDERS, "hour")
 
 
 def utc_now() -> datetime:
+    """The present, as a zoneless UTC time."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -25,6 +26,7 @@ def instant(value: datetime) -> Column:
 
 
 def to_local(utc: ColumnLike) -> Column:
+    """The business's wall time at a UTC time."""
     return column(utc) + F.expr(LOCAL_OFFSET)
 
 

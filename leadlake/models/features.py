@@ -28,6 +28,7 @@ def signals(tables: Tables, name: str, key: str, columns: Sequence[str], **amoun
 
 
 def activity_signals(tables: Tables, key: str) -> DataFrame:
+    """What was sent to a user or lead, and what they responded to."""
     kind = F.col("activity_type")
     return signals(
         tables,
@@ -40,6 +41,7 @@ def activity_signals(tables: Tables, key: str) -> DataFrame:
 
 
 def call_signals(tables: Tables, key: str) -> DataFrame:
+    """The calls that reached a user or lead, and those that did not."""
     outcome = F.col("call_outcome")
     return signals(
         tables,
@@ -52,6 +54,7 @@ def call_signals(tables: Tables, key: str) -> DataFrame:
 
 
 def attendance_signals(tables: Tables) -> DataFrame:
+    """The seats that a user took or left empty."""
     attended = F.col("attended_flag")
     return signals(
         tables, "session_attendance", "user_id", ["attended_flag"], attended_count=attended, missed_count=~attended
@@ -59,6 +62,7 @@ def attendance_signals(tables: Tables) -> DataFrame:
 
 
 def payment_signals(tables: Tables) -> DataFrame:
+    """A user's revenue and attempts. Refunds are left out, since they may come after the cutoff."""
     status = F.col("payment_status")
     return signals(
         tables,

@@ -64,8 +64,8 @@ def find_cuts(positions: DataFrame, row_count: int | None = None) -> Cuts | None
     """Choose cuts from a sample of `positions`: a key column followed by order columns.
 
     A key is crowded if it has over a quarter of what an average task gets; if none is, this returns None. The
-    sample holds about `SAMPLES_PER_SLICE` rows per slice, however large the input. A caller that knows an
-    upper bound of the rows saves the count.
+    sample holds about `SAMPLES_PER_SLICE` rows per slice, however large the input. Copies of a position count
+    once, since no cut can part them. A caller that knows an upper bound of the rows saves the count.
     """
     spark = positions.sparkSession
     row_count = positions.count() if row_count is None else row_count
@@ -78,8 +78,9 @@ def find_cuts(positions: DataFrame, row_count: int | None = None) -> Cuts | None
     chosen = (
         positions.toDF("_cut_key", *fields)
         .sample(stride / per_slice, seed=0)
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_cut_key").orderBy(*fields)))
+        .withColumn("_place", F.dense_rank().over(Window.partitionBy("_cut_key").orderBy(*fields)))
         .where(F.col("_place") % stride == 0)
+        .distinct()
         .limit(MAX_CUTS)
         .groupBy("_cut_key")
         .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("_cuts"))

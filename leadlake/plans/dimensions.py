@@ -64,14 +64,17 @@ LEAD_HISTORY = History(OPPORTUNITIES, ("stage", "assigned_counselor_id"))
 
 
 def user_dimension(tables: Tables) -> DataFrame:
+    """`USER_HISTORY` with a surrogate key per version."""
     return USER_HISTORY.build(tables).select(surrogate_key("user_id").alias("user_sk"), "*")
 
 
 def counselor_dimension(tables: Tables) -> DataFrame:
+    """`COUNSELOR_HISTORY` with a surrogate key per version."""
     return COUNSELOR_HISTORY.build(tables).select(surrogate_key("counselor_id").alias("counselor_sk"), "*")
 
 
 def campaign_dimension(tables: Tables) -> DataFrame:
+    """The current campaigns, with UNKNOWN for a missing platform."""
     campaigns = tables.current("campaigns", *CAMPAIGNS.attributes)
     return campaigns.withColumn("platform", or_unknown("platform")).withColumnRenamed("source", "campaign_source")
 

@@ -46,6 +46,7 @@ def valued_payments(tables: Tables, only: DataFrame | None = None) -> DataFrame:
 
 
 def successful_payments(tables: Tables) -> DataFrame:
+    """The `valued_payments` whose status is exactly SUCCESS."""
     return valued_payments(tables).where(F.col("payment_status") == SUCCESS)
 
 
@@ -73,12 +74,13 @@ def payment_fact(tables: Tables, only: DataFrame | None = None) -> DataFrame:
         event_id="payment_id",
         state_time="created_at",
         values=["opportunity_id", "campaign_id"],
-        cuts=tables.cuts("user_id", "payments", "opportunities"),
+        cuts=tables.cuts("user_id", "payments", opportunities="created_at"),
     )
     return with_platform(attributed, tables)
 
 
 def payment_fact_table(lake: Lake) -> Table:
+    """Where `payment_fact` is stored."""
     return lake.gold("fact_payments", "payment_id")
 
 

@@ -48,6 +48,7 @@ class Lake(Tables):
         return cls(spark, work_folder(spark, "lake"))
 
     def bronze(self, name: str) -> str:
+        """The folder of a table's or feed's landed files."""
         return f"{self.bronze_root}/{name}"
 
     def landed(self, name: str) -> list[str]:
@@ -61,6 +62,7 @@ class Lake(Tables):
         return Table(self.spark, f"{self.silver_root}/{folder}", by_key_range(entity.key) if entity else None)
 
     def gold(self, name: str, key: str | None = None) -> Table:
+        """A gold table, partitioned by ranges of `key` if jobs merge into it."""
         return Table(self.spark, f"{self.gold_root}/{name}", by_key_range(key) if key else None)
 
     def state(self, name: str, key: str | None = None) -> Table:
@@ -68,6 +70,7 @@ class Lake(Tables):
         return Table(self.spark, f"{self.root}/state/{name}", by_key_range(key) if key else None)
 
     def checkpoint(self, job: str) -> str:
+        """The folder in which a stream keeps its progress."""
         return f"{self.root}/checkpoints/{job}"
 
     def has(self, name: str) -> bool:
@@ -98,6 +101,7 @@ class Lake(Tables):
         return json_lines.numbered_lines(union_by_name(files))
 
     def no_rows(self, entity: Entity) -> DataFrame:
+        """An empty frame with the entity's extracted columns."""
         return small_frame(self.spark, [], ddl(entity.extracted_columns))
 
 

@@ -46,6 +46,7 @@ class Version:
     progress: Any = None
 
     def paths(self, partitions: Collection[str] | None = None) -> set[str]:
+        """The folders that can hold rows of these partitions, or all folders."""
         names = self.folders if partitions is None else {_UNPARTITIONED, *partitions}
         return {path for name in names for path in self.folders.get(name, ())}
 

@@ -74,7 +74,11 @@ class Tables(ABC):
         """Whether the table has more rows than one slice."""
         return self.likeness(name).count() > slice_rows(self.spark)
 
-    def cuts(self, by: str, *names: str) -> Cuts | None:
-        """Where to slice the crowded values of column `by`, for these tables' rows in order of time and key."""
-        positions = [self.likeness(name).select(by, ENTITIES[name].version, ENTITIES[name].key) for name in names]
+    def cuts(self, by: str, *names: str, **timed: str) -> Cuts | None:
+        """Where to slice the crowded values of column `by`, for these tables' rows in order of time and key.
+
+        A table's time is its version column, unless it is given as `table="column"`.
+        """
+        times = {name: ENTITIES[name].version for name in names} | timed
+        positions = [self.likeness(name).select(by, time, ENTITIES[name].key) for name, time in times.items()]
         return find_cuts(reduce(DataFrame.union, positions))

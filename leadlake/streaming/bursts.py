@@ -14,6 +14,7 @@ _EVENT = ("activity_id", "user_id", "activity_date")
 
 
 def bursts_table(lake: Lake) -> Table:
+    """One row per burst: its user, the local times of its first and last event, and their count."""
     return lake.gold("activity_bursts", "user_id")
 
 

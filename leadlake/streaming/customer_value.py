@@ -21,6 +21,7 @@ _SUMS = ("payment_count", "revenue", "refund_count", "refunded", "net_revenue")
 
 
 def customer_value_table(lake: Lake) -> Table:
+    """One row per user with a successful payment: their payments, refunds and net revenue."""
     return lake.gold("customer_value", "user_id")
 
 

@@ -20,6 +20,7 @@ def track_history(history: History, versions: DataFrame, lake: Lake, every: str
 
 
 def lead_state_table(lake: Lake) -> Table:
+    """The stored `lead_states`."""
     return lake.gold("lead_state", "opportunity_id")
 
 

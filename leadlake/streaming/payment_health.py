@@ -16,6 +16,7 @@ _OUTCOME = ("payment_id", "payment_datetime", "payment_status", "payment_mode")
 
 
 def payment_health_table(lake: Lake) -> Table:
+    """Outcomes, failures and their rate. It has a row per hour and mode, so it is rewritten whole."""
     return lake.gold("payment_health")
 
 
