@@ -1,5 +1,6 @@
 """Finding the keys that are too large for one task, and where to cut their ordered rows into slices."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ SLICE_ROWS_SETTING = "spark.leadlake.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 MAX_CUTS = 8192
 SAMPLES_PER_SLICE = 16
+# Slices are hashed to tasks, so several small ones per task even out better than one large one.
+SLICES_PER_TASK = 4
 SLICE = "_slice"
 
 
@@ -63,14 +66,14 @@ def settled(rows: DataFrame, cuts: Cuts | None) -> DataFrame:
 def find_cuts(positions: DataFrame, row_count: int | None = None) -> Cuts | None:
     """Choose cuts from a sample of `positions`: a key column followed by order columns.
 
-    A key is crowded if it has over a quarter of what an average task gets; if none is, this returns None. The
-    sample holds about `SAMPLES_PER_SLICE` rows per slice, however large the input. Copies of a position count
-    once, since no cut can part them. A caller that knows an upper bound of the rows saves the count.
+    A key is crowded if it alone would fill an average task; if none is, this returns None. The sample holds
+    about `SAMPLES_PER_SLICE` rows per slice, however large the input. Copies of a position count once, since
+    no cut can part them. A caller that knows an upper bound of the rows saves the count.
     """
     spark = positions.sparkSession
     row_count = positions.count() if row_count is None else row_count
-    slices = min(4 * shuffle_tasks(spark), MAX_CUTS // 2)
-    per_slice = max(slice_rows(spark), row_count // slices)
+    per_task = row_count / shuffle_tasks(spark)
+    per_slice = math.ceil(max(slice_rows(spark), per_task / SLICES_PER_TASK, 2 * row_count // MAX_CUTS))
     if row_count <= per_slice:
         return None
     fields = [f"_{place}" for place in range(len(positions.columns) - 1)]
@@ -84,6 +87,7 @@ def find_cuts(positions: DataFrame, row_count: int | None = None) -> Cuts | None
         .limit(MAX_CUTS)
         .groupBy("_cut_key")
         .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("_cuts"))
+        .where(F.size("_cuts") >= per_task / per_slice)
     )
     # Fetching the few cuts fixes them, so that every use and every retry slices alike.
     fixed = chosen.toArrow()

@@ -62,9 +62,16 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, time, crowded_key):
     assert sliced.where(f"key > 1 AND {SLICE} > 0").isEmpty()
 
 
-def test_even_keys_need_no_cuts(spark):
+@pytest.mark.parametrize(("one_in", "is_cut"), [(3, True), (25, False)])
+def test_only_a_key_that_would_fill_a_task_is_worth_cutting(spark, one_in, is_cut):
+    rows = spark.range(2_000_000).selectExpr(f"if(id % {one_in} = 0, -1, id)", "id")
+    assert (find_cuts(rows) is not None) == is_cut
+
+
+def test_even_keys_and_mere_copies_need_no_cuts(spark):
     with slices_of(spark, 500):
         assert find_cuts(spark.range(20_000).selectExpr("id DIV 4", "id")) is None
+        assert find_cuts(spark.range(20_000).selectExpr("1 AS key", "2 AS copied_position")) is None
 
 
 @pytest.mark.parametrize("slice_size", [4, 1000])
