@@ -17,8 +17,13 @@ def standard_email(email: ColumnLike) -> Column:
 
 
 def proper_name(name: ColumnLike) -> Column:
-    """Capitalize each word. Only a space starts a word, so "mary-ann o'NEIL" gives "Mary-ann O'neil"."""
-    return F.initcap(F.trim(name))
+    """Capitalize each word. Only a space starts a word, so "mary-ann o'NEIL" gives "Mary-ann O'neil".
+
+    Initials are put in upper case, which for a few letters is not the title case of `initcap`.
+    """
+    words = F.split(F.lower(F.trim(name)), " ")
+    capitalized = F.transform(words, lambda word: F.overlay(word, F.upper(F.left(word, F.lit(1))), 1, 1))
+    return F.array_join(capitalized, " ")
 
 
 def or_unknown(value: ColumnLike) -> Column:

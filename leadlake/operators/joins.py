@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.functions.columns import column
+
 
 def lookup(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to `parents`, which has one row per key. `how` is left, inner, left_semi or left_anti.
@@ -21,11 +23,7 @@ def lookup(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: st
     unmatched = reduce(or_, [F.col(key).isNull() for key in keys])
 
     def with_lane(side: DataFrame) -> DataFrame:
-        return side.withColumn("_lane", F.when(unmatched, F.hash(side.columns[0])).otherwise(0))
-
-    return with_lane(rows).join(with_lane(parents), [*keys, "_lane"], how).select(*_columns(rows, parents, keys, how))
-
+        return side.withColumn("_lane", F.when(unmatched, F.hash(column(side.columns[0]))).otherwise(0))
 
-def _columns(rows: DataFrame, parents: DataFrame, keys: Sequence[str], how: str) -> list[str]:
     added = [] if how in ("left_semi", "left_anti") else [name for name in parents.columns if name not in keys]
-    return [f"`{name}`" for name in (*rows.columns, *added)]
+    return with_lane(rows).join(with_lane(parents), [*keys, "_lane"], how).select(*map(column, rows.columns + added))

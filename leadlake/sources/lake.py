@@ -15,7 +15,7 @@ from leadlake.sources.table import Table, by_key_range
 from leadlake.sources.tables import Tables
 
 # Silver keeps the original of each cleaned value under this prefix, because later merges break ties by it.
-RAW = "raw_"
+RAW = "_original_"
 
 
 def restore_raw_values(silver: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadlake.functions.columns import column
 from leadlake.operators.folders import spread_over_folders
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import union_by_name
@@ -110,7 +111,8 @@ class Table:
         before, after = self._load(number).paths(), self.version.paths()
         removed, added = self._scan(before - after), self._scan(after - before)
         signed = removed.withColumn("_sign", F.lit(-1)).union(added.withColumn("_sign", F.lit(1)))
-        return signed.groupBy(*added.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0").drop("_sign")
+        balances = signed.groupBy(*map(column, added.columns)).agg(F.sum("_sign").alias("_sign"))
+        return balances.where("_sign <> 0").drop("_sign")
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the newest versions uses, for a retention job to expire."""

@@ -26,7 +26,7 @@ def test_emails_lose_case_and_outer_spaces_only(check):
 
 def test_only_a_space_starts_a_word_of_a_name(check):
     cases = {"  mary-ann o'NEIL md ": "Mary-ann O'neil Md", "\tAB жУЛВЕК": "\tab Жулвек", "a  b": "A  B", "": ""}
-    check(text.proper_name, cases)
+    check(text.proper_name, cases | {"ǆon 𐐨a": "Ǆon 𐐀a", None: None})
 
 
 def test_activity_types_match_exactly(check):

@@ -6,6 +6,7 @@ from leadlake.entities import DATABASE_TABLES, ENTITIES, OPPORTUNITIES, REFUNDS,
 from leadlake.plans.refresh import refresh_silver, rejected_rows, screen_bronze
 from leadlake.plans.silver import INGESTED, merge_into_silver, read_published, upsert_with_actions
 from leadlake.sources.archive import Archive
+from leadlake.sources.lake import RAW
 from leadlake.sqltext import statement
 from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, put_file, rows_of, run_sql
 
@@ -75,10 +76,17 @@ def test_silver_gains_new_columns_and_keeps_dropped_ones(lake):
     refresh_silver(lake, ["users"])
     land(lake, "users", "c", "user_id,updated_at\n2,2023-01-01\n")
     refresh_silver(lake, ["users"])
-    stored = rows_of(lake.silver("users").read(), "user_id", "email", "city", "plan.name", "raw_source", "source")
+    stored = rows_of(lake.silver("users").read(), "user_id", "email", "city", "plan.name", RAW + "source", "source")
     assert stored == [(1, "a@x", None, None, None, "mysql_users"), (2, None, "Brapur", "gold", "fair", "mysql_users")]
 
 
+def test_undeclared_columns_survive_later_merges_whatever_their_names(lake):
+    for key in (1, 2):
+        land(lake, "refunds", key, f"fee.kind,refund_id,refund_datetime,score,raw_score\nflat,{key},,high,97\n")
+        refresh_silver(lake, ["refunds"])
+    assert rows_of(lake.silver("refunds").read(), "fee.kind", "score", "raw_score") == [("flat", "high", "97")] * 2
+
+
 def test_a_table_without_rules_passes_through_with_a_warning(lake, caplog):
     for run in "ab":
         land(lake, "mentors", run, "mentor_id,name\n1,Jo\n")

@@ -64,8 +64,9 @@ def test_the_first_merge_after_a_rebuild_partitions_all_rows(opened, pairs):
 
 def test_untouched_partitions_get_null_for_a_new_column(opened, pairs):
     upsert(opened(), pairs((1, 1)))
-    upsert(opened(), pairs((FAR, 1)).withColumn("note", F.lit("new")))
+    upsert(opened(), pairs((FAR, 1)).withColumn("dotted.name", F.lit("new")))
     assert rows_of(opened().read()) == [(1, 1, None), (FAR, 1, "new")]
+    assert rows_of(opened().changed_since(1)) == [(FAR, 1, "new")]
 
 
 def test_replacing_keys_can_empty_a_partition(opened, pairs):
