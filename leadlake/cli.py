@@ -21,8 +21,9 @@ from leadlake.sources.database import Database
 from leadlake.sources.files import Files
 from leadlake.sources.lake import Lake, open_tables
 from leadlake.sources.rest import FETCH_LIMIT
+from leadlake.sources.tables import Tables
 from leadlake.streaming import bursts, customer_value, leads, payment_health, refine
-from leadlake.streaming.runner import bronze_stream
+from leadlake.streaming.bronze import bronze_stream
 
 SHOWN_ROWS = 50
 
@@ -100,13 +101,17 @@ def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
 def _track(spark: SparkSession, args: Arguments) -> None:
     """Keep a live gold table up to date from bronze."""
     lake, (start, names) = _lake(spark, args), TRACKERS[args.table]
-    start(*[bronze_stream(lake, name) for name in names], lake, args.every).awaitTermination()
+    query = start(*[bronze_stream(lake, name, args.table, args.every) for name in names], lake, args.every)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    else:
+        query.awaitTermination()
 
 
 def _reload(spark: SparkSession, args: Arguments) -> DataFrame:
     """Empty the database's eleven tables and load them with a folder's current rows."""
     database = _database(spark, args)
-    reload.reload_database(open_tables(spark, args.folder), database)
+    reload.reload_database(_tables(spark, args), database)
     return reload.database_contents(database)
 
 
@@ -117,7 +122,7 @@ def _counts(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a report on a lake or an archive."""
-    return catalog()[args.name](spark, args.folder)
+    return catalog()[args.name](spark, _tables(spark, args))
 
 
 def _require(spark: SparkSession, *folders: str) -> None:
@@ -130,6 +135,14 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.lake, args.bronze_root, args.silver_root, args.gold_root)
 
 
+def _tables(spark: SparkSession, args: Arguments) -> Tables:
+    if not (args.bronze_root or args.silver_root):
+        return open_tables(spark, args.folder)
+    lake = Lake(spark, args.folder, args.bronze_root, args.silver_root)
+    _require(spark, lake.bronze_root, lake.silver_root)
+    return lake
+
+
 def _database(spark: SparkSession, args: Arguments) -> Database:
     lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
@@ -140,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     lake, database, stream, folder, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     for layer in ("bronze", "silver", "gold"):
-        lake.add_argument(f"--{layer}-root", help=f"where {layer} lies, if not under the root")
+        for options in (lake, folder):
+            options.add_argument(f"--{layer}-root", help=f"where {layer} lies, if not under the lake's root")
     database.add_argument("--jdbc-url", required=True)
     database.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines, such as user and password")
     database.add_argument("--connections", type=int, default=8, help="parallel connections per table")

@@ -88,28 +88,30 @@ def update_payment_fact(lake: Lake) -> None:
     """Bring the stored payment fact up to date with silver.
 
     The fact notes the silver versions that it was built from, so it catches up after any stop. A large fact
-    restates only the payments that the changes since then can affect; a small one is cheaper to rebuild.
+    restates only the payments that the changes since then can affect. A small one is cheaper to rebuild, and
+    one whose silver tables were built anew has to be.
     """
     fact = payment_fact_table(lake)
-    versions = {name: lake.silver(name).version.number for name in PAYMENT_FACT_INPUTS}
+    inputs = {name: lake.silver(name) for name in PAYMENT_FACT_INPUTS}
+    versions = {table.version.table_id: table.version.number for table in inputs.values() if table.exists}
     if fact.progress == versions:
         return
     is_large = lake.is_large("payments")
-    if is_large and fact.progress:
-        affected = materialize(_affected_payments(lake, fact))
+    if is_large and fact.progress and set(fact.progress) <= set(versions):
+        affected = materialize(_affected_payments(inputs, fact))
         fact.replace_keys(affected, payment_fact(lake, only=affected), progress=versions)
     else:
         fact.overwrite(payment_fact(lake), progress=versions, partitioned=is_large)
 
 
-def _affected_payments(lake: Lake, fact: Table) -> DataFrame:
+def _affected_payments(inputs: dict[str, Table], fact: Table) -> DataFrame:
     """The payments that a changed row names, or named before its change, directly or by user or campaign."""
     links = {"payments": "payment_id", "refunds": "payment_id", "opportunities": "user_id", "campaigns": "campaign_id"}
     affected = []
     for name, link in links.items():
-        silver = lake.silver(name)
-        if silver.version.number != fact.progress[name]:
-            ids = silver.changed_since(fact.progress[name]).select(link).dropna().distinct()
+        seen = fact.progress.get(inputs[name].version.table_id, 0)
+        if inputs[name].version.number != seen:
+            ids = inputs[name].changed_since(seen).select(link).dropna().distinct()
             payments = ids if link == "payment_id" else lookup(fact.read(), ids, link, "left_semi")
             affected.append(payments.select("payment_id"))
     return union_by_name(affected).distinct()

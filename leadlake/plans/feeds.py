@@ -27,6 +27,7 @@ from leadlake.sources.table import Table, by_key_range
 from leadlake.sources.tables import Tables, current_rows
 
 LINE = ("object_key", "line_no")
+ANNOUNCED = "announced"
 
 
 def routed(rows: DataFrame) -> DataFrame:
@@ -91,14 +92,14 @@ def mirror(lake: Lake, feed: Feed) -> Table:
     return Table(lake.spark, f"{lake.silver_root}/{feed.name}", paths.hour_folders_of("decoded_key"), fine_grained=True)
 
 
-def refined_files(lake: Lake) -> Table:
-    """One row per file that was ever announced, with what became of it."""
+def refined_files(lake: Lake, job: str = ANNOUNCED) -> Table:
+    """One row per file that a job has met, with what became of it. Jobs may run side by side, so each has its own."""
     hour = paths.hour_folders_of("decoded_key")
     month = {level: hour[level] for level in ("year", "month")}
-    return Table(lake.spark, f"{lake.root}/state/refined_files", month)
+    return Table(lake.spark, f"{lake.root}/state/{job}_refined_files", month)
 
 
-def refine_files(lake: Lake, lines: DataFrame) -> None:
+def refine_files(lake: Lake, lines: DataFrame, job: str = ANNOUNCED) -> None:
     """Clean whole files into the mirrors, set their bad lines aside, and note each file's outcome.
 
     A file that was refined before has its output replaced, so this step can be repeated safely.
@@ -120,7 +121,7 @@ def refine_files(lake: Lake, lines: DataFrame) -> None:
             records=lambda: for_each(lake.spark, FEEDS, store),
             bad_lines=lambda: set_aside(unusable, lake.errors_root, LINE),
         )
-        _replace_files(refined_files(lake), files, _outcomes(files, parsed, union_by_name(cleaned.values())))
+        _replace_files(refined_files(lake, job), files, _outcomes(files, parsed, union_by_name(cleaned.values())))
 
 
 def announced_lines(lake: Lake, announcements: DataFrame) -> DataFrame:
@@ -130,8 +131,8 @@ def announced_lines(lake: Lake, announcements: DataFrame) -> DataFrame:
     Only the batch's file names are fetched from the cluster, since Spark's reader takes them as a list.
     """
     files = routed(announcements.select("object_key").distinct())
-    below_bronze = F.regexp_replace("decoded_key", "^[^/]*/", "")
-    wanted = files.where("feed IS NOT NULL").select("object_key", below_bronze.alias("name"))
+    below_bronze = F.regexp_substr("decoded_key", F.lit("(?s)(?<=^bronze/).+"))
+    wanted = files.where("feed IS NOT NULL").select("object_key", below_bronze.alias("name")).dropna()
     names = [row.name for row in wanted.select("name").distinct().collect()]
     texts = read_named_files(lake.spark, lake.bronze_root, names).join(wanted, "name")
     blanks = files.select("object_key", F.lit(0).alias("line_no"), F.lit("").alias("line"))

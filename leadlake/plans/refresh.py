@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlake.entities import DATABASE_TABLES, ENTITIES, TIME, Entity
+from leadlake.entities import ENTITIES, TIME, Entity
 from leadlake.operators.latest import union_by_name
 from leadlake.plans.silver import RULES, merge_into_silver, require_key_and_version
 from leadlake.runtime import cached, for_each, small_frame, together
@@ -16,7 +16,8 @@ from leadlake.sources import bronze_csv
 from leadlake.sources.bronze_csv import RAW_KEY
 from leadlake.sources.lake import Lake
 from leadlake.sources.table import Table
-from leadlake.streaming.runner import FILES_PER_BATCH, bronze_stream, file_stream, new_paths, start_batches
+from leadlake.streaming.bronze import follow_files
+from leadlake.streaming.runner import FILES_PER_BATCH
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ _REPORT_SCHEMA = (
 )
 
 
-def refresh_silver(lake: Lake, names: Sequence[str] = DATABASE_TABLES) -> DataFrame:
+def refresh_silver(lake: Lake, names: Sequence[str] = tuple(ENTITIES)) -> DataFrame:
     """Bring the tables under the lake's silver root up to date with its bronze root, and report on each.
 
     Every table keeps its own progress. One that fails holds up no other, and its files are read again next time.
@@ -52,24 +53,14 @@ def follow_bronze(
     tally: Counter | None = None,
 ) -> StreamingQuery:
     """Start merging one table's new bronze files. A batch counts as done only after its merge is published."""
-    spark, entity = lake.spark, ENTITIES.get(name)
+    entity = ENTITIES.get(name)
     tally = Counter() if tally is None else tally
-    checkpoint = f"{lake.silver_root}/_checkpoints/{name}"
 
     def absorb(rows: DataFrame, label: str) -> None:
         with cached(rows):
             tally.update(_merge(lake, entity, rows, label) if name in RULES else _pass_through(lake, name, rows, label))
 
-    def absorb_files(listing: DataFrame, label: str) -> None:
-        rows = bronze_csv.read_files(spark, [row.path for row in listing.collect()], entity)
-        # The run id is lineage enough, and a path on every row would slow the caching by a fifth.
-        absorb(rows.drop(bronze_csv.FILE), label)
-
-    if entity and entity.is_feed:
-        return start_batches(bronze_stream(lake, name, files_per_batch), checkpoint, absorb, every)
-    # A CSV stream has one fixed header, so the stream supplies only the names of at most `files_per_batch` files.
-    paths = new_paths(file_stream(spark, files_per_batch), lake.bronze(name), "*.csv")
-    return start_batches(paths, checkpoint, absorb_files, every)
+    return follow_files(lake, name, f"{lake.silver_root}/_checkpoints/{name}", absorb, every, files_per_batch)
 
 
 def verdict(entity: Entity, raw_key: Column) -> Column:

@@ -8,9 +8,8 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leadlake.entities import LINEAGE, TEXT, TIME, Entity, ddl
@@ -76,18 +75,12 @@ def read_files(spark: SparkSession, paths: Sequence[str], entity: Entity | None
     """
     kinds = entity.columns if entity else {}
     groups = _by_header(spark, paths)
-    frames = [_typed(_read_text(spark.read, header, files), kinds) for header, files in groups.items()]
+    frames = [_typed(_read_text(spark, header, files), kinds) for header, files in groups.items()]
     if not frames:
         return small_frame(spark, [], ddl({**kinds, **LINEAGE, RAW_KEY: TEXT, FILE: TEXT}))
     return union_by_name(frames)
 
 
-def read_stream(reader: DataStreamReader, folder: str, entity: Entity) -> DataFrame:
-    """A stream of the entity's exported rows. It fails on a file whose header is not the declared one."""
-    header = _Header((*entity.columns, "extracted_at"), "\n")
-    return _typed(_read_text(reader, header, folder), entity.columns).select(*entity.extracted_columns)
-
-
 def _by_header(spark: SparkSession, paths: Sequence[str]) -> dict[_Header, list[str]]:
     folders, groups = defaultdict(list), defaultdict(list)
     for path in sorted(paths):
@@ -100,11 +93,11 @@ def _by_header(spark: SparkSession, paths: Sequence[str]) -> dict[_Header, list[
     return groups
 
 
-def _read_text(reader: DataFrameReader | DataStreamReader, header: _Header, paths: str | list[str]) -> DataFrame:
+def _read_text(spark: SparkSession, header: _Header, paths: list[str]) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in header.names])
     # Spark reads a bare empty field as the null marker. With a marker that no text equals, "" stays empty text.
     options = {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
-    return reader.schema(schema).options(**_DIALECT, **options, lineSep=header.line_end).csv(paths)
+    return spark.read.schema(schema).options(**_DIALECT, **options, lineSep=header.line_end).csv(paths)
 
 
 def _typed(text: DataFrame, kinds: Mapping[str, str]) -> DataFrame:

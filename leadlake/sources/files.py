@@ -15,6 +15,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def absolute_path(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()

@@ -84,7 +84,7 @@ class Lake(Tables):
             return self.no_rows(entity)
         if entity.is_feed:
             return json_lines.extracted_rows(entity, json_lines.read_lines(self.spark.read, self.bronze(name)))
-        return _declared_columns(entity, bronze_csv.read_folder(self.spark, self.bronze(name), entity))
+        return declared_columns(entity, bronze_csv.read_folder(self.spark, self.bronze(name), entity))
 
     def current(self, name: str, *columns: str) -> DataFrame:
         return self.likeness(name).select(ENTITIES[name].key, *columns)
@@ -94,7 +94,7 @@ class Lake(Tables):
 
     def likeness(self, name: str) -> DataFrame:
         entity = ENTITIES[name]
-        return _declared_columns(entity, restore_raw_values(self.silver(name).read_or_empty(self.no_rows(entity))))
+        return declared_columns(entity, restore_raw_values(self.silver(name).read_or_empty(self.no_rows(entity))))
 
     def feed_lines(self) -> DataFrame:
         files = [json_lines.read_files(self.spark.read, self.landed(name), name) for name in FEEDS]
@@ -105,13 +105,22 @@ class Lake(Tables):
         return small_frame(self.spark, [], ddl(entity.extracted_columns))
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables in a folder: a lake if it has a silver layer, else an archive of extracts."""
+def open_tables(spark: SparkSession, folder: str | Tables) -> Tables:
+    """The tables in a folder: a lake if it has bronze and silver layers, or an archive if it has neither.
+
+    A lake whose layers lie apart has no one folder, and is given as its `Lake` instead.
+    """
+    if isinstance(folder, Tables):
+        return folder
     folder = str(folder)
-    return Lake(spark, folder) if Files(spark, folder).exists(f"{folder}/silver") else Archive(spark, folder)
+    files = Files(spark, folder)
+    layers = [layer for layer in ("bronze", "silver") if files.exists(f"{folder}/{layer}")]
+    if len(layers) == 1:
+        raise FileNotFoundError(f"{folder} has only a {layers[0]} layer; refresh it, or say where the other one lies")
+    return Lake(spark, folder) if layers else Archive(spark, folder)
 
 
-def _declared_columns(entity: Entity, rows: DataFrame) -> DataFrame:
+def declared_columns(entity: Entity, rows: DataFrame) -> DataFrame:
     """Exactly the entity's columns, with null for those that no load has brought yet."""
     present = set(rows.columns)
     declared = entity.extracted_columns.items()

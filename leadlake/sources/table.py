@@ -39,9 +39,13 @@ def by_key_range(key: str) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is the table before its first write."""
+    """One published state of a table. Number 0 is the table before its first write.
+
+    All versions share a `table_id`, which tells them from those of a table that was built anew in the same place.
+    """
 
     number: int = 0
+    table_id: str | None = None
     schema: dict | None = None
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     progress: Any = None
@@ -188,7 +192,8 @@ class Table:
         folders = {name: list(paths) for name, paths in self.version.folders.items() if name not in replaced}
         for name, path in written.items():
             folders.setdefault(name, []).append(path)
-        version = Version(self.version.number + 1, rows.schema.jsonValue(), folders, progress)
+        table_id = self.version.table_id or uuid.uuid4().hex
+        version = Version(self.version.number + 1, table_id, rows.schema.jsonValue(), folders, progress)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self.version = version
 

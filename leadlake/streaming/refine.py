@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.entities import REFUNDS
 from leadlake.operators.joins import lookup
-from leadlake.plans.feeds import refine_files, refined_files
+from leadlake.plans.feeds import ANNOUNCED, refine_files, refined_files
 from leadlake.plans.refresh import follow_bronze
 from leadlake.plans.silver import read_published
 from leadlake.sources import bronze_csv, json_lines
@@ -21,20 +21,20 @@ def refine_announced(
     lines_of: Callable[[DataFrame], DataFrame],
     lake: Lake,
     every: str | None = None,
-    job: str = "refine_announced",
+    job: str = ANNOUNCED,
 ) -> StreamingQuery:
     """Refine the files of a stream of announcements.
 
     `lines_of` gives all lines of a batch's files. For files in the lake's bronze that is `announced_lines`.
     """
-    checkpoint = lake.checkpoint(job)
-    return start_batches(announcements, checkpoint, lambda files, _: refine_files(lake, lines_of(files)), every)
+    checkpoint = lake.checkpoint(f"refine_{job}")
+    return start_batches(announcements, checkpoint, lambda files, _: refine_files(lake, lines_of(files), job), every)
 
 
 def refine_landed(lake: Lake, feed: str, every: str | None = None) -> StreamingQuery:
     """`refine_announced` where nothing announces files: each new file in the feed's bronze folder counts."""
     files = json_lines.read_files(file_stream(lake.spark), lake.bronze(feed), feed)
-    return refine_announced(files, json_lines.numbered_lines, lake, every, job=f"refine_{feed}")
+    return refine_announced(files, json_lines.numbered_lines, lake, every, job=feed)
 
 
 def refine_api_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def test_from_the_database_and_the_api_to_a_report(spark, lake, database, sample
     run("track", "user_history", *in_lake)
     run("report", "platform_ltv", "--folder", lake.root, "--out", f"{tmp_path}/report")
 
-    assert rows_of(refined_files(lake).read(), "status") == [("WRITTEN",)]
+    assert rows_of(refined_files(lake, "payments").read(), "status") == [("WRITTEN",)]
     assert "payment_mode" in run("report", "feed_schema_drift", "--folder", lake.root)
     assert_same(lake.gold("fact_payments").read(), run_sql(statement("fact_payments"), sample))
     assert_same(USER_HISTORY.table(lake).read(), lake.gold("dim_users").read().drop("user_sk"))
@@ -54,6 +54,14 @@ def test_layers_can_lie_apart(spark, sample, tmp_path):
     main(["restore", *layers, "--archive", sample], spark)
     main(["refresh", *layers, "--tables", "calls"], spark)
     assert list(tmp_path.glob("raw/calls/**/*.csv")) and list(tmp_path.glob("clean/calls/**/*.parquet"))
+    main(["report", "counselor_call_scorecard", f"--folder={tmp_path}", *layers[1:], f"--out={tmp_path}/out"], spark)
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), run_sql(statement("counselor_call_scorecard"), sample))
+
+
+def test_half_a_lake_is_not_reported_on(spark, tmp_path):
+    (tmp_path / "silver").mkdir()
+    with pytest.raises(FileNotFoundError, match="only a silver layer"):
+        main(["report", "late_arrival_audit", "--folder", str(tmp_path)], spark)
 
 
 def test_the_help_explains_every_report(capsys):

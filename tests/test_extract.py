@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from leadlake.functions.times import utc_now
 from leadlake.plans.control import CONTROL_TABLE, RUN_SCHEMA, ControlTable
 from leadlake.plans.extract import export_tables, silver_with_run_span
 from leadlake.plans.refresh import refresh_silver
@@ -53,6 +54,13 @@ def test_a_watermark_never_moves_back(spark, lake):
         assert ControlTable(lake).watermarks() == {"users": at(10)}
 
 
+def test_a_row_from_the_future_hides_no_later_change(spark, lake):
+    far_ahead = users(spark, 24 * 365 * 500)
+    export(lake, users=far_ahead)
+    changed = source_rows(spark, "users", {"user_id": 2, "updated_at": utc_now()})
+    assert rows_of(export(lake, users=far_ahead.union(changed)), "load_mode", "rows_written") == [("INCREMENTAL", 2)]
+
+
 def test_a_failed_table_keeps_its_watermark_and_holds_up_no_other(spark, lake):
     export(lake, users=users(spark, 1), counselors=users(spark, 1))
     many = spark.range(100, numPartitions=4).withColumn("updated_at", F.expr("TIMESTAMP_NTZ '2024-06-01'"))

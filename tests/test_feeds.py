@@ -74,7 +74,8 @@ def test_landed_files_are_neither_lost_nor_doubled_by_a_stop(spark, lake, table)
     put_file(f"{lake.bronze('payments')}/{HOUR}/b.json", " \n")
     refine_landed(lake, "payments").awaitTermination()
     assert rows_of(feeds.mirror(lake, PAYMENT_FEED).read(), "line_no", "payment_id") == [(1, 1), (4, 2)]
-    assert rows_of(feeds.refined_files(lake).read(), "status", "bad_lines", "rows_written", "silver_key") == [
+    outcomes = feeds.refined_files(lake, "payments").read()
+    assert rows_of(outcomes, "status", "bad_lines", "rows_written", "silver_key") == [
         ("EMPTY", 0, 0, None),
         ("WRITTEN", 1, 2, f"silver/payments/{HOUR}/a é+1.parquet"),
     ]
@@ -90,9 +91,11 @@ def test_announced_keys_are_decoded_routed_and_read(spark, lake):
     for name, text in names.items():
         put_file(f"{lake.bronze_root}/{name}", text)
     keys = [quote_plus(f"bronze/{name}", safe="/") for name in names if "unannounced" not in name]
-    main(["refine", "--lake", lake.root, "--key", *keys, keys[0], "bronze/users/absent.csv"], spark)
+    others = ["bronze/users/absent.csv", "silver/payments/a"]
+    main(["refine", "--lake", lake.root, "--key", *keys, keys[0], *others], spark)
     assert rows_of(feeds.refined_files(lake).read(), "status", "object_key", "rows_written") == [
         ("EMPTY", keys[1], 0),
+        ("EMPTY", "silver/payments/a", 0),
         ("IGNORED", "bronze/users/absent.csv", 0),
         ("WRITTEN", keys[0], 1),
     ]

@@ -74,6 +74,13 @@ def test_each_kind_of_late_row_restates_only_its_payments(spark, lake):
     assert payment_fact_table(lake).version.folders["key_range=1"] == bystander
 
 
+def test_the_fact_notices_a_silver_layer_that_was_built_anew(spark, lake, tmp_path):
+    for payment in (1, 2):
+        rebuilt = Lake(spark, str(tmp_path / str(payment)), gold_root=lake.gold_root)
+        gold.run_load(rebuilt, {"payments": frame(spark, "payments", {"payment_id": payment})})
+    assert rows_of(payment_fact_table(lake).read(), "payment_id") == [(2,)]
+
+
 def test_a_rebuild_replaces_the_star(spark, lake, sample, messy):
     gold.publish_star(Archive(spark, sample), lake)
     assert_same(gold.publish_star(Archive(spark, messy), lake), run_sql(statement("build_gold_star"), messy))

@@ -11,9 +11,10 @@ from leadlake.plans.landing import as_lines
 from leadlake.sources.archive import Archive
 from leadlake.sqltext import statement
 from leadlake.streaming import bursts, customer_value, leads, payment_health
+from leadlake.streaming.bronze import bronze_stream
 from leadlake.streaming.landing import land_stream
-from leadlake.streaming.runner import bronze_stream, file_stream, replay, start_batches
-from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, rows_of, run_sql
+from leadlake.streaming.runner import file_stream, replay, start_batches
+from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, put_file, rows_of, run_sql
 
 JOBS = {
     "lead_history": (partial(leads.track_history, LEAD_HISTORY), ["opportunities"], LEAD_HISTORY.table),
@@ -46,7 +47,7 @@ def test_a_stream_resumes_without_loss_or_double_counting(spark, lake, messy, jo
 
     def run(part):
         land_load(lake, {name: in_parts(Archive(spark, messy).raw(name), 2)[part] for name in names})
-        start(*[bronze_stream(lake, name) for name in names], lake).awaitTermination()
+        start(*[bronze_stream(lake, name, job) for name in names], lake).awaitTermination()
 
     run(0)
     with crash_before_publishing(unpublished):
@@ -66,6 +67,19 @@ def test_a_batch_that_landed_but_was_not_committed_does_not_land_again(spark, la
     assert_same(lake.raw("payments").select(*PAYMENTS.columns), rows.select(*PAYMENTS.columns))
 
 
+def test_a_live_table_outlasts_a_late_start_and_changing_headers(lake):
+    def track():
+        leads.track_lead_state(bronze_stream(lake, "lead_status_history", "state"), lake).awaitTermination()
+
+    track()
+    folder = lake.bronze("lead_status_history")
+    put_file(f"{folder}/run_id=a/rows.csv", "id,opportunity_id,status,updated_at\n1,7,NEW,2024-01-01\n")
+    track()
+    put_file(f"{folder}/run_id=b/rows.csv", "note,updated_at,status,opportunity_id,id\nok,2024-01-02,WON,7,2\n")
+    track()
+    assert rows_of(leads.lead_state_table(lake).read(), "opportunity_id", "latest_status") == [(7, "WON")]
+
+
 def test_a_replay_comes_in_several_batches(spark, lake):
     batches = {}
 
