@@ -12,7 +12,7 @@ from leadlake.functions.columns import ColumnLike, column
 
 # A light ridge penalty, which keeps the weights finite when few subjects are separable or features coincide.
 RIDGE = 0.01
-# The share of subjects at each end whose amounts are clipped for training.
+# The share of non-zero amounts at each end that is clipped for training.
 TAIL = 0.005
 
 
@@ -24,11 +24,13 @@ def damped(value: ColumnLike) -> Column:
 def clipped(training: DataFrame, *names: str) -> list[Column]:
     """Each column held within the range of all but the most extreme training subjects.
 
-    Least squares would otherwise bend the whole model towards a single shared account.
+    Least squares would otherwise bend the whole model towards a single shared account. Zeros take no part
+    in finding the range, so that an amount which few subjects have is not clipped away.
     """
-    ranges = training.agg(*[F.percentile_approx(name, [TAIL, 1 - TAIL]) for name in names]).first()
+    amounts = [F.nullif(F.col(name), F.lit(0)) for name in names]
+    ranges = training.agg(*[F.percentile_approx(amount, [TAIL, 1 - TAIL]) for amount in amounts]).first()
     return [
-        F.least(F.greatest(name, F.lit(bounds[0])), F.lit(bounds[1])) if bounds else F.col(name)
+        F.least(F.greatest(name, F.lit(min(*bounds, 0))), F.lit(max(*bounds, 0))) if bounds else F.col(name)
         for name, bounds in zip(names, ranges, strict=True)
     ]
 

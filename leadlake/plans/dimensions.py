@@ -117,5 +117,5 @@ def dim_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def counselor_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which counselor each user had during which interval. A null counselor means that they had none."""
     tables = open_tables(spark, data_dir)
-    cuts = tables.cuts("user_id", "opportunities")
+    cuts = tables.cuts("user_id", "opportunities", opportunities="created_at")
     return type2_history(settled(assignment_events(tables), cuts), "user_id", "effective_at", ["counselor_id"], cuts)

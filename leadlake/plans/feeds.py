@@ -114,7 +114,9 @@ def refine_files(lake: Lake, lines: DataFrame, job: str = ANNOUNCED) -> None:
         cleaned = {name: keep(latest_per_file(feed, typed_records(feed, parsed))) for name, feed in FEEDS.items()}
 
         def store(name: str) -> None:
-            _replace_files(mirror(lake, FEEDS[name]), files.where(F.col("feed") == name), cleaned[name])
+            own_files = files.where(F.col("feed") == name)
+            if not own_files.isEmpty():
+                _replace_files(mirror(lake, FEEDS[name]), own_files, cleaned[name])
 
         together(
             lake.spark,

@@ -13,7 +13,7 @@ Report = Callable[[SparkSession, str], DataFrame]
 
 
 def catalog() -> dict[str, Report]:
-    """Every public function that takes just `(spark, data_dir)`. A new report needs no registration."""
+    """Every public function whose arguments begin with `(spark, data_dir)`. A new report needs no registration."""
     modules = [
         importlib.import_module(found.name)
         for package in (analytics, quality, models, plans, streaming)
@@ -23,5 +23,5 @@ def catalog() -> dict[str, Report]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

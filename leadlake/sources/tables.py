@@ -77,8 +77,8 @@ class Tables(ABC):
     def cuts(self, by: str, *names: str, **timed: str) -> Cuts | None:
         """Where to slice the crowded values of column `by`, for these tables' rows in order of time and key.
 
-        A table's time is its version column, unless it is given as `table="column"`.
+        A table is taken at its version column's times, or at those of another if given as `table="column"`.
         """
-        times = {name: ENTITIES[name].version for name in names} | timed
-        positions = [self.likeness(name).select(by, time, ENTITIES[name].key) for name, time in times.items()]
+        times = [*[(name, ENTITIES[name].version) for name in names], *timed.items()]
+        positions = [self.likeness(name).select(by, time, ENTITIES[name].key) for name, time in times]
         return find_cuts(reduce(DataFrame.union, positions))

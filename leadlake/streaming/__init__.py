@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each survives restarts, and none drops a row for being late."""
+"""Structured Streaming jobs. Each survives restarts, and none drops a row for being late.
+
+The functions of `(spark, data_dir)` backfill a job from stored rows. Given a `lake`, they build in it, and
+calling them again resumes where they were stopped.
+"""

@@ -56,6 +56,8 @@ def bronze_stream(lake: Lake, name: str, job: str, every: str | None = None) ->
         typing = follow_files(lake, name, lake.checkpoint(f"{job}_inbox_{name}"), add, every)
         if every is None:
             typing.awaitTermination()
+    elif every:
+        raise FileNotFoundError(f"Cannot keep following {lake.bronze(name)} before anything has landed there")
     else:
-        log.warning("Nothing has landed in %s yet; %s follows it from its next start", lake.bronze(name), job)
+        log.warning("Nothing has landed in %s yet", lake.bronze(name))
     return file_stream(lake.spark).schema(ddl(entity.extracted_columns)).parquet(inbox)

@@ -63,8 +63,9 @@ def track_activity_bursts(activities: DataFrame, lake: Lake, every: str | None =
     return start_batches(activities, checkpoint, lambda rows, label: add_activity_events(lake, rows, label), every)
 
 
-def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_bursts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every burst of contact, backfilled by streaming all extracted activities."""
-    lake, rows = Lake.scratch(spark), open_tables(spark, data_dir).raw("activities").select(*_EVENT, "extracted_at")
-    track_activity_bursts(replay(rows, "extracted_at", "activity_id"), lake).awaitTermination()
+    lake = lake or Lake.scratch(spark)
+    rows = open_tables(spark, data_dir).raw("activities").select(*_EVENT, "extracted_at")
+    track_activity_bursts(replay(lake, "activity_bursts", rows, "extracted_at", "activity_id"), lake).awaitTermination()
     return bursts_table(lake).read()

@@ -85,13 +85,15 @@ def track_customer_value(
     return start_batches(both, lake.checkpoint("customer_value"), update, every)
 
 
-def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_value(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each paying user's revenue and refunds, backfilled by streaming all extracted payments and refunds."""
-    lake, tables = Lake.scratch(spark), open_tables(spark, data_dir)
+    lake = lake or Lake.scratch(spark)
+    tables = open_tables(spark, data_dir)
 
     def replayed(name: str) -> DataFrame:
         entity, precedence = _INPUTS[name]
-        return replay(tables.raw(name).select(entity.key, *precedence), "extracted_at", entity.key)
+        rows = tables.raw(name).select(entity.key, *precedence)
+        return replay(lake, f"customer_value_{name}", rows, "extracted_at", entity.key)
 
     track_customer_value(*for_each(spark, _INPUTS, replayed), lake).awaitTermination()
     return customer_value_table(lake).read()

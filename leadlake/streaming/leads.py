@@ -63,15 +63,18 @@ def track_lead_state(changes: DataFrame, lake: Lake, every: str | None = None) -
     return start_batches(lead_states(changes), lake.checkpoint("lead_state"), upsert, every, mode="update")
 
 
-def stream_lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lead_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The type 2 history of each lead's stage and counselor, backfilled by streaming all extracted versions."""
-    lake, rows = Lake.scratch(spark), open_tables(spark, data_dir).raw("opportunities").drop("run_id", "created_at")
-    track_history(LEAD_HISTORY, replay(rows, "extracted_at", "opportunity_id"), lake).awaitTermination()
+    lake = lake or Lake.scratch(spark)
+    rows = open_tables(spark, data_dir).raw("opportunities").drop("run_id", "created_at")
+    versions = replay(lake, "lead_history", rows, "extracted_at", "opportunity_id")
+    track_history(LEAD_HISTORY, versions, lake).awaitTermination()
     return LEAD_HISTORY.table(lake).read()
 
 
-def stream_lead_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lead_state(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each lead's status and milestones, backfilled by streaming all extracted status changes."""
-    lake, rows = Lake.scratch(spark), open_tables(spark, data_dir).raw("lead_status_history").drop("run_id")
-    track_lead_state(replay(rows, "extracted_at", "id"), lake).awaitTermination()
+    lake = lake or Lake.scratch(spark)
+    rows = open_tables(spark, data_dir).raw("lead_status_history").drop("run_id")
+    track_lead_state(replay(lake, "lead_state", rows, "extracted_at", "id"), lake).awaitTermination()
     return lead_state_table(lake).read()

@@ -48,8 +48,9 @@ def track_payment_health(payments: DataFrame, lake: Lake, every: str | None = No
     return start_batches(payments, checkpoint, lambda rows, label: add_payment_outcomes(lake, rows, label), every)
 
 
-def stream_payment_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_health(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Outcomes and failure rate per hour and mode, backfilled by streaming all extracted payments."""
-    lake, rows = Lake.scratch(spark), open_tables(spark, data_dir).raw("payments").select(*_OUTCOME, "extracted_at")
-    track_payment_health(replay(rows, "extracted_at", "payment_id"), lake).awaitTermination()
+    lake = lake or Lake.scratch(spark)
+    rows = open_tables(spark, data_dir).raw("payments").select(*_OUTCOME, "extracted_at")
+    track_payment_health(replay(lake, "payment_health", rows, "extracted_at", "payment_id"), lake).awaitTermination()
     return payment_health_table(lake).read()

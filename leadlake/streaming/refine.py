@@ -13,7 +13,7 @@ from leadlake.plans.refresh import follow_bronze
 from leadlake.plans.silver import read_published
 from leadlake.sources import bronze_csv, json_lines
 from leadlake.sources.lake import Lake, open_tables
-from leadlake.streaming.runner import REPLAY_BATCHES, file_stream, replay, start_batches
+from leadlake.streaming.runner import REPLAY_BATCHES, file_stream, in_arrival_files, replay, start_batches
 
 
 def refine_announced(
@@ -37,22 +37,25 @@ def refine_landed(lake: Lake, feed: str, every: str | None = None) -> StreamingQ
     return refine_announced(files, json_lines.numbered_lines, lake, every, job=feed)
 
 
-def refine_api_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_api_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Refine every archived feed file as it is announced, and return what became of each."""
-    lake, lines = Lake.scratch(spark), open_tables(spark, data_dir).feed_lines()
+    lake = lake or Lake.scratch(spark)
+    lines = open_tables(spark, data_dir).feed_lines()
 
     def lines_of(announced: DataFrame) -> DataFrame:
         return lookup(lines, announced.select("object_key").distinct(), "object_key", "left_semi")
 
-    announcements = replay(lines.select("arrived_at", "object_key").distinct(), "arrived_at", "object_key")
+    files = lines.select("arrived_at", "object_key").distinct()
+    announcements = replay(lake, "announcements", files, "arrived_at", "object_key")
     refine_announced(announcements, lines_of, lake).awaitTermination()
     return refined_files(lake).read()
 
 
-def stream_silver_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_refunds(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Restore the refunds to bronze and merge the files into silver a few at a time, restating repeat flags."""
-    lake, rows = Lake.scratch(spark), open_tables(spark, data_dir).raw(REFUNDS.name)
-    bronze_csv.write_runs(rows, lake.bronze(REFUNDS.name))
+    lake = lake or Lake.scratch(spark)
+    rows = open_tables(spark, data_dir).raw(REFUNDS.name)
+    bronze_csv.write_runs(in_arrival_files(rows, "extracted_at", REFUNDS.key), lake.bronze(REFUNDS.name))
     files = len(bronze_csv.list_files(spark, lake.bronze(REFUNDS.name)))
     follow_bronze(lake, REFUNDS.name, files_per_batch=math.ceil(files / REPLAY_BATCHES) or 1).awaitTermination()
     return read_published(lake, REFUNDS).select(*REFUNDS.columns, "payment_id_discrepancy", "run_id")

@@ -88,7 +88,7 @@ def test_delivery_totals(spark, archive):
 def test_files_close_at_the_size_limit(spark, lake):
     lines = numbered_lines(spark, 25_000, 1)
     oversized = lines.limit(1).withColumn("line", F.lit(json.dumps({"note": "x" * 60_000})))
-    stream = replay(lines.union(oversized), "line", batches=2)
+    stream = replay(lake, "lines", lines.union(oversized), "line", batches=2)
     land_buffered(stream, lake, "payments", every=None, max_bytes=50_000).awaitTermination()
     files = [file.read_bytes() for file in landed_files(lake.bronze("payments"))]
     landed = Counter(line for content in files for line in content.decode().splitlines())
@@ -98,7 +98,8 @@ def test_files_close_at_the_size_limit(spark, lake):
 
 
 def test_the_interval_closes_a_file_that_is_not_full(spark, lake):
-    query = land_buffered(replay(numbered_lines(spark, 5, 1), "line", batches=1), lake, "payments", every="1 second")
+    stream = replay(lake, "lines", numbered_lines(spark, 5, 1), "line", batches=1)
+    query = land_buffered(stream, lake, "payments", every="1 second")
     try:
         query.processAllAvailable()
         assert query.isActive and lake.raw("payments").count() == 5
@@ -117,8 +118,8 @@ def test_batch_and_stream_landing_do_not_share_a_folder(spark, lake):
     lines = numbered_lines(spark, 5, 1)
     landing.land_feeds({"payments": lines}, lake)
     with pytest.raises(ValueError, match="batch job"):
-        land_stream(replay(lines, "line"), lake, "payments", every=None)
-    land_stream(replay(lines, "line"), lake, "campaigns", every=None).awaitTermination()
+        land_stream(replay(lake, "lines", lines, "line"), lake, "payments", every=None)
+    land_stream(replay(lake, "lines", lines, "line"), lake, "campaigns", every=None).awaitTermination()
     with pytest.raises(ExceptionGroup) as failure:
         landing.land_feeds({"campaigns": lines}, lake)
     assert failure.group_contains(ValueError, match="stream")

@@ -43,6 +43,18 @@ def test_predicted_revenue_beats_the_mean_and_ranks_as_well_as_early_revenue(spa
     assert agreement.prediction >= agreement.early_revenue - 0.03
 
 
+def test_rare_revenue_is_learned_despite_one_enormous_account(spark, tmp_path):
+    early = [(user, 1, 100) for user in range(2, 402)]
+    later = [(user, 2000, 200) for user in range(2, 402)] + [(1, 2000, 10**12)]
+    payments = [
+        {"payment_id": n, "user_id": user, "amount": amount, "payment_status": "SUCCESS", "payment_datetime": at(hour)}
+        for n, (user, hour, amount) in enumerate(early + later)
+    ]
+    users = [{"user_id": user, "created_at": at(0), "updated_at": at(0)} for user in range(100_000)]
+    held_out = ltv_prediction(spark, write_archive(tmp_path, users=users, payments=payments)).where("is_test")
+    assert held_out.where("abs(prediction - later_net_revenue) > 5").isEmpty()
+
+
 def test_neither_held_out_labels_nor_later_events_reach_the_model(spark, tmp_path):
     def scores(folder, won, late_responses):
         tables = {

@@ -12,7 +12,7 @@ from leadlake.sources.archive import Archive
 from leadlake.sqltext import statement
 from leadlake.streaming import bursts, customer_value, leads, payment_health
 from leadlake.streaming.bronze import bronze_stream
-from leadlake.streaming.landing import land_stream
+from leadlake.streaming.landing import land_stream, stream_land_payments
 from leadlake.streaming.runner import file_stream, replay, start_batches
 from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, put_file, rows_of, run_sql
 
@@ -80,13 +80,22 @@ def test_a_live_table_outlasts_a_late_start_and_changing_headers(lake):
     assert rows_of(leads.lead_state_table(lake).read(), "opportunity_id", "latest_status") == [(7, "WON")]
 
 
+def test_a_stopped_backfill_resumes_instead_of_landing_everything_again(spark, lake, messy, tmp_path):
+    stream_land_payments(spark, messy, lake)
+    for last_batch in ("checkpoints/land_payments/commits", "bronze/payments/_spark_metadata"):
+        for entry in (*tmp_path.glob(f"*/{last_batch}/2"), *tmp_path.glob(f"*/{last_batch}/.2.crc")):
+            entry.unlink()
+    assert 0 < lake.raw("payments").count() < Archive(spark, messy).raw("payments").count()
+    assert_same(stream_land_payments(spark, messy, lake), run_sql(statement("stream_land_payments"), messy))
+
+
 def test_a_replay_comes_in_several_batches(spark, lake):
     batches = {}
 
     def note(rows, label):
         batches[label] = rows.count()
 
-    start_batches(replay(spark.range(90), "id"), lake.checkpoint("test"), note).awaitTermination()
+    start_batches(replay(lake, "numbers", spark.range(90), "id"), lake.checkpoint("test"), note).awaitTermination()
     assert len(batches) == 3 and sum(batches.values()) == 90
     assert not any(label.startswith("None") for label in batches)
 
