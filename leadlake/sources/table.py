@@ -29,6 +29,7 @@ KEY_RANGES = 4096
 FEW_PARTITIONS = 16
 # After this many appends a partition is written again as one folder.
 MAX_FOLDERS = 32
+SIGN = "_sign"
 _UNPARTITIONED = ""
 
 
@@ -106,17 +107,12 @@ class Table:
         """`read`, except that a table which was never written has no rows. An unreadable one still fails."""
         return self.read(partitions) if self.exists else like.limit(0)
 
-    def read_version(self, number: int, partitions: Collection[str] | None = None) -> DataFrame:
-        """`read` as it was at an earlier version, with today's columns."""
-        return self._scan(self._load(number).paths(partitions))
-
     def changed_since(self, number: int) -> DataFrame:
-        """The rows removed or added since an earlier version. Only rewritten partitions are read."""
+        """The rows removed (`SIGN` -1) or added (1) since an earlier version. Only rewritten partitions are read."""
         before, after = self._load(number).paths(), self.version.paths()
         removed, added = self._scan(before - after), self._scan(after - before)
-        signed = removed.withColumn("_sign", F.lit(-1)).union(added.withColumn("_sign", F.lit(1)))
-        balances = signed.groupBy(*map(column, added.columns)).agg(F.sum("_sign").alias("_sign"))
-        return balances.where("_sign <> 0").drop("_sign")
+        signed = removed.withColumn(SIGN, F.lit(-1)).union(added.withColumn(SIGN, F.lit(1)))
+        return signed.groupBy(*map(column, added.columns)).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the newest versions uses, for a retention job to expire."""
@@ -149,11 +145,11 @@ class Table:
         expected = None if _UNPARTITIONED in self.version.folders else partitions
         self._publish(rows, self._write(rows, expected), {_UNPARTITIONED, *partitions}, progress)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any = None) -> list[str]:
         """Rewrite the partitions that a batch touches as `combine(their stored rows)`, and return their names."""
         partitions = self.partitions_of(batch)
         if partitions or not self.exists:
-            self.rewrite(partitions, combine(self.read_or_empty(batch, partitions)))
+            self.rewrite(partitions, combine(self.read_or_empty(batch, partitions)), progress)
         return partitions
 
     def replace_keys(

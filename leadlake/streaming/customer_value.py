@@ -1,23 +1,21 @@
 """Keeping each user's net revenue current from payments and refunds, whichever arrives first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlake.entities import PAYMENTS, REFUNDS, SUCCESS, Entity
-from leadlake.functions.columns import or_zero
-from leadlake.operators.joins import lookup
+from leadlake.entities import ENTITIES, PAYMENTS, REFUNDS, SUCCESS
+from leadlake.functions.columns import or_zero, total
 from leadlake.operators.latest import latest_per_key, union_by_name
 from leadlake.runtime import cached, for_each
 from leadlake.sources.lake import Lake, open_tables
-from leadlake.sources.table import Table
+from leadlake.sources.table import SIGN, Table
 from leadlake.streaming.runner import replay, start_batches
 
-_INPUTS = {
-    "payments": (PAYMENTS, PAYMENTS.precedence(["user_id", "amount", "payment_status"])),
-    "refunds": (REFUNDS, REFUNDS.precedence(["payment_id", "refund_amount"])),
+_PRECEDENCE = {
+    "payments": PAYMENTS.precedence(["user_id", "amount", "payment_status"]),
+    "refunds": REFUNDS.precedence(["payment_id", "refund_amount"]),
 }
-_SUMS = ("payment_count", "revenue", "refund_count", "refunded", "net_revenue")
 
 
 def customer_value_table(lake: Lake) -> Table:
@@ -26,51 +24,62 @@ def customer_value_table(lake: Lake) -> Table:
 
 
 def update_customer_value(lake: Lake, payments: DataFrame, refunds: DataFrame) -> None:
-    """Merge new rows into the current payments and refunds, and correct the totals by the difference.
+    """Pass a batch down three tables: the current refunds, one account per payment, and the totals per user.
 
-    Each payment that changed, or whose refunds did, has its old contribution withdrawn and its new one added,
-    so a user's other payments are never read again. The totals note the versions of both tables that they
-    reflect. Whatever was merged since then is still to be applied, and a replayed batch changes nothing.
+    Each table takes in only what changed in the one before, withdrawing old rows and adding new ones, so a
+    user's other payments are never read again. It also notes the version that it has caught up with. Whatever
+    a stop left unapplied is therefore applied next time, and a replayed batch changes nothing.
     """
-    arrived = {"payments": payments, "refunds": refunds}
-    current = {name: lake.state(f"customer_value_{name}", entity.key) for name, (entity, _) in _INPUTS.items()}
-    for_each(lake.spark, current, lambda name: _merge(current[name], *_INPUTS[name], arrived[name]))
-    totals = customer_value_table(lake)
-    applied = totals.progress or dict.fromkeys(current, 0)
-    newest = {name: table.version.number for name, table in current.items()}
-    changes = [table.changed_since(applied[name]).select("payment_id") for name, table in current.items()]
-
-    with cached(union_by_name(changes).dropna().distinct()) as touched:
-        partitions = current["payments"].partitions_of(touched)
-
-        def contributions(versions: dict[str, int], sign: int) -> DataFrame:
-            paid = current["payments"].read_version(versions["payments"], partitions)
-            given_back = current["refunds"].read_version(versions["refunds"])
-            paid, given_back = (lookup(rows, touched, "payment_id", "left_semi") for rows in (paid, given_back))
-            return _contributions(paid, given_back, sign)
-
-        with cached(_summed(contributions(applied, -1).union(contributions(newest, 1)))) as corrections:
-            users = totals.partitions_of(corrections)
-            corrected = _summed(corrections.unionByName(totals.read_or_empty(corrections, users)))
-            totals.rewrite(users, corrected.where("payment_count > 0"), progress=newest)
-
-
-def _merge(table: Table, entity: Entity, precedence: list[str], rows: DataFrame) -> None:
-    batch = rows.where(entity.is_usable()).select(entity.key, *precedence)
-    table.merge(batch, lambda stored: latest_per_key(stored.unionByName(batch), [entity.key], precedence))
-
-
-def _contributions(payments: DataFrame, refunds: DataFrame, sign: int) -> DataFrame:
-    refunded = refunds.groupBy("payment_id").agg(F.count("*").alias("refunds"), F.sum("refund_amount").alias("money"))
-    paid = payments.where((F.col("payment_status") == SUCCESS) & F.col("user_id").isNotNull())
-    values = (F.lit(1), or_zero("amount"), or_zero("refunds"), or_zero("money"), or_zero("amount") - or_zero("money"))
-    return paid.join(refunded, "payment_id", "left").select(
-        "user_id", *[(sign * value).alias(name) for name, value in zip(_SUMS, values, strict=True)]
+    current_refunds = lake.state("customer_value_refunds", REFUNDS.key)
+    accounts = lake.state("customer_value_accounts", PAYMENTS.key)
+    _merge_refunds(current_refunds, refunds)
+    _update_accounts(accounts, payments, current_refunds)
+    _update_totals(customer_value_table(lake), accounts)
+
+
+def _merge_refunds(table: Table, refunds: DataFrame) -> None:
+    precedence = _PRECEDENCE["refunds"]
+    batch = refunds.where(REFUNDS.is_usable()).select(REFUNDS.key, *precedence)
+    table.merge(batch, lambda stored: latest_per_key(stored.unionByName(batch), [REFUNDS.key], precedence))
+
+
+def _update_accounts(accounts: Table, payments: DataFrame, refunds: Table) -> None:
+    """An account holds a payment's current row, null until one has come, and the sums of the refunds naming it."""
+    changed = refunds.changed_since(accounts.progress or 0)
+    bookings = union_by_name(
+        [
+            payments.select("payment_id", F.struct(*_PRECEDENCE["payments"]).alias("payment")),
+            _signed(changed, "payment_id", refund_count=F.lit(1), refunded=F.col("refund_amount")),
+        ]
     )
+    balance = [F.max("payment").alias("payment"), *[total(name).alias(name) for name in ("refund_count", "refunded")]]
+    with cached(bookings.where("payment_id IS NOT NULL")) as batch:
+        accounts.merge(
+            batch, lambda stored: stored.unionByName(batch).groupBy("payment_id").agg(*balance), refunds.version.number
+        )
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in _SUMS])
+def _update_totals(totals: Table, accounts: Table) -> None:
+    changed = accounts.changed_since(totals.progress or 0).select("payment.*", "refund_count", "refunded", SIGN)
+    counted = changed.where((F.col("payment_status") == SUCCESS) & F.col("user_id").isNotNull())
+    amounts = {
+        "payment_count": F.lit(1),
+        "revenue": or_zero("amount"),
+        "refund_count": F.col("refund_count"),
+        "refunded": F.col("refunded"),
+        "net_revenue": or_zero("amount") - F.col("refunded"),
+    }
+    with cached(_signed(counted, "user_id", **amounts)) as corrections:
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            users = stored.unionByName(corrections).groupBy("user_id")
+            return users.agg(*[F.sum(name).alias(name) for name in amounts]).where("payment_count > 0")
+
+        totals.merge(corrections, corrected, accounts.version.number)
+
+
+def _signed(changes: DataFrame, key: str, **amounts: Column) -> DataFrame:
+    return changes.select(key, *[(F.col(SIGN) * amount).alias(name) for name, amount in amounts.items()])
 
 
 def track_customer_value(
@@ -91,9 +100,9 @@ def stream_customer_value(spark: SparkSession, data_dir: str, lake: Lake | None
     tables = open_tables(spark, data_dir)
 
     def replayed(name: str) -> DataFrame:
-        entity, precedence = _INPUTS[name]
-        rows = tables.raw(name).select(entity.key, *precedence)
-        return replay(lake, f"customer_value_{name}", rows, "extracted_at", entity.key)
+        key = ENTITIES[name].key
+        rows = tables.raw(name).select(key, *_PRECEDENCE[name])
+        return replay(lake, f"customer_value_{name}", rows, "extracted_at", key)
 
-    track_customer_value(*for_each(spark, _INPUTS, replayed), lake).awaitTermination()
+    track_customer_value(*for_each(spark, ("payments", "refunds"), replayed), lake).awaitTermination()
     return customer_value_table(lake).read()

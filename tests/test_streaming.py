@@ -39,6 +39,7 @@ JOBS = {
         ("activity_bursts", "activity_bursts"),
         ("activity_bursts", "activity_events"),
         ("customer_value", "customer_value"),
+        ("customer_value", "customer_value_accounts"),
         ("customer_value", "customer_value_refunds"),
     ],
 )

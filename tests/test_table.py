@@ -50,7 +50,7 @@ def test_a_merge_reads_and_rewrites_only_its_partitions(opened, pairs):
     upsert(opened(), pairs((FAR, 2), (-1, 2)))
     assert rows_of(opened().read()) == [(-1, 2), (1, 1), (FAR, 2), (FAR + 1, 1)]
     assert opened().read(["key_range=0"]).inputFiles() == untouched
-    assert rows_of(opened().changed_since(1)) == [(-1, 2), (FAR, 1), (FAR, 2)]
+    assert rows_of(opened().changed_since(1)) == [(-1, 2, 1), (FAR, 1, -1), (FAR, 2, 1)]
     assert not set(untouched) & set(opened().changed_since(1).inputFiles())
 
 
@@ -66,7 +66,7 @@ def test_untouched_partitions_get_null_for_a_new_column(opened, pairs):
     upsert(opened(), pairs((1, 1)))
     upsert(opened(), pairs((FAR, 1)).withColumn("dotted.name", F.lit("new")))
     assert rows_of(opened().read()) == [(1, 1, None), (FAR, 1, "new")]
-    assert rows_of(opened().changed_since(1)) == [(FAR, 1, "new")]
+    assert rows_of(opened().changed_since(1)) == [(FAR, 1, "new", 1)]
 
 
 def test_replacing_keys_can_empty_a_partition(opened, pairs):
