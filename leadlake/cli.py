@@ -17,6 +17,7 @@ from leadlake.reports import catalog
 from leadlake.runtime import small_frame
 from leadlake.session import build_session
 from leadlake.sources.archive import Archive
+from leadlake.sources.bronze_csv import unreadable_cells
 from leadlake.sources.database import Database
 from leadlake.sources.files import Files
 from leadlake.sources.lake import Lake, open_tables
@@ -75,7 +76,10 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _screen(spark: SparkSession, args: Arguments) -> DataFrame:
     """Type a table's bronze CSV and give each row's verdict, leaving silver alone."""
-    return refresh.screen_bronze(_lake(spark, args), args.table)
+    lake = _lake(spark, args)
+    if args.cells:
+        return unreadable_cells(spark, lake.bronze(args.table), ENTITIES[args.table])
+    return refresh.screen_bronze(lake, args.table)
 
 
 def _refine(spark: SparkSession, args: Arguments) -> None:
@@ -178,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--preview", action="store_true", help="show the records instead of landing them")
     command(_restore, lake).add_argument("--archive", required=True)
     command(_refresh, lake, result).add_argument("--tables", nargs="+", default=list(ENTITIES))
-    command(_screen, lake, result).add_argument("table", choices=DATABASE_TABLES)
+    screen = command(_screen, lake, result)
+    screen.add_argument("table", choices=DATABASE_TABLES)
+    screen.add_argument("--cells", action="store_true", help="count the unreadable values of all columns instead")
     files = command(_refine, lake, stream).add_mutually_exclusive_group(required=True)
     files.add_argument("feed", nargs="?", choices=FEEDS)
     files.add_argument("--key", nargs="+", help="URL-encoded object keys, such as bronze/payments/year%%3D2024/...")

@@ -81,6 +81,26 @@ def read_files(spark: SparkSession, paths: Sequence[str], entity: Entity | None
     return union_by_name(frames)
 
 
+def unreadable_cells(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """Per run and column, how many non-empty cells reading turns into null, with the least of them as an example."""
+
+    def cells(text: DataFrame) -> DataFrame:
+        names = [name for name in text.columns if name in entity.columns]
+        unread = [F.when(read_cell(name, entity.columns[name]).isNull(), column(name)) for name in names]
+        by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), F.array(*unread).cast("array<string>"))
+        run_id = folder_value(F.col("_metadata.file_path"), "run_id")
+        return text.select(run_id.alias("run_id"), F.explode(by_name).alias("column_name", "text"))
+
+    texts = [_read_text(spark, *group) for group in _by_header(spark, list_files(spark, folder)).items()]
+    no_cells = small_frame(spark, [], "run_id string, column_name string, text string")
+    return (
+        union_by_name([no_cells, *map(cells, texts)])
+        .where("text <> ''")
+        .groupBy("run_id", "column_name")
+        .agg(F.count("*").alias("cell_count"), F.min("text").alias("example"))
+    )
+
+
 def _by_header(spark: SparkSession, paths: Sequence[str]) -> dict[_Header, list[str]]:
     folders, groups = defaultdict(list), defaultdict(list)
     for path in sorted(paths):

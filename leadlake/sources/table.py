@@ -26,7 +26,7 @@ from leadlake.sources.files import Files
 KEY_RANGE_BITS = 22
 KEY_RANGES = 4096
 # Up to this many partitions, one file per task and partition is cheaper than a shuffle.
-FEW_PARTITIONS = 16
+FEW_PARTITIONS = 4
 # After this many appends a partition is written again as one folder.
 MAX_FOLDERS = 32
 SIGN = "_sign"

@@ -49,6 +49,16 @@ def test_files_of_other_exporters_are_matched_by_name(spark, lake):
     assert all(abs(utc_now() - time) < timedelta(minutes=10) for (time,) in rows_of(rows, "extracted_at"))
 
 
+def test_cells_that_would_become_null_are_counted(spark, lake):
+    # Deliberately corrupted values, made up for the test.
+    put_file(f"{lake.bronze('users')}/run_id=1/a.csv", 'user_id,name,created_at\n1.0,x,soon\n2.5,,""\n3,,later\n')
+    put_file(f"{lake.bronze('users')}/run_id=2/a.csv", "unrelated\nx\n")
+    assert rows_of(bronze_csv.unreadable_cells(spark, lake.bronze("users"), USERS)) == [
+        ("1", "created_at", 2, "later"),
+        ("1", "user_id", 1, "2.5"),
+    ]
+
+
 def test_mixed_headers_in_one_folder_never_swap_values(spark, lake):
     put_file(f"{lake.bronze('users')}/run_id=1/a.csv", "user_id,name,city\n1,Jo,Brapur\n")
     put_file(f"{lake.bronze('users')}/run_id=1/b.csv", "user_id,city,name\n2,Zarpur,Mo\n")

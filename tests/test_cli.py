@@ -33,6 +33,7 @@ def test_from_the_database_and_the_api_to_a_report(spark, lake, database, sample
     assert "record_id" in run("land", *in_lake, *endpoints, "--preview") and not lake.has("payments")
     run("land", *in_lake, *endpoints)
     assert "ACCEPTED" in run("screen", "calls", *in_lake)
+    assert "cell_count" in run("screen", "calls", *in_lake, "--cells")
     run("refine", "payments", *in_lake)
     run("refresh", *in_lake)
     run("gold", *in_lake)
