@@ -42,4 +42,6 @@ class Archive(Tables):
         path, cores = self.path("feed_lines"), self.spark.sparkContext.defaultParallelism
         lines = self.spark.read.schema(FEED_LINES_SCHEMA).parquet(path)
         # Text compresses so well that a table too small to give each core a split can still be slow to parse.
-        return lines.repartition(cores) if Files(self.spark, path).size(path) < cores * _SMALLEST_SPLIT else lines
+        if Files(self.spark, path).size(path) < cores * _SMALLEST_SPLIT:
+            return lines.repartition(cores, "_metadata.row_index")
+        return lines

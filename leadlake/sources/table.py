@@ -26,7 +26,7 @@ from leadlake.sources.files import Files
 KEY_RANGE_BITS = 22
 KEY_RANGES = 4096
 # Up to this many partitions, one file per task and partition is cheaper than a shuffle.
-FEW_PARTITIONS = 4
+FEW_PARTITIONS = 16
 # After this many appends a partition is written again as one folder.
 MAX_FOLDERS = 32
 SIGN = "_sign"
@@ -61,17 +61,13 @@ class Table:
     """A stored table whose partitions are given by `layout`: non-null expressions with few values.
 
     Every write takes a `progress` note, which is published together with the rows. A job that is not
-    idempotent compares it with its input to recognize a replay. `fine_grained` is for layouts such as hours, where
-    creating the many small files takes longer than filling them.
+    idempotent compares it with its input to recognize a replay.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None, fine_grained: bool = False
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None):
         self.spark = spark
         self.path = path
         self._layout = dict(layout or {})
-        self._fine_grained = fine_grained
         self._files = Files(spark, path)
 
     @cached_property
@@ -171,16 +167,13 @@ class Table:
         else:
             placed = rows.withColumns(self._layout)
             if partitions is None or len(partitions) > FEW_PARTITIONS:
-                placed = self._gathered(placed, levels)
+                placed = spread_over_folders(placed, levels)
             written = Observation()
             placed = placed.observe(written, F.collect_set(F.struct(*levels)).alias("values"))
             placed.withColumn("write", F.lit(write_id)).write.parquet(self.path, "append", [*levels, "write"])
             partitions = self._partition_names(written.get["values"])
         return {name: posixpath.join(name, f"write={write_id}") for name in partitions}
 
-    def _gathered(self, rows: DataFrame, levels: list[str]) -> DataFrame:
-        return spread_over_folders(rows, levels) if self._fine_grained else rows.hint("rebalance", *levels)
-
     def _partition_names(self, values: Collection[tuple]) -> list[str]:
         return ["/".join(f"{level}={value}" for level, value in zip(self._layout, row, strict=True)) for row in values]
 
