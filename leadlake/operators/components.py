@@ -1,43 +1,38 @@
 """Connected components by repeated contraction.
 
-Each pass merges every vertex into its neighbor with the lowest hash, as in Bögeholz, Brand and Todor,
+Each pass merges every vertex into a nearby vertex with a low hash, after Bögeholz, Brand and Todor,
 "In-database connected component analysis" (2020). A pass removes a constant share of the vertices in
 expectation, even on a chain, so the passes are logarithmic in number and their total work is linear.
+Looking two steps ahead makes a star or a clique collapse in a single pass, however large it is.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.joins import lookup
-from leadlake.operators.slicing import slice_rows
 from leadlake.runtime import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the vertices of undirected bigint edges (`a`, `b`) with a `component`, which is one of its vertices.
 
-    A vertex whose only edges are loops gets no row. Once the contracted graph has been counted and fits
-    one slice, a single task finishes it instead of several more passes over almost nothing.
+    A vertex whose only edges are loops gets no row.
     """
     edges = materialize(_simple(edges))
     passes = []
-    while edges.count() > slice_rows(edges.sparkSession):
-        merged = materialize(_lowest_neighbors(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        merged = materialize(_merge_targets(edges, seed=len(passes)))
         passes.append(merged)
         for end in ("a", "b"):
             renamed = lookup(edges, merged.withColumnRenamed("vertex", end), end, "inner")
             edges = renamed.drop(end).withColumnRenamed("component", end)
         edges = materialize(_simple(edges))
 
-    labels = edges.coalesce(1).mapInArrow(_finish, "vertex bigint, component bigint")
+    labels = passes.pop() if passes else edges.toDF("vertex", "component")
     for merged in reversed(passes):
         relabeled = lookup(merged, labels.toDF("component", "_final"), "component")
         labels = materialize(relabeled.select("vertex", F.coalesce("_final", "component").alias("component")))
-    return labels if passes else materialize(labels)
+    return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -45,24 +40,14 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    """Each vertex with the member of its neighborhood, itself included, that hashes lowest in this pass."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("vertex").agg(F.min("offer")["id"].alias("component"))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each vertex with its lowest neighbor or that neighbor's lowest neighbor, whichever hashes lower."""
 
+    def height(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking roots onto lower roots and flattening the trees, until none is left."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    vertices, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    parent = np.arange(len(vertices))
-    while ((roots := parent[ends])[0] != roots[1]).any():
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    yield pa.record_batch({"vertex": vertices, "component": vertices[parent]})
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbor)")
+    steps = arcs.groupBy("vertex").agg(F.min_by("neighbor", height("neighbor")).alias("near"))
+    walks = lookup(steps, steps.toDF("near", "far"), "near", "inner")
+    target = F.when(height("near") < height("far"), F.col("near")).otherwise(F.col("far"))
+    return walks.select("vertex", target.alias("component"))

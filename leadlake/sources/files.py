@@ -1,6 +1,8 @@
 """Small file operations through Hadoop's file system API, so that any path Spark can read works."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,20 @@ class Files:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
+    def address(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    @contextmanager
+    def scratch(self, parent: str) -> Iterator[str]:
+        """A new folder under `parent`, made for the block and removed after it."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
