@@ -1,4 +1,4 @@
-"""A gap-weighted subsequence kernel on words (Lodhi and others, 2002), and a support vector machine to go with it.
+"""A gap-weighted subsequence kernel on words (Lodhi and others, 2002).
 
 Two words are alike if they have the same three characters in the same order. The characters need not be adjacent,
 but each one skipped lowers the weight, so a word stays close to itself with a letter inserted or left out.
@@ -51,32 +51,6 @@ class SubsequenceKernel:
         return (axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])).astype(np.float32)
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, steps: int = 60) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize `|weights|² / 2 + cost * sum(hinge loss²) / 2`, by Newton's method in the primal."""
-    model = np.zeros(features.shape[1] + 1)
-    ridge = np.append(np.ones(features.shape[1]), 1e-6)
-
-    def judge(model: np.ndarray) -> tuple[np.ndarray, float]:
-        shortfall = np.maximum(0, 1 - signs * (features @ model[:-1].astype(np.float32) + model[-1]))
-        return shortfall, ridge @ model**2 + cost * shortfall @ shortfall
-
-    shortfall, loss = judge(model)
-    for _ in range(steps):
-        gradient, curvature = ridge * model, np.diag(ridge)
-        violators = np.flatnonzero(shortfall)
-        for rows in np.array_split(violators, len(violators) // 8192 + 1):
-            inputs = np.column_stack([features[rows], np.ones(len(rows))])
-            gradient -= cost * (signs[rows] * shortfall[rows]) @ inputs
-            curvature += cost * (inputs.T @ inputs)
-        step, before = np.linalg.solve(curvature, gradient), loss
-        while (trial := judge(model - step))[1] > before and np.abs(step).max() > 1e-9:
-            step /= 2
-        model, (shortfall, loss) = model - step, trial
-        if before - loss <= 1e-5 * before:
-            break
-    return model[:-1], float(model[-1])
-
-
 def _subsequences(words: Sequence[str]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """For groups of equally long words: their places, a row of hashed subsequences each, and what each column skips.
 

@@ -2,7 +2,8 @@
 
 The kernel of two sentences sums the `SubsequenceKernel` over all pairs of their words, and is approximated through a
 few hundred landmark words. The machine's margin for a sentence is therefore a bias plus one term per word, which a
-worker computes once per distinct word. A document is as toxic as its worst sentence.
+worker computes once per distinct word. A logistic function of a document's worst three margins, fitted to the
+same labels, makes its score (Platt scaling).
 
 Inserted and missing letters are absorbed by the kernel. Digits and punctuation inside a word are ignored, and letters
 that are spaced out are read as one word.
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from leadlake.llm.batches import batch_function
 from leadlake.llm.corpus import carry, project, restore, text_bytes
-from leadlake.llm.string_kernel import SubsequenceKernel, fit_svm
+from leadlake.llm.linear_models import fit_logistic, fit_svm, logistic
+from leadlake.llm.string_kernel import SubsequenceKernel
 
 Sentence = tuple[str, ...]
 
@@ -35,8 +37,11 @@ _STOP = b"\0"
 _AS_FULL_STOP = bytes.maketrans(b"!?", b"..")
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _SPACED_LETTERS = re.compile(rb" [a-z] [a-z] (?:[a-z] )+")
-# A sentence on the machine's margin scores 0.95 or 0.05.
-_STEEPNESS = 3.0
+_WORST_SENTENCES = 3
+# The scaling before any is fitted: a worst sentence on the margin scores 0.95 or 0.05.
+_BY_WORST = (3.0, 0.0, 0.0, 0.0)
+# How many times likelier an insult is taken to be in a toxic text than in a clean one.
+_INSULT_ODDS = 50
 
 
 @dataclass(frozen=True)
@@ -52,16 +57,22 @@ class Training:
 class ToxicityModel:
     """The margin of a sentence is `bias` plus, for each word, its kernel values times the `coefficients`."""
 
-    def __init__(self, kernel: SubsequenceKernel, coefficients: np.ndarray, bias: float):
-        self.kernel, self.coefficients, self.bias = kernel, coefficients, bias
+    def __init__(self, kernel: SubsequenceKernel, coefficients: np.ndarray, bias: float, scaling: Sequence[float] = _BY_WORST):
+        self.kernel, self.coefficients, self.bias, self.scaling = kernel, coefficients, bias, np.array(scaling)
         self._known: dict[bytes, float] = {}
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The score of each whole text, given as UTF-8 bytes."""
-        tokens, codes, sentence_starts, text_starts = _read(texts.to_pylist())
-        margins = np.add.reduceat(self._terms(tokens)[codes], sentence_starts) + self.bias
-        worst = np.maximum.reduceat(margins, text_starts)
-        return pa.array(0.5 + 0.5 * np.tanh(0.5 * _STEEPNESS * worst))
+        return pa.array(logistic(self.worst_margins(texts.to_pylist()), self.scaling))
+
+    def worst_margins(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Per text, its greatest sentence margins in falling order. None is below that of an empty sentence."""
+        tokens, codes, sentence_starts, text_starts = _read(texts)
+        sums = np.add.reduceat(self._terms(tokens)[codes], sentence_starts)
+        worst = np.zeros((len(texts), _WORST_SENTENCES))
+        for row, own in zip(worst, np.split(sums, text_starts[1:])):
+            row[: len(own)] = np.sort(own)[::-1][:_WORST_SENTENCES]
+        return worst.clip(min=0) + self.bias
 
     def _terms(self, tokens: Sequence[bytes]) -> np.ndarray:
         if len(self._known) > _REMEMBERED_WORDS:
@@ -126,14 +137,17 @@ def fit_model(texts: Sequence[bytes], labels: Sequence[int], training: Training
     harmless = [(), *chain.from_iterable(clean)]
     evidence = _evidence(harmless, list(chain.from_iterable(toxic)))
     offensive = _offensive_sentences(toxic, evidence)
+    insults = Counter(max(sentence, key=evidence.get) for sentence in offensive)
     chance = random.Random(0)
     offensive += [_misspell(sentence, evidence, chance) for sentence in offensive]
 
-    kernel = SubsequenceKernel(_landmarks(evidence, harmless, training.landmarks))
+    kernel = SubsequenceKernel(_landmarks(insults, harmless, training.landmarks))
     whitening = kernel.whitening()
     features = _features(harmless + offensive, kernel, whitening)
     weights, bias = fit_svm(features, np.repeat([-1.0, 1.0], [len(harmless), len(offensive)]), training.cost)
-    return ToxicityModel(kernel, (whitening @ weights).astype(np.float32), bias)
+    machine = (kernel, (whitening @ weights).astype(np.float32), bias)
+    margins = np.concatenate(list(map(ToxicityModel(*machine).worst_margins, batched(texts, 500))))
+    return ToxicityModel(*machine, scaling=fit_logistic(margins, np.array(labels)))
 
 
 def _read(texts: Iterable[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -187,11 +201,12 @@ def _sentences_by_label(texts: Sequence[bytes], labels: Sequence[int]) -> tuple[
 def _evidence(clean: Sequence[Sentence], toxic: Sequence[Sentence]) -> dict[str, float]:
     """For each word of the toxic texts, the log likelihood ratio that it belongs to them rather than to all texts.
 
-    A word that no clean text has may borrow the evidence of five of its letters, so the forms of a stem count together.
+    A word with some evidence may borrow that of five of its letters, so the forms of a stem count together.
     """
-    in_clean, in_toxic = (Counter(chain.from_iterable(map(set, sentences))) for sentences in (clean, toxic))
+    in_clean, in_toxic = _uses(clean), _uses(toxic)
     share = (in_toxic.total() + 1) / (in_toxic.total() + in_clean.total() + 2)
-    for_toxic, for_clean = -math.log(share), math.log(0.01)
+    for_clean = -math.log(_INSULT_ODDS * share + 1 - share)
+    for_toxic = math.log(_INSULT_ODDS) + for_clean
 
     def stems(word: str) -> set[str]:
         return {word[start : start + 5] for start in range(len(word) - 4)}
@@ -204,20 +219,31 @@ def _evidence(clean: Sequence[Sentence], toxic: Sequence[Sentence]) -> dict[str,
 
     def of_word(word: str) -> float:
         own = in_toxic[word] * for_toxic + in_clean[word] * for_clean
-        return own if word in in_clean else (own + max([own, *map(of_stem.get, stems(word))])) / 2
+        return own if own <= 0 else 0.1 * own + 0.9 * max([own, *map(of_stem.get, stems(word))])
+
+    return {word: of_word(word) for word in sorted(set(chain.from_iterable(toxic)))}
 
-    return {word: of_word(word) for word in sorted(in_toxic)}
+
+def _uses(sentences: Sequence[Sentence]) -> Counter:
+    """How often each word is used. A use beside a neighbor that the word has had before may be a copy, and is left out."""
+    uses, neighbors = Counter(), set()
+    for sentence in sentences:
+        pairs = list(map(hash, pairwise(sentence)))
+        is_new = [True, *[pair not in neighbors for pair in pairs], True]
+        uses.update(word for word, sides in zip(sentence, pairwise(is_new)) if all(sides))
+        neighbors.update(pairs)
+    return uses
 
 
 def _offensive_sentences(toxic: Sequence[Sequence[Sentence]], evidence: dict[str, float]) -> list[Sentence]:
-    """The sentences that are a whole toxic text, or have a word with more evidence than chance gives any."""
+    """The sentences that are a whole toxic text, or have a word whose evidence is beyond chance and near its text's best."""
     beyond_chance = min(math.log(len(evidence)), max(evidence.values()))
-    return [
-        sentence
-        for text in toxic
-        for sentence in text
-        if len(text) == 1 or max(map(evidence.get, sentence)) >= beyond_chance
-    ]
+    offensive = []
+    for text in toxic:
+        strengths = [max(map(evidence.get, sentence)) for sentence in text]
+        needed = max(beyond_chance, max(strengths) / 2) if len(text) > 1 else -math.inf
+        offensive += [sentence for sentence, strength in zip(text, strengths) if strength >= needed]
+    return offensive
 
 
 def _misspell(sentence: Sentence, evidence: dict[str, float], chance: random.Random) -> Sentence:
@@ -228,14 +254,14 @@ def _misspell(sentence: Sentence, evidence: dict[str, float], chance: random.Ran
     return tuple(disguised if word == telling else word for word in sentence)
 
 
-def _landmarks(evidence: dict[str, float], clean: Sequence[Sentence], count: int) -> list[str]:
-    """The most telling words, and for the last third the clean words that are most easily mistaken for them."""
-    telling = sorted(evidence, key=evidence.get, reverse=True)[: count - count // 3]
-    others = sorted(set(chain.from_iterable(clean)).difference(telling))
-    kernel = SubsequenceKernel(telling)
-    weights = np.array([max(evidence[word], 0) for word in telling], np.float32)
-    likeness = np.concatenate([np.empty(0), *[kernel(words) @ weights for words in batched(others, 8192)]])
-    return telling + [others[at] for at in np.argsort(-likeness, kind="stable")[: count // 3]]
+def _landmarks(insults: Counter, clean: Sequence[Sentence], count: int) -> list[str]:
+    """The commonest insults, and for the last third the clean words that are most easily mistaken for them."""
+    telling = dict(insults.most_common(count - count // 3))
+    others = Counter(word for sentence in clean for word in sentence if word not in telling)
+    kernel, words = SubsequenceKernel(list(telling)), list(others)
+    likeness = np.concatenate([np.empty(0), *[kernel(some).sum(axis=1) for some in batched(words, 8192)]])
+    confusion = likeness**2 * np.sqrt(list(others.values()))
+    return [*telling, *[words[at] for at in np.argsort(-confusion, kind="stable")[: count // 3]]]
 
 
 def _features(sentences: Sequence[Sentence], kernel: SubsequenceKernel, whitening: np.ndarray) -> np.ndarray:
