@@ -48,14 +48,14 @@ def carried(docs: DataFrame, name: str) -> Column:
 def restore(rows: DataFrame, docs: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """The columns of `docs` that `rows` carried, and these results. A result takes the place of its namesake."""
     results = {name: F.col(name) for name in names} | columns
-    selected, placed = [], set()
-    for neutral, name in [*zip(_carried_names(docs), docs.columns), *[(None, name) for name in results]]:
-        if (result := name.lower()) not in results:
-            selected.append(F.col(neutral).alias(name))
-        elif result not in placed:
-            selected.append(results[result].alias(result))
-            placed.add(result)
-    return rows.select(*selected)
+    selected = []
+    for neutral, name in zip(_carried_names(docs), docs.columns):
+        if name.lower() not in results:
+            selected.append((name, F.col(neutral)))
+        elif name.lower() not in dict(selected):
+            selected.append((name.lower(), results[name.lower()]))
+    selected += [(name, value) for name, value in results.items() if name not in dict(selected)]
+    return rows.select(*[value for _, value in selected]).toDF(*[name for name, _ in selected])
 
 
 def without_repeats(rows: DataFrame, docs: DataFrame, key: Sequence[str]) -> DataFrame:
