@@ -34,15 +34,17 @@ def logistic(features: np.ndarray, model: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(((features * model[:-1]).sum(axis=1) + model[-1]) / 2)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
-    """A logistic regression by Newton's method, in which no feature may speak against label 1."""
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float = 0.1, steps: int = 30
+) -> np.ndarray:
+    """A weighted logistic regression by Newton's method, in which no feature may speak against label 1."""
     inputs = np.column_stack([features, np.ones(len(features))])
     while True:
         model = np.zeros(inputs.shape[1])
         for _ in range(steps):
             chances = logistic(features, model)
-            curvature = inputs.T * (chances * (1 - chances)) @ inputs + ridge * np.eye(len(model))
-            model -= np.linalg.solve(curvature, inputs.T @ (chances - labels) + ridge * model)
+            curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + ridge * np.eye(len(model))
+            model -= np.linalg.solve(curvature, inputs.T @ (weights * (chances - labels)) + ridge * model)
         if model[:-1].min() >= 0:
             return model
         inputs[:, model[:-1].argmin()] = 0

@@ -1,6 +1,6 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence kernel and Nyström landmarks.
 
-The kernel of two sentences sums the `SubsequenceKernel` over all pairs of their words, and is approximated through a
+The kernel of two sentences sums the `SubsequenceKernel` over all pairs of their distinct words, and is approximated through a
 few hundred landmark words. The machine's margin for a sentence is therefore a bias plus one term per word, which a
 worker computes once per distinct word. A logistic function of a document's worst three margins, fitted to the
 same labels, makes its score (Platt scaling).
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.llm.batches import batch_function
+from leadlake.llm.batches import batch_function, sorted_distinct
 from leadlake.llm.corpus import carry, project, restore, text_bytes
 from leadlake.llm.linear_models import fit_logistic, fit_svm, logistic
 from leadlake.llm.string_kernel import SubsequenceKernel
@@ -42,6 +42,8 @@ _WORST_SENTENCES = 3
 _BY_WORST = (3.0, 0.0, 0.0, 0.0)
 # How many times likelier an insult is taken to be in a toxic text than in a clean one.
 _INSULT_ODDS = 50
+# The share of toxic texts that the scaling expects to have all their insults misspelled.
+_DISGUISED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,9 @@ class ToxicityModel:
     def worst_margins(self, texts: Sequence[bytes]) -> np.ndarray:
         """Per text, its greatest sentence margins in falling order. None is below that of an empty sentence."""
         tokens, codes, sentence_starts, text_starts = _read(texts)
-        sums = np.add.reduceat(self._terms(tokens)[codes], sentence_starts)
+        sentences = np.repeat(np.arange(len(sentence_starts)), np.diff(sentence_starts, append=len(codes)))
+        uses = sorted_distinct(sentences << 32 | codes)
+        sums = np.bincount(uses >> 32, self._terms(tokens)[uses & 0xFFFFFFFF])
         worst = np.zeros((len(texts), _WORST_SENTENCES))
         for row, own in zip(worst, np.split(sums, text_starts[1:])):
             row[: len(own)] = np.sort(own)[::-1][:_WORST_SENTENCES]
@@ -136,18 +140,22 @@ def fit_model(texts: Sequence[bytes], labels: Sequence[int], training: Training
         return ToxicityModel(SubsequenceKernel([]), np.empty(0, np.float32), bias=-1.0)
     harmless = [(), *chain.from_iterable(clean)]
     evidence = _evidence(harmless, list(chain.from_iterable(toxic)))
-    offensive = _offensive_sentences(toxic, evidence)
-    insults = Counter(max(sentence, key=evidence.get) for sentence in offensive)
+    offenses = _offensive_sentences(toxic, evidence)
+    insults = Counter(max(sentence, key=evidence.get) for sentence in chain.from_iterable(offenses))
     chance = random.Random(0)
-    offensive += [_misspell(sentence, evidence, chance) for sentence in offensive]
+    disguised = [[_misspell(sentence, evidence, chance) for sentence in text] for text in offenses if text]
+    offensive = list(chain(*offenses, *disguised))
 
     kernel = SubsequenceKernel(_landmarks(insults, harmless, training.landmarks))
     whitening = kernel.whitening()
-    features = _features(harmless + offensive, kernel, whitening)
-    weights, bias = fit_svm(features, np.repeat([-1.0, 1.0], [len(harmless), len(offensive)]), training.cost)
+    signs = np.repeat([-1.0, 1.0], [len(harmless), len(offensive)])
+    weights, bias = fit_svm(_features(harmless + offensive, kernel, whitening), signs, training.cost)
     machine = (kernel, (whitening @ weights).astype(np.float32), bias)
-    margins = np.concatenate(list(map(ToxicityModel(*machine).worst_margins, batched(texts, 500))))
-    return ToxicityModel(*machine, scaling=fit_logistic(margins, np.array(labels)))
+
+    examples = [*texts, *["\n".join(map(" ".join, text)).encode() for text in disguised]]
+    margins = np.concatenate(list(map(ToxicityModel(*machine).worst_margins, batched(examples, 500))))
+    trust = np.repeat([1.0, _DISGUISED_SHARE], [len(texts), len(disguised)])
+    return ToxicityModel(*machine, scaling=fit_logistic(margins, np.array([*labels, *[1] * len(disguised)]), trust))
 
 
 def _read(texts: Iterable[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -235,14 +243,14 @@ def _uses(sentences: Sequence[Sentence]) -> Counter:
     return uses
 
 
-def _offensive_sentences(toxic: Sequence[Sequence[Sentence]], evidence: dict[str, float]) -> list[Sentence]:
-    """The sentences that are a whole toxic text, or have a word whose evidence is beyond chance and near its text's best."""
+def _offensive_sentences(toxic: Sequence[Sequence[Sentence]], evidence: dict[str, float]) -> list[list[Sentence]]:
+    """Per toxic text, its only sentence or those with a word whose evidence is beyond chance and near its best."""
     beyond_chance = min(math.log(len(evidence)), max(evidence.values()))
     offensive = []
     for text in toxic:
         strengths = [max(map(evidence.get, sentence)) for sentence in text]
         needed = max(beyond_chance, max(strengths) / 2) if len(text) > 1 else -math.inf
-        offensive += [sentence for sentence, strength in zip(text, strengths) if strength >= needed]
+        offensive.append([sentence for sentence, strength in zip(text, strengths) if strength >= needed])
     return offensive
 
 
@@ -265,7 +273,8 @@ def _landmarks(insults: Counter, clean: Sequence[Sentence], count: int) -> list[
 
 
 def _features(sentences: Sequence[Sentence], kernel: SubsequenceKernel, whitening: np.ndarray) -> np.ndarray:
-    """The Nyström features of each sentence: the sum of those of its words."""
+    """The Nyström features of each sentence: the sum of those of its distinct words."""
+    sentences = [tuple(dict.fromkeys(sentence)) for sentence in sentences]
     features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
     by_length = sorted(range(len(sentences)), key=lambda at: len(sentences[at]), reverse=True)
     for places in map(list, batched(by_length, 4096)):
