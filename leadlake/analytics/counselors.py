@@ -24,7 +24,7 @@ _AT_PAYMENT = {"event_time": "payment_datetime", "event_id": "payment_id"}
 
 def with_counselor(payments: DataFrame, tables: Tables) -> DataFrame:
     """Add the counselor that the user had at each payment, since when, and their team and manager at that time."""
-    by_user = tables.cuts("user_id", "payments", "opportunities", opportunities="created_at")
+    by_user = tables.cuts("user_id", "payments", "opportunities", opportunities="created_at", versions=["opportunities"])
     events = settled(assignment_events(tables), by_user)
     assignments = settled(version_starts(events, "user_id", "effective_at", ["counselor_id"], by_user), by_user)
     assigned = as_of_join(
@@ -36,14 +36,17 @@ def with_counselor(payments: DataFrame, tables: Tables) -> DataFrame:
         cuts=by_user,
         **_AT_PAYMENT,
     )
-    by_counselor = None
-    if tables.is_large("payments"):
-        # No stored table tells how payments are distributed over counselors, so these rows are sampled too.
-        assigned = materialize(assigned)
-        by_counselor = find_cuts(assigned.select("counselor_id", "payment_datetime", "payment_id"))
+    # No stored table tells how payments are distributed over counselors, so these rows are sampled too.
+    assigned = materialize(assigned)
+    teams = materialize(tables.versions("counselors", "team_name", "manager_name"))
+    by_counselor = find_cuts(
+        assigned.select("counselor_id", "payment_datetime", "payment_id").union(
+            teams.select("counselor_id", "updated_at", "counselor_id")
+        )
+    )
     return as_of_join(
         assigned,
-        tables.versions("counselors", "team_name", "manager_name"),
+        teams,
         key="counselor_id",
         state_time="updated_at",
         values=["team_name", "manager_name"],
@@ -68,7 +71,7 @@ def point_in_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         key="user_id",
         state_time="updated_at",
         values=["city"],
-        cuts=tables.cuts("user_id", "payments", "users"),
+        cuts=tables.cuts("user_id", "payments", "users", versions=["users"]),
         **_AT_PAYMENT,
     )
     return (

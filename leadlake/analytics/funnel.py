@@ -54,14 +54,10 @@ def funnel_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = status_changes(open_tables(spark, data_dir))
     contacts, wins = (changes.where(F.col("status") == status) for status in ("CONTACTED", "WON"))
     starts = contacts.groupBy("opportunity_id").agg(F.min("updated_at").alias("started_at"))
-    durations = (
-        lookup(wins, starts, "opportunity_id", "inner")
-        .where("updated_at >= started_at")
-        .groupBy("opportunity_id")
-        .agg(F.min(seconds_between("started_at", "updated_at")).alias("seconds"))
-    )
-    return starts.join(durations, "opportunity_id", "left").agg(
-        F.count("started_at").alias("contacted_leads"),
+    won_after = F.when(F.col("updated_at") >= F.col("started_at"), seconds_between("started_at", "updated_at"))
+    durations = lookup(wins, starts, "opportunity_id", "right").groupBy("opportunity_id")
+    return durations.agg(F.min(won_after).alias("seconds")).agg(
+        F.count("*").alias("contacted_leads"),
         F.count("seconds").alias("won_leads"),
         F.avg("seconds").alias("avg_seconds"),
         F.min("seconds").alias("min_seconds"),

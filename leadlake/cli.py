@@ -4,13 +4,14 @@ import argparse
 import inspect
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.entities import DATABASE_TABLES, ENTITIES, FEEDS
-from leadlake.plans import extract, facts, feeds, gold, landing, refresh, reload
+from leadlake.entities import DATABASE_TABLES, ENTITIES, FEEDS, INCREMENTAL_TABLES
+from leadlake.plans import extract, feeds, gold, landing, loads, refresh, reload, repair
 from leadlake.plans.dimensions import COUNSELOR_HISTORY, LEAD_HISTORY, USER_HISTORY
 from leadlake.quality.profile import count_rows
 from leadlake.reports import catalog
@@ -20,11 +21,14 @@ from leadlake.sources.archive import Archive
 from leadlake.sources.bronze_csv import unreadable_cells
 from leadlake.sources.database import Database
 from leadlake.sources.files import Files
+from leadlake.sources.json_lines import read_lines
 from leadlake.sources.lake import Lake, open_tables
 from leadlake.sources.rest import FETCH_LIMIT
 from leadlake.sources.tables import Tables
 from leadlake.streaming import bursts, customer_value, leads, payment_health, refine
 from leadlake.streaming.bronze import bronze_stream
+from leadlake.streaming.landing import BUFFER_BYTES, land_buffered
+from leadlake.streaming.runner import file_stream
 
 SHOWN_ROWS = 50
 
@@ -44,7 +48,13 @@ Arguments = argparse.Namespace
 
 def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export database tables to bronze, from their watermarks on."""
-    return extract.export_tables(_database(spark, args).raw, _lake(spark, args), args.tables)
+    settings = dict(args.cursor), timedelta(hours=args.lookback_hours), args.distrust_future_times
+    return extract.export_tables(_database(spark, args), _lake(spark, args), args.tables, *settings)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare silver with the database, and fill in what the extracts missed."""
+    return repair.repair_silver(_database(spark, args).raw, _lake(spark, args), args.tables)
 
 
 def _land(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -60,11 +70,17 @@ def _land(spark: SparkSession, args: Arguments) -> DataFrame:
     return landing.delivery_totals(landing.land_feeds(lines, _lake(spark, args)))
 
 
+def _buffer(spark: SparkSession, args: Arguments) -> None:
+    """Land the JSON lines that arrive in an inbox, closing each bronze file by size or after the interval."""
+    lines = read_lines(file_stream(spark), args.inbox).withColumnRenamed("landed_at", "arrived_at")
+    land_buffered(lines, _lake(spark, args), args.feed, args.every, args.max_bytes).awaitTermination()
+
+
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Add an archive of extracts to bronze."""
     _require(spark, args.archive)
     archive = Archive(spark, args.archive)
-    gold.land_load(_lake(spark, args), {name: archive.raw(name) for name in ENTITIES if archive.has(name)})
+    loads.land_load(_lake(spark, args), {name: archive.raw(name) for name in ENTITIES if archive.has(name)})
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -93,13 +109,10 @@ def _refine(spark: SparkSession, args: Arguments) -> None:
 
 
 def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rebuild the gold star, or only bring its payment fact up to date."""
+    """Rebuild the gold star, or bring it up to date with what has changed."""
     lake = _lake(spark, args)
     _require(spark, lake.bronze_root, lake.silver_root)
-    if not args.incremental:
-        return gold.publish_star(lake, lake)
-    facts.update_payment_fact(lake)
-    return gold.revenue_by_month_and_platform(lake)
+    return gold.catch_up_star(lake) if args.incremental else gold.publish_star(lake, lake)
 
 
 def _track(spark: SparkSession, args: Arguments) -> None:
@@ -175,10 +188,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command(_extract, lake, database, result).add_argument("--tables", nargs="+", default=DATABASE_TABLES)
+    export = command(_extract, lake, database, result)
+    export.add_argument("--tables", nargs="+", default=DATABASE_TABLES)
+    export.add_argument("--cursor", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMN"))
+    export.add_argument("--lookback-hours", type=float, default=extract.LOOKBACK / timedelta(hours=1))
+    export.add_argument("--distrust-future-times", action="store_true", help="stop watermarks at the present")
+    command(_repair, lake, database, result).add_argument("--tables", nargs="+", default=INCREMENTAL_TABLES)
+    buffer = command(_buffer, lake, stream)
+    buffer.add_argument("feed", choices=FEEDS)
+    buffer.add_argument("--inbox", required=True, help="the folder in which senders put files of JSON lines")
+    buffer.add_argument("--max-bytes", type=int, default=BUFFER_BYTES)
     land = command(_land, lake, result)
     land.add_argument("--endpoint", nargs=2, action="append", required=True, metavar=("FEED", "URL"))
-    land.add_argument("--limit", type=int, default=FETCH_LIMIT, help="records per call; fills {limit} in a URL")
+    land.add_argument("--limit", type=int, default=FETCH_LIMIT, help="records to ask for; fills {limit} in a URL")
     land.add_argument("--preview", action="store_true", help="show the records instead of landing them")
     command(_restore, lake).add_argument("--archive", required=True)
     command(_refresh, lake, result).add_argument("--tables", nargs="+", default=list(ENTITIES))

@@ -1,12 +1,14 @@
 """Reading typed values and JSON records from text. Unreadable text gives null, never an error or a guess."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadlake.entities import DATE, FLAG, INTEGER, REAL, TEXT, TIME
 from leadlake.functions.columns import ColumnLike, column
+from leadlake.functions.times import as_utc
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -17,6 +19,9 @@ _SPELLINGS = {
     TIME: r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?",
     DATE: r"(?!0000)\d{4}-\d\d-\d\d",
 }
+# What CSV exporters write: a date, perhaps with a time of day, and that perhaps with an offset from UTC.
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_EXPORTED_TIME = rf"{_SPELLINGS[DATE]}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,9}})?{_OFFSET}?)?)?"
 _TRUE, _FALSE = ("true", "True", "TRUE", "1", "1.0"), ("false", "False", "FALSE", "0", "0.0")
 
 # A quick test for a JSON number with a fraction or an exponent, and the exact search that skips strings.
@@ -26,7 +31,9 @@ _NEXT_FRACTION = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "leadlake: end of line"
+# Drawn anew by every process, so that no input can spell it.
+_END_MARK = uuid.uuid4().hex
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def read_value(text: ColumnLike, kind: str) -> Column:
@@ -42,38 +49,82 @@ def read_value(text: ColumnLike, kind: str) -> Column:
 
 
 def read_cell(text: ColumnLike, kind: str) -> Column:
-    """`read_value` for CSV, where exporters also write times in ISO form or, at midnight, as a bare date."""
-    return column(text).try_cast(kind) if kind in (TIME, DATE) else read_value(text, kind)
+    """`read_value` for CSV, where times also come in ISO form or as a bare date. One with an offset becomes UTC."""
+    if kind not in (TIME, DATE):
+        return read_value(text, kind)
+    text = column(text)
+    value = text.try_cast(kind)
+    if kind == TIME:
+        zoned = text.substr(20, 32).rlike("[Z+-]")
+        value = F.when(zoned, as_utc(text.try_cast("timestamp_ltz"))).otherwise(value)
+    return F.when(text.rlike(rf"\A{_EXPORTED_TIME}\z"), value)
 
 
 def json_line(fields: Iterable[str]) -> Column:
     """One JSON object with microsecond times. Null fields are left out."""
-    return F.to_json(F.struct(*fields), {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": "true"})
+    return F.to_json(F.struct(*map(column, fields)), {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": "true"})
 
 
 def json_fields(line: ColumnLike) -> Column:
     """The top-level fields of a line as a map of text, or null unless the line is exactly one JSON object.
 
     Spark's parser needs help twice. It passes fractions through a double, which would turn the id
-    5000000780.0 into 5.00000078E9, so those are quoted first. And it ignores whatever follows the first
-    value, so the line is parsed inside an array that must go on with a known end mark.
+    5000000780.0 into 5.00000078E9, so those are quoted first; nested values are then taken from the unaltered
+    line. And it ignores whatever follows the first value, so the line is parsed inside an array that must go on
+    with a known end mark.
     """
     line = column(line)
-    spelled = F.when(line.rlike(_FRACTION_VALUE), F.regexp_replace(line, _NEXT_FRACTION, '$1"$2"')).otherwise(line)
+    has_fraction = line.rlike(_FRACTION_VALUE)
+    spelled = F.when(has_fraction, F.regexp_replace(line, _NEXT_FRACTION, '$1"$2"')).otherwise(line)
     framed = F.concat(F.lit("["), spelled, F.lit(f',{{"{_END_MARK}":""}}]'))
-    parsed = F.from_json(framed, "array<map<string,string>>", _STRICT_JSON)
+
+    def is_nested(value: Column) -> Column:
+        return value.startswith("{") | value.startswith("[")
+
+    def unaltered(fields: Column) -> Column:
+        values, originals = F.map_values(fields), F.map_values(F.from_json(line, "map<string,string>"))
+        mended = F.zip_with(values, originals, lambda value, original: F.when(is_nested(value), original).otherwise(value))
+        altered = F.exists(values, is_nested) & has_fraction
+        names = F.map_keys(fields)
+        return _last_of_repeated_names(names, F.when(altered, mended).otherwise(values))
 
     def only_object(values: Column) -> Column:
-        is_whole = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
-        return F.when(is_whole, _last_of_repeated_names(values[0]))
+        return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull(), unaltered(values[0]))
+
+    return _given(F.from_json(framed, "array<map<string,string>>", _STRICT_JSON), only_object)
+
+
+def other_fields(line: ColumnLike, fields: ColumnLike, known: Iterable[str]) -> Column:
+    """The `name` and `json` text of each of a record's `json_fields` that is neither known nor null; null if none is.
+
+    The map does not tell the string "1" from the number 1, so these records are parsed again with every string marked.
+    """
+    others = F.filter(F.map_entries(fields), lambda field: ~field["key"].isin(*known) & field["value"].isNotNull())
+    marked = F.map_entries(F.from_json(F.regexp_replace(line, _STRING, '"s$1"'), "map<string,string>"))
+
+    def as_json(field: Column, marks: Column) -> Column:
+        mark = F.try_element_at(F.filter(marks, lambda other: other["key"] == F.concat(F.lit("s"), field["key"])), F.lit(-1))
+        quoted = F.btrim(F.to_json(F.array(field["value"])), F.lit("[]"))
+        text = F.when(mark["value"].startswith("s"), quoted).otherwise(field["value"])
+        return F.struct(field["key"].alias("name"), text.alias("json"))
+
+    def described(found: Column) -> Column:
+        return F.when(F.size(found) > 0, _given(marked, lambda marks: F.transform(found, lambda one: as_json(one, marks))))
+
+    return _given(others, described)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 
-    return F.transform(F.array(parsed), only_object)[0]
+def _last_of_repeated_names(names: Column, values: Column) -> Column:
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place
 
+    def as_map(entries: Column) -> Column:
+        all_distinct = F.size(F.array_distinct(names)) == F.size(names)
+        return F.map_from_entries(F.when(all_distinct, entries).otherwise(F.filter(entries, is_last)))
 
-def _last_of_repeated_names(fields: Column) -> Column:
-    names = F.map_keys(fields)
-    last_ones = F.filter(
-        F.map_entries(fields),
-        lambda entry, place: F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place,
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(F.map_from_entries(last_ones))
+    return _given(F.arrays_zip(names.alias("key"), values.alias("value")), as_map)

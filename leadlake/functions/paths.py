@@ -52,6 +52,10 @@ def hour_folders_of(key: ColumnLike) -> dict[str, Column]:
     }
 
 
+def month_folders_of(key: ColumnLike) -> dict[str, Column]:
+    return {level: value for level, value in hour_folders_of(key).items() if level in ("year", "month")}
+
+
 def folder_path(levels: Mapping[str, Column]) -> Column:
     """Spell folder values as `name=value/name=value`."""
     return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in levels.items()])

@@ -11,7 +11,7 @@ from leadlake.functions.columns import column
 
 
 def lookup(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to `parents`, which has one row per key. `how` is left, inner, left_semi or left_anti.
+    """Join rows to `parents`, which has one row per key. `how` is left, right, inner, left_semi or left_anti.
 
     Both sides get a lane as a further join key. Rows with a null key, which match nothing, are scattered
     over the lanes by their first column, so that should be their id. All others share lane 0. The lane also

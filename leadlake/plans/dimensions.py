@@ -1,7 +1,7 @@
 """Gold dimensions: the history of users, counselors, leads and assignments, and the current campaigns."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from leadlake.operators.joins import lookup
 from leadlake.operators.latest import latest_per_key
 from leadlake.operators.sequence import Neighbor, scan
 from leadlake.operators.slicing import Cuts, find_cuts, settled
+from leadlake.plans.derived import Derived
 from leadlake.plans.silver import Cleaner
 from leadlake.runtime import cached
 from leadlake.sources.lake import Lake, open_tables
@@ -22,63 +23,77 @@ from leadlake.sources.tables import Tables, dated_versions, localize
 
 @dataclass(frozen=True)
 class History:
-    """A type 2 history of an entity: a new version starts whenever a `tracked` value changes after cleaning."""
+    """A type 2 history of an entity: a new version starts whenever a `tracked` value changes after cleaning.
 
+    It is stored as the gold table `name`. With a `surrogate`, each version has a key of its own in that column.
+    """
+
+    name: str
     entity: Entity
     tracked: tuple[str, ...]
     cleaners: Mapping[str, Cleaner] = field(default_factory=dict)
+    surrogate: str | None = None
+
+    @property
+    def key(self) -> str:
+        return self.entity.key
 
     def build(self, tables: Tables) -> DataFrame:
         """The history of all extracted rows, in local time."""
         name = self.entity.name
-        return self._intervals(tables.versions(name, *self.tracked), tables.cuts(self.entity.key, name))
+        return self._intervals(tables.versions(name, *self.tracked), tables.cuts(self.key, name, versions=[name]))
 
     def table(self, lake: Lake) -> Table:
         """The history that `merge` maintains."""
-        return lake.gold(f"{self.entity.name}_history", self.entity.key)
+        return lake.gold(self.name, self.key)
 
     def merge(self, lake: Lake, load: DataFrame) -> None:
-        """Restate the stored history of a load's keys, so that it equals a `build` of all loads so far.
+        """Restate the keys about which a load has news, so that the table equals a `build` of all loads so far.
 
         The versions alone are not enough for that: once A at times 1 and 3 has become one version, a late B
-        at time 2 could not bring the second A back. So every observation is also added to a log.
+        at time 2 could not bring the second A back. So every new observation is also added to a log. That comes
+        last: after a stop the load is still news, and a load that was merged in full changes nothing.
         """
-        entity = self.entity
-        log = lake.state(f"{entity.name}_observations", entity.key)
-        with cached(localize(entity, dated_versions(entity, load, *self.tracked))) as observed:
-            partitions = log.partitions_of(observed)
-            log.append(observed, partitions)
-            keys, logged = observed.select(entity.key).distinct(), log.read(partitions)
-            versions = dated_versions(entity, lookup(logged, keys, entity.key, "left_semi"), *self.tracked)
-            cuts = find_cuts(logged.select(entity.key, entity.version))
-            self.table(lake).replace_keys(keys, self._intervals(versions, cuts), partitions)
+        entity, key = self.entity, self.key
+        log = lake.state(f"{self.name}_observations", key)
+        observed = localize(entity, dated_versions(entity, load, *self.tracked))
+        logged = log.read(log.partitions_of(load.dropna(subset=key))) if log.exists else observed.limit(0)
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in observed.columns]
+        with cached(observed.alias("new").join(logged.alias("old"), same, "left_anti")) as news:
+            partitions, keys = log.partitions_of(news), news.select(key).distinct()
+            known = lookup(log.read_or_empty(news, partitions), keys, key, "left_semi")
+            with cached(known.union(news)) as touched:
+                cuts = find_cuts(touched.select(key, entity.version))
+                restated = self._intervals(dated_versions(entity, touched, *self.tracked), cuts)
+                self.table(lake).replace_keys(keys, restated)
+            if partitions:
+                log.append(news, partitions)
 
     def _intervals(self, versions: DataFrame, cuts: Cuts | None) -> DataFrame:
         cleaned = versions.withColumns({name: clean(name) for name, clean in self.cleaners.items()})
-        return type2_history(cleaned, self.entity.key, self.entity.version, self.tracked, cuts)
-
+        history = type2_history(cleaned, self.key, self.entity.version, self.tracked, cuts)
+        return history.select(surrogate_key(self.key).alias(self.surrogate), "*") if self.surrogate else history
 
-USER_HISTORY = History(USERS, ("name", "email", "city"), {"email": standard_email})
-COUNSELOR_HISTORY = History(COUNSELORS, ("counselor_name", "team_name", "manager_name"))
-LEAD_HISTORY = History(OPPORTUNITIES, ("stage", "assigned_counselor_id"))
 
+USER_HISTORY = History("users_history", USERS, ("name", "email", "city"), {"email": standard_email})
+COUNSELOR_HISTORY = History("counselors_history", COUNSELORS, ("counselor_name", "team_name", "manager_name"))
+LEAD_HISTORY = History("opportunities_history", OPPORTUNITIES, ("stage", "assigned_counselor_id"))
 
-def user_dimension(tables: Tables) -> DataFrame:
-    """`USER_HISTORY` with a surrogate key per version."""
-    return USER_HISTORY.build(tables).select(surrogate_key("user_id").alias("user_sk"), "*")
+USER_DIMENSION = replace(USER_HISTORY, name="dim_users", surrogate="user_sk")
+COUNSELOR_DIMENSION = replace(COUNSELOR_HISTORY, name="dim_counselors", surrogate="counselor_sk")
 
 
-def counselor_dimension(tables: Tables) -> DataFrame:
-    """`COUNSELOR_HISTORY` with a surrogate key per version."""
-    return COUNSELOR_HISTORY.build(tables).select(surrogate_key("counselor_id").alias("counselor_sk"), "*")
-
-
-def campaign_dimension(tables: Tables) -> DataFrame:
-    """The current campaigns, with UNKNOWN for a missing platform."""
+def campaign_dimension(tables: Tables, only: DataFrame | None = None) -> DataFrame:
+    """The current campaigns, or `only` those with these ids, with UNKNOWN for a missing platform."""
     campaigns = tables.current("campaigns", *CAMPAIGNS.attributes)
+    if only is not None:
+        campaigns = campaigns.join(only, CAMPAIGNS.key, "left_semi")
     return campaigns.withColumn("platform", or_unknown("platform")).withColumnRenamed("source", "campaign_source")
 
 
+CAMPAIGN_DIMENSION = Derived("dim_campaigns", "campaigns", campaign_dimension, {"campaigns": list(CAMPAIGNS.columns)})
+
+
 def with_platform(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the `platform` of each row's `campaign_id`; UNKNOWN if either is null or the campaign is not found."""
     found = lookup(rows, tables.current("campaigns", "platform"), "campaign_id")
@@ -91,7 +106,7 @@ def assignment_events(tables: Tables) -> DataFrame:
     A lead's first version counts from the lead's creation. The higher lead wins an instant.
     """
     versions = tables.versions("opportunities", "user_id", "assigned_counselor_id", "created_at")
-    cuts = tables.cuts("opportunity_id", "opportunities")
+    cuts = tables.cuts("opportunity_id", "opportunities", versions=["opportunities"])
     ordered = scan(versions, "opportunity_id", ["updated_at"], cuts, earlier=Neighbor("updated_at"))
     effective_at = F.coalesce(F.when(F.col("earlier").isNull(), F.col("created_at")), "updated_at")
     events = ordered.where("user_id IS NOT NULL").withColumn("effective_at", effective_at)
@@ -101,21 +116,22 @@ def assignment_events(tables: Tables) -> DataFrame:
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's history of name, email and city, as a gold table."""
-    return Lake.scratch(spark).gold("dim_users").overwrite(user_dimension(open_tables(spark, data_dir)))
+    return USER_DIMENSION.table(Lake.scratch(spark)).overwrite(USER_DIMENSION.build(open_tables(spark, data_dir)))
 
 
 def dim_counselors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counselor's history of name, team and manager, as a gold table."""
-    return Lake.scratch(spark).gold("dim_counselors").overwrite(counselor_dimension(open_tables(spark, data_dir)))
+    rows = COUNSELOR_DIMENSION.build(open_tables(spark, data_dir))
+    return COUNSELOR_DIMENSION.table(Lake.scratch(spark)).overwrite(rows)
 
 
 def dim_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per campaign across all API calls, as a gold table."""
-    return Lake.scratch(spark).gold("dim_campaigns").overwrite(campaign_dimension(open_tables(spark, data_dir)))
+    return CAMPAIGN_DIMENSION.table(Lake.scratch(spark)).overwrite(campaign_dimension(open_tables(spark, data_dir)))
 
 
 def counselor_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which counselor each user had during which interval. A null counselor means that they had none."""
     tables = open_tables(spark, data_dir)
-    cuts = tables.cuts("user_id", "opportunities", opportunities="created_at")
+    cuts = tables.cuts("user_id", "opportunities", opportunities="created_at", versions=["opportunities"])
     return type2_history(settled(assignment_events(tables), cuts), "user_id", "effective_at", ["counselor_id"], cuts)

@@ -8,15 +8,11 @@ from leadlake.functions.columns import or_zero
 from leadlake.functions.text import known_activity_type, or_unknown, proper_name
 from leadlake.operators.asof import as_of_join
 from leadlake.operators.joins import lookup
-from leadlake.operators.latest import union_by_name
+from leadlake.plans.derived import Derived
 from leadlake.plans.dimensions import with_platform
-from leadlake.runtime import materialize
 from leadlake.sources.lake import Lake, open_tables
-from leadlake.sources.table import Table
 from leadlake.sources.tables import Tables
 
-PAYMENT_FACT_INPUTS = ("payments", "refunds", "opportunities", "campaigns")
-
 
 def valued_payments(tables: Tables, only: DataFrame | None = None) -> DataFrame:
     """Current payments, or `only` those with these ids, each with its refunds and what it is worth.
@@ -79,45 +75,7 @@ def payment_fact(tables: Tables, only: DataFrame | None = None) -> DataFrame:
     return with_platform(attributed, tables)
 
 
-def payment_fact_table(lake: Lake) -> Table:
-    """Where `payment_fact` is stored."""
-    return lake.gold("fact_payments", "payment_id")
-
-
-def update_payment_fact(lake: Lake) -> None:
-    """Bring the stored payment fact up to date with silver.
-
-    The fact notes the silver versions that it was built from, so it catches up after any stop. A large fact
-    restates only the payments that the changes since then can affect. A small one is cheaper to rebuild, and
-    one whose silver tables were built anew has to be.
-    """
-    fact = payment_fact_table(lake)
-    inputs = {name: lake.silver(name) for name in PAYMENT_FACT_INPUTS}
-    versions = {table.version.table_id: table.version.number for table in inputs.values() if table.exists}
-    if fact.progress == versions:
-        return
-    is_large = lake.is_large("payments")
-    if is_large and fact.progress and set(fact.progress) <= set(versions):
-        affected = materialize(_affected_payments(inputs, fact))
-        fact.replace_keys(affected, payment_fact(lake, only=affected), progress=versions)
-    else:
-        fact.overwrite(payment_fact(lake), progress=versions, partitioned=is_large)
-
-
-def _affected_payments(inputs: dict[str, Table], fact: Table) -> DataFrame:
-    """The payments that a changed row names, or named before its change, directly or by user or campaign."""
-    links = {"payments": "payment_id", "refunds": "payment_id", "opportunities": "user_id", "campaigns": "campaign_id"}
-    affected = []
-    for name, link in links.items():
-        seen = fact.progress.get(inputs[name].version.table_id, 0)
-        if inputs[name].version.number != seen:
-            ids = inputs[name].changed_since(seen).select(link).dropna().distinct()
-            payments = ids if link == "payment_id" else lookup(fact.read(), ids, link, "left_semi")
-            affected.append(payments.select("payment_id"))
-    return union_by_name(affected).distinct()
-
-
-def activity_fact(tables: Tables) -> DataFrame:
+def activity_fact(tables: Tables, only: DataFrame | None = None) -> DataFrame:
     """Current activities with the attributes of the user, lead and campaign that each one names itself."""
     own = ["user_id", "opportunity_id", "campaign_id", "activity_type", "activity_date"]
     parents = {
@@ -128,16 +86,42 @@ def activity_fact(tables: Tables) -> DataFrame:
         "campaign_id": tables.current("campaigns", "platform", "source").withColumnRenamed("source", "campaign_source"),
     }
     rows = tables.current("activities", *own)
+    if only is not None:
+        rows = rows.join(only, "activity_id", "left_semi")
     for key, attributes in parents.items():
         rows = lookup(rows, attributes, key)
     return rows.withColumns({"activity_type": known_activity_type("activity_type"), "platform": or_unknown("platform")})
 
 
+PAYMENT_FACT = Derived(
+    "fact_payments",
+    "payments",
+    payment_fact,
+    {
+        "payments": ("payment_id", "user_id", "amount", "payment_status", "payment_datetime"),
+        "refunds": ("payment_id", "refund_amount"),
+        "opportunities": ("user_id", "campaign_id", "created_at"),
+        "campaigns": ("campaign_id", "platform"),
+    },
+)
+ACTIVITY_FACT = Derived(
+    "fact_activities",
+    "activities",
+    activity_fact,
+    {
+        "activities": ("activity_id", "user_id", "opportunity_id", "campaign_id", "activity_type", "activity_date"),
+        "users": ("user_id", "name", "city"),
+        "opportunities": ("opportunity_id", "stage", "assigned_counselor_id"),
+        "campaigns": ("campaign_id", "platform", "source"),
+    },
+)
+
+
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per payment with its refunds, net revenue, lead, campaign and platform, as a gold table."""
-    return payment_fact_table(Lake.scratch(spark)).overwrite(payment_fact(open_tables(spark, data_dir)))
+    return PAYMENT_FACT.table(Lake.scratch(spark)).overwrite(payment_fact(open_tables(spark, data_dir)))
 
 
 def fact_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per activity with its user's, lead's and campaign's attributes, as a gold table."""
-    return Lake.scratch(spark).gold("fact_activities").overwrite(activity_fact(open_tables(spark, data_dir)))
+    return ACTIVITY_FACT.table(Lake.scratch(spark)).overwrite(activity_fact(open_tables(spark, data_dir)))

@@ -4,30 +4,38 @@ The input is one row per line: `object_key` as announced, `line_no`, `line` and
 file is a record if it is one JSON object, blank if it has only spaces, and otherwise a bad line.
 """
 
-from contextlib import ExitStack
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.entities import CAMPAIGN_FEED, FEEDS, PAYMENT_FEED, PAYMENTS, TIME, Feed, ddl
+from leadlake.entities import CAMPAIGN_FEED, FEEDS, INTEGER, PAYMENT_FEED, PAYMENTS, TIME, Feed, ddl
 from leadlake.functions import paths
-from leadlake.functions.columns import computed_once, or_zero
+from leadlake.functions.columns import computed_once
+from leadlake.functions.parsing import json_fields, read_value
 from leadlake.functions.text import or_unknown
 from leadlake.functions.times import instant, to_local, utc_now
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import first_per_key, union_by_name
-from leadlake.runtime import cached, for_each, small_frame, together
-from leadlake.sources.errors import set_aside
-from leadlake.sources.json_lines import numbered_lines, read_named_files, typed_fields, with_fields
+from leadlake.runtime import cached, shuffle_tasks, small_frame, together
+from leadlake.sources.errors import LINE, quarantine
+from leadlake.sources.json_lines import (
+    NEW_FIELDS,
+    NEW_FIELDS_TYPE,
+    new_fields,
+    read_files,
+    read_named_files,
+    typed_fields,
+    with_fields,
+)
 from leadlake.sources.lake import Lake, open_tables
-from leadlake.sources.table import Table, by_key_range
+from leadlake.sources.table import PlainTable, Table, by_key_range
 from leadlake.sources.tables import Tables, current_rows
 
-LINE = ("object_key", "line_no")
 ANNOUNCED = "announced"
+MAX_ANNOUNCED_FILES = 50_000
 
 
 def routed(rows: DataFrame) -> DataFrame:
@@ -43,39 +51,56 @@ def parsed_lines(lines: DataFrame, *feeds: Feed) -> DataFrame:
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    """Each bad line once. It is a BROKEN_OBJECT if it starts like an object, else NOT_AN_OBJECT."""
-    error_type = F.when(F.ltrim("line").startswith("{"), "BROKEN_OBJECT").otherwise("NOT_AN_OBJECT")
-    return parsed.where("fields IS NULL").select(*LINE, "feed", error_type.alias("error_type"), "line").distinct()
+    """The lines that have no `fields`, with their `error_type`."""
+    return parsed.select(*LINE, "feed", _error_type().alias("error_type"), "line").dropna(subset="error_type")
+
+
+def _error_type() -> Column:
+    """BROKEN_OBJECT for a bad line that starts like an object, NOT_AN_OBJECT for any other, else null."""
+    is_bad = F.col("feed").isNotNull() & F.col("fields").isNull() & (F.trim("line") != "")
+    return F.when(is_bad, F.when(F.ltrim("line").startswith("{"), "BROKEN_OBJECT").otherwise("NOT_AN_OBJECT"))
+
+
+def _named_fields(feed: Feed) -> dict[str, Column]:
+    """Whether a record names each field that deduplication needs, the key first."""
+    return {f"_has_{name}": F.map_contains_key("fields", name) for name in (feed.key, *feed.recency)}
+
+
+def _is_deduplicated(feed: Feed) -> Column:
+    has_key, *has_recency = map(F.col, _named_fields(feed))
+    return has_key & reduce(or_, has_recency) if feed.needs_recency else has_key
 
 
 def typed_records(feed: Feed, parsed: DataFrame) -> DataFrame:
-    """A feed's records with typed fields, and whether each names the fields that deduplication needs."""
+    """A feed's records with their typed and their new fields, and which of those for deduplication each names."""
     records = parsed.where((F.col("feed") == feed.name) & F.col("fields").isNotNull())
-    named = [F.map_contains_key("fields", name).alias(f"_has_{name}") for name in (feed.key, *feed.recency)]
-    return records.select(*LINE, "decoded_key", "arrived_at", *typed_fields(feed.fields), *named)
+    named = [flag.alias(name) for name, flag in _named_fields(feed).items()]
+    return records.select(*LINE, "decoded_key", "arrived_at", *typed_fields(feed.fields), new_fields(feed.fields), *named)
 
 
-def latest_per_file(feed: Feed, records: DataFrame, now: datetime | None = None) -> DataFrame:
+def latest_per_file(
+    feed: Feed, records: DataFrame, now: datetime | None = None, files: DataFrame | None = None
+) -> DataFrame:
     """Silver rows from `typed_records`: per file and id, the latest record, or the first of several as late.
 
     The rule depends on the file as a whole. One in which no record names the id is not deduplicated, and
-    the recency field is the first one that any of its records names. `records` is read twice.
+    the recency field is the first one that any of its records names. Unless a summary of the `files` tells
+    which they name, `records` is read twice.
     """
-    flags = [f"_has_{name}" for name in (feed.key, *feed.recency)]
-    files = records.groupBy("object_key").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
-    has_key, *has_recency = map(F.col, flags)
-    deduplicated = has_key & reduce(or_, has_recency) if feed.needs_recency else has_key
+    flags = list(_named_fields(feed))
+    if files is None:
+        files = records.groupBy("object_key").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
     recency = F.lit(None).cast(TIME)
-    for name, present in reversed(list(zip(feed.recency, has_recency))):
-        recency = F.when(present, F.col(name).cast(TIME)).otherwise(recency)
+    for name, present in reversed(list(zip(feed.recency, flags[1:]))):
+        recency = F.when(F.col(present), F.col(name).cast(TIME)).otherwise(recency)
 
-    rivals = lookup(records.drop(*flags), files, "object_key", "inner").withColumns(
-        {"_own_line": F.when(~deduplicated, F.col("line_no")), "_recency": recency}
+    rivals = lookup(records.drop(*flags), files.select("object_key", *flags), "object_key", "inner").withColumns(
+        {"_own_line": F.when(~_is_deduplicated(feed), F.col("line_no")), "_recency": recency}
     )
     kept = first_per_key(rivals, ["object_key", feed.key, "_own_line"], [F.desc_nulls_last("_recency"), "line_no"])
     values = [or_unknown(name).alias(name) if name in feed.defaulted else name for name in feed.fields]
     return (
-        kept.select(*LINE, "decoded_key", "arrived_at", *values)
+        kept.select(*LINE, "decoded_key", "arrived_at", *values, NEW_FIELDS)
         .withColumnRenamed("source", "campaign_source")
         .withColumns(
             {
@@ -89,14 +114,12 @@ def latest_per_file(feed: Feed, records: DataFrame, now: datetime | None = None)
 
 def mirror(lake: Lake, feed: Feed) -> Table:
     """A feed's cleaned files, in the hour folders that they have in bronze."""
-    return Table(lake.spark, f"{lake.silver_root}/{feed.name}", paths.hour_folders_of("decoded_key"))
+    return PlainTable(lake.spark, f"{lake.silver_root}/{feed.name}", paths.hour_folders_of("decoded_key"))
 
 
 def refined_files(lake: Lake, job: str = ANNOUNCED) -> Table:
     """One row per file that a job has met, with what became of it. Jobs may run side by side, so each has its own."""
-    hour = paths.hour_folders_of("decoded_key")
-    month = {level: hour[level] for level in ("year", "month")}
-    return Table(lake.spark, f"{lake.root}/state/{job}_refined_files", month)
+    return Table(lake.spark, f"{lake.root}/state/{job}_refined_files", paths.month_folders_of("decoded_key"))
 
 
 def refine_files(lake: Lake, lines: DataFrame, job: str = ANNOUNCED) -> None:
@@ -104,80 +127,112 @@ def refine_files(lake: Lake, lines: DataFrame, job: str = ANNOUNCED) -> None:
 
     A file that was refined before has its output replaced, so this step can be repeated safely.
     """
-    with ExitStack() as stack:
+    outcomes = refined_files(lake, job)
+    once = lines.distinct().repartition(shuffle_tasks(lake.spark), *lines.columns)
+    parsed = routed(once).withColumn("fields", F.when(F.col("feed").isNotNull(), json_fields("line")))
+    with cached(parsed), cached(_summaries(parsed)) as files:
+        hour = paths.folder_path(paths.hour_folders_of("decoded_key"))
+        places = files.select("feed", hour.alias("hour"), outcomes.partition().alias("month"), "error_types")
+        places = places.distinct().collect()
 
-        def keep(rows: DataFrame) -> DataFrame:
-            return stack.enter_context(cached(rows))
+        def store(feed: Feed) -> None:
+            if hours := {place.hour for place in places if place.feed == feed.name}:
+                rows = latest_per_file(feed, typed_records(feed, parsed), files=files)
+                _replace_files(mirror(lake, feed), files, rows, hours)
 
-        files, parsed = keep(routed(lines.select("object_key").distinct())), keep(parsed_lines(lines))
-        unusable = keep(bad_lines(parsed))
-        cleaned = {name: keep(latest_per_file(feed, typed_records(feed, parsed))) for name, feed in FEEDS.items()}
+        errors = [(place.feed, error_type, place.month) for place in places for error_type in place.error_types]
+        steps = {name: partial(store, feed) for name, feed in FEEDS.items()}
+        together(lake.spark, **steps, bad_lines=lambda: quarantine(bad_lines(parsed), lake.errors_root, errors))
+        _replace_files(outcomes, files, _outcomes(files), {place.month for place in places})
 
-        def store(name: str) -> None:
-            own_files = files.where(F.col("feed") == name)
-            if not own_files.isEmpty():
-                _replace_files(mirror(lake, FEEDS[name]), own_files, cleaned[name])
 
-        together(
-            lake.spark,
-            records=lambda: for_each(lake.spark, FEEDS, store),
-            bad_lines=lambda: set_aside(unusable, lake.errors_root, LINE),
-        )
-        _replace_files(refined_files(lake, job), files, _outcomes(files, parsed, union_by_name(cleaned.values())))
+def quarantine_files(lake: Lake, feed: str, files: list[str]) -> None:
+    """Set aside the bad lines of these bronze files as `refine_files` does, so that each is kept once."""
+    with cached(bad_lines(parsed_lines(read_files(lake.spark, files, feed)))) as lines:
+        quarantine(lines, lake.errors_root)
 
 
 def announced_lines(lake: Lake, announcements: DataFrame) -> DataFrame:
     """The lines of the feed files that a batch of `object_key`s names, such as `bronze/payments/...`.
 
     Other files are not opened. Every file also gets a blank line 0, so that it is reported even if it has no others.
-    Only the batch's file names are fetched from the cluster, since Spark's reader takes them as a list.
+    Spark's reader takes the names as a list, so a batch of more than `MAX_ANNOUNCED_FILES` is refused.
     """
     files = routed(announcements.select("object_key").distinct())
     below_bronze = F.regexp_substr("decoded_key", F.lit("(?s)(?<=^bronze/).+"))
     wanted = files.where("feed IS NOT NULL").select("object_key", below_bronze.alias("name")).dropna()
-    names = [row.name for row in wanted.select("name").distinct().collect()]
-    texts = read_named_files(lake.spark, lake.bronze_root, names).join(wanted, "name")
+    names = [row.name for row in wanted.select("name").distinct().take(MAX_ANNOUNCED_FILES + 1)]
+    if len(names) > MAX_ANNOUNCED_FILES:
+        raise ValueError(f"Announce at most {MAX_ANNOUNCED_FILES} feed files per batch")
+    lines = lookup(read_named_files(lake.spark, lake.bronze_root, names), wanted, "name", "inner").drop("name")
     blanks = files.select("object_key", F.lit(0).alias("line_no"), F.lit("").alias("line"))
-    return union_by_name([numbered_lines(texts), blanks])
+    return union_by_name([lines, blanks])
 
 
-def _replace_files(table: Table, files: DataFrame, rows: DataFrame) -> None:
+def stored_new_fields(lake: Lake) -> DataFrame:
+    """From the mirrors, one row per record and field that its feed does not declare, with its type and value."""
+    no_rows = small_frame(lake.spark, [], f"object_key string, line_no bigint, {NEW_FIELDS} {NEW_FIELDS_TYPE}")
+    fields = union_by_name(
+        mirror(lake, feed).read_or_empty(no_rows).select(*LINE, F.lit(name).alias("feed"), F.inline(NEW_FIELDS))
+        for name, feed in FEEDS.items()
+    )
+    text, first = F.col("json"), F.left("json", F.lit(1))
+    is_string, is_flag = first == '"', first.isin("t", "f")
+    kind = F.when(is_string, "STRING").when(is_flag, "BOOLEAN").when(first == "{", "OBJECT").when(first == "[", "ARRAY")
+    unescaped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")[0]
+    return fields.select(
+        *LINE,
+        F.col("name").alias("field_name"),
+        "feed",
+        kind.otherwise("NUMBER").alias("value_type"),
+        F.when(is_string, unescaped).when(is_flag, text).alias("text_value"),
+        text.alias("json_value"),
+    )
+
+
+def _replace_files(table: Table, files: DataFrame, rows: DataFrame, partitions: set[str]) -> None:
     """Store the rows of these files. If all the files are new, as is usual, nothing is rewritten."""
-    keys = files.select("object_key", "decoded_key")
-    partitions = table.partitions_of(keys)
-    if table.version.paths(partitions) and not lookup(table.read(partitions), keys, keys.columns, "inner").isEmpty():
+    keys = files.select("object_key")
+    if table.version.paths(partitions) and not lookup(table.read(partitions), keys, "object_key", "inner").isEmpty():
         table.replace_keys(keys, rows, partitions)
     elif partitions or not table.exists:
         table.append(rows, partitions)
 
 
-def _outcomes(files: DataFrame, parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
-    written = cleaned.groupBy("object_key").agg(F.count("*").alias("rows_written"))
-    counts = (
-        parsed.select(*LINE, F.col("fields").isNotNull().alias("is_record"))
-        .distinct()
-        .groupBy("object_key")
-        .agg(F.count_if("is_record").alias("record_count"), F.count_if(~F.col("is_record")).alias("bad_lines"))
+def _summaries(parsed: DataFrame) -> DataFrame:
+    """All that refining needs to know of each file, from one pass over its distinct lines."""
+    named = {name: flag for feed in FEEDS.values() for name, flag in _named_fields(feed).items()}
+    spelled_id = F.coalesce(*[F.when(F.col("feed") == name, F.col("fields")[FEEDS[name].key]) for name in FEEDS])
+    # The struct makes a missing id one more id.
+    record_id = F.when(F.col("fields").isNotNull(), F.struct(read_value(spelled_id, INTEGER)))
+    return parsed.groupBy("object_key", "decoded_key", "feed").agg(
+        F.count("fields").alias("record_count"),
+        F.count(_error_type()).alias("bad_lines"),
+        F.collect_set(_error_type()).alias("error_types"),
+        F.count_distinct(record_id).alias("id_count"),
+        *[F.bool_or(flag).alias(name) for name, flag in named.items()],
     )
+
+
+def _outcomes(files: DataFrame) -> DataFrame:
     has_output = F.col("record_count") > 0
-    return (
-        files.join(counts, "object_key", "left")
-        .join(written, "object_key", "left")
-        .select(
-            "object_key",
-            "decoded_key",
-            "feed",
-            F.when(F.col("feed").isNull(), "IGNORED").when(has_output, "WRITTEN").otherwise("EMPTY").alias("status"),
-            *[or_zero(name).alias(name) for name in ("record_count", "bad_lines", "rows_written")],
-            F.when(has_output, paths.silver_key("decoded_key")).alias("silver_key"),
-            F.when(has_output, paths.file_name("decoded_key")).alias("batch_id"),
-        )
+    deduplicated = reduce(or_, [(F.col("feed") == name) & _is_deduplicated(feed) for name, feed in FEEDS.items()])
+    return files.select(
+        "object_key",
+        "decoded_key",
+        "feed",
+        F.when(F.col("feed").isNull(), "IGNORED").when(has_output, "WRITTEN").otherwise("EMPTY").alias("status"),
+        "record_count",
+        "bad_lines",
+        F.when(deduplicated, F.col("id_count")).otherwise(F.col("record_count")).alias("rows_written"),
+        F.when(has_output, paths.silver_key("decoded_key")).alias("silver_key"),
+        F.when(has_output, paths.file_name("decoded_key")).alias("batch_id"),
     )
 
 
 def merged_payments(lake: Lake) -> Table:
     """One row per payment across the payment table and all feed files."""
-    return Table(lake.spark, f"{lake.silver_root}/payments_merged", by_key_range(PAYMENTS.key))
+    return PlainTable(lake.spark, f"{lake.silver_root}/payments_merged", by_key_range(PAYMENTS.key))
 
 
 def upsert_payments(lake: Lake, candidates: DataFrame) -> None:
@@ -213,19 +268,19 @@ def _rebuild_mirror(lake: Lake, tables: Tables, feed: Feed) -> DataFrame:
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's latest record within each landed file, with UNKNOWN for a missing mode or currency."""
     rows = _rebuild_mirror(Lake.scratch(spark), open_tables(spark, data_dir), PAYMENT_FEED)
-    return rows.drop("decoded_key", "arrived_at")
+    return rows.drop("decoded_key", "arrived_at", NEW_FIELDS)
 
 
 def silver_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's latest record within each landed file, by `updated_at` or else by `start_date`."""
     rows = _rebuild_mirror(Lake.scratch(spark), open_tables(spark, data_dir), CAMPAIGN_FEED)
-    return rows.drop("decoded_key", "arrived_at")
+    return rows.drop("decoded_key", "arrived_at", NEW_FIELDS)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines of feed files that are not records, and return them as stored."""
-    with cached(bad_lines(parsed_lines(open_tables(spark, data_dir).feed_lines()))) as lines:
-        return set_aside(lines, Lake.scratch(spark).errors_root, LINE)
+    with cached(bad_lines(parsed_lines(open_tables(spark, data_dir).feed_lines())).distinct()) as lines:
+        return quarantine(lines, Lake.scratch(spark).errors_root)
 
 
 def feed_merge_payments(spark: SparkSession, data_dir: str) -> DataFrame:

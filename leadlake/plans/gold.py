@@ -1,67 +1,92 @@
-"""Publishing the gold star, and carrying a load through all layers into it."""
+"""Publishing the gold star, keeping it up to date, and carrying a load through all layers into it."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.entities import ENTITIES
 from leadlake.functions.columns import total
-from leadlake.functions.parsing import json_line
 from leadlake.functions.times import month_of
 from leadlake.operators.history import START
 from leadlake.operators.latest import union_by_name
-from leadlake.plans import dimensions, facts
+from leadlake.plans.dimensions import CAMPAIGN_DIMENSION, COUNSELOR_DIMENSION, USER_DIMENSION, History
+from leadlake.plans.facts import ACTIVITY_FACT, PAYMENT_FACT
+from leadlake.plans.loads import Load, land_once
 from leadlake.plans.refresh import follow_bronze
-from leadlake.runtime import for_each
-from leadlake.sources import bronze_csv, json_lines
-from leadlake.sources.lake import Lake, open_tables
+from leadlake.plans.silver import merge_into_silver
+from leadlake.runtime import for_each, small_frame
+from leadlake.sources.lake import Lake, declared_columns, open_tables
+from leadlake.sources.table import SIGN
 from leadlake.sources.tables import Tables
+from leadlake.streaming.bronze import follow_files
 
+HISTORIES = {table.name: table for table in (USER_DIMENSION, COUNSELOR_DIMENSION)}
+DERIVED = {table.name: table for table in (CAMPAIGN_DIMENSION, PAYMENT_FACT, ACTIVITY_FACT)}
+STAR = HISTORIES | DERIVED
+SILVER_INPUTS = sorted({name for table in DERIVED.values() for name in table.inputs})
+STAR_INPUTS = sorted({*SILVER_INPUTS, *[history.entity.name for history in HISTORIES.values()]})
 
-class _StarTable(NamedTuple):
-    build: Callable[[Tables], DataFrame]
-    key: str
-    time: str
+_UPDATE_SCHEMA = (
+    "table_name string, row_count bigint, entity_count bigint, net_revenue bigint, "
+    "rows_inserted bigint, rows_updated bigint, rows_deleted bigint"
+)
 
 
-STAR = {
-    "dim_users": _StarTable(dimensions.user_dimension, "user_id", START),
-    "dim_counselors": _StarTable(dimensions.counselor_dimension, "counselor_id", START),
-    "dim_campaigns": _StarTable(dimensions.campaign_dimension, "campaign_id", "updated_at"),
-    "fact_payments": _StarTable(facts.payment_fact, "payment_id", "payment_datetime"),
-    "fact_activities": _StarTable(facts.activity_fact, "activity_id", "activity_date"),
-}
+def publish_star(tables: Tables, lake: Lake) -> DataFrame:
+    """Replace the three dimensions and two facts under the lake's gold root, and return the `star_totals`."""
+    for_each(lake.spark, STAR, lambda name: STAR[name].table(lake).overwrite(STAR[name].build(tables)))
+    return star_totals(lake)
 
 
-def publish_star(tables: Tables, lake: Lake) -> DataFrame:
-    """Replace the three dimensions and two facts under the lake's gold root, and report what they hold."""
+def star_totals(lake: Lake) -> DataFrame:
+    """Control totals of each stored table. A fact with more rows than entities has had a row multiplied."""
+
+    def totals(name: str) -> DataFrame:
+        time = START if name in HISTORIES else ENTITIES[DERIVED[name].grain].version
+        *counts, net_revenue = _control_totals(name)
+        span = F.min(time).alias("first_time"), F.max(time).alias("last_time")
+        return STAR[name].table(lake).read().agg(*counts, *span, net_revenue)
+
+    return union_by_name(map(totals, STAR))
+
+
+def load_into_star(lake: Lake, load: Load) -> DataFrame:
+    """Update all five tables under the lake's gold root from one load, and report what it changed in each.
+
+    Earlier loads are not read again: silver and the histories' logs hold what is needed of them. After a stop, give
+    the same load again. What it had already changed stays as it is.
+    """
 
-    def publish(name: str) -> DataFrame:
-        build, key, time = STAR[name]
-        stored = lake.gold(name, key).overwrite(build(tables))
-        net_revenue = total("net_revenue") if "net_revenue" in stored.columns else F.lit(None).cast("bigint")
-        # A history has one active row per entity, and the other tables one row, so no shuffle is needed.
-        entity_count = F.count_if("is_active") if "is_active" in stored.columns else F.count(key)
-        return stored.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            entity_count.alias("entity_count"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            net_revenue.alias("net_revenue"),
-        )
+    def merge(name: str) -> None:
+        merge_into_silver(lake.silver(name), ENTITIES[name], load[name])
 
-    return union_by_name(for_each(lake.spark, STAR, publish))
+    def extend(history: History) -> None:
+        entity = history.entity
+        history.merge(lake, declared_columns(entity, load.get(entity.name, lake.no_rows(entity))))
 
+    for_each(lake.spark, [name for name in SILVER_INPUTS if name in load], merge)
+    return _update_star(lake, extend)
 
-def land_load(lake: Lake, load: Mapping[str, DataFrame]) -> None:
-    """Add extracted rows to bronze with their lineage: database rows as CSV and feed records as JSON lines."""
-    for_each(lake.spark, load, lambda name: _land(lake, name, load[name]))
 
+def catch_up_star(lake: Lake) -> DataFrame:
+    """`load_into_star` for whatever has reached the lake: new bronze files for the histories, else changes in silver."""
 
-def run_load(lake: Lake, load: Mapping[str, DataFrame]) -> None:
+    def extend(history: History) -> None:
+        entity = history.entity
+
+        def merge(rows: DataFrame, _: str) -> None:
+            history.merge(lake, declared_columns(entity, rows))
+
+        if lake.has(entity.name):
+            follow_files(lake, entity.name, lake.checkpoint(history.name), merge).awaitTermination()
+        if not history.table(lake).exists:
+            history.merge(lake, lake.no_rows(entity))
+
+    return _update_star(lake, extend)
+
+
+def run_load(lake: Lake, load: Load) -> None:
     """Land a load, merge all new bronze files into silver, and update the payment fact.
 
     Each layer finds its own unfinished work, so after a stop it is enough to run the next load, or an empty one.
@@ -69,25 +94,43 @@ def run_load(lake: Lake, load: Mapping[str, DataFrame]) -> None:
 
     def carry_to_silver(name: str) -> None:
         if name in load:
-            _land(lake, name, load[name])
+            land_once(lake, name, load[name])
         if lake.has(name):
             follow_bronze(lake, name).awaitTermination()
 
-    for_each(lake.spark, sorted({*facts.PAYMENT_FACT_INPUTS, *load}), carry_to_silver)
-    facts.update_payment_fact(lake)
+    for_each(lake.spark, sorted({*PAYMENT_FACT.inputs, *load}), carry_to_silver)
+    PAYMENT_FACT.update(lake)
+
+
+def _update_star(lake: Lake, extend: Callable[[History], None]) -> DataFrame:
+    def update(name: str) -> tuple:
+        member = STAR[name]
+        before = member.table(lake).version.number
+        if name in HISTORIES:
+            extend(member)
+        else:
+            member.update(lake)
+        table, identity = member.table(lake), [member.key, START] if name in HISTORIES else [member.key]
+        changes = table.changed_since(before).groupBy(*identity).agg(F.sum(SIGN).alias(SIGN))
+        inserted_updated_deleted = changes.agg(*[F.count_if(F.col(SIGN) == balance) for balance in (1, 0, -1)])
+        return *table.read().agg(*_control_totals(name)).first(), *inserted_updated_deleted.first()
+
+    return small_frame(lake.spark, for_each(lake.spark, STAR, update), _UPDATE_SCHEMA)
 
 
-def _land(lake: Lake, name: str, rows: DataFrame) -> None:
-    if ENTITIES[name].is_feed:
-        lines = rows.select(json_line(rows.columns).alias("line"), F.col("extracted_at").alias("arrived_at"))
-        json_lines.write_lines(lines, lake.bronze(name))
-    else:
-        bronze_csv.write_runs(rows, lake.bronze(name))
+def _control_totals(name: str) -> list[Column]:
+    net_revenue = total("net_revenue") if name == PAYMENT_FACT.name else F.lit(None).cast("bigint")
+    return [
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(STAR[name].key).alias("entity_count"),
+        net_revenue.alias("net_revenue"),
+    ]
 
 
 def revenue_by_month_and_platform(lake: Lake) -> DataFrame:
     """Payments of any status, revenue, refunds and net revenue, from the stored payment fact."""
-    fact = facts.payment_fact_table(lake).read()
+    fact = PAYMENT_FACT.table(lake).read()
     return fact.groupBy(month_of("payment_datetime").alias("payment_month"), "platform").agg(
         F.count("*").alias("payment_count"),
         F.sum("revenue").alias("revenue"),

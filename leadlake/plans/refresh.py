@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.entities import ENTITIES, TIME, Entity
 from leadlake.operators.latest import union_by_name
+from leadlake.plans.feeds import quarantine_files
 from leadlake.plans.silver import RULES, merge_into_silver, require_key_and_version
 from leadlake.runtime import cached, for_each, small_frame, together
 from leadlake.sources import bronze_csv
 from leadlake.sources.bronze_csv import RAW_KEY
+from leadlake.sources.json_lines import BAD_LINE_IN, without_bad_lines
 from leadlake.sources.lake import Lake
-from leadlake.sources.table import Table
+from leadlake.sources.table import PlainTable, Table
 from leadlake.streaming.bronze import follow_files
 from leadlake.streaming.runner import FILES_PER_BATCH
 
@@ -32,6 +35,7 @@ def refresh_silver(lake: Lake, names: Sequence[str] = tuple(ENTITIES)) -> DataFr
     """Bring the tables under the lake's silver root up to date with its bronze root, and report on each.
 
     Every table keeps its own progress. One that fails holds up no other, and its files are read again next time.
+    Every row and every non-blank feed line is either merged, or counted as rejected and kept under `bronze_errors`.
     """
 
     def refresh(name: str) -> tuple:
@@ -75,7 +79,7 @@ def verdict(entity: Entity, raw_key: Column) -> Column:
 
 def rejected_rows(lake: Lake, name: str) -> Table:
     """The rows that never reached silver, each with its `raw_id` and `verdict`."""
-    return Table(lake.spark, f"{lake.errors_root}/{name}/rejected_rows")
+    return PlainTable(lake.spark, f"{lake.errors_root}/{name}/rejected_rows")
 
 
 def screen_bronze(lake: Lake, name: str) -> DataFrame:
@@ -85,7 +89,7 @@ def screen_bronze(lake: Lake, name: str) -> DataFrame:
     """
     entity = ENTITIES[name]
     judged = _judged(entity, bronze_csv.read_folder(lake.spark, lake.bronze(name), entity))
-    table = Table(lake.spark, f"{lake.errors_root}/{name}/screened_rejects")
+    table = PlainTable(lake.spark, f"{lake.errors_root}/{name}/screened_rejects")
     rejects = table.overwrite(judged.where(F.col("verdict") != ACCEPTED))
     rows = union_by_name([judged.where(F.col("verdict") == ACCEPTED), rejects])
     return rows.select("raw_id", *[column for column in entity.columns if column in rows.columns], "verdict")
@@ -98,15 +102,24 @@ def _judged(entity: Entity, rows: DataFrame) -> DataFrame:
 
 def _merge(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> dict[str, int]:
     require_key_and_version(entity, rows)
-    counts = rows.agg(F.count("*").alias("read"), F.count_if(~entity.is_usable()).alias("rejected")).first()
-    rejects = rejected_rows(lake, entity.name)
-    steps = {}
-    if counts.rejected and rejects.progress != label:
-        steps["rejects"] = lambda: rejects.append(_judged(entity, rows.where(~entity.is_usable())), progress=label)
-    if counts.read > counts.rejected:
-        steps["merge"] = lambda: merge_into_silver(lake.silver(entity.name), entity, rows.drop(RAW_KEY))
+    silver, rejects = lake.silver(entity.name), rejected_rows(lake, entity.name)
+    bad_line_in = F.col(BAD_LINE_IN) if entity.is_feed else F.lit(None).cast("string")
+    found = rows.agg(
+        F.count("*").alias("read"),
+        F.count_if(~entity.is_usable()).alias("rejected"),
+        F.count(bad_line_in).alias("bad_lines"),
+        F.collect_set(bad_line_in).alias("damaged_files"),
+        F.collect_set(F.when(entity.is_usable(), silver.partition())).alias("partitions"),
+    ).first()
+    records, steps = without_bad_lines(rows), {}
+    if found.bad_lines:
+        steps["bad_lines"] = lambda: quarantine_files(lake, entity.name, list(map(unquote, found.damaged_files)))
+    if found.rejected > found.bad_lines and rejects.progress != label:
+        steps["rejects"] = lambda: rejects.append(_judged(entity, records.where(~entity.is_usable())), progress=label)
+    if found.partitions:
+        steps["merge"] = lambda: merge_into_silver(silver, entity, records.drop(RAW_KEY), partitions=found.partitions)
     together(lake.spark, **steps)
-    return counts.asDict()
+    return {"read": found.read, "rejected": found.rejected}
 
 
 def _pass_through(lake: Lake, name: str, rows: DataFrame, label: str) -> dict[str, int]:

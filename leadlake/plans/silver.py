@@ -1,11 +1,12 @@
 """Silver tables: one cleaned row per key, in local time, with lineage.
 
 A row is shifted and stamped once, on its way in (`admit`). Choosing among rivals and cleaning the winner
-(`reconcile`) always starts from raw values and can be repeated. Any series of merges therefore ends in the
+always starts from raw values and can be repeated. Any series of merges therefore ends in the
 same table as one build from all rows, and merging a batch again changes nothing.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -21,12 +22,13 @@ from leadlake.operators.joins import lookup
 from leadlake.operators.latest import first_per_key, union_by_name
 from leadlake.runtime import cached
 from leadlake.sources.lake import RAW, Lake, open_tables, restore_raw_values
-from leadlake.sources.table import Table
+from leadlake.sources.table import SIGN, Table
 from leadlake.sources.tables import localize
 
 Cleaner = Callable[[str], Column]
 
 INGESTED = "ingested_datetime"
+_STORED = "_stored"
 
 
 @dataclass(frozen=True)
@@ -76,24 +78,26 @@ def admit(entity: Entity, rows: DataFrame, now: datetime | None = None) -> DataF
     return usable.withColumn(INGESTED, to_local(instant(now or utc_now())))
 
 
-def reconcile(entity: Entity, admitted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The cleaned winner of each key among new and stored rows. Of identical rows the one stored first stays."""
-    rules = RULES[entity.name]
-    rivals = admitted if stored is None else union_by_name([_uncleaned(entity, stored), admitted])
-    present = rivals.columns
-    declared = [name for name in entity.precedence(entity.extracted_columns) if name in present]
-    undeclared = sorted(set(present) - {*entity.extracted_columns, INGESTED})
-    order = [column(name).desc_nulls_last() for name in (*declared, *undeclared)]
-    winners = first_per_key(rivals, [entity.key], [*order, INGESTED])
+def reconcile(entity: Entity, admitted: DataFrame) -> DataFrame:
+    """A whole silver table from admitted rows."""
+    rows, parent = _winners(entity, admitted), RULES[entity.name].repeats_of
+    return flag_repeats(entity, rows, parent) if parent in rows.columns else rows
 
+
+def _winners(entity: Entity, rivals: DataFrame) -> DataFrame:
+    """The cleaned winner of each key. Of identical rows the one that is `_STORED` stays."""
+    rules, present = RULES[entity.name], rivals.columns
+    declared = [name for name in entity.precedence(entity.extracted_columns) if name in present]
+    undeclared = sorted(set(present) - {*entity.extracted_columns, INGESTED, _STORED})
+    order = [column(name).desc_nulls_last() for name in (*declared, *undeclared, _STORED) if name in present]
     values = {
         **{name: clean(name) for name, clean in rules.cleaners.items() if name in present},
         **{name: make(origin) for name, (origin, make) in rules.derived.items() if origin in present},
         "source": F.lit(entity.source),
         "batch_id": F.col("run_id"),
     }
-    cleaned = winners.withColumns(values | {RAW + name: F.col(name) for name in values if name in present})
-    return flag_repeats(entity, cleaned, rules.repeats_of) if rules.repeats_of in present else cleaned
+    originals = {RAW + name: F.col(name) for name in values if name in present}
+    return first_per_key(rivals, [entity.key], order).withColumns(values | originals)
 
 
 def flag_repeats(entity: Entity, rows: DataFrame, parent: str) -> DataFrame:
@@ -107,28 +111,37 @@ def flag_repeats(entity: Entity, rows: DataFrame, parent: str) -> DataFrame:
     return flagged.withColumn(f"{parent}_discrepancy", F.coalesce("_flag", F.lit("YES"))).drop("_flag")
 
 
-def merge_into_silver(table: Table, entity: Entity, rows: DataFrame, now: datetime | None = None) -> None:
-    """Upsert extracted rows by column name, rewriting only the key ranges that they touch. Nothing is deleted."""
+def merge_into_silver(
+    table: Table, entity: Entity, rows: DataFrame, now: datetime | None = None, partitions: list[str] | None = None
+) -> None:
+    """Upsert extracted rows by column name. Nothing is deleted.
+
+    The batch meets only the stored rows of its own keys, in the `partitions` that it touches. Only the key ranges in
+    which it wins a row are rewritten, and a batch that wins none publishes nothing.
+    """
     require_key_and_version(entity, rows)
     batch = admit(entity, rows, now)
-    parent = RULES[entity.name].repeats_of
-    if parent and table.exists:
-        with cached(reconcile(entity, batch, _stored_siblings(entity, parent, table.read(), batch))) as restated:
-            table.replace_keys(restated.select(entity.key), restated)
-    else:
-        table.merge(batch, lambda stored: reconcile(entity, batch, stored))
+    partitions = table.partitions_of(batch) if partitions is None else partitions
+    if not table.exists:
+        table.rewrite(partitions, reconcile(entity, batch))
+        return
+    stored = table.read(partitions)
+    holders = stored.join(batch.select(entity.key).distinct(), entity.key, "left_semi")
+    rivals = union_by_name([_uncleaned(entity, holders).withColumn(_STORED, F.lit(True)), batch])
+    with ExitStack() as caches:
+        changed = caches.enter_context(cached(_winners(entity, rivals).where(F.isnull(_STORED)).drop(_STORED)))
+        if (parent := RULES[entity.name].repeats_of) in changed.columns:
+            changed = caches.enter_context(cached(_with_restated_flags(entity, parent, table, stored, changed)))
+        table.replace_keys(changed.select(entity.key), changed)
 
 
 def upsert_with_actions(table: Table, entity: Entity, rows: DataFrame) -> DataFrame:
     """`merge_into_silver`, returning the stored rows with what happened to each: INSERTED, UPDATED or KEPT."""
-    before = table.read_or_empty(admit(entity, rows)).select(entity.key, F.col(INGESTED).alias("_stored_since"))
+    before = table.version.number
     merge_into_silver(table, entity, rows)
-    action = (
-        F.when(F.col("_stored_since").isNull(), "INSERTED")
-        .when(F.col("_stored_since") == F.col(INGESTED), "KEPT")
-        .otherwise("UPDATED")
-    )
-    return table.read().join(before, entity.key, "left").select(*entity.columns, "run_id", action.alias("merge_action"))
+    changes = table.changed_since(before, [entity.key, INGESTED]).groupBy(entity.key).agg(F.sum(SIGN).alias(SIGN))
+    action = F.when(F.col(SIGN) == 1, "INSERTED").when(F.col(SIGN) == 0, "UPDATED").otherwise("KEPT")
+    return table.read().join(changes, entity.key, "left").select(*entity.columns, "run_id", action.alias("merge_action"))
 
 
 def read_published(lake: Lake, entity: Entity) -> DataFrame:
@@ -150,17 +163,24 @@ def _uncleaned(entity: Entity, stored: DataFrame) -> DataFrame:
     return restore_raw_values(stored).drop(*[name for name in added if RAW + name not in stored.columns])
 
 
-def _stored_siblings(entity: Entity, parent: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """All stored rows of the parents that the batch's keys join or may leave, since their flags may change."""
+def _with_restated_flags(entity: Entity, parent: str, table: Table, nearby: DataFrame, won: DataFrame) -> DataFrame:
+    """The rows that won, flagged, and the stored rows whose flag changes as these join or leave a parent.
+
+    Those are sought only between the least and the greatest such parent, so Parquet's statistics skip most files.
+    """
+    (flag,) = RULES[entity.name].flags
+    blank = won.limit(0).withColumn(flag, F.lit(None).cast("string"))
+    stored, nearby = (union_by_name([rows, blank]) for rows in (table.read(), nearby))
+    left = nearby.join(won, entity.key, "left_semi")
+    parents = won.select(parent).union(left.select(parent))
+    least, greatest = parents.agg(F.min(parent), F.max(parent)).first()
     # Unlike null itself, a struct of null equals another.
     family = F.struct(parent).alias("_family")
-    stored, batch = (
-        rows if parent in rows.columns else rows.withColumn(parent, F.lit(None).cast(entity.columns[parent]))
-        for rows in (stored, batch)
-    )
-    replaced = stored.join(batch.select(entity.key).distinct(), entity.key, "left_semi")
-    families = batch.select(family).union(replaced.select(family)).distinct()
-    return lookup(stored.select("*", family), families, "_family", "left_semi").drop("_family")
+    candidates = stored.where(F.col(parent).between(least, greatest) | F.isnull(parent)).select("*", family)
+    siblings = lookup(candidates, parents.select(family).distinct(), "_family", "left_semi").drop("_family")
+    unchanged = siblings.join(won, entity.key, "left_anti").withColumnRenamed(flag, "_stored_flag")
+    flagged = flag_repeats(entity, union_by_name([unchanged, won]), parent)
+    return flagged.where(~F.col(flag).eqNullSafe(F.col("_stored_flag"))).drop("_stored_flag")
 
 
 def _rebuild(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

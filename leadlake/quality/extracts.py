@@ -3,18 +3,18 @@
 Rows are reduced to one per run, or per key and run, before any window, so none is longer than the list of runs.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.entities import CURSOR, DATABASE_TABLES, ENTITIES, FULL_TABLES, INCREMENTAL_TABLES
-from leadlake.functions.columns import total
+from leadlake.functions.columns import or_zero, total
 from leadlake.functions.times import seconds_between
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import union_by_name
 from leadlake.plans.extract import LOOKBACK
-from leadlake.runtime import materialize
+from leadlake.runtime import materialize, small_frame
 from leadlake.sources.lake import open_tables
 from leadlake.sources.tables import Tables
 
@@ -110,27 +110,39 @@ def extract_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table with rows: its last run, how old its newest version was by then, and its longest pause between runs.
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per table, empty ones too: how long it has been silent, and whether it is overdue.
 
-    A source that has stopped delivering raises no error anywhere else.
+    A source that has stopped delivering raises no error anywhere else. Silence lasts from a table's last run to
+    `as_of` (UTC), by default the newest run of any table. A table is overdue if it has never run, or has been silent
+    for longer than it ever paused before. `staleness_seconds` is the age of its newest version at `as_of`.
     """
     tables = open_tables(spark, data_dir)
-    runs = union_by_name(
+    runs = [
         tables.raw(name)
         .groupBy(F.lit(name).alias("table_name"), "extracted_at")
         .agg(F.max(entity.version).alias("newest"))
         for name, entity in ENTITIES.items()
-    )
+    ]
+    every_table = small_frame(spark, [(name,) for name in ENTITIES], "table_name string")
     previous_run = F.lag("extracted_at").over(Window.partitionBy("table_name").orderBy("extracted_at"))
-    return (
-        runs.withColumn("pause", seconds_between(previous_run, "extracted_at"))
+    per_table = (
+        union_by_name([*runs, every_table])
+        .withColumn("pause", seconds_between(previous_run, "extracted_at"))
         .groupBy("table_name")
         .agg(
-            F.count("*").alias("run_count"),
+            F.count("extracted_at").alias("run_count"),
             F.max("extracted_at").alias("last_run_at"),
             F.max("newest").alias("newest_version"),
-            seconds_between(F.max("newest"), F.max("extracted_at")).alias("staleness_seconds"),
             F.max("pause").alias("longest_pause_seconds"),
         )
     )
+    now = instant(as_of) if as_of else F.max("last_run_at").over(Window.partitionBy())
+    silence = seconds_between("last_run_at", now)
+    return per_table.withColumns(
+        {
+            "staleness_seconds": seconds_between("newest_version", now),
+            "silent_seconds": silence,
+            "is_overdue": F.coalesce(silence > or_zero("longest_pause_seconds"), F.lit(True)),
+        }
+    )

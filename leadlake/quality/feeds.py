@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from leadlake.entities import FEEDS, INTEGER, TEXT, TIME, Feed
 from leadlake.functions.parsing import read_value
 from leadlake.operators.joins import lookup
-from leadlake.plans.feeds import LINE, parsed_lines
+from leadlake.plans.feeds import parsed_lines
 from leadlake.runtime import materialize
+from leadlake.sources.errors import LINE
 from leadlake.sources.lake import open_tables
 
 

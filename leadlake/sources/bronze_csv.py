@@ -5,6 +5,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,7 +20,7 @@ from leadlake.functions.paths import folder_value
 from leadlake.functions.times import DAY_FOLDERS, as_utc, time_folders
 from leadlake.operators.latest import union_by_name
 from leadlake.runtime import small_frame
-from leadlake.sources.files import Files
+from leadlake.sources.files import literal_path
 
 # What reading adds to each row: its key as spelled in the file, and the URI of that file.
 RAW_KEY, FILE = "_raw_key", "_file"
@@ -105,19 +106,36 @@ def _by_header(spark: SparkSession, paths: Sequence[str]) -> dict[_Header, list[
     folders, groups = defaultdict(list), defaultdict(list)
     for path in sorted(paths):
         folders[path.rpartition("/")[0]].append(path)
-    files = Files(spark, paths[0]) if paths else None
-    for members in folders.values():
-        if line := next(filter(None, map(files.first_line, members)), b"").decode("utf-8-sig"):
-            names = tuple(next(csv.reader([line])))
-            groups[_Header(names, "\r\n" if line.endswith("\r") else "\n")] += members
+    untried = {folder: iter(members) for folder, members in folders.items()}
+    while candidates := [path for members in untried.values() for path in islice(members, 1)]:
+        for path, line in _first_lines(spark, candidates).items():
+            folder = path.rpartition("/")[0]
+            names = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
+            if names:
+                groups[_Header(names, "\r\n" if line.endswith("\r") else "\n")] += folders[folder]
+                del untried[folder]
     return groups
 
 
+def _first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The first line of each of these files that has one. The executors find it in the file's first split."""
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n").where("_metadata.file_block_start = 0")
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    firsts = placed.groupBy("file").agg(F.min_by("value", "place"))
+    given = {_without_scheme(path): path for path in paths}
+    return {given[_without_scheme(unquote(uri))]: line for uri, line in sorted(firsts.collect())}
+
+
+def _without_scheme(path: str) -> str:
+    return path.split(":/", 1)[-1].lstrip("/")
+
+
 def _read_text(spark: SparkSession, header: _Header, paths: list[str]) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in header.names])
     # Spark reads a bare empty field as the null marker. With a marker that no text equals, "" stays empty text.
     options = {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**_DIALECT, **options, lineSep=header.line_end).csv(paths)
+    reader = spark.read.schema(schema).options(**_DIALECT, **options, lineSep=header.line_end)
+    return reader.csv(list(map(literal_path, paths)))
 
 
 def _typed(text: DataFrame, kinds: Mapping[str, str]) -> DataFrame:

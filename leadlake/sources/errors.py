@@ -1,34 +1,60 @@
 """Records that could not be used, kept as JSON lines under `bronze_errors/<feed>/<error type>/`."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.functions.paths import decoded_key, folder_path, month_folders_of
 from leadlake.runtime import for_each
 from leadlake.sources.files import Files
 
+LINE = ("object_key", "line_no")
 
-def set_aside(rows: DataFrame, errors_root: str, identity: Sequence[str] = ()) -> DataFrame:
-    """Add rows to the folder of their `feed` and `error_type`, and return all that those folders now hold.
+
+def set_aside(rows: DataFrame, errors_root: str) -> None:
+    """Add rows to the folder of their `feed` and `error_type`.
 
     Error types are a short list of codes, and `rows` is read once for each, so it should be cached or stored.
-    Rows whose `identity` columns are already there are not added again.
     """
-    spark = rows.sparkSession
-    files = Files(spark, errors_root)
-
-    def read(folders: list[str]) -> DataFrame:
-        return spark.read.schema(rows.schema).format("json").load(folders)
-
-    def keep(group: tuple[str, str]) -> str:
-        feed, error_type = group
-        folder = f"{errors_root}/{feed}/{quote(error_type, safe='').lstrip('._') or 'UNNAMED'}"
-        new = rows.where((F.col("feed") == feed) & (F.col("error_type") == error_type))
-        if identity and files.exists(folder):
-            new = new.join(read([folder]), list(identity), "left_anti")
-        new.hint("rebalance").write.mode("append").json(folder)
-        return folder
-
-    return read(for_each(spark, map(tuple, rows.select("feed", "error_type").distinct().collect()), keep))
+
+    def keep(group: tuple[str, str]) -> None:
+        rows.where(_belongs_to(*group)).hint("rebalance").write.mode("append").json(_folder(errors_root, *group))
+
+    for_each(rows.sparkSession, map(tuple, rows.select("feed", "error_type").distinct().collect()), keep)
+
+
+def quarantine(lines: DataFrame, errors_root: str, places: Iterable[tuple[str, str, str]] | None = None) -> DataFrame:
+    """`set_aside` for lines of bronze files, which lie by their file's month and are never added twice.
+
+    Only the months of these lines are read, and all that they now hold is returned. A caller that knows their
+    `places` (feed, error type, month folder) saves a pass.
+    """
+    spark, month = lines.sparkSession, month_folders_of(decoded_key("object_key"))
+    files, months = Files(spark, errors_root), defaultdict(set)
+    if places is None:
+        places = lines.select("feed", "error_type", folder_path(month)).distinct().collect()
+    for *group, month_folder in places:
+        months[tuple(group)].add(f"{_folder(errors_root, *group)}/{month_folder}")
+
+    def read(folders: Iterable[str]) -> DataFrame:
+        return spark.read.schema(lines.schema).format("json").load(sorted(folders))
+
+    def keep(group: tuple[str, str]) -> None:
+        new = lines.where(_belongs_to(*group))
+        if earlier := list(filter(files.exists, months[group])):
+            new = new.join(read(earlier), list(LINE), "left_anti")
+        new.withColumns(month).write.mode("append").partitionBy(*month).json(_folder(errors_root, *group))
+
+    for_each(spark, months, keep)
+    return read(set().union(*months.values()))
+
+
+def _belongs_to(feed: str, error_type: str) -> Column:
+    return (F.col("feed") == feed) & (F.col("error_type") == error_type)
+
+
+def _folder(errors_root: str, feed: str, error_type: str) -> str:
+    return f"{errors_root}/{feed}/{quote(error_type, safe='').lstrip('._') or 'UNNAMED'}"

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system API, so that any path Spark can read works."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path with its glob characters escaped, for readers that take patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """The file system that holds `root`. Meant for names, headers and markers, not for data."""
 
@@ -38,19 +44,24 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of everything under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob, relative to the folder."""
+        found = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+        return ["/".join(entry.getPath().toString().split("/")[-pattern.count("/") - 1 :]) for entry in found]
 
-    def first_line(self, path: str) -> bytes:
-        """The bytes before the first line feed."""
-        length = 2048
-        while b"\n" not in (start := self._head(path, length)) and len(start) == length:
-            length *= 8
-        return start.partition(b"\n")[0]
+    def move_once(self, path: str, target: str) -> None:
+        """Rename a folder, unless that has been done."""
+        if self.exists(path):
+            self.make_folder(target.rpartition("/")[0])
+            if not self._system.rename(self._path(path), self._path(target)):
+                raise OSError(f"Could not move {path} to {target}")
 
     def read_text(self, path: str) -> str:
-        return self._head(path, self.size(path)).decode()
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all."""
@@ -65,10 +76,3 @@ class Files:
             raise FileExistsError(path)
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"Could not publish {path}")
-
-    def _head(self, path: str, length: int) -> bytes:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readNBytes(length))
-        finally:
-            stream.close()

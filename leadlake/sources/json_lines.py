@@ -1,24 +1,27 @@
 """Bronze JSON lines: uncompressed files under `<feed>/year=/month=/day=/hour=`, by UTC arrival."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from leadlake.entities import Entity
 from leadlake.functions.columns import computed_once
-from leadlake.functions.parsing import json_fields, read_value
+from leadlake.functions.parsing import json_fields, other_fields, read_value
 from leadlake.functions.paths import folder_path, folder_value
 from leadlake.functions.times import HOUR_FOLDERS, as_utc, time_folders
 from leadlake.operators.folders import spread_over_folders
-from leadlake.sources.files import Files
+from leadlake.sources.files import Files, literal_path
 
 Reader = DataFrameReader | DataStreamReader
 
-# Some tens of megabytes. Files are cleaned one by one, and a task reads each of them whole.
+# Some tens of megabytes.
 LINES_PER_FILE = 100_000
+# The `other_fields` of a record: whatever an API sends that no schema declares.
+NEW_FIELDS, NEW_FIELDS_TYPE = "new_fields", "array<struct<name: string, json: string>>"
+# Null for a record. For a line that is none, the URI of its file.
+BAD_LINE_IN = "_bad_line_in"
 
 
 def in_hour_folders(lines: DataFrame) -> DataFrame:
@@ -50,10 +53,11 @@ def read_lines(reader: Reader, feed_folder: str | list[str]) -> DataFrame:
     )
 
 
-def read_files(reader: Reader, feed_folder: str | list[str], feed: str) -> DataFrame:
-    """One row per file: an `object_key` that decodes to its path, its whole `text` and when it `arrived_at`."""
+def read_files(spark: SparkSession, paths: Sequence[str], feed: str) -> DataFrame:
+    """Each `line` of these files or folders, with its `line_no` from 1, an `object_key` that decodes to its file's
+    path, and the time at which that file `arrived_at`."""
     below_feed = F.substring_index(_escaped_uri(), f"/{feed}/", -1)
-    return _whole_files(reader, feed_folder, F.concat(F.lit(f"bronze/{feed}/"), below_feed).alias("object_key"))
+    return _numbered_lines(spark, paths, F.concat(F.lit(f"bronze/{feed}/"), below_feed).alias("object_key"))
 
 
 def read_named_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
@@ -62,24 +66,33 @@ def read_named_files(spark: SparkSession, folder: str, names: Sequence[str]) ->
         raise ValueError(f"Not a plain path below {folder}: {escaping[0]}")
     root = Files(spark, folder).absolute_path(folder)
     path = F.url_decode(F.regexp_replace(_escaped_uri(), "^[^/]*(//[^/]*)?", ""))
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}") for name in names]
-    return _whole_files(spark.read, literal_paths, F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("name"))
+    name = F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("name")
+    return _numbered_lines(spark, [f"{folder}/{name}" for name in names], name)
 
 
 def _escaped_uri() -> Column:
-    return F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.replace(F.col("file"), F.lit("+"), F.lit("%2B"))
 
 
-def _whole_files(reader: Reader, paths: str | list[str], identity: Column) -> DataFrame:
-    texts = reader.text(paths, wholetext=True, recursiveFileLookup=True)
-    arrived_at = as_utc("_metadata.file_modification_time")
-    return texts.select(identity, F.col("value").alias("text"), arrived_at.alias("arrived_at"))
-
-
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """Split the texts of `read_files` into one row per `line`, with its `line_no` from 1."""
-    lines = files.select("object_key", F.posexplode(F.split("text", r"\r?\n")).alias("place", "line"), "arrived_at")
-    return lines.select("object_key", (F.col("place") + 1).cast("bigint").alias("line_no"), "line", "arrived_at")
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], identity: Column) -> DataFrame:
+    """Number the lines of files that are read in splits: a line's place in its split, plus the lines of those before."""
+    lines = spark.read.text(list(map(literal_path, paths)), recursiveFileLookup=True, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        as_utc("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
+    shifts = splits.select("file", "split", (last_line_no - F.col("last_place")).alias("shift"))
+    text = F.col("value")
+    return lines.join(shifts, ["file", "split"]).select(
+        identity,
+        (F.col("place") + F.col("shift")).alias("line_no"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+        "arrived_at",
+    )
 
 
 def landed_folder(feed: str) -> Column:
@@ -98,14 +111,27 @@ def typed_fields(kinds: Mapping[str, str]) -> list[Column]:
     return [read_value(F.col("fields")[name], kind).alias(name) for name, kind in kinds.items()]
 
 
-def extracted_rows(entity: Entity, lines: DataFrame) -> DataFrame:
-    """The records of `read_lines` as rows of an entity. Other lines are for refining to set aside.
+def new_fields(known: Iterable[str]) -> Column:
+    return other_fields("line", "fields", known).alias(NEW_FIELDS)
+
+
+def extracted_lines(entity: Entity, lines: DataFrame) -> DataFrame:
+    """The non-blank lines of `read_lines` as rows of an entity, with `NEW_FIELDS` and `BAD_LINE_IN`.
 
     A record without lineage gets that of its file.
     """
-    records = with_fields(lines).where("fields IS NOT NULL")
-    return records.select(*typed_fields(entity.extracted_columns), "file", "landed_at").select(
+    parsed = with_fields(lines.where(F.trim("line") != ""))
+    bad_line_in = F.when(F.col("fields").isNull(), F.col("file")).alias(BAD_LINE_IN)
+    known = entity.extracted_columns
+    return parsed.select(*typed_fields(known), new_fields(known), bad_line_in, "file", "landed_at").select(
         *entity.columns,
         F.coalesce("run_id", F.substring_index("file", "/", -1)).alias("run_id"),
         F.coalesce("extracted_at", "landed_at").alias("extracted_at"),
+        NEW_FIELDS,
+        BAD_LINE_IN,
     )
+
+
+def without_bad_lines(rows: DataFrame) -> DataFrame:
+    """Only the records among `extracted_lines`. Rows from elsewhere are all records."""
+    return rows.where(F.col(BAD_LINE_IN).isNull()).drop(BAD_LINE_IN) if BAD_LINE_IN in rows.columns else rows

@@ -1,5 +1,6 @@
 """Where the layers of a lake lie, and how reports read from one."""
 
+import copy
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from leadlake.runtime import small_frame, work_folder
 from leadlake.sources import bronze_csv, json_lines
 from leadlake.sources.archive import Archive
 from leadlake.sources.files import Files
-from leadlake.sources.table import Table, by_key_range
+from leadlake.sources.table import PlainTable, Table, by_key_range
 from leadlake.sources.tables import Tables
 
 # Silver keeps the original of each cleaned value under this prefix, because later merges break ties by it.
@@ -41,6 +42,7 @@ class Lake(Tables):
         self.silver_root = silver_root or f"{root}/silver"
         self.gold_root = gold_root or f"{root}/gold"
         self.errors_root = f"{root}/bronze_errors"
+        self._ranges: dict[str, list[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -59,15 +61,22 @@ class Lake(Tables):
         """The table with one row per key. A feed's own name is taken by its file-by-file mirror."""
         entity = ENTITIES.get(name)
         folder = f"{name}_current" if entity and entity.is_feed else name
-        return Table(self.spark, f"{self.silver_root}/{folder}", by_key_range(entity.key) if entity else None)
+        key = entity and entity.key
+        return PlainTable(self.spark, f"{self.silver_root}/{folder}", key and by_key_range(key), key)
 
     def gold(self, name: str, key: str | None = None) -> Table:
         """A gold table, partitioned by ranges of `key` if jobs merge into it."""
-        return Table(self.spark, f"{self.gold_root}/{name}", by_key_range(key) if key else None)
+        return PlainTable(self.spark, f"{self.gold_root}/{name}", key and by_key_range(key), key)
 
-    def state(self, name: str, key: str | None = None) -> Table:
+    def state(self, name: str, key: str | None = None, followed: bool = False) -> Table:
         """A table that a job keeps for itself."""
-        return Table(self.spark, f"{self.root}/state/{name}", by_key_range(key) if key else None)
+        return Table(self.spark, f"{self.root}/state/{name}", key and by_key_range(key), key if followed else None)
+
+    def around(self, name: str, keys: DataFrame) -> Self:
+        """This lake with only those ranges of one silver table that hold the given keys."""
+        narrowed = copy.copy(self)
+        narrowed._ranges = self._ranges | {name: self.silver(name).partitions_of(keys)}
+        return narrowed
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a stream keeps its progress."""
@@ -83,7 +92,8 @@ class Lake(Tables):
         if not self.has(name):
             return self.no_rows(entity)
         if entity.is_feed:
-            return json_lines.extracted_rows(entity, json_lines.read_lines(self.spark.read, self.bronze(name)))
+            lines = json_lines.extracted_lines(entity, json_lines.read_lines(self.spark.read, self.bronze(name)))
+            return declared_columns(entity, json_lines.without_bad_lines(lines))
         return declared_columns(entity, bronze_csv.read_folder(self.spark, self.bronze(name), entity))
 
     def current(self, name: str, *columns: str) -> DataFrame:
@@ -94,11 +104,11 @@ class Lake(Tables):
 
     def likeness(self, name: str) -> DataFrame:
         entity = ENTITIES[name]
-        return declared_columns(entity, restore_raw_values(self.silver(name).read_or_empty(self.no_rows(entity))))
+        stored = self.silver(name).read_or_empty(self.no_rows(entity), self._ranges.get(name))
+        return declared_columns(entity, restore_raw_values(stored))
 
     def feed_lines(self) -> DataFrame:
-        files = [json_lines.read_files(self.spark.read, self.landed(name), name) for name in FEEDS]
-        return json_lines.numbered_lines(union_by_name(files))
+        return union_by_name(json_lines.read_files(self.spark, self.landed(name), name) for name in FEEDS)
 
     def no_rows(self, entity: Entity) -> DataFrame:
         """An empty frame with the entity's extracted columns."""

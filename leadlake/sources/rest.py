@@ -1,7 +1,11 @@
 """Fetching JSON arrays from REST endpoints, on the executors."""
 
+import io
 import json
+import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import TextIO
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -13,40 +17,69 @@ from leadlake.sources.json_lines import typed_fields, with_fields
 # The records that one API call asks for.
 FETCH_LIMIT = 1000
 TIMEOUT_SECONDS = 60
-_URL_SCHEMES = ("http://", "https://", "file://")
+_URL_SCHEMES = ("http://", "https://", "file:/")
+_READ_CHARACTERS = 1 << 20
+_LINES_PER_BATCH = 10_000
+_SPACE = re.compile(r"[ \t\r\n]*")
+_SEPARATOR = re.compile(r"[ \t\r\n]*([,\]])")
 
 
-def fetch_lines(spark: SparkSession, urls: Sequence[str], limit: int = FETCH_LIMIT) -> DataFrame:
-    """One JSON `line` per element of the array at each URL, up to `limit` per call.
+def fetch_lines(spark: SparkSession, urls: Sequence[str], limit: int = FETCH_LIMIT, capped: bool = False) -> DataFrame:
+    """One JSON `line` per element of the array at each URL, spelled as the endpoint spelled it.
 
-    `{limit}` in a URL is filled in, as in `https://api.example/payments?limit={limit}`. In place of a URL,
-    any path that Spark reads can name a saved answer.
+    `{limit}` in a URL is filled in, as in `https://api.example/payments?limit={limit}`. An endpoint that serves more
+    has all of it taken, unless the fetch is `capped`. Each URL is streamed by a task of its own; Spark retries a
+    failed request, then fails the job. In place of a URL, any path that Spark reads can name a saved answer.
     """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for body in (body for batch in batches for body in batch["value"]):
-            records = json.loads(body.as_py())
-            if not isinstance(records, list):
-                raise ValueError("An endpoint did not return a JSON array")
-            yield pa.record_batch({"line": pa.array(map(json.dumps, records[:limit]), pa.string())})
-
     addresses = [url.replace("{limit}", str(limit)) for url in urls]
     requests = [address for address in addresses if address.startswith(_URL_SCHEMES)]
     saved = [address for address in addresses if not address.startswith(_URL_SCHEMES)]
-    return _answers(spark, requests).union(spark.read.text(saved, wholetext=True)).mapInArrow(split, "line string")
 
+    def lines(answer: TextIO) -> Iterator[pa.RecordBatch]:
+        elements = islice(array_elements(answer), limit if capped else None)
+        while some := list(islice(elements, _LINES_PER_BATCH)):
+            yield pa.record_batch({"line": some})
 
-def fetch_records(spark: SparkSession, feed: Feed, urls: Sequence[str], limit: int = FETCH_LIMIT) -> DataFrame:
-    """`fetch_lines` with the feed's known fields as typed columns."""
-    return with_fields(fetch_lines(spark, urls, limit)).select(*typed_fields(feed.fields))
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            with urlopen(requests[number], timeout=TIMEOUT_SECONDS) as response:
+                yield from lines(io.TextIOWrapper(response, "utf-8"))
 
+    def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for body in (body for batch in batches for body in batch["value"]):
+            yield from lines(io.StringIO(body.as_py()))
 
-def _answers(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
-    """The body at each URL, fetched by a task of its own. Spark retries a failed request, then fails the job."""
+    fetched = spark.range(len(requests), numPartitions=max(len(requests), 1)).mapInArrow(fetch, "line string")
+    return fetched.union(spark.read.text(saved, wholetext=True).mapInArrow(reread, "line string"))
+
+
+def fetch_records(spark: SparkSession, feed: Feed, urls: Sequence[str], limit: int = FETCH_LIMIT) -> DataFrame:
+    """A look at a feed: at most `limit` records per call, with its known fields as typed columns."""
+    return with_fields(fetch_lines(spark, urls, limit, capped=True)).select(*typed_fields(feed.fields))
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            with urlopen(urls[number], timeout=TIMEOUT_SECONDS) as response:
-                yield pa.record_batch({"value": [response.read().decode()]})
 
-    return spark.range(len(urls), numPartitions=max(len(urls), 1)).mapInArrow(fetch, "value string")
+def array_elements(answer: TextIO, step: int = _READ_CHARACTERS) -> Iterator[str]:
+    """The original text of each element of a JSON array, on one line. The answer is read as far as is needed."""
+    decoder, text = json.JSONDecoder(parse_int=str, parse_float=str), ""
+    while len(text.strip()) < 2 and (more := answer.read(step)):
+        text += more
+    text = text.lstrip()
+    if not text.startswith("["):
+        raise ValueError("An endpoint did not return a JSON array")
+    at, separator = 1, _SEPARATOR.match(text, 1)
+    while not (separator and separator[1] == "]"):
+        start = _SPACE.match(text, at).end()
+        try:
+            end = decoder.raw_decode(text, start)[1]
+            separator = _SEPARATOR.match(text, end)
+        except json.JSONDecodeError:
+            separator = None
+        if separator:
+            yield text[start:end].replace("\r", " ").replace("\n", " ")
+            at = separator.end()
+        elif more := answer.read(max(step, len(text) - at)):
+            text, at = text[at:] + more, 0
+        else:
+            raise ValueError("An endpoint's JSON array is broken or cut off")
+    if (text[separator.end() :] + answer.read()).strip():
+        raise ValueError("An endpoint returned more than one JSON array")

@@ -1,14 +1,14 @@
-"""Parquet tables that can be replaced while they are being read, whole or a few partitions at a time.
+"""Parquet tables that are replaced whole or a few partitions at a time, and that a failed write cannot damage.
 
 Overwriting a Parquet folder that the same job reads destroys it, and so does failing halfway. So a write
-only ever adds folders, `<partition>/write=<id>/`, and then publishes a numbered list of the folders that make
-up the table. Until then readers see the previous version. Nothing is deleted, and a table has one writer.
+only ever adds folders, `<partition>/write=<id>/`, out of every reader's sight, and then publishes a numbered list
+of the folders that make up the table. Nothing is deleted, and a table has one writer.
 """
 
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.functions.columns import column
+from leadlake.functions.paths import folder_path
 from leadlake.operators.folders import spread_over_folders
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import union_by_name
+from leadlake.runtime import for_each
 from leadlake.sources.files import Files
 
+# A new table's key ranges span 2 ** so many ids. The table keeps that width for good.
+KEY_RANGE_SETTING = "spark.leadlake.keyRangeBits"
 KEY_RANGE_BITS = 22
 KEY_RANGES = 4096
 # Up to this many partitions, one file per task and partition is cheaper than a shuffle.
@@ -32,10 +36,13 @@ MAX_FOLDERS = 32
 SIGN = "_sign"
 _UNPARTITIONED = ""
 
+# A table's partition columns: non-null expressions with few values, which may depend on its range width.
+Layout = Mapping[str, Column] | Callable[[int], Mapping[str, Column]]
 
-def by_key_range(key: str) -> dict[str, Column]:
-    """Partitions of about four million consecutive ids. Ids grow with time, so a load touches few of them."""
-    return {"key_range": F.pmod(F.shiftright(key, KEY_RANGE_BITS), F.lit(KEY_RANGES))}
+
+def by_key_range(key: str) -> Layout:
+    """Partitions of consecutive ids. Ids grow with time, so a load touches few of them."""
+    return lambda bits: {"key_range": F.pmod(F.shiftright(key, bits), F.lit(KEY_RANGES))}
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,7 @@ class Version:
     """One published state of a table. Number 0 is the table before its first write.
 
     All versions share a `table_id`, which tells them from those of a table that was built anew in the same place.
+    `changed_keys` is the folder with the keys in which it can differ from the one before, if the write knew them.
     """
 
     number: int = 0
@@ -50,6 +58,8 @@ class Version:
     schema: dict | None = None
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     progress: Any = None
+    range_bits: int = KEY_RANGE_BITS
+    changed_keys: str | None = None
 
     def paths(self, partitions: Collection[str] | None = None) -> set[str]:
         """The folders that can hold rows of these partitions, or all folders."""
@@ -58,16 +68,18 @@ class Version:
 
 
 class Table:
-    """A stored table whose partitions are given by `layout`: non-null expressions with few values.
+    """A table that only this library reads. Its folders never move, so a read outlasts any number of later writes.
 
     Every write takes a `progress` note, which is published together with the rows. A job that is not
-    idempotent compares it with its input to recognize a replay.
+    idempotent compares it with its input to recognize a replay. A table that others follow by `changed_since`
+    names its bigint `followed_key`, and then keeps the keys of each `replace_keys`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, followed_key: str | None = None):
         self.spark = spark
         self.path = path
-        self._layout = dict(layout or {})
+        self._given_layout = layout or {}
+        self._followed_key = followed_key
         self._files = Files(spark, path)
 
     @cached_property
@@ -89,9 +101,17 @@ class Table:
     def progress(self) -> Any:
         return self.version.progress
 
+    def partition(self) -> Column:
+        """The name of a row's partition."""
+        return folder_path(self._layout)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
-        return self._partition_names(rows.agg(F.collect_set(F.struct(*self._layout.values()))).first()[0])
+        return rows.agg(F.collect_set(self.partition())).first()[0]
+
+    def folders(self) -> list[str]:
+        """Where the current rows lie."""
+        return self._locate(self.version.paths())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or at least those of the given partitions."""
@@ -103,18 +123,28 @@ class Table:
         """`read`, except that a table which was never written has no rows. An unreadable one still fails."""
         return self.read(partitions) if self.exists else like.limit(0)
 
-    def changed_since(self, number: int) -> DataFrame:
-        """The rows removed (`SIGN` -1) or added (1) since an earlier version. Only rewritten partitions are read."""
+    def changed_since(self, number: int, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows removed (`SIGN` -1) or added (1) since an earlier version, judged by `columns` or else by all.
+
+        Only rewritten partitions are read, and only the rows of the keys that were replaced are compared.
+        """
         before, after = self._load(number).paths(), self.version.paths()
         removed, added = self._scan(before - after), self._scan(after - before)
         signed = removed.withColumn(SIGN, F.lit(-1)).union(added.withColumn(SIGN, F.lit(1)))
-        return signed.groupBy(*map(column, added.columns)).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+        noted = [self._load(later).changed_keys for later in range(number + 1, self.version.number + 1) if number]
+        if self._followed_key and noted and all(noted):
+            keys = self.spark.read.schema(f"{self._followed_key} bigint").parquet(*map(self._stored, noted))
+            signed = signed.join(keys, self._followed_key, "left_semi")
+        compared = [column(name) for name in added.columns if columns is None or name in columns]
+        return signed.groupBy(*compared).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that none of the newest versions uses, for a retention job to expire."""
-        uses = [self._load(number).paths() for number in range(self.version.number, 0, -1)]
-        unused = set().union(*uses[keep_versions:]).difference(*uses[:keep_versions])
-        return sorted(f"{self.path}/{path}" for path in unused)
+        """Folders that none of the newest versions uses, for a retention job to expire while no job is writing."""
+        newest = map(self._load, range(self.version.number, 0, -1)[:keep_versions])
+        used = {path for version in newest for path in (*version.paths(), version.changed_keys)}
+        patterns = {"write=*", "keys/write=*", "/".join([*[f"{level}=*" for level in self._layout], "write=*"])}
+        found = [path for pattern in patterns for path in self._files.matching(self._stored(""), pattern)]
+        return sorted(self._stored(path) for path in found if path not in used)
 
     def overwrite(self, rows: DataFrame, progress: Any = None, partitioned: bool = False) -> DataFrame:
         """Replace everything and return the stored rows.
@@ -130,24 +160,33 @@ class Table:
 
         Naming the rows' partitions spares a shuffle if these are few.
         """
-        fragmented = {name: paths for name, paths in self.version.folders.items() if len(paths) >= MAX_FOLDERS}
+        folded = {name for name, paths in self.version.folders.items() if len(paths) >= MAX_FOLDERS}
+        if self._layout and _UNPARTITIONED in self.version.folders:
+            folded, partitions = {_UNPARTITIONED, *folded}, None
         if self.exists:
-            rows = union_by_name([self._scan([path for paths in fragmented.values() for path in paths]), rows])
-        expected = None if partitions is None else {*partitions, *fragmented}
-        self._publish(rows, self._write(rows, expected), fragmented, progress)
+            rows = union_by_name([self._scan([path for name in folded for path in self.version.folders[name]]), rows])
+        expected = None if partitions is None else {*partitions, *folded}
+        self._publish(rows, self._write(rows, expected), folded, progress)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, progress: Any = None) -> None:
         """Put `rows` in the place of what `read(partitions)` gives."""
-        expected = None if _UNPARTITIONED in self.version.folders else partitions
-        self._publish(rows, self._write(rows, expected), {_UNPARTITIONED, *partitions}, progress)
+        self._rewrite(partitions, rows, progress, keys=None)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any = None) -> list[str]:
         """Rewrite the partitions that a batch touches as `combine(their stored rows)`, and return their names."""
         partitions = self.partitions_of(batch)
-        if partitions or not self.exists:
-            self.rewrite(partitions, combine(self.read_or_empty(batch, partitions)), progress)
+        self.rewrite(partitions, combine(self.read_or_empty(batch, partitions)), progress)
         return partitions
 
+    def merge_keys(
+        self, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], progress: Any = None
+    ) -> None:
+        """`merge`, in which `combine` sees only the stored rows of the batch's keys. The others are just copied."""
+        keys = batch.select(key).distinct()
+        partitions = self.partitions_of(batch)
+        stored = lookup(self.read_or_empty(batch, partitions), keys, key, "left_semi")
+        self.replace_keys(keys, combine(stored), partitions, progress)
+
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None, progress: Any = None
     ) -> None:
@@ -155,7 +194,27 @@ class Table:
         partitions = self.partitions_of(keys) if partitions is None else partitions
         if self.exists:
             rows = union_by_name([lookup(self.read(partitions), keys, keys.columns, "left_anti"), rows])
-        self.rewrite(partitions, rows, progress)
+        self._rewrite(partitions, rows, progress, keys if self.exists and self._followed_key else None)
+
+    def settle(self) -> None:
+        """Finish what a writer that stopped after publishing left undone. Here publishing is the last step."""
+
+    @cached_property
+    def _layout(self) -> Mapping[str, Column]:
+        return self._given_layout(self.version.range_bits) if callable(self._given_layout) else self._given_layout
+
+    def _rewrite(self, partitions: Collection[str], rows: DataFrame, progress: Any, keys: DataFrame | None) -> None:
+        """Without partitions nothing is written, and only new progress is published."""
+        if not partitions and self.exists:
+            self.settle()
+            if progress != self.progress:
+                self._publish(self.read([]), {}, (), progress)
+            return
+        expected = None if _UNPARTITIONED in self.version.folders else partitions
+        noted = None if keys is None else f"keys/write={uuid.uuid4().hex}"
+        if noted:
+            keys.select(self._followed_key).write.parquet(self._stored(noted))
+        self._publish(rows, self._write(rows, expected), {_UNPARTITIONED, *partitions}, progress, noted)
 
     def _write(self, rows: DataFrame, partitions: Collection[str] | None) -> dict[str, str]:
         """Write rows that lie within `partitions`, if those are known, and return each partition's new folder."""
@@ -163,35 +222,94 @@ class Table:
         partitions = partitions if levels else [_UNPARTITIONED]
         if partitions is not None and len(partitions) == 1:
             (only,) = partitions
-            rows.write.parquet(posixpath.join(self.path, only, f"write={write_id}"))
+            rows.write.parquet(self._stored(posixpath.join(only, f"write={write_id}")))
         else:
             placed = rows.withColumns(self._layout)
             if partitions is None or len(partitions) > FEW_PARTITIONS:
                 placed = spread_over_folders(placed, levels)
             written = Observation()
-            placed = placed.observe(written, F.collect_set(F.struct(*levels)).alias("values"))
-            placed.withColumn("write", F.lit(write_id)).write.parquet(self.path, "append", [*levels, "write"])
-            partitions = self._partition_names(written.get["values"])
+            names = F.collect_set(folder_path({level: F.col(level) for level in levels}))
+            placed = placed.observe(written, names.alias("names"))
+            placed.withColumn("write", F.lit(write_id)).write.parquet(self._stored(""), "append", [*levels, "write"])
+            partitions = written.get["names"]
         return {name: posixpath.join(name, f"write={write_id}") for name in partitions}
 
-    def _partition_names(self, values: Collection[tuple]) -> list[str]:
-        return ["/".join(f"{level}={value}" for level, value in zip(self._layout, row, strict=True)) for row in values]
-
-    def _publish(self, rows: DataFrame, written: Mapping[str, str], replaced: Collection[str], progress: Any) -> None:
-        folders = {name: list(paths) for name, paths in self.version.folders.items() if name not in replaced}
-        for name, path in written.items():
+    def _publish(
+        self,
+        rows: DataFrame,
+        written: Mapping[str, str],
+        replaced: Collection[str],
+        progress: Any,
+        changed_keys: str | None = None,
+    ) -> None:
+        last = self.version
+        folders = {name: list(paths) for name, paths in last.folders.items() if name not in replaced}
+        # A table without rows keeps an empty file, which tells other readers its columns.
+        for name, path in (written if written or folders else self._write(rows.limit(0), [_UNPARTITIONED])).items():
             folders.setdefault(name, []).append(path)
-        table_id = self.version.table_id or uuid.uuid4().hex
-        version = Version(self.version.number + 1, table_id, rows.schema.jsonValue(), folders, progress)
+        table_id, schema = last.table_id or uuid.uuid4().hex, rows.schema.jsonValue()
+        self._commit(Version(last.number + 1, table_id, schema, folders, progress, last.range_bits, changed_keys))
+
+    def _commit(self, version: Version) -> None:
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self.version = version
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self.version.schema))
-        return reader.format("parquet").load([f"{self.path}/{path}" for path in sorted(paths)])
+        return reader.format("parquet").load(self._locate(paths))
+
+    def _stored(self, path: str) -> str:
+        """Where a folder is written."""
+        return f"{self.path}/_store/{path}"
+
+    def _locate(self, paths: Collection[str]) -> list[str]:
+        """Where these folders are now."""
+        return [self._stored(path) for path in sorted(paths)]
 
     def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else Version()
+        if not number:
+            return Version(range_bits=int(self.spark.conf.get(KEY_RANGE_SETTING, str(KEY_RANGE_BITS))))
+        return Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
+
+
+class PlainTable(Table):
+    """A table whose `path` holds exactly its current rows, as partitioned Parquet for any reader.
+
+    Once a version is published its new folders move in from a store beside the table, and those that they supersede
+    move back there. If a job stops between these renames, `read` is still right and the next writer finishes them.
+    As with any plain Parquet table, a query that is reading a folder when it moves fails and must be run again.
+    """
+
+    def settle(self) -> None:
+        """Finish moving the folders of the newest version."""
+        if not self.exists or self._files.exists(self._settled_file()):
+            return
+        before, after = self._load(self.version.number - 1).paths(), self.version.paths()
+        outgoing = [(f"{self.path}/{path}", self._stored(path)) for path in before - after]
+        incoming = [(self._stored(path), f"{self.path}/{path}") for path in after - before]
+        for moves in (outgoing, incoming):
+            for_each(self.spark, moves, lambda move: self._files.move_once(*move))
+        self._files.publish_text(self._settled_file(), "")
+
+    def _commit(self, version: Version) -> None:
+        self.settle()
+        super()._commit(version)
+        self.settle()
+
+    def _stored(self, path: str) -> str:
+        parent, name = posixpath.split(self.path)
+        return f"{parent}/_store/{name}/{path}"
+
+    def _locate(self, paths: Collection[str]) -> list[str]:
+        overtaken = self._files.exists(self._version_file(self.version.number + 1))
+        if self._files.exists(self._settled_file()) and not overtaken:
+            shown = self.version.paths()
+        else:
+            shown = {path for path in paths if self._files.exists(f"{self.path}/{path}")}
+        return [f"{self.path}/{path}" if path in shown else self._stored(path) for path in sorted(paths)]
+
+    def _settled_file(self) -> str:
+        return self._version_file(self.version.number).removesuffix("json") + "settled"

@@ -1,6 +1,7 @@
 """The entity tables as reports see them, wherever they are kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlake.entities import ENTITIES, Entity
 from leadlake.functions.times import to_local
 from leadlake.operators.latest import latest_per_key
-from leadlake.operators.slicing import Cuts, find_cuts, slice_rows
+from leadlake.operators.slicing import Cuts, find_cuts
 
 
 def localize(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -70,15 +71,15 @@ class Tables(ABC):
         """The `row_count` of all extracted rows."""
         return self.raw(name).agg(F.count("*").alias("row_count"))
 
-    def is_large(self, name: str) -> bool:
-        """Whether the table has more rows than one slice."""
-        return self.likeness(name).count() > slice_rows(self.spark)
-
-    def cuts(self, by: str, *names: str, **timed: str) -> Cuts | None:
+    def cuts(self, by: str, *names: str, versions: Collection[str] = (), **timed: str) -> Cuts | None:
         """Where to slice the crowded values of column `by`, for these tables' rows in order of time and key.
 
         A table is taken at its version column's times, or at those of another if given as `table="column"`.
+        Of the tables in `versions` every version counts, and of the others only the current rows need to.
         """
         times = [*[(name, ENTITIES[name].version) for name in names], *timed.items()]
-        positions = [self.likeness(name).select(by, time, ENTITIES[name].key) for name, time in times]
-        return find_cuts(reduce(DataFrame.union, positions))
+        rows = {
+            name: localize(ENTITIES[name], self.raw(name)) if name in versions else self.likeness(name)
+            for name in dict(times)
+        }
+        return find_cuts(reduce(DataFrame.union, [rows[name].select(by, at, ENTITIES[name].key) for name, at in times]))

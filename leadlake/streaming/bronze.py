@@ -25,19 +25,28 @@ def follow_files(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """`start_batches` over the typed rows of a table's or feed's new files."""
-    entity, reader = ENTITIES.get(name), file_stream(lake.spark, files_per_batch)
+    """`start_batches` over the typed rows of a table's or feed's new files. A feed's bad lines are among them."""
+    entity = ENTITIES.get(name)
     if entity and entity.is_feed:
-        records = json_lines.extracted_rows(entity, json_lines.read_lines(reader, lake.bronze(name)))
-        return start_batches(records, checkpoint, handle, every)
+        lines = json_lines.read_lines(file_stream(lake.spark, files_per_batch), lake.bronze(name))
+        return start_batches(json_lines.extracted_lines(entity, lines), checkpoint, handle, every)
 
     def handle_files(listing: DataFrame, label: str) -> None:
-        rows = bronze_csv.read_files(lake.spark, [row.path for row in listing.collect()], entity)
-        handle(rows.drop(bronze_csv.FILE), label)
+        handle(bronze_csv.read_files(lake.spark, listed_paths(listing), entity).drop(bronze_csv.FILE), label)
 
-    # A CSV stream has one fixed header, so this stream supplies only the names of at most `files_per_batch` files.
-    paths = reader.load(lake.bronze(name), "binaryFile", _LISTING_SCHEMA, pathGlobFilter="*.csv").select("path")
-    return start_batches(paths, checkpoint, handle_files, every)
+    # A CSV stream would have one fixed header.
+    return start_batches(new_files(lake, name, "*.csv", files_per_batch), checkpoint, handle_files, every)
+
+
+def new_files(lake: Lake, name: str, pattern: str = "*", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of only the `path` of each new file in a bronze folder."""
+    reader = file_stream(lake.spark, files_per_batch)
+    return reader.load(lake.bronze(name), "binaryFile", _LISTING_SCHEMA, pathGlobFilter=pattern).select("path")
+
+
+def listed_paths(listing: DataFrame) -> list[str]:
+    """A batch of `new_files`, which has at most `files_per_batch` rows."""
+    return [row.path for row in listing.collect()]
 
 
 def bronze_stream(lake: Lake, name: str, job: str, every: str | None = None) -> DataFrame:
@@ -50,7 +59,7 @@ def bronze_stream(lake: Lake, name: str, job: str, every: str | None = None) ->
     Files(lake.spark, inbox).make_folder(inbox)
 
     def add(rows: DataFrame, _: str) -> None:
-        declared_columns(entity, rows).write.mode("append").parquet(inbox)
+        declared_columns(entity, json_lines.without_bad_lines(rows)).write.mode("append").parquet(inbox)
 
     if lake.has(name):
         typing = follow_files(lake, name, lake.checkpoint(f"{job}_inbox_{name}"), add, every)

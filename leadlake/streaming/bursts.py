@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.times import day_of, days_after, to_local
+from leadlake.runtime import cached
 from leadlake.sources.lake import Lake, open_tables
 from leadlake.sources.table import Table
 from leadlake.streaming.novelty import unseen
@@ -49,12 +50,12 @@ def fuse(spans: DataFrame) -> DataFrame:
 
 
 def add_activity_events(lake: Lake, activities: DataFrame, label: str) -> None:
-    """Fuse a batch's new events into the stored bursts. A reloaded row is not new, while a moved activity is."""
+    """Fuse a batch's new events into their users' bursts. A reloaded row is not new, while a moved activity is."""
     bursts = bursts_table(lake)
-    with unseen(activities.select(*_EVENT).dropna(), lake.state("activity_events", "user_id")) as (new, partitions):
+    with unseen(activities.select(*_EVENT).dropna(), lake.state("activity_events", "user_id")) as (new, _):
         if bursts.progress != label:
-            spans = daily_spans(new)
-            bursts.rewrite(partitions, fuse(spans.unionByName(bursts.read_or_empty(spans, partitions))), label)
+            with cached(daily_spans(new)) as spans:
+                bursts.merge_keys(spans, "user_id", lambda stored: fuse(spans.unionByName(stored)), label)
 
 
 def track_activity_bursts(activities: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -30,8 +30,8 @@ def update_customer_value(lake: Lake, payments: DataFrame, refunds: DataFrame) -
     user's other payments are never read again. It also notes the version that it has caught up with. Whatever
     a stop left unapplied is therefore applied next time, and a replayed batch changes nothing.
     """
-    current_refunds = lake.state("customer_value_refunds", REFUNDS.key)
-    accounts = lake.state("customer_value_accounts", PAYMENTS.key)
+    current_refunds = lake.state("customer_value_refunds", REFUNDS.key, followed=True)
+    accounts = lake.state("customer_value_accounts", PAYMENTS.key, followed=True)
     _merge_refunds(current_refunds, refunds)
     _update_accounts(accounts, payments, current_refunds)
     _update_totals(customer_value_table(lake), accounts)
@@ -40,7 +40,8 @@ def update_customer_value(lake: Lake, payments: DataFrame, refunds: DataFrame) -
 def _merge_refunds(table: Table, refunds: DataFrame) -> None:
     precedence = _PRECEDENCE["refunds"]
     batch = refunds.where(REFUNDS.is_usable()).select(REFUNDS.key, *precedence)
-    table.merge(batch, lambda stored: latest_per_key(stored.unionByName(batch), [REFUNDS.key], precedence))
+    key = REFUNDS.key
+    table.merge_keys(batch, key, lambda stored: latest_per_key(stored.unionByName(batch), [key], precedence))
 
 
 def _update_accounts(accounts: Table, payments: DataFrame, refunds: Table) -> None:
@@ -54,9 +55,11 @@ def _update_accounts(accounts: Table, payments: DataFrame, refunds: Table) -> No
     )
     balance = [F.max("payment").alias("payment"), *[total(name).alias(name) for name in ("refund_count", "refunded")]]
     with cached(bookings.where("payment_id IS NOT NULL")) as batch:
-        accounts.merge(
-            batch, lambda stored: stored.unionByName(batch).groupBy("payment_id").agg(*balance), refunds.version.number
-        )
+
+        def booked(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(batch).groupBy("payment_id").agg(*balance)
+
+        accounts.merge_keys(batch, "payment_id", booked, refunds.version.number)
 
 
 def _update_totals(totals: Table, accounts: Table) -> None:
@@ -75,7 +78,7 @@ def _update_totals(totals: Table, accounts: Table) -> None:
             users = stored.unionByName(corrections).groupBy("user_id")
             return users.agg(*[F.sum(name).alias(name) for name in amounts]).where("payment_count > 0")
 
-        totals.merge(corrections, corrected, accounts.version.number)
+        totals.merge_keys(corrections, "user_id", corrected, accounts.version.number)
 
 
 def _signed(changes: DataFrame, key: str, **amounts: Column) -> DataFrame:

@@ -15,52 +15,49 @@ from leadlake.streaming.runner import replay, start_batches
 
 def track_history(history: History, versions: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep a history's table up to date from a stream of its entity's rows. A late row restates its key."""
-    checkpoint = lake.checkpoint(f"{history.entity.name}_history")
-    return start_batches(versions, checkpoint, lambda rows, _: history.merge(lake, rows), every)
+    return start_batches(versions, lake.checkpoint(history.name), lambda rows, _: history.merge(lake, rows), every)
 
 
 def lead_state_table(lake: Lake) -> Table:
-    """The stored `lead_states`."""
+    """Each lead's latest and furthest status and its milestones. `latest_id` breaks ties with changes yet to come."""
     return lake.gold("lead_state", "opportunity_id")
 
 
-def lead_states(changes: DataFrame) -> DataFrame:
-    """Each lead's latest and furthest status and its milestones, from status changes in a batch or a stream.
-
-    Every part is a minimum or a maximum. So the state of a lead has a fixed size, and neither repeats nor
-    the order of arrival can change the outcome.
-    """
-    events = changes.select("opportunity_id", "id", "status", to_local("updated_at").alias("at"))
-    states = (
-        events.withColumn("rank", stage_rank("status"))
-        .dropna()
-        .groupBy("opportunity_id")
-        .agg(
-            F.max(F.struct("at", "id", "rank")).alias("latest"),
-            F.max("rank").alias("furthest"),
-            F.min(F.when(F.col("status") == "CONTACTED", F.col("at"))).alias("first_contacted_at"),
-            F.min(F.when(F.col("status") == "WON", F.col("at"))).alias("first_won_at"),
-        )
-    )
-    return states.select(
+def states_of(changes: DataFrame) -> DataFrame:
+    """For each usable status change, the state of a lead that has had no other."""
+    events = changes.select("opportunity_id", "id", "status", to_local("updated_at").alias("at")).dropna()
+    return events.where(stage_rank("status").isNotNull()).select(
         "opportunity_id",
-        stage_name(F.col("latest.rank")).alias("latest_status"),
-        F.col("latest.at").alias("latest_at"),
-        stage_name("furthest").alias("furthest_status"),
-        "first_contacted_at",
-        "first_won_at",
+        F.col("status").alias("latest_status"),
+        F.col("at").alias("latest_at"),
+        F.col("status").alias("furthest_status"),
+        F.when(F.col("status") == "CONTACTED", F.col("at")).alias("first_contacted_at"),
+        F.when(F.col("status") == "WON", F.col("at")).alias("first_won_at"),
+        F.col("id").alias("latest_id"),
+    )
+
+
+def combine_states(states: DataFrame) -> DataFrame:
+    """One state per lead. Every part is a minimum or a maximum, so neither repeats nor order can change it."""
+    latest = F.max(F.struct("latest_at", "latest_id", stage_rank("latest_status").alias("rank")))
+    return states.groupBy("opportunity_id").agg(
+        stage_name(latest["rank"]).alias("latest_status"),
+        latest["latest_at"].alias("latest_at"),
+        stage_name(F.max(stage_rank("furthest_status"))).alias("furthest_status"),
+        F.min("first_contacted_at").alias("first_contacted_at"),
+        F.min("first_won_at").alias("first_won_at"),
+        latest["latest_id"].alias("latest_id"),
     )
 
 
 def track_lead_state(changes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Aggregate a stream of status changes in Spark's state store, and upsert the leads that each batch updates."""
+    """Fold each batch of status changes into its leads' rows. No lead ever expires, so the table is the only state."""
 
-    def upsert(states: DataFrame, _: str) -> None:
-        # Spark fails to cache a batch that still carries its aggregation's sort order, which a shuffle drops.
-        with cached(states.repartition(F.hash("opportunity_id"))) as updated:
-            lead_state_table(lake).replace_keys(updated.select("opportunity_id"), updated)
+    def fold(rows: DataFrame, _: str) -> None:
+        with cached(combine_states(states_of(rows))) as news:
+            lead_state_table(lake).merge_keys(news, "opportunity_id", lambda stored: combine_states(stored.union(news)))
 
-    return start_batches(lead_states(changes), lake.checkpoint("lead_state"), upsert, every, mode="update")
+    return start_batches(changes, lake.checkpoint("lead_state"), fold, every)
 
 
 def stream_lead_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -77,4 +74,4 @@ def stream_lead_state(spark: SparkSession, data_dir: str, lake: Lake | None = No
     lake = lake or Lake.scratch(spark)
     rows = open_tables(spark, data_dir).raw("lead_status_history").drop("run_id")
     track_lead_state(replay(lake, "lead_state", rows, "extracted_at", "id"), lake).awaitTermination()
-    return lead_state_table(lake).read()
+    return lead_state_table(lake).read().drop("latest_id")

@@ -2,18 +2,23 @@
 
 import math
 from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.entities import REFUNDS
 from leadlake.operators.joins import lookup
-from leadlake.plans.feeds import ANNOUNCED, refine_files, refined_files
+from leadlake.plans.feeds import ANNOUNCED, refine_files, refined_files, routed
+from leadlake.plans.loads import land_once
 from leadlake.plans.refresh import follow_bronze
 from leadlake.plans.silver import read_published
 from leadlake.sources import bronze_csv, json_lines
 from leadlake.sources.lake import Lake, open_tables
-from leadlake.streaming.runner import REPLAY_BATCHES, file_stream, in_arrival_files, replay, start_batches
+from leadlake.streaming.bronze import listed_paths, new_files
+from leadlake.streaming.runner import REPLAY_BATCHES, in_arrival_files, replay, start_batches
 
 
 def refine_announced(
@@ -33,21 +38,28 @@ def refine_announced(
 
 def refine_landed(lake: Lake, feed: str, every: str | None = None) -> StreamingQuery:
     """`refine_announced` where nothing announces files: each new file in the feed's bronze folder counts."""
-    files = json_lines.read_files(file_stream(lake.spark), lake.bronze(feed), feed)
-    return refine_announced(files, json_lines.numbered_lines, lake, every, job=feed)
+
+    def lines_of(listing: DataFrame) -> DataFrame:
+        return json_lines.read_files(lake.spark, listed_paths(listing), feed)
+
+    return refine_announced(new_files(lake, feed), lines_of, lake, every, job=feed)
+
+
+def archived_lines(lines: DataFrame, announced: DataFrame) -> DataFrame:
+    """The lines of the announced files. A feed's keys rise with time, so their range lets the scan skip the rest."""
+    key = F.col("object_key")
+    spans = routed(announced).groupBy("feed").agg(F.min(key), F.max(key)).collect()
+    nearby = reduce(or_, [key.between(least, greatest) for _, least, greatest in spans], F.lit(False))
+    return lookup(lines.where(nearby), announced.select(key), "object_key", "left_semi")
 
 
 def refine_api_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Refine every archived feed file as it is announced, and return what became of each."""
     lake = lake or Lake.scratch(spark)
     lines = open_tables(spark, data_dir).feed_lines()
-
-    def lines_of(announced: DataFrame) -> DataFrame:
-        return lookup(lines, announced.select("object_key").distinct(), "object_key", "left_semi")
-
-    files = lines.select("arrived_at", "object_key").distinct()
+    files = lines.groupBy("object_key").agg(F.min("arrived_at").alias("arrived_at"))
     announcements = replay(lake, "announcements", files, "arrived_at", "object_key")
-    refine_announced(announcements, lines_of, lake).awaitTermination()
+    refine_announced(announcements, partial(archived_lines, lines), lake).awaitTermination()
     return refined_files(lake).read()
 
 
@@ -55,7 +67,7 @@ def stream_silver_refunds(spark: SparkSession, data_dir: str, lake: Lake | None
     """Restore the refunds to bronze and merge the files into silver a few at a time, restating repeat flags."""
     lake = lake or Lake.scratch(spark)
     rows = open_tables(spark, data_dir).raw(REFUNDS.name)
-    bronze_csv.write_runs(in_arrival_files(rows, "extracted_at", REFUNDS.key), lake.bronze(REFUNDS.name))
+    land_once(lake, REFUNDS.name, rows, arrange=lambda new: in_arrival_files(new, "extracted_at", REFUNDS.key))
     files = len(bronze_csv.list_files(spark, lake.bronze(REFUNDS.name)))
     follow_bronze(lake, REFUNDS.name, files_per_batch=math.ceil(files / REPLAY_BATCHES) or 1).awaitTermination()
     return read_published(lake, REFUNDS).select(*REFUNDS.columns, "payment_id_discrepancy", "run_id")

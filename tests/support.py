@@ -19,6 +19,7 @@ from leadlake.entities import ENTITIES, ddl
 from leadlake.operators import slicing
 from leadlake.operators.slicing import SLICE_ROWS_SETTING
 from leadlake.sources.files import Files
+from leadlake.sources.table import Table
 
 LOCAL = timedelta(hours=5, minutes=30)
 ARROW_TYPES = {
@@ -122,7 +123,7 @@ def crash_before_publishing(table_suffix: str) -> Iterator[None]:
     publish = Files.publish_text
 
     def crashing(files: Files, path: str, text: str) -> None:
-        if f"{table_suffix}/_versions/" in path:
+        if f"{table_suffix}/_versions/" in path and path.endswith(".json"):
             raise Crash("made-up crash")
         publish(files, path, text)
 
@@ -131,6 +132,17 @@ def crash_before_publishing(table_suffix: str) -> Iterator[None]:
     assert "made-up crash" in "".join(traceback.format_exception(failure.value))
 
 
+def assert_plain(table: Table) -> None:
+    """Spark, Arrow and DuckDB all find exactly the table's current rows at its path."""
+    current = table.read()
+    others = (
+        table.spark.read.parquet(table.path),
+        pq.read_table(table.path),
+        duckdb.sql(f"FROM '{table.path}/**/*.parquet'").to_arrow_table(),
+    )
+    assert [rows_of(rows, *current.columns) for rows in others] == [rows_of(current)] * len(others)
+
+
 def in_parts(rows: DataFrame, count: int) -> list[DataFrame]:
     """The rows dealt out arbitrarily, so that a key's versions arrive in no order."""
     return [rows.where(F.pmod(F.hash("*"), F.lit(count)) == part) for part in range(count)]

@@ -6,6 +6,7 @@ import pytest
 
 from leadlake.cli import main
 from leadlake.entities import FEEDS
+from leadlake.plans.control import ControlTable
 from leadlake.plans.dimensions import USER_HISTORY
 from leadlake.plans.feeds import refined_files
 from leadlake.reports import catalog
@@ -37,7 +38,10 @@ def test_from_the_database_and_the_api_to_a_report(spark, lake, database, sample
     run("refine", "payments", *in_lake)
     run("refresh", *in_lake)
     run("gold", *in_lake)
-    assert "google" in run("gold", *in_lake, "--incremental")
+    assert "rows_updated" in run("gold", *in_lake, "--incremental")
+    assert "MISSING" not in run("repair", *in_lake, *with_database, "--tables", "users")
+    assert "FULL" in run("extract", *in_lake, *with_database, "--tables", "calls", "--cursor", "calls", "call_datetime")
+    assert "calls" in ControlTable(lake).watermarks()
     run("track", "customer_value", *in_lake)
     run("track", "user_history", *in_lake)
     run("report", "platform_ltv", "--folder", lake.root, "--out", f"{tmp_path}/report")
@@ -50,6 +54,13 @@ def test_from_the_database_and_the_api_to_a_report(spark, lake, database, sample
     assert_same(spark.read.parquet(f"{tmp_path}/report"), run_sql(statement("platform_ltv"), sample))
 
 
+def test_an_inbox_is_buffered_into_bronze_once(spark, lake, tmp_path):
+    put_file(f"{tmp_path}/inbox/sent.json", '{"payment_id": 1}\n{"payment_id": 2}\n')
+    for _ in range(2):
+        main(["buffer", "payments", "--lake", lake.root, "--inbox", f"{tmp_path}/inbox"], spark)
+    assert rows_of(lake.raw("payments"), "payment_id") == [(1,), (2,)]
+
+
 def test_layers_can_lie_apart(spark, sample, tmp_path):
     layers = [f"--lake={tmp_path}/root", f"--bronze-root={tmp_path}/raw", f"--silver-root={tmp_path}/clean"]
     main(["restore", *layers, "--archive", sample], spark)

@@ -54,9 +54,11 @@ def test_a_watermark_never_moves_back(spark, lake):
         assert ControlTable(lake).watermarks() == {"users": at(10)}
 
 
-def test_a_row_from_the_future_hides_no_later_change(spark, lake):
+def test_a_row_from_the_future_hides_no_later_change_if_it_is_distrusted(spark, lake, caplog):
     far_ahead = users(spark, 24 * 365 * 500)
-    export(lake, users=far_ahead)
+    assert rows_of(export(lake, counselors=far_ahead), "watermark") == [(at(24 * 365 * 500),)]
+    export_tables(lambda _: far_ahead, lake, ["users"], distrust_future_times=True)
+    assert "its watermark stops" in caplog.text
     changed = source_rows(spark, "users", {"user_id": 2, "updated_at": utc_now()})
     assert rows_of(export(lake, users=far_ahead.union(changed)), "load_mode", "rows_written") == [("INCREMENTAL", 2)]
 
@@ -81,7 +83,7 @@ def test_a_stop_before_the_watermark_is_saved_repeats_rows_without_a_gap(spark,
 def test_created_at_is_a_cursor_only_on_request(spark, lake):
     signups = users(spark, 1, 10).select("user_id", F.col("updated_at").alias("created_at"))
     assert rows_of(export(lake, signups=signups), "watermark") == [(None,)]
-    reports = [export_tables(lambda _: signups, lake, ["signups"], ("updated_at", "created_at")) for _ in range(2)]
+    reports = [export_tables(lambda _: signups, lake, ["signups"], {"signups": "created_at"}) for _ in range(2)]
     assert rows_of(reports[1], "load_mode", "rows_written") == [("INCREMENTAL", 1)]
 
 

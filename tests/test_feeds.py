@@ -9,10 +9,11 @@ import pytest
 from leadlake.cli import main
 from leadlake.entities import CAMPAIGN_FEED, PAYMENT_FEED
 from leadlake.plans import feeds
+from leadlake.plans.refresh import refresh_silver
 from leadlake.sources.archive import Archive
 from leadlake.sqltext import statement
 from leadlake.streaming.refine import refine_landed
-from tests.support import assert_same, at, crash_before_publishing, frame, put_file, rows_of, run_sql
+from tests.support import assert_plain, assert_same, at, crash_before_publishing, frame, put_file, rows_of, run_sql, settings
 
 HOUR = "year=2024/month=03/day=01/hour=09"
 
@@ -48,7 +49,7 @@ def test_refining_twice_stores_each_record_and_bad_line_once(spark, lake, messy)
         assert_same(feeds.mirror(lake, feed).read().select(*expected.column_names), expected)
     assert_same(feeds.refined_files(lake).read(), run_sql(statement("refine_api_files"), messy))
     expected = run_sql(statement("feed_quarantine"), messy)
-    assert_same(spark.read.json(f"{lake.errors_root}/*/*").select(*expected.column_names), expected)
+    assert_same(spark.read.json(lake.errors_root, recursiveFileLookup=True).select(*expected.column_names), expected)
     assert {path.name for path in Path(lake.errors_root, "payments").iterdir()} == {"BROKEN_OBJECT", "NOT_AN_OBJECT"}
 
 
@@ -63,6 +64,7 @@ def test_a_file_that_comes_again_replaces_only_its_own_output(spark, lake):
     assert refine("a", 3) == [("a", 3), ("b", 1)]
     assert refine("a") == [("b", 1)]
     assert list(Path(lake.silver_root, "payments", HOUR).rglob("*.parquet"))
+    assert_plain(feeds.mirror(lake, PAYMENT_FEED))
 
 
 @pytest.mark.parametrize("table", ["silver/payments", "refined_files"])
@@ -120,3 +122,37 @@ def test_merging_files_in_any_order_or_again_gives_the_same_payments(spark, lake
         feeds.upsert_payments(lake, candidates)
     merged = rows_of(feeds.merged_payments(lake).read(), "payment_id", "amount", "origin", "candidate_count")
     assert merged == [(1, 30, "FEED", 3), (2**30, None, "TABLE", 1)]
+
+
+def test_a_large_file_is_numbered_across_its_splits(spark, lake):
+    for name in "ab":
+        put_file(f"{lake.bronze('payments')}/{HOUR}/{name}", "".join(f"{number}\r\n" for number in range(1, 5001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 1}):
+        assert rows_of(lake.feed_lines(), "line_no", "line") == sorted([(n, str(n)) for n in range(1, 5001)] * 2)
+
+
+def test_undeclared_fields_reach_the_mirror_with_their_types(spark, lake):
+    record = r'{"payment_id": 2, "a.b": 1, "a.b": "1", "n": 1.50, "on": true, "no": null, "o": {"x": [2.5]}, "s": "[\"é"}'
+    feeds.refine_files(lake, file_lines(spark, "bronze/payments/old", {"payment_id": 1}))
+    feeds.refine_files(lake, file_lines(spark, "bronze/payments/new", record, {"tags": []}))
+    assert feeds.mirror(lake, PAYMENT_FEED).read().count() == 3
+    assert rows_of(feeds.stored_new_fields(lake), "field_name", "value_type", "text_value", "json_value") == [
+        ("a.b", "STRING", "1", '"1"'),
+        ("n", "NUMBER", None, "1.50"),
+        ("o", "OBJECT", None, '{"x":[2.5]}'),
+        ("on", "BOOLEAN", "true", "true"),
+        ("s", "STRING", '["é', r'"[\"é"'),
+        ("tags", "ARRAY", None, "[]"),
+    ]
+
+
+def test_a_refresh_accounts_for_every_line_and_keeps_new_fields(spark, lake):
+    # The cut-off line and the prose are made up for the test.
+    lines = ['{"payment_id": 1, "coupon": "X"}', " ", '{"payment_id', "prose", "{}"]
+    put_file(f"{lake.bronze('payments')}/{HOUR}/a é+1.json", "\n".join(lines))
+    assert rows_of(refresh_silver(lake, ["payments"]), "rows_read", "rows_rejected", "silver_rows") == [(4, 3, 1)]
+    assert rows_of(lake.silver("payments").read(), "new_fields") == [([{"name": "coupon", "json": '"X"'}],)]
+    for _ in range(2):
+        kept = spark.read.json(f"{lake.errors_root}/payments/*OBJECT", recursiveFileLookup=True)
+        assert rows_of(kept, "line_no", "error_type") == [(3, "BROKEN_OBJECT"), (4, "NOT_AN_OBJECT")]
+        refine_landed(lake, "payments").awaitTermination()

@@ -79,6 +79,7 @@ def test_json_values_keep_their_spelling(check):
         r'{"a": "\": 1.5,", "b": ": 2.5,\\", "c": 3.5}': {"a": '": 1.5,', "b": ": 2.5,\\", "c": "3.5"},
         '{"a": 1, "A": 2, "a": 3}': {"A": "2", "a": "3"},
         '{"a": "' + r"x\"" * 50_000 + '", "b": 1.0}': {"a": 'x"' * 50_000, "b": "1.0"},
+        '{"region": {"lat": 1.5}, "tags": [2.5], "rate": 0.10}': {"region": '{"lat":1.5}', "tags": "[2.5]", "rate": "0.10"},
         "{}": {},
     }
     check(parsing.json_fields, cases)
@@ -88,6 +89,19 @@ def test_only_a_whole_json_object_is_a_record(check):
     # Deliberately corrupted lines, made up for the test.
     lines = ['{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "[{}]", "null", "1", "{'a': 1}", '{"a": NaN}', ""]
     check(parsing.json_fields, dict.fromkeys([*lines, '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5, 2.5: 1}']))
+    check(parsing.json_fields, {'{},{"leadlake: end of line":""}]': None})
+
+
+def test_csv_times_are_converted_or_null_but_never_guessed(check):
+    readable = {
+        "2024-01-01T10:00:00+05:30": datetime(2024, 1, 1, 4, 30),
+        "2024-03-10 02:30:00.5Z": datetime(2024, 3, 10, 2, 30, 0, 500_000),
+        "2024-03-10 02:30:00-0100": datetime(2024, 3, 10, 3, 30),
+        "2024-03-10T02:30": datetime(2024, 3, 10, 2, 30),
+        "2024-03-10": datetime(2024, 3, 10),
+    }
+    unreadable = ["12345", "2024", "2024-03", "2024-02-30", "2024-03-10 02:30:00 IST", "2024-03-10 02:30:00+99:00"]
+    check(lambda cell: parsing.read_cell(cell, "timestamp_ntz"), readable | dict.fromkeys(unreadable))
 
 
 def test_a_key_with_a_broken_escape_is_not_decoded(check):

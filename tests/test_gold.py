@@ -1,17 +1,33 @@
 """Incremental gold tables equal their full rebuilds."""
 
+from unittest import mock
+
 import pytest
 
 from leadlake.entities import ENTITIES
+from leadlake.operators.slicing import Cuts
 from leadlake.plans import gold
 from leadlake.plans.dimensions import COUNSELOR_HISTORY, USER_HISTORY
-from leadlake.plans.facts import PAYMENT_FACT_INPUTS, payment_fact_table
+from leadlake.plans.facts import PAYMENT_FACT
+from leadlake.plans.loads import land_load
 from leadlake.plans.refresh import refresh_silver
 from leadlake.reports import catalog
 from leadlake.sources.archive import Archive
 from leadlake.sources.lake import Lake
 from leadlake.sqltext import statement, statement_names
-from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, rows_of, run_sql, slices_of
+from tests.support import (
+    LOCAL,
+    assert_plain,
+    assert_same,
+    at,
+    crash_before_publishing,
+    frame,
+    in_parts,
+    rows_of,
+    run_sql,
+    slices_of,
+    write_archive,
+)
 
 
 @pytest.mark.parametrize(
@@ -43,7 +59,7 @@ def test_late_rows_split_and_remove_stored_versions(spark, lake):
 
 
 def test_the_payment_fact_follows_loads_stops_and_replays(spark, lake, messy):
-    parts = {name: in_parts(Archive(spark, messy).raw(name), 3) for name in PAYMENT_FACT_INPUTS}
+    parts = {name: in_parts(Archive(spark, messy).raw(name), 3) for name in PAYMENT_FACT.inputs}
     first, second, third = ({name: rows[number] for name, rows in parts.items()} for number in range(3))
     with slices_of(spark, 20):
         gold.run_load(lake, first)
@@ -53,32 +69,89 @@ def test_the_payment_fact_follows_loads_stops_and_replays(spark, lake, messy):
             gold.run_load(lake, third)
         for load in ({}, first):
             gold.run_load(lake, load)
-            assert_same(payment_fact_table(lake).read(), run_sql(statement("fact_payments"), messy))
+            assert_same(PAYMENT_FACT.table(lake).read(), run_sql(statement("fact_payments"), messy))
+    assert all(lake.raw(name).count() == Archive(spark, messy).raw(name).count() for name in parts)
+
+
+def test_the_whole_star_follows_loads_stops_and_replays(spark, lake, messy):
+    parts = {name: in_parts(Archive(spark, messy).raw(name), 3) for name in gold.STAR_INPUTS}
+    first, second, third = ({name: rows[number] for name, rows in parts.items()} for number in range(3))
+    gold.load_into_star(lake, first)
+    with crash_before_publishing("dim_users_observations"):
+        gold.load_into_star(lake, second)
+    for load in (second, third):
+        gold.load_into_star(lake, load)
+    versions = [member.table(lake).version for member in gold.STAR.values()]
+    replayed = gold.load_into_star(lake, first)
+    assert set(rows_of(replayed, "rows_inserted", "rows_updated", "rows_deleted")) == {(0, 0, 0)}
+    assert [member.table(lake).version for member in gold.STAR.values()] == versions
+    for name, member in gold.STAR.items():
+        assert_same(member.table(lake).read(), run_sql(statement(name), messy))
+        assert_plain(member.table(lake))
+
+
+def test_the_star_catches_up_with_bronze_and_silver(spark, lake):
+    def arrive(**rows):
+        land_load(lake, {name: frame(spark, name, *new) for name, new in rows.items()})
+        refresh_silver(lake, list(rows))
+        report = rows_of(gold.catch_up_star(lake), "table_name", "rows_inserted", "rows_updated", "rows_deleted")
+        return {name: counts for name, *counts in report if any(counts)}
+
+    def user(city, hour, run):
+        return {"user_id": 1, "city": city, "updated_at": at(hour), "extracted_at": at(run)}
+
+    activities = [{"activity_id": 1, "user_id": 1}, {"activity_id": 2**22, "user_id": 2}]
+    first = arrive(users=[user("A", 1, 5), user("B", 2, 5)], activities=activities)
+    assert first == {"dim_users": [2, 0, 0], "fact_activities": [2, 0, 0]}
+    bystander = lake.gold("fact_activities").version.folders["key_range=1"]
+    assert arrive(users=[user("A", 2, 6)]) == {"dim_users": [0, 1, 1], "fact_activities": [0, 1, 0]}
+    assert lake.gold("fact_activities").version.folders["key_range=1"] == bystander
+
+
+def test_a_doubled_fact_row_shows_in_the_totals(spark, lake, messy):
+    gold.publish_star(Archive(spark, messy), lake)
+    PAYMENT_FACT.table(lake).append(PAYMENT_FACT.table(lake).read().limit(1))
+    totals = gold.star_totals(lake).where("table_name = 'fact_payments'").first()
+    assert totals.row_count == totals.entity_count + 1
+
+
+@pytest.mark.parametrize(("name", "keys"), [("dim_users", ["user_id"]), ("counselor_assignments", ["opportunity_id", "user_id"])])
+def test_a_key_with_many_versions_is_sliced_on_a_lake(spark, lake, tmp_path, name, keys):
+    versions = [
+        dict.fromkeys(("user_id", "opportunity_id"), hour if hour % 3 else 0)
+        | {"city": str(hour % 7), "assigned_counselor_id": hour % 7, "updated_at": at(hour)}
+        for hour in range(90)
+    ]
+    folder = write_archive(tmp_path / "archive", users=versions, opportunities=versions)
+    land_load(lake, {table: Archive(spark, folder).raw(table) for table in ("users", "opportunities")})
+    with slices_of(spark, 8), mock.patch.object(Cuts, "apply", autospec=True, side_effect=Cuts.apply) as slicing:
+        assert_same(catalog()[name](spark, lake), run_sql(statement(name), folder))
+    assert sorted({call.args[2] for call in slicing.call_args_list}) == keys
 
 
 def test_each_kind_of_late_row_restates_only_its_payments(spark, lake):
     def load(name, *rows):
         gold.run_load(lake, {name: frame(spark, name, *rows)})
-        return rows_of(payment_fact_table(lake).read(), "payment_id", "net_revenue", "opportunity_id", "platform")[0]
+        return rows_of(PAYMENT_FACT.table(lake).read(), "payment_id", "net_revenue", "opportunity_id", "platform")[0]
 
     paid = {"amount": 100, "payment_status": "SUCCESS", "payment_datetime": at(9)}
     lead = {"opportunity_id": 4, "campaign_id": 6, "created_at": at(1)}
     with slices_of(spark, 1):
         load("payments", {"payment_id": 1, "user_id": 1, **paid}, {"payment_id": 2**22, "user_id": 2, **paid})
-        bystander = payment_fact_table(lake).version.folders["key_range=1"]
+        bystander = PAYMENT_FACT.table(lake).version.folders["key_range=1"]
         assert load("refunds", {"refund_id": 1, "payment_id": 1, "refund_amount": 30}) == (1, 70, None, "UNKNOWN")
         assert load("opportunities", {**lead, "user_id": 1}) == (1, 70, 4, "UNKNOWN")
         assert load("campaigns", {"campaign_id": 6, "platform": "google"}) == (1, 70, 4, "google")
         assert load("refunds", {"refund_id": 1, "payment_id": 3, "extracted_at": at(1)}) == (1, 100, 4, "google")
         assert load("opportunities", {**lead, "user_id": 3, "updated_at": at(2)}) == (1, 100, None, "UNKNOWN")
-    assert payment_fact_table(lake).version.folders["key_range=1"] == bystander
+    assert PAYMENT_FACT.table(lake).version.folders["key_range=1"] == bystander
 
 
 def test_the_fact_notices_a_silver_layer_that_was_built_anew(spark, lake, tmp_path):
     for payment in (1, 2):
         rebuilt = Lake(spark, str(tmp_path / str(payment)), gold_root=lake.gold_root)
         gold.run_load(rebuilt, {"payments": frame(spark, "payments", {"payment_id": payment})})
-    assert rows_of(payment_fact_table(lake).read(), "payment_id") == [(2,)]
+    assert rows_of(PAYMENT_FACT.table(lake).read(), "payment_id") == [(2,)]
 
 
 def test_a_rebuild_replaces_the_star(spark, lake, sample, messy):
@@ -91,7 +164,7 @@ def test_a_rebuild_replaces_the_star(spark, lake, sample, messy):
 @pytest.fixture(scope="module")
 def filled_lake(spark, messy, tmp_path_factory):
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
-    gold.land_load(lake, {name: Archive(spark, messy).raw(name) for name in ENTITIES})
+    land_load(lake, {name: Archive(spark, messy).raw(name) for name in ENTITIES})
     refresh_silver(lake, list(ENTITIES))
     return lake
 

@@ -1,6 +1,8 @@
 """Fetching, delivering and landing feeds. All records and answers are made up for the tests."""
 
+import io
 import json
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from leadlake.functions.times import instant
 from leadlake.plans import landing
 from leadlake.sources.delivery import CHUNK_RECORDS
+from leadlake.sources.rest import array_elements
 from leadlake.sqltext import statement
 from leadlake.streaming.landing import BUFFER_BYTES, land_buffered, land_stream, live_feed_buffering
-from leadlake.streaming.runner import replay
+from leadlake.streaming.runner import file_stream, replay
 from tests.support import assert_same, at, put_file, rows_of, run_sql
 
 
@@ -97,16 +100,64 @@ def test_files_close_at_the_size_limit(spark, lake):
     assert sum(len(content) < 49_900 for content in files) <= 2
 
 
+def wait_for(condition, seconds=90):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def test_the_interval_closes_a_file_that_is_not_full(spark, lake):
     stream = replay(lake, "lines", numbered_lines(spark, 5, 1), "line", batches=1)
-    query = land_buffered(stream, lake, "payments", every="1 second")
+    started, query = time.monotonic(), land_buffered(stream, lake, "payments", every="6 seconds")
     try:
-        query.processAllAvailable()
-        assert query.isActive and lake.raw("payments").count() == 5
+        wait_for(lambda: lake.raw("payments").count() == 5)
+        assert query.isActive and time.monotonic() - started >= 6
     finally:
         query.stop()
 
 
+def test_size_comes_first_and_an_open_buffer_outlasts_a_restart(spark, lake, tmp_path):
+    def send(name, ids, landed):
+        put_file(f"{tmp_path}/inbox/{name}", "".join(f'{{"payment_id":{key}}}\n' for key in ids))
+        lines = file_stream(spark).text(f"{tmp_path}/inbox").toDF("line").withColumn("arrived_at", instant(at(5)))
+        query = land_buffered(lines, lake, "payments", every="1 hour", max_bytes=3 * len('{"payment_id":1}\n'))
+        try:
+            wait_for(lambda: any(progress.numInputRows for progress in query.recentProgress))
+            assert rows_of(lake.raw("payments"), "payment_id") == [(key,) for key in range(landed)]
+        finally:
+            query.stop()
+
+    send("first", range(4), landed=3)
+    send("second", range(4, 6), landed=6)
+
+
+def test_a_backfill_closes_files_by_the_times_of_arrival(spark, lake, tmp_path):
+    put_file(f"{tmp_path}/inbox/seconds", "60\n0\n59\n200\n")
+    arrived_at = F.timestamp_add("SECOND", F.col("line").cast("int"), instant(at(5)))
+    lines = file_stream(spark).text(f"{tmp_path}/inbox").toDF("line").withColumn("arrived_at", arrived_at)
+    land_buffered(lines, lake, "payments", every=None).awaitTermination()
+    assert sorted(file.read_text() for file in landed_files(lake.bronze("payments"))) == ["0\n59\n", "200\n", "60\n"]
+
+
+def test_an_answer_beyond_the_limit_lands_whole_and_as_spelled(spark, lake, tmp_path):
+    records = ['{"payment_id":\n 12345678901234567.0}', *[f'{{"payment_id": {key}}}' for key in range(2499)]]
+    put_file(f"{tmp_path}/answer.json", f"[{','.join(records)}]")
+    landing.land_feeds(landing.fetch_feeds(spark, {"payments": [f"{tmp_path}/answer.json"]}), lake)
+    assert rows_of(lake.raw("payments"), "payment_id") == [(key,) for key in (*range(2499), 12345678901234567)]
+
+
+@pytest.mark.parametrize("step", [1, 3, 1000])
+def test_an_answer_is_split_however_it_arrives(step):
+    elements = ["12.50e3", '"a,]"', '{"a": [1, {}]}', "[]", "null"]
+    assert list(array_elements(io.StringIO(f" [ {' , '.join(elements)}\n]\n"), step)) == elements
+    assert list(array_elements(io.StringIO("[   ]"), step)) == []
+    # Deliberately broken answers, made up for the test.
+    for broken in ("", "[", "[1, 2", "[1,]", "[1 2]", "[,1]", "[1] 2"):
+        with pytest.raises(ValueError, match="JSON array"):
+            list(array_elements(io.StringIO(broken), step))
+
+
 def test_buffered_feeds_land_whole(spark, archive):
     folders = live_feed_buffering(spark, archive).toArrow()
     columns = ("folder", "feed", "record_count")

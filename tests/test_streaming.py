@@ -6,13 +6,14 @@ import pytest
 
 from leadlake.entities import PAYMENT_FEED, PAYMENTS
 from leadlake.plans.dimensions import LEAD_HISTORY
-from leadlake.plans.gold import land_load
 from leadlake.plans.landing import as_lines
+from leadlake.plans.loads import land
 from leadlake.sources.archive import Archive
 from leadlake.sqltext import statement
 from leadlake.streaming import bursts, customer_value, leads, payment_health
 from leadlake.streaming.bronze import bronze_stream
 from leadlake.streaming.landing import land_stream, stream_land_payments
+from leadlake.streaming.refine import stream_silver_refunds
 from leadlake.streaming.runner import file_stream, replay, start_batches
 from tests.support import LOCAL, assert_same, at, crash_before_publishing, frame, in_parts, put_file, rows_of, run_sql
 
@@ -47,14 +48,15 @@ def test_a_stream_resumes_without_loss_or_double_counting(spark, lake, messy, jo
     start, names, table = JOBS[job]
 
     def run(part):
-        land_load(lake, {name: in_parts(Archive(spark, messy).raw(name), 2)[part] for name in names})
+        for name in names:
+            land(lake, name, in_parts(Archive(spark, messy).raw(name), 2)[part])
         start(*[bronze_stream(lake, name, job) for name in names], lake).awaitTermination()
 
     run(0)
     with crash_before_publishing(unpublished):
         run(1)
     run(0)
-    assert_same(table(lake).read(), run_sql(statement(f"stream_{job}"), messy))
+    assert_same(table(lake).read().drop("latest_id"), run_sql(statement(f"stream_{job}"), messy))
 
 
 def test_a_batch_that_landed_but_was_not_committed_does_not_land_again(spark, lake, messy, tmp_path):
@@ -90,6 +92,13 @@ def test_a_stopped_backfill_resumes_instead_of_landing_everything_again(spark, l
     assert_same(stream_land_payments(spark, messy, lake), run_sql(statement("stream_land_payments"), messy))
 
 
+def test_resuming_the_refunds_lands_them_only_once(spark, lake, messy):
+    with crash_before_publishing("silver/refunds"):
+        stream_silver_refunds(spark, messy, lake)
+    assert_same(stream_silver_refunds(spark, messy, lake), run_sql(statement("stream_silver_refunds"), messy))
+    assert lake.raw("refunds").count() == Archive(spark, messy).raw("refunds").count()
+
+
 def test_a_replay_comes_in_several_batches(spark, lake):
     batches = {}
 

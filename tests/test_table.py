@@ -1,6 +1,7 @@
 """Stored tables: what a write touches, and what is left when it fails."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from leadlake.operators.latest import latest_per_key, union_by_name
 from leadlake.runtime import small_frame
 from leadlake.sources import table as table_module
-from leadlake.sources.table import KEY_RANGE_BITS, Table, by_key_range
-from tests.support import rows_of
+from leadlake.sources.files import Files
+from leadlake.sources.table import KEY_RANGE_BITS, KEY_RANGE_SETTING, PlainTable, Table, by_key_range
+from tests.support import Crash, assert_plain, crash_before_publishing, rows_of, settings
 
 FAR = 1 << KEY_RANGE_BITS
 
@@ -114,8 +116,60 @@ def test_a_second_writer_cannot_publish_over_the_first(opened, pairs):
 
 def test_superseded_folders_spare_those_still_in_use(opened, pairs):
     upsert(opened(), pairs((1, 1), (FAR, 1)))
-    oldest = opened().version.paths(["key_range=0"])
+    oldest = [folder for folder in opened().folders() if "key_range=0" in folder]
     upsert(opened(), pairs((1, 2)))
     assert opened().superseded_folders() == []
     upsert(opened(), pairs((1, 3)))
-    assert opened().superseded_folders() == [f"{opened().path}/{path}" for path in oldest]
+    assert opened().superseded_folders() == oldest
+
+
+def test_a_table_keeps_the_range_width_that_it_was_made_with(spark, opened, pairs):
+    with settings(spark, {KEY_RANGE_SETTING: 4}):
+        upsert(opened(), pairs((1, 1), (16, 1)))
+    upsert(opened(), pairs((16, 2), (32, 2)))
+    assert sorted(opened().version.folders) == ["key_range=0", "key_range=1", "key_range=2"]
+    assert rows_of(opened().read()) == [(1, 1), (16, 2), (32, 2)]
+
+
+@pytest.fixture
+def plain(spark, tmp_path):
+    return lambda: PlainTable(spark, str(tmp_path / "plain"), by_key_range("id"), followed_key="id")
+
+
+def test_any_reader_finds_exactly_the_current_rows(plain, pairs):
+    plain().overwrite(pairs((1, 1), (FAR, 1)))
+    assert_plain(plain())
+    for value in (2, 3, 4):
+        upsert(plain(), pairs((1, value)))
+    with crash_before_publishing("plain"):
+        upsert(plain(), pairs((1, 5)))
+    assert_plain(plain())
+    assert rows_of(plain().changed_since(2)) == [(1, 2, -1), (1, 4, 1)]
+    plain().replace_keys(pairs((1, 0), (FAR, 0)).select("id"), pairs())
+    assert plain().read().isEmpty()
+    assert_plain(plain())
+
+
+def test_a_stop_between_the_moves_is_finished_by_the_next_writer(plain, pairs):
+    upsert(plain(), pairs((1, 1), (FAR, 1)))
+    move = Files.move_once
+
+    def only_outwards(files, path, target):
+        if "_store" in path:
+            raise Crash("made-up crash")
+        move(files, path, target)
+
+    with mock.patch.object(Files, "move_once", only_outwards), pytest.raises(ExceptionGroup):
+        upsert(plain(), pairs((1, 2)))
+    assert rows_of(plain().read()) == [(1, 2), (FAR, 1)]
+    upsert(plain(), pairs())
+    assert_plain(plain())
+
+
+def test_changes_are_sought_only_among_the_replaced_keys(plain, pairs):
+    plain().append(pairs((1, 1), (2, 1), (3, 1)))
+    for key in (1, 2):
+        plain().replace_keys(pairs((key, 0)).select("id"), pairs((key, key)))
+    changes = plain().changed_since(1)
+    assert rows_of(changes) == [(2, 1, -1), (2, 2, 1)]
+    assert any("/keys/" in file for file in changes.inputFiles())
