@@ -34,7 +34,9 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def batch_function(spark: SparkSession, apply: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def batch_function(
+    spark: SparkSession, apply: Callable[[pa.Array], pa.Array], returns: str
+) -> Callable[[Column], Column]:
     """A method of a model, which is sent by `share`, as a column function."""
     bound_batches(spark)
     shared = share(spark, apply)

@@ -89,7 +89,8 @@ def drop_repeated_passages(
     changed = F.col("n_removed") > 0
     rows = _cut(docs, min_run_bytes, chunker).where(~changed | F.col("kept_text").rlike(r"\S"))
     updates = {"text": F.col("kept_text")} | dict.fromkeys(sizes, F.length("kept_text"))
-    return restore(rows, docs, **{name: F.when(changed, new).otherwise(carried(docs, name)) for name, new in updates.items()})
+    results = {name: F.when(changed, new).otherwise(carried(docs, name)) for name, new in updates.items()}
+    return restore(rows, docs, **results)
 
 
 def _cut(docs: DataFrame, min_run_bytes: int, chunker: GearChunker) -> DataFrame:

@@ -57,7 +57,9 @@ def _members(docs: DataFrame, block_bytes: int) -> DataFrame:
     with stored_steps(docs.sparkSession) as store:
         identities = store(_identities(store(_name_blocks(_blocks(docs, block_bytes), store)), store))
         row = F.struct(*ROW_KEY)
-        groups = identities.groupBy("level", "name").agg(F.min(row).alias("keeper"), F.sum("n_rows").alias("group_size"))
+        groups = identities.groupBy("level", "name").agg(
+            F.min(row).alias("keeper"), F.sum("n_rows").alias("group_size")
+        )
         members = join_back(identities, groups, ["level", "name"], salt=row)
         keep_id = F.nullif("keeper.seniority", F.lit(LAST_ID)).alias("keep_id")
         return materialize(members.select(*ROW_KEY, keep_id, "group_size", (row == F.col("keeper")).alias("kept")))

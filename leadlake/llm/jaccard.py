@@ -155,7 +155,7 @@ def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _segments(sets: DataFrame) -> DataFrame:
-    """The vertical partitioning: one row per text and `fragment`, with the `segment` of its shingles that lies there."""
+    """The vertical partitioning: one row per text and `fragment`, with its `segment` of shingles there."""
 
     def fragment_at(place: Column) -> Column:
         return F.shiftright(F.get("shingles", place), _FRAGMENT_SHIFT)
@@ -214,8 +214,10 @@ def _pairs_across_families(postings: DataFrame) -> DataFrame:
     seekers = lookup(postings, mixed.where("families > 1"), "shingle", "inner").where(
         "family <> largest AND least_size <= reach AND size <= most_reach"
     )
-    met = seekers.join(postings.select("shingle", F.struct("text_id", "family", "size", "reach").alias("other")), "shingle")
-    viable = met.where("(other.family = largest OR family < other.family) AND size <= other.reach AND other.size <= reach")
+    others = postings.select("shingle", F.struct("text_id", "family", "size", "reach").alias("other"))
+    viable = seekers.join(others, "shingle").where(
+        "(other.family = largest OR family < other.family) AND size <= other.reach AND other.size <= reach"
+    )
     ends = ("text_id", "other.text_id")
     return viable.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 

@@ -4,7 +4,7 @@ import numpy as np
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, steps: int = 60) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize `|weights|² / 2 + cost * sum(hinge loss²) / 2`, by Newton's method in the primal."""
+    """Weights and bias that minimize `|weights|² / 2 + cost * sum(hinge loss²) / 2`, by Newton's method."""
     model = np.zeros(features.shape[1] + 1)
     ridge = np.append(np.ones(features.shape[1]), 1e-6)
 

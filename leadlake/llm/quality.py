@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.functions.columns import column
 from leadlake.llm.batches import bound_batches
 from leadlake.llm.corpus import join_back, project, text_bytes
 from leadlake.runtime import materialize
@@ -43,9 +44,9 @@ def judge_quality(docs: DataFrame, host: Column | str = "source", rules: Quality
     counts, whatever its id and however often it is repeated. Other columns are ignored.
     """
     bound_batches(docs.sparkSession)
-    host = F.col(host) if isinstance(host, str) else host
+    host = F.coalesce(column(host).cast("string"), F.lit(""))
     measure = F.arrow_udf(_measure_all, ", ".join(f"{name} bigint" for name in MEASURES))
-    rows = project(docs, doc_id=F.col("doc_id"), host=F.coalesce(host.cast("string"), F.lit("")), of=measure(text_bytes()))
+    rows = project(docs, doc_id=F.col("doc_id"), host=host, of=measure(text_bytes()))
 
     def exceeds(part: str, percent: int, whole: str) -> Column:
         return 100 * F.col(part) > percent * F.col(whole)

@@ -1,8 +1,8 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence kernel and Nyström landmarks.
 
-The kernel of two sentences sums the `SubsequenceKernel` over all pairs of their distinct words, and is approximated through a
-few hundred landmark words. The machine's margin for a sentence is therefore a bias plus one term per word, which a
-worker computes once per distinct word. A logistic function of a document's worst three margins, fitted to the
+The kernel of two sentences sums the `SubsequenceKernel` over all pairs of their distinct words, and is approximated
+through a few hundred landmark words. The machine's margin for a sentence is therefore a bias plus one term per word,
+which a worker computes once per distinct word. A logistic function of a document's worst three margins, fitted to the
 same labels, makes its score (Platt scaling).
 
 Inserted and missing letters are absorbed by the kernel. Digits and punctuation inside a word are ignored, and letters
@@ -13,10 +13,11 @@ import math
 import random
 import re
 import string
+import sys
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ Sentence = tuple[str, ...]
 
 _LONGEST_WORD, _LONGEST_SENTENCE = 40, 48
 _REMEMBERED_WORDS = 700_000
+_TEXTS_PER_STEP = 200
 _STOP = b"\0"
 _AS_FULL_STOP = bytes.maketrans(b"!?", b"..")
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
@@ -59,7 +61,9 @@ class Training:
 class ToxicityModel:
     """The margin of a sentence is `bias` plus, for each word, its kernel values times the `coefficients`."""
 
-    def __init__(self, kernel: SubsequenceKernel, coefficients: np.ndarray, bias: float, scaling: Sequence[float] = _BY_WORST):
+    def __init__(
+        self, kernel: SubsequenceKernel, coefficients: np.ndarray, bias: float, scaling: Sequence[float] = _BY_WORST
+    ):
         self.kernel, self.coefficients, self.bias, self.scaling = kernel, coefficients, bias, np.array(scaling)
         self._known: dict[bytes, float] = {}
 
@@ -100,7 +104,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     with both labels is toxic, and copies count once. Without toxic examples nothing is toxic.
     """
     known = project(labels, doc_id=F.col("doc_id"), toxic=F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     clean, toxic = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(training.texts_per_label)
         for label in (0, 1)
@@ -153,7 +158,7 @@ def fit_model(texts: Sequence[bytes], labels: Sequence[int], training: Training
     machine = (kernel, (whitening @ weights).astype(np.float32), bias)
 
     examples = [*texts, *["\n".join(map(" ".join, text)).encode() for text in disguised]]
-    margins = np.concatenate(list(map(ToxicityModel(*machine).worst_margins, batched(examples, 500))))
+    margins = np.concatenate(list(map(ToxicityModel(*machine).worst_margins, batched(examples, _TEXTS_PER_STEP))))
     trust = np.repeat([1.0, _DISGUISED_SHARE], [len(texts), len(disguised)])
     return ToxicityModel(*machine, scaling=fit_logistic(margins, np.array([*labels, *[1] * len(disguised)]), trust))
 
@@ -188,17 +193,21 @@ def _words(token: bytes) -> list[str]:
     return [letters[start : start + _LONGEST_WORD] for start in range(0, len(letters), _LONGEST_WORD)]
 
 
-def _sentences_by_label(texts: Sequence[bytes], labels: Sequence[int]) -> tuple[list[list[Sentence]], ...]:
-    """The new sentences of each clean and each toxic text. A near copy of an earlier text would only inflate its words."""
+def _sentences(texts: Sequence[bytes]) -> list[list[Sentence]]:
     tokens, codes, sentence_starts, text_starts = _read(texts)
-    words = list(map(_words, tokens))
+    words = [list(map(sys.intern, _words(token))) for token in tokens]
     sentences = [
         tuple(chain.from_iterable(map(words.__getitem__, codes[start:end].tolist())))
         for start, end in pairwise([*sentence_starts.tolist(), len(codes)])
     ]
+    return [sentences[start:end] for start, end in pairwise([*text_starts.tolist(), len(sentences)])]
+
+
+def _sentences_by_label(texts: Sequence[bytes], labels: Sequence[int]) -> tuple[list[list[Sentence]], ...]:
+    """The new sentences of each clean and each toxic text. Near copies of earlier texts are left out."""
     kept, seen = ([], []), (set(), set())
-    for label, (start, end) in zip(labels, pairwise([*text_starts.tolist(), len(sentences)])):
-        own = dict.fromkeys(filter(None, sentences[start:end]))
+    for label, sentences in zip(labels, chain.from_iterable(map(_sentences, batched(texts, _TEXTS_PER_STEP)))):
+        own = dict.fromkeys(filter(None, sentences))
         new = [sentence for sentence in own if sentence not in seen[label]]
         if 3 * sum(map(len, new)) > 2 * sum(map(len, own)):
             kept[label].append(new)
@@ -233,14 +242,12 @@ def _evidence(clean: Sequence[Sentence], toxic: Sequence[Sentence]) -> dict[str,
 
 
 def _uses(sentences: Sequence[Sentence]) -> Counter:
-    """How often each word is used. A use beside a neighbor that the word has had before may be a copy, and is left out."""
-    uses, neighbors = Counter(), set()
-    for sentence in sentences:
-        pairs = list(map(hash, pairwise(sentence)))
-        is_new = [True, *[pair not in neighbors for pair in pairs], True]
-        uses.update(word for word, sides in zip(sentence, pairwise(is_new)) if all(sides))
-        neighbors.update(pairs)
-    return uses
+    """How often each word is used. A use beside a neighbor that it has had before may be a copy, and is left out."""
+    words = [word for sentence in sentences for word in (*sentence, None)]
+    pairs = np.fromiter(map(hash, pairwise([None, *words, None])), np.int64)
+    is_new = np.fromiter((None in pair for pair in pairwise([None, *words, None])), bool)
+    is_new[np.unique(pairs, return_index=True)[1]] = True
+    return Counter(filter(None, compress(words, is_new[:-1] & is_new[1:])))
 
 
 def _offensive_sentences(toxic: Sequence[Sequence[Sentence]], evidence: dict[str, float]) -> list[list[Sentence]]:
