@@ -33,7 +33,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that a smaller id has, and drop what loses all its text. Rows that tie cut nothing from each other."""
+    """Cut out the passages that a smaller id has, and drop what loses all its text. Ties cut nothing."""
     return drop_repeated_passages(docs, length_column="n_chars")
 
 
