@@ -24,7 +24,9 @@ _AT_PAYMENT = {"event_time": "payment_datetime", "event_id": "payment_id"}
 
 def with_counselor(payments: DataFrame, tables: Tables) -> DataFrame:
     """Add the counselor that the user had at each payment, since when, and their team and manager at that time."""
-    by_user = tables.cuts("user_id", "payments", "opportunities", opportunities="created_at", versions=["opportunities"])
+    by_user = tables.cuts(
+        "user_id", "payments", "opportunities", opportunities="created_at", versions=["opportunities"]
+    )
     events = settled(assignment_events(tables), by_user)
     assignments = settled(version_starts(events, "user_id", "effective_at", ["counselor_id"], by_user), by_user)
     assigned = as_of_join(

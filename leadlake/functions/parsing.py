@@ -83,10 +83,9 @@ def json_fields(line: ColumnLike) -> Column:
 
     def unaltered(fields: Column) -> Column:
         values, originals = F.map_values(fields), F.map_values(F.from_json(line, "map<string,string>"))
-        mended = F.zip_with(values, originals, lambda value, original: F.when(is_nested(value), original).otherwise(value))
+        mended = F.zip_with(values, originals, lambda value, plain: F.when(is_nested(value), plain).otherwise(value))
         altered = F.exists(values, is_nested) & has_fraction
-        names = F.map_keys(fields)
-        return _last_of_repeated_names(names, F.when(altered, mended).otherwise(values))
+        return _last_of_repeated_names(F.map_keys(fields), F.when(altered, mended).otherwise(values))
 
     def only_object(values: Column) -> Column:
         return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull(), unaltered(values[0]))
@@ -103,13 +102,15 @@ def other_fields(line: ColumnLike, fields: ColumnLike, known: Iterable[str]) ->
     marked = F.map_entries(F.from_json(F.regexp_replace(line, _STRING, '"s$1"'), "map<string,string>"))
 
     def as_json(field: Column, marks: Column) -> Column:
-        mark = F.try_element_at(F.filter(marks, lambda other: other["key"] == F.concat(F.lit("s"), field["key"])), F.lit(-1))
+        marked_name = F.concat(F.lit("s"), field["key"])
+        mark = F.try_element_at(F.filter(marks, lambda other: other["key"] == marked_name), F.lit(-1))
         quoted = F.btrim(F.to_json(F.array(field["value"])), F.lit("[]"))
         text = F.when(mark["value"].startswith("s"), quoted).otherwise(field["value"])
         return F.struct(field["key"].alias("name"), text.alias("json"))
 
     def described(found: Column) -> Column:
-        return F.when(F.size(found) > 0, _given(marked, lambda marks: F.transform(found, lambda one: as_json(one, marks))))
+        texts = _given(marked, lambda marks: F.transform(found, lambda field: as_json(field, marks)))
+        return F.when(F.size(found) > 0, texts)
 
     return _given(others, described)
 

@@ -75,7 +75,8 @@ def typed_records(feed: Feed, parsed: DataFrame) -> DataFrame:
     """A feed's records with their typed and their new fields, and which of those for deduplication each names."""
     records = parsed.where((F.col("feed") == feed.name) & F.col("fields").isNotNull())
     named = [flag.alias(name) for name, flag in _named_fields(feed).items()]
-    return records.select(*LINE, "decoded_key", "arrived_at", *typed_fields(feed.fields), new_fields(feed.fields), *named)
+    values = [*typed_fields(feed.fields), new_fields(feed.fields)]
+    return records.select(*LINE, "decoded_key", "arrived_at", *values, *named)
 
 
 def latest_per_file(

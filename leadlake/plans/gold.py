@@ -70,7 +70,7 @@ def load_into_star(lake: Lake, load: Load) -> DataFrame:
 
 
 def catch_up_star(lake: Lake) -> DataFrame:
-    """`load_into_star` for whatever has reached the lake: new bronze files for the histories, else changes in silver."""
+    """`load_into_star` for what has reached the lake: new bronze files for the histories, else changes in silver."""
 
     def extend(history: History) -> None:
         entity = history.entity

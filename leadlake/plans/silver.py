@@ -141,7 +141,8 @@ def upsert_with_actions(table: Table, entity: Entity, rows: DataFrame) -> DataFr
     merge_into_silver(table, entity, rows)
     changes = table.changed_since(before, [entity.key, INGESTED]).groupBy(entity.key).agg(F.sum(SIGN).alias(SIGN))
     action = F.when(F.col(SIGN) == 1, "INSERTED").when(F.col(SIGN) == 0, "UPDATED").otherwise("KEPT")
-    return table.read().join(changes, entity.key, "left").select(*entity.columns, "run_id", action.alias("merge_action"))
+    merged = table.read().join(changes, entity.key, "left")
+    return merged.select(*entity.columns, "run_id", action.alias("merge_action"))
 
 
 def read_published(lake: Lake, entity: Entity) -> DataFrame:

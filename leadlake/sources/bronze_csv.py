@@ -120,8 +120,8 @@ def _by_header(spark: SparkSession, paths: Sequence[str]) -> dict[_Header, list[
 def _first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     """The first line of each of these files that has one. The executors find it in the file's first split."""
     lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n").where("_metadata.file_block_start = 0")
-    placed = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place"))
-    firsts = placed.groupBy("file").agg(F.min_by("value", "place"))
+    placed = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    firsts = placed.groupBy("file_path").agg(F.min_by("value", "place"))
     given = {_without_scheme(path): path for path in paths}
     return {given[_without_scheme(unquote(uri))]: line for uri, line in sorted(firsts.collect())}
 

@@ -75,7 +75,7 @@ def _escaped_uri() -> Column:
 
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str], identity: Column) -> DataFrame:
-    """Number the lines of files that are read in splits: a line's place in its split, plus the lines of those before."""
+    """Number the lines of files that are read in splits: their place in the split, after those before it."""
     lines = spark.read.text(list(map(literal_path, paths)), recursiveFileLookup=True, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -13,7 +13,17 @@ from leadlake.plans.refresh import refresh_silver
 from leadlake.sources.archive import Archive
 from leadlake.sqltext import statement
 from leadlake.streaming.refine import refine_landed
-from tests.support import assert_plain, assert_same, at, crash_before_publishing, frame, put_file, rows_of, run_sql, settings
+from tests.support import (
+    assert_plain,
+    assert_same,
+    at,
+    crash_before_publishing,
+    frame,
+    put_file,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 HOUR = "year=2024/month=03/day=01/hour=09"
 
@@ -132,7 +142,7 @@ def test_a_large_file_is_numbered_across_its_splits(spark, lake):
 
 
 def test_undeclared_fields_reach_the_mirror_with_their_types(spark, lake):
-    record = r'{"payment_id": 2, "a.b": 1, "a.b": "1", "n": 1.50, "on": true, "no": null, "o": {"x": [2.5]}, "s": "[\"é"}'
+    record = r'{"a.b": 1, "a.b": "1", "n": 1.50, "on": true, "no": null, "o": {"x": [2.5]}, "s": "[\"é"}'
     feeds.refine_files(lake, file_lines(spark, "bronze/payments/old", {"payment_id": 1}))
     feeds.refine_files(lake, file_lines(spark, "bronze/payments/new", record, {"tags": []}))
     assert feeds.mirror(lake, PAYMENT_FEED).read().count() == 3

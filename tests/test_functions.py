@@ -79,7 +79,7 @@ def test_json_values_keep_their_spelling(check):
         r'{"a": "\": 1.5,", "b": ": 2.5,\\", "c": 3.5}': {"a": '": 1.5,', "b": ": 2.5,\\", "c": "3.5"},
         '{"a": 1, "A": 2, "a": 3}': {"A": "2", "a": "3"},
         '{"a": "' + r"x\"" * 50_000 + '", "b": 1.0}': {"a": 'x"' * 50_000, "b": "1.0"},
-        '{"region": {"lat": 1.5}, "tags": [2.5], "rate": 0.10}': {"region": '{"lat":1.5}', "tags": "[2.5]", "rate": "0.10"},
+        '{"a": {"lat": 1.5}, "b": [2.5], "c": 0.10}': {"a": '{"lat":1.5}', "b": "[2.5]", "c": "0.10"},
         "{}": {},
     }
     check(parsing.json_fields, cases)

@@ -115,7 +115,9 @@ def test_a_doubled_fact_row_shows_in_the_totals(spark, lake, messy):
     assert totals.row_count == totals.entity_count + 1
 
 
-@pytest.mark.parametrize(("name", "keys"), [("dim_users", ["user_id"]), ("counselor_assignments", ["opportunity_id", "user_id"])])
+@pytest.mark.parametrize(
+    ("name", "keys"), [("dim_users", ["user_id"]), ("counselor_assignments", ["opportunity_id", "user_id"])]
+)
 def test_a_key_with_many_versions_is_sliced_on_a_lake(spark, lake, tmp_path, name, keys):
     versions = [
         dict.fromkeys(("user_id", "opportunity_id"), hour if hour % 3 else 0)

@@ -25,20 +25,22 @@ def test_merges_in_any_order_equal_one_build_and_a_replay_changes_nothing(spark,
     assert_same(read_published(lake, entity), merged)
 
 
+def user(key, hour, **more):
+    return {"user_id": key, "updated_at": at(hour), **more}
+
+
 def test_only_the_ranges_in_which_a_row_wins_are_rewritten(spark, lake):
-    rows = [{"user_id": key, "updated_at": at(1)} for key in (1, 2**22, 2**23)]
-    merge_into_silver(lake.silver("users"), USERS, frame(spark, "users", *rows))
-    before = lake.silver("users").version.folders
-    merge_into_silver(lake.silver("users"), USERS, frame(spark, "users", *rows, {"user_id": 2**22, "updated_at": at(2)}))
-    assert [name for name, paths in lake.silver("users").version.folders.items() if paths != before[name]] == ["key_range=1"]
+    table, rows = lake.silver("users"), [user(key, 1) for key in (1, 2**22, 2**23)]
+    merge_into_silver(table, USERS, frame(spark, "users", *rows))
+    before = table.version.folders
+    merge_into_silver(table, USERS, frame(spark, "users", *rows, user(2**22, 2)))
+    assert [name for name, paths in table.version.folders.items() if paths != before[name]] == ["key_range=1"]
 
 
 def test_a_repair_fills_in_missing_and_stale_rows_and_no_others(spark, lake):
-    def user(key, hour, **more):
-        return {"user_id": key, "updated_at": at(hour), **more}
-
-    merge_into_silver(lake.silver("users"), USERS, frame(spark, "users", user(1, 1), user(2, 1), user(3, 1), user(9, 1)))
-    source = frame(spark, "users", user(1, 1, run_id="again"), user(2, 2), user(3, 1, city="A"), user(4, 1), user(None, 1))
+    merge_into_silver(lake.silver("users"), USERS, frame(spark, "users", *[user(key, 1) for key in (1, 2, 3, 9)]))
+    rows = [user(1, 1, run_id="again"), user(2, 2), user(3, 1, city="A"), user(4, 1), user(None, 1)]
+    source = frame(spark, "users", *rows)
     assert rows_of(repair_silver(lambda _: source, lake, ["users"])) == [
         ("users", 2, "STALE", at(1) + LOCAL, at(2) + LOCAL),
         ("users", 3, "STALE", at(1) + LOCAL, at(1) + LOCAL),
@@ -46,7 +48,8 @@ def test_a_repair_fills_in_missing_and_stale_rows_and_no_others(spark, lake):
     ]
     assert repair_silver(lambda _: source, lake, ["users"]).isEmpty()
     assert lake.silver("users").version.number == 2
-    assert rows_of(spark.read.parquet(f"{lake.silver_root}/users"), "user_id", "run_id") == [(key, "run") for key in (1, 2, 3, 4, 9)]
+    published = spark.read.parquet(f"{lake.silver_root}/users")
+    assert rows_of(published, "user_id", "run_id") == [(key, "run") for key in (1, 2, 3, 4, 9)]
 
 
 def test_merge_actions(spark, lake):
