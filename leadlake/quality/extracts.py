@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlake.entities import CURSOR, DATABASE_TABLES, ENTITIES, FULL_TABLES, INCREMENTAL_TABLES
 from leadlake.functions.columns import or_zero, total
-from leadlake.functions.times import seconds_between
+from leadlake.functions.times import instant, seconds_between
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import union_by_name
 from leadlake.plans.extract import LOOKBACK
