@@ -12,7 +12,9 @@ lossless steps come first, as in suffix sorting by prefix-free parsing (Boucher
 Hashes only ever prove strings different. Equality is decided on the bytes.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,9 @@ from leadlake.llm.census import Holders, distinct_texts, map_with_census, text_d
 from leadlake.llm.corpus import carried, carry, number_in_order, restore, seniority, text_bytes
 from leadlake.llm.spans import covered_bytes, cut_out, merge_spans, no_spans, span
 from leadlake.llm.steps import Store, stored_steps
+from leadlake.operators.latest import union_by_name
 from leadlake.runtime import materialize
 
-_SEED_BYTES = 8
 _MOST_WINDOWS_PER_PHRASE = 256
 _PHRASE = "text_id bigint, earliest bigint, start int, anchor bigint, phrase binary"
 _PHRASE_SCHEMA = pa.schema(
@@ -34,29 +36,29 @@ _PHRASE_SCHEMA = pa.schema(
 )
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 16, waves: int = 4) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` bytes that also occurs in an earlier document.
 
     Returns the documents with `spans` (the maximal removed runs, as offsets in UTF-8), `n_removed` and `kept_bytes`,
     which is binary because a run can end inside a character. Strings are judged on the input and never cross
     documents. Repeats within one document stay, as do those between rows that tie on their id; null ids come last.
     Null, empty and shorter texts lose nothing. Repeated rows get equal results, and other columns pass through.
+
+    The other settings change no result. Doubling starts from at most `seed_bytes` bytes. Different anchors need not be
+    sorted together, so they are sorted in so many `waves`, which divides the disk that the sorts need.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2")
+    if min_bytes < 2 or seed_bytes < 1 or waves < 1:
+        raise ValueError("Need min_bytes >= 2, seed_bytes >= 1 and waves >= 1")
     with stored_steps(docs.sparkSession) as store:
-        texts = store(distinct_texts(docs))
-        phrases = store(
-            map_with_census(
-                texts, lambda text: _parse(text, min_bytes)[0], partial(_shared_phrases, window=min_bytes), _PHRASE
-            )
-        )
+        texts, phrases = _texts_and_phrases(docs, min_bytes, store)
         dictionary = store(
             phrases.groupBy("anchor", "phrase")
             .agg(F.min("earliest").alias("earliest"))
             .withColumn("entry", F.xxhash64("phrase"))
         )
-        repeats = store(_repeated_windows(_rivals(dictionary), min_bytes, store))
+        rivals, lengths = store(_rivals(dictionary)), _prefix_lengths(min_bytes, seed_bytes)
+        in_waves = [rivals.where(F.pmod("anchor", F.lit(waves)) == wave) for wave in range(waves)]
+        repeats = union_by_name([_repeated_windows(entries, lengths, store) for entries in in_waves])
         removed = merge_spans(_covered_ranges(phrases, dictionary, repeats, min_bytes), ["text_id"])
         originals = materialize(
             texts.join(removed, "text_id", "left").select(
@@ -73,36 +75,48 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return restore(rows, docs, "spans", n_removed=covered_bytes(spans), kept_bytes=cut_out(data, spans))
 
 
+def _texts_and_phrases(docs: DataFrame, window: int, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts without their bytes, and those of their phrases that are not unique from the start."""
+    with stored_steps(docs.sparkSession) as store:
+        texts, visit = store(distinct_texts(docs)), partial(_shared_phrases, window=window)
+        phrases = map_with_census(texts, lambda text: _parse(text, window)[0], visit, _PHRASE)
+        return keep(texts.drop("text")), keep(phrases)
+
+
 def _rivals(dictionary: DataFrame) -> DataFrame:
     """The entries that share their anchor with an entry of another document. All others are unique already."""
     owners = dictionary.groupBy("anchor").agg((F.min("earliest") < F.max("earliest")).alias("contested"))
     return dictionary.join(owners.where("contested"), "anchor", "left_semi")
 
 
-def _repeated_windows(entries: DataFrame, window: int, store: Store) -> DataFrame:
+def _prefix_lengths(window: int, seed_bytes: int) -> list[int]:
+    """The length of the seeds, which are their own ranks, and the lengths that the ranks stand for after each sort."""
+    half = (window + 1) // 2
+    return [*(_prefix_lengths(half, seed_bytes) if half > seed_bytes else [half]), window]
+
+
+def _seed_pairs(entries: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The first pairs to sort, at those positions whose ranks some window will be made of."""
+    offset, *later_offsets = (longer - shorter for shorter, longer in pairwise(lengths))
+    shifts = reduce(lambda known, step: known | {shift + step for shift in known}, later_offsets, {0})
+    last_window = F.length("phrase") - lengths[-1]
+    needed = F.array_distinct(F.concat(*[F.sequence(F.lit(shift), last_window + shift) for shift in sorted(shifts)]))
+    left, right = (F.substring("phrase", F.col("position") + shift + 1, lengths[0]) for shift in (0, offset))
+    placed = entries.withColumn("position", F.explode(needed))
+    return placed.select("earliest", "entry", "position", left.alias("left"), right.alias("right"))
+
+
+def _repeated_windows(entries: DataFrame, lengths: Sequence[int], keep: Store) -> DataFrame:
     """Per entry (`earliest`, `entry`), the `positions` of its windows that an entry of an earlier document has too."""
-    length = min(_SEED_BYTES, window - 1)
-    offset = min(length, window - length)
-    position = F.col("position")
-    pairs = entries.select("*", F.explode(F.sequence(F.lit(0), F.length("phrase") - length - offset)).alias("position"))
-    pairs = pairs.select(
-        "earliest",
-        "entry",
-        "position",
-        F.substring("phrase", position + 1, length).alias("left"),
-        F.substring("phrase", position + offset + 1, length).alias("right"),
-    )
-    ranked = _rerank(store(pairs), store)
-    along_entry = Window.partitionBy("earliest", "entry").orderBy("position")
-    while (length := length + offset) < window:
-        offset = min(length, window - length)
-        # A longer prefix can repeat only if no position on the way to its second half has left as unique.
-        unbroken = F.lead("position", offset).over(along_entry) == position + offset
-        right = F.when(unbroken, F.lead("rank", offset).over(along_entry))
-        pairs = ranked.select("earliest", "entry", "position", F.col("rank").alias("left"), right.alias("right"))
-        ranked = _rerank(store(pairs.where(F.col("right").isNotNull())), store)
-    later = ranked.where(F.col("origin") < F.col("earliest"))
-    return later.groupBy("earliest", "entry").agg(F.collect_list("position").alias("positions"))
+    along_entry = Window.partitionBy("entry", "earliest").orderBy("position")
+    with stored_steps(entries.sparkSession) as store:
+        ranked = _rerank(_seed_pairs(entries, lengths), store)
+        for shorter, longer in pairwise(lengths[1:]):
+            right = F.max("rank").over(along_entry.rangeBetween(longer - shorter, longer - shorter))
+            pairs = ranked.select("earliest", "entry", "position", F.col("rank").alias("left"), right.alias("right"))
+            ranked = _rerank(store(pairs.dropna(subset="right")), store)
+        later = ranked.where(F.col("origin") < F.col("earliest"))
+        return keep(later.groupBy("earliest", "entry").agg(F.collect_list("position").alias("positions")))
 
 
 def _rerank(pairs: DataFrame, store: Store) -> DataFrame:

@@ -42,7 +42,7 @@ def test_the_query_equals_brute_force(spark, corpus):
 def test_dense_overlapping_repeats_equal_brute_force(spark, window, alphabet):
     chance = random.Random(window)
     docs = [(chance.randrange(50), "".join(chance.choices(alphabet, k=chance.randrange(150)))) for _ in range(60)]
-    result = remove_repeated_strings(documents(spark, docs), window).toArrow()
+    result = remove_repeated_strings(documents(spark, docs), window, seed_bytes=3, waves=1).toArrow()
     assert_passed_through(result)
     found = [
         (row["doc_id"], row["text"].encode(), [tuple(span.values()) for span in row["spans"]], row["kept_bytes"])
