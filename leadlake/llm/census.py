@@ -2,23 +2,29 @@
 
 A corpus has about as many shingles or anchors as words, and most occur once. They therefore travel packed:
 a block of texts sends each of its distinct keys once, as four bytes, to the bucket that counts it, and hears back
-only about the keys that several texts hold. A key that is in every text costs its bucket one entry per block.
+only about the keys that several texts hold. A key that is in every text costs its bucket one entry per block,
+and blocks grow with the corpus so that this is never more than a few times the usual load of a bucket.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.functions.columns import total
 from leadlake.llm.batches import bound_batches, sorted_distinct
 from leadlake.llm.corpus import project, seniority, text_bytes
 
 KeysOf = Callable[[bytes], np.ndarray]
 Holders = Callable[[np.ndarray], np.ndarray]
 
+# A block has 2 ** so many texts, or more where the corpus would have more blocks than `_MOST_BLOCKS`.
 _BLOCK_BITS = 10
+_MOST_BLOCKS = 4_000_000
 _TEXT_BYTES_PER_BUCKET = 6 << 20
 _PARCEL = "block bigint, bucket bigint, keys binary, counts binary"
 _PARCEL_SCHEMA = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
@@ -52,19 +58,20 @@ def map_with_census(
     About one in 4,000 is too high, because two keys of a bucket agree in the four bytes that are sent.
     """
     bound_batches(texts.sparkSession)
-    buckets = (texts.agg(F.sum("n_bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET + 1
-    blocks = texts.select(F.shiftright("text_id", _BLOCK_BITS).alias("block"), "text_id", "earliest", "text")
+    n_texts, n_bytes = texts.agg(F.count("*"), total("n_bytes")).first()
+    buckets = n_bytes // _TEXT_BYTES_PER_BUCKET + 1
+    block_bits = max(_BLOCK_BITS, (n_texts // _MOST_BLOCKS).bit_length())
+    blocks = texts.select(F.shiftright("text_id", block_bits).alias("block"), "text_id", "earliest", "text")
 
     def shorten(keys: np.ndarray) -> np.ndarray:
         """The bucket in the high half, and the four bytes that are sent in the low half."""
         return ((keys >> 32) * np.uint64(buckets)) >> 32 << 32 | keys & np.uint64(0xFFFFFFFF)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch["block"].to_numpy()
-            for block in np.unique(numbers).tolist():
-                held = [sorted_distinct(keys_of(text)) for text in batch["text"].filter(numbers == block).to_pylist()]
-                yield _questions(block, *np.unique(shorten(np.concatenate(held)), return_counts=True))
+        rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["text"].to_pylist()))
+        for block, own in groupby(rows, itemgetter(0)):
+            held = np.concatenate([sorted_distinct(keys_of(text)) for _, text in own])
+            yield _questions(block, *np.unique(shorten(held), return_counts=True))
 
     def tell(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
