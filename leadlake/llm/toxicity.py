@@ -1,99 +1,11 @@
-"""Toxicity scores from a support vector machine on sentences, with a subsequence kernel and Nyström landmarks.
+"""Scoring documents for toxicity. A `ToxicityModel` is fitted on a bounded sample and then applied to every row."""
 
-The kernel of two sentences sums the `SubsequenceKernel` over all pairs of their distinct words, and is approximated
-through a few hundred landmark words. The machine's margin for a sentence is therefore a bias plus one term per word,
-which a worker computes once per distinct word. A logistic function of a document's worst three margins, fitted to the
-same labels, makes its score (Platt scaling).
-
-Inserted and missing letters are absorbed by the kernel. Digits and punctuation inside a word are ignored, and letters
-that are spaced out are read as one word.
-"""
-
-import math
-import random
-import re
-import string
-import sys
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from itertools import batched, chain, compress, pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.llm.batches import batch_function, sorted_distinct
+from leadlake.llm.batches import batch_function
 from leadlake.llm.corpus import carry, project, restore, text_bytes
-from leadlake.llm.linear_models import fit_logistic, fit_svm, logistic
-from leadlake.llm.string_kernel import SubsequenceKernel
-
-Sentence = tuple[str, ...]
-
-_LONGEST_WORD, _LONGEST_SENTENCE = 40, 48
-_REMEMBERED_WORDS = 700_000
-_TEXTS_PER_STEP = 200
-_STOP = b"\0"
-_AS_FULL_STOP = bytes.maketrans(b"!?", b"..")
-_NOT_LETTERS = (string.punctuation + string.digits).encode()
-_SPACED_LETTERS = re.compile(rb" [a-z] [a-z] (?:[a-z] )+")
-_WORST_SENTENCES = 3
-# The scaling before any is fitted: a worst sentence on the margin scores 0.95 or 0.05.
-_BY_WORST = (3.0, 0.0, 0.0, 0.0)
-# How many times likelier an insult is taken to be in a toxic text than in a clean one.
-_INSULT_ODDS = 50
-# The share of toxic texts that the scaling expects to have all their insults misspelled.
-_DISGUISED_SHARE = 0.1
-
-
-@dataclass(frozen=True)
-class Training:
-    """The model is fitted on at most `texts_per_label` texts of each label, of at most `longest_text` bytes each."""
-
-    texts_per_label: int = 2000
-    longest_text: int = 16_000
-    landmarks: int = 192
-    cost: float = 1.0
-
-
-class ToxicityModel:
-    """The margin of a sentence is `bias` plus, for each word, its kernel values times the `coefficients`."""
-
-    def __init__(
-        self, kernel: SubsequenceKernel, coefficients: np.ndarray, bias: float, scaling: Sequence[float] = _BY_WORST
-    ):
-        self.kernel, self.coefficients, self.bias, self.scaling = kernel, coefficients, bias, np.array(scaling)
-        self._known: dict[bytes, float] = {}
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The score of each whole text, given as UTF-8 bytes."""
-        return pa.array(logistic(self.worst_margins(texts.to_pylist()), self.scaling))
-
-    def worst_margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Per text, its greatest sentence margins in falling order. None is below that of an empty sentence."""
-        tokens, codes, sentence_starts, text_starts = _read(texts)
-        sentences = np.repeat(np.arange(len(sentence_starts)), np.diff(sentence_starts, append=len(codes)))
-        uses = sorted_distinct(sentences << 32 | codes)
-        sums = np.bincount(uses >> 32, self._terms(tokens)[uses & 0xFFFFFFFF])
-        worst = np.zeros((len(texts), _WORST_SENTENCES))
-        for row, own in zip(worst, np.split(sums, text_starts[1:])):
-            row[: len(own)] = np.sort(own)[::-1][:_WORST_SENTENCES]
-        return worst.clip(min=0) + self.bias
-
-    def _terms(self, tokens: Sequence[bytes]) -> np.ndarray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        terms = np.array(list(map(self._known.get, tokens)), float)
-        for places in batched(np.flatnonzero(np.isnan(terms)).tolist(), 8192):
-            new = [tokens[at] for at in places]
-            words = list(map(_words, new))
-            values = (self.kernel(list(chain.from_iterable(words))) * self.coefficients).sum(axis=1)
-            sums = np.bincount(np.repeat(np.arange(len(new)), list(map(len, words))), values, len(new))
-            terms[list(places)] = sums
-            self._known.update(zip(new, sums.tolist()))
-        return terms
+from leadlake.llm.toxicity_model import ToxicityModel, Training, fit_model
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -136,161 +48,3 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _is_toxic() -> Column:
     return F.col("score") >= 0.5
-
-
-def fit_model(texts: Sequence[bytes], labels: Sequence[int], training: Training = Training()) -> ToxicityModel:
-    """The model for a sample that is already in memory."""
-    clean, toxic = _sentences_by_label(texts, labels)
-    if not toxic:
-        return ToxicityModel(SubsequenceKernel([]), np.empty(0, np.float32), bias=-1.0)
-    harmless = [(), *chain.from_iterable(clean)]
-    evidence = _evidence(harmless, list(chain.from_iterable(toxic)))
-    offenses = _offensive_sentences(toxic, evidence)
-    insults = Counter(max(sentence, key=evidence.get) for sentence in chain.from_iterable(offenses))
-    chance = random.Random(0)
-    disguised = [[_misspell(sentence, evidence, chance) for sentence in text] for text in offenses if text]
-    offensive = list(chain(*offenses, *disguised))
-
-    kernel = SubsequenceKernel(_landmarks(insults, harmless, training.landmarks))
-    whitening = kernel.whitening()
-    signs = np.repeat([-1.0, 1.0], [len(harmless), len(offensive)])
-    weights, bias = fit_svm(_features(harmless + offensive, kernel, whitening), signs, training.cost)
-    machine = (kernel, (whitening @ weights).astype(np.float32), bias)
-
-    examples = [*texts, *["\n".join(map(" ".join, text)).encode() for text in disguised]]
-    margins = np.concatenate(list(map(ToxicityModel(*machine).worst_margins, batched(examples, _TEXTS_PER_STEP))))
-    trust = np.repeat([1.0, _DISGUISED_SHARE], [len(texts), len(disguised)])
-    return ToxicityModel(*machine, scaling=fit_logistic(margins, np.array([*labels, *[1] * len(disguised)]), trust))
-
-
-def _read(texts: Iterable[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens, all texts as one run of token numbers, where its sentences begin, and each text's first.
-
-    A sentence begins with a `_STOP` token, or where the one before has grown too long.
-    """
-    marked = []
-    for text in texts:
-        text = b"\n" + text.decode(errors="replace").lower().encode().translate(_AS_FULL_STOP) + b" "
-        text = text.replace(b". ", b"\n").replace(b"\n", b" " + _STOP + b" ").translate(None, _NOT_LETTERS)
-        marked.append(_SPACED_LETTERS.sub(lambda run: b" %b " % run[0].replace(b" ", b""), text).strip())
-    split = pc.ascii_split_whitespace(pa.array(marked, pa.binary()).view(pa.string()))
-    coded = split.values.view(pa.binary()).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    places = np.arange(len(codes), dtype=np.int32)
-    since_stop = places - np.maximum.accumulate(np.where(codes == codes[:1], places, 0))
-    sentence_starts = np.flatnonzero(since_stop % _LONGEST_SENTENCE == 0)
-    text_starts = np.searchsorted(sentence_starts, split.offsets.to_numpy()[:-1])
-    return coded.dictionary.to_pylist(), codes, sentence_starts, text_starts
-
-
-def _words(token: bytes) -> list[str]:
-    """The letters of a token: one word, none, or the parts of an overlong one."""
-    letters = token.decode()
-    if not letters.isalpha():
-        letters = "".join(filter(str.isalpha, letters))
-    if 0 < len(letters) <= _LONGEST_WORD:
-        return [letters]
-    return [letters[start : start + _LONGEST_WORD] for start in range(0, len(letters), _LONGEST_WORD)]
-
-
-def _sentences(texts: Sequence[bytes]) -> list[list[Sentence]]:
-    tokens, codes, sentence_starts, text_starts = _read(texts)
-    words = [list(map(sys.intern, _words(token))) for token in tokens]
-    sentences = [
-        tuple(chain.from_iterable(map(words.__getitem__, codes[start:end].tolist())))
-        for start, end in pairwise([*sentence_starts.tolist(), len(codes)])
-    ]
-    return [sentences[start:end] for start, end in pairwise([*text_starts.tolist(), len(sentences)])]
-
-
-def _sentences_by_label(texts: Sequence[bytes], labels: Sequence[int]) -> tuple[list[list[Sentence]], ...]:
-    """The new sentences of each clean and each toxic text. Near copies of earlier texts are left out."""
-    kept, seen = ([], []), (set(), set())
-    for label, sentences in zip(labels, chain.from_iterable(map(_sentences, batched(texts, _TEXTS_PER_STEP)))):
-        own = dict.fromkeys(filter(None, sentences))
-        new = [sentence for sentence in own if sentence not in seen[label]]
-        if 3 * sum(map(len, new)) > 2 * sum(map(len, own)):
-            kept[label].append(new)
-        seen[label].update(new)
-    return kept
-
-
-def _evidence(clean: Sequence[Sentence], toxic: Sequence[Sentence]) -> dict[str, float]:
-    """For each word of the toxic texts, the log likelihood ratio that it belongs to them rather than to all texts.
-
-    A word with some evidence may borrow that of five of its letters, so the forms of a stem count together.
-    """
-    in_clean, in_toxic = _uses(clean), _uses(toxic)
-    share = (in_toxic.total() + 1) / (in_toxic.total() + in_clean.total() + 2)
-    for_clean = -math.log(_INSULT_ODDS * share + 1 - share)
-    for_toxic = math.log(_INSULT_ODDS) + for_clean
-
-    def stems(word: str) -> set[str]:
-        return {word[start : start + 5] for start in range(len(word) - 4)}
-
-    of_stem = Counter()
-    for counts, weight in ((in_toxic, for_toxic), (in_clean, for_clean)):
-        for word, count in sorted(counts.items()):
-            for stem in stems(word):
-                of_stem[stem] += count * weight
-
-    def of_word(word: str) -> float:
-        own = in_toxic[word] * for_toxic + in_clean[word] * for_clean
-        return own if own <= 0 else 0.1 * own + 0.9 * max([own, *map(of_stem.get, stems(word))])
-
-    return {word: of_word(word) for word in sorted(set(chain.from_iterable(toxic)))}
-
-
-def _uses(sentences: Sequence[Sentence]) -> Counter:
-    """How often each word is used. A use beside a neighbor that it has had before may be a copy, and is left out."""
-    words = [word for sentence in sentences for word in (*sentence, None)]
-    pairs = np.fromiter(map(hash, pairwise([None, *words, None])), np.int64)
-    is_new = np.fromiter((None in pair for pair in pairwise([None, *words, None])), bool)
-    is_new[np.unique(pairs, return_index=True)[1]] = True
-    return Counter(filter(None, compress(words, is_new[:-1] & is_new[1:])))
-
-
-def _offensive_sentences(toxic: Sequence[Sequence[Sentence]], evidence: dict[str, float]) -> list[list[Sentence]]:
-    """Per toxic text, its only sentence or those with a word whose evidence is beyond chance and near its best."""
-    beyond_chance = min(math.log(len(evidence)), max(evidence.values()))
-    offensive = []
-    for text in toxic:
-        strengths = [max(map(evidence.get, sentence)) for sentence in text]
-        needed = max(beyond_chance, max(strengths) / 2) if len(text) > 1 else -math.inf
-        offensive.append([sentence for sentence, strength in zip(text, strengths) if strength >= needed])
-    return offensive
-
-
-def _misspell(sentence: Sentence, evidence: dict[str, float], chance: random.Random) -> Sentence:
-    """The sentence with a letter slipped into its most telling word, as people do to get past a filter."""
-    telling = max(sentence, key=evidence.get)
-    at = chance.randrange(1, max(2, len(telling)))
-    disguised = telling[:at] + chance.choice(telling + string.ascii_lowercase) + telling[at:]
-    return tuple(disguised if word == telling else word for word in sentence)
-
-
-def _landmarks(insults: Counter, clean: Sequence[Sentence], count: int) -> list[str]:
-    """The commonest insults, and for the last third the clean words that are most easily mistaken for them."""
-    telling = dict(insults.most_common(count - count // 3))
-    others = Counter(word for sentence in clean for word in sentence if word not in telling)
-    kernel, words = SubsequenceKernel(list(telling)), list(others)
-    likeness = np.concatenate([np.empty(0), *[kernel(some).sum(axis=1) for some in batched(words, 8192)]])
-    confusion = likeness**2 * np.sqrt(list(others.values()))
-    return [*telling, *[words[at] for at in np.argsort(-confusion, kind="stable")[: count // 3]]]
-
-
-def _features(sentences: Sequence[Sentence], kernel: SubsequenceKernel, whitening: np.ndarray) -> np.ndarray:
-    """The Nyström features of each sentence: the sum of those of its distinct words."""
-    sentences = [tuple(dict.fromkeys(sentence)) for sentence in sentences]
-    features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
-    by_length = sorted(range(len(sentences)), key=lambda at: len(sentences[at]), reverse=True)
-    for places in map(list, batched(by_length, 4096)):
-        group = [sentences[at] for at in places]
-        numbers = {word: number for number, word in enumerate(dict.fromkeys(chain.from_iterable(group)))}
-        vectors = kernel(list(numbers)) @ whitening
-        sums = np.zeros((len(group), whitening.shape[1]), np.float32)
-        for position in range(len(group[0])):
-            column = [numbers[sentence[position]] for sentence in group if len(sentence) > position]
-            sums[: len(column)] += vectors[column]
-        features[places] = sums
-    return features

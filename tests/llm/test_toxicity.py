@@ -11,7 +11,8 @@ import pytest
 
 from leadlake.llm import queries
 from leadlake.llm.string_kernel import SubsequenceKernel
-from leadlake.llm.toxicity import drop_toxic, fit_model, score_toxicity
+from leadlake.llm.toxicity import drop_toxic, score_toxicity
+from leadlake.llm.toxicity_model import fit_model
 from tests.llm.corpora import assert_passed_through, documents, in_order, odd_docs, prose, read_corpus, write_corpus
 from tests.support import rows_of
 
@@ -70,6 +71,13 @@ def test_single_sentences_can_be_labelled():
     assert verdicts(model, "a real nitwit", "a real friend") == [True, False]
 
 
+@pytest.mark.parametrize(
+    ("texts", "labels"), [([b"nitwit"], [1]), ([b"", b"123"], [1, 0]), ([b"same", b"same"], [0, 1]), ([b"fine"], [0])]
+)
+def test_labels_that_teach_next_to_nothing_still_give_a_model(texts, labels):
+    assert verdicts(fit_model(texts, labels), "", "something else") == [False, False]
+
+
 def test_odd_rows_are_scored_and_other_columns_pass_through(spark, model):
     docs = documents(spark, [*odd_docs(), (None, "nitwit"), (30, "nitwit"), (30, "nitwit")])
     scored, kept = score_toxicity(docs, model).toArrow(), drop_toxic(docs, model).toArrow()
