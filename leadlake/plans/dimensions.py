@@ -56,6 +56,8 @@ class History:
         """
         entity, key = self.entity, self.key
         log = lake.state(f"{self.name}_observations", key)
+        if log.exists and not self.table(lake).exists:
+            self.table(lake).overwrite(self._restated(log.read()))
         observed = localize(entity, dated_versions(entity, load, *self.tracked))
         logged = log.read(log.partitions_of(load.dropna(subset=key))) if log.exists else observed.limit(0)
         same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in observed.columns]
@@ -63,12 +65,14 @@ class History:
             partitions, keys = log.partitions_of(news), news.select(key).distinct()
             known = lookup(log.read_or_empty(news, partitions), keys, key, "left_semi")
             with cached(known.union(news)) as touched:
-                cuts = find_cuts(touched.select(key, entity.version))
-                restated = self._intervals(dated_versions(entity, touched, *self.tracked), cuts)
-                self.table(lake).replace_keys(keys, restated)
+                self.table(lake).replace_keys(keys, self._restated(touched))
             if partitions:
                 log.append(news, partitions)
 
+    def _restated(self, observations: DataFrame) -> DataFrame:
+        cuts = find_cuts(observations.select(self.key, self.entity.version))
+        return self._intervals(dated_versions(self.entity, observations, *self.tracked), cuts)
+
     def _intervals(self, versions: DataFrame, cuts: Cuts | None) -> DataFrame:
         cleaned = versions.withColumns({name: clean(name) for name, clean in self.cleaners.items()})
         history = type2_history(cleaned, self.key, self.entity.version, self.tracked, cuts)

@@ -19,7 +19,7 @@ from leadlake.functions.text import or_unknown
 from leadlake.functions.times import instant, to_local, utc_now
 from leadlake.operators.joins import lookup
 from leadlake.operators.latest import first_per_key, union_by_name
-from leadlake.runtime import cached, shuffle_tasks, small_frame, together
+from leadlake.runtime import cached, small_frame, together
 from leadlake.sources.errors import LINE, quarantine
 from leadlake.sources.json_lines import (
     NEW_FIELDS,
@@ -129,8 +129,7 @@ def refine_files(lake: Lake, lines: DataFrame, job: str = ANNOUNCED) -> None:
     A file that was refined before has its output replaced, so this step can be repeated safely.
     """
     outcomes = refined_files(lake, job)
-    once = lines.distinct().repartition(shuffle_tasks(lake.spark), *lines.columns)
-    parsed = routed(once).withColumn("fields", F.when(F.col("feed").isNotNull(), json_fields("line")))
+    parsed = routed(lines.distinct()).withColumn("fields", F.when(F.col("feed").isNotNull(), json_fields("line")))
     with cached(parsed), cached(_summaries(parsed)) as files:
         hour = paths.folder_path(paths.hour_folders_of("decoded_key"))
         places = files.select("feed", hour.alias("hour"), outcomes.partition().alias("month"), "error_types")

@@ -135,10 +135,10 @@ def test_merging_files_in_any_order_or_again_gives_the_same_payments(spark, lake
 
 
 def test_a_large_file_is_numbered_across_its_splits(spark, lake):
-    for name in "ab":
-        put_file(f"{lake.bronze('payments')}/{HOUR}/{name}", "".join(f"{number}\r\n" for number in range(1, 5001)))
+    for name in ("payments/a", "payments/b", "campaigns/c"):
+        put_file(f"{lake.bronze_root}/{name}", "".join(f"{number}\r\n" for number in range(1, 5001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 1}):
-        assert rows_of(lake.feed_lines(), "line_no", "line") == sorted([(n, str(n)) for n in range(1, 5001)] * 2)
+        assert rows_of(lake.feed_lines(), "line_no", "line") == sorted([(n, str(n)) for n in range(1, 5001)] * 3)
 
 
 def test_undeclared_fields_reach_the_mirror_with_their_types(spark, lake):

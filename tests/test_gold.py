@@ -156,6 +156,13 @@ def test_the_fact_notices_a_silver_layer_that_was_built_anew(spark, lake, tmp_pa
     assert rows_of(PAYMENT_FACT.table(lake).read(), "payment_id") == [(2,)]
 
 
+def test_a_history_under_a_new_gold_root_starts_from_its_log(spark, lake, tmp_path):
+    moved = Lake(spark, lake.root, gold_root=str(tmp_path / "elsewhere"))
+    for user, target in enumerate((lake, moved)):
+        USER_HISTORY.merge(target, frame(spark, "users", {"user_id": user, "updated_at": at(1)}))
+    assert rows_of(USER_HISTORY.table(moved).read(), "user_id") == [(0,), (1,)]
+
+
 def test_a_rebuild_replaces_the_star(spark, lake, sample, messy):
     gold.publish_star(Archive(spark, sample), lake)
     assert_same(gold.publish_star(Archive(spark, messy), lake), run_sql(statement("build_gold_star"), messy))
