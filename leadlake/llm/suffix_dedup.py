@@ -9,7 +9,8 @@ lossless steps come first, as in suffix sorting by prefix-free parsing (Boucher
    anchor (minimizer). Equal windows have equal anchors, so a phrase whose anchor is in no other text is unique.
 2. Identical phrases would get identical ranks, so each is sorted once, as an entry of a dictionary.
 
-Hashes only ever prove strings different. Equality is decided on the bytes.
+Texts, phrases and windows are found equal by their bytes. Beyond ruling strings out, a 64-bit hash only tells apart
+the phrases of one document, and SHA-256 the texts of one id.
 """
 
 from collections.abc import Sequence
