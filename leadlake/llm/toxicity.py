@@ -1,12 +1,20 @@
 """Scoring documents for toxicity. A `ToxicityModel` is fitted on a bounded sample and then applied to every row."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm.batches import batch_function
 from leadlake.llm.corpus import carry, project, restore, text_bytes
+from leadlake.llm.string_kernel import SubsequenceKernel
 from leadlake.llm.toxicity_model import ToxicityModel, Training, fit_model
 
+_PARAMETERS = "landmarks array<string>, coefficients array<float>, bias double, scaling array<double>"
+
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model on a sample, bounded by `training`, of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
@@ -24,8 +32,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     )
     texts = project(docs, doc_id=F.col("doc_id"), text=text_bytes()).where(F.length("text") <= training.longest_text)
     sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id").select("text", "toxic").distinct()
-    sample = sample.orderBy(F.xxhash64("text"), "toxic").limit(2 * training.texts_per_label).toArrow()
-    return fit_model(sample["text"].to_pylist(), sample["toxic"].to_pylist(), training)
+    sample = sample.orderBy(F.xxhash64("text"), "toxic").limit(2 * training.texts_per_label).coalesce(1)
+    fitted = sample.mapInArrow(partial(_fit, training=training), _PARAMETERS).collect()
+    if not fitted:
+        return fit_model([], [])
+    ((landmarks, coefficients, bias, scaling),) = fitted
+    return ToxicityModel(SubsequenceKernel(landmarks), np.array(coefficients, np.float32), bias, scaling)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -42,6 +54,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return restore(_scored(docs, model).where(~_is_toxic()), docs)
 
 
+def _fit(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """The `_PARAMETERS` for the sample. Fitting takes a few hundred megabytes, so an executor does it."""
+    rows = [(row["text"], row["toxic"]) for batch in batches for row in batch.to_pylist()]
+    model = fit_model([text for text, _ in rows], [toxic for _, toxic in rows], training)
+    yield pa.record_batch(
+        {
+            "landmarks": pa.array([model.kernel.landmarks], pa.list_(pa.string())),
+            "coefficients": pa.array([model.coefficients], pa.list_(pa.float32())),
+            "bias": [model.bias],
+            "scaling": [model.scaling],
+        }
+    )
+
+
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return carry(docs, score=batch_function(docs.sparkSession, model.score, "double")(text_bytes()))
 
