@@ -123,7 +123,7 @@ def test_size_comes_first_and_an_open_buffer_outlasts_a_restart(spark, lake, tmp
         lines = file_stream(spark).text(f"{tmp_path}/inbox").toDF("line").withColumn("arrived_at", instant(at(5)))
         query = land_buffered(lines, lake, "payments", every="1 hour", max_bytes=3 * len('{"payment_id":1}\n'))
         try:
-            wait_for(lambda: any(progress.numInputRows for progress in query.recentProgress))
+            wait_for(lambda: query.awaitTermination(0.01) or any(batch.numInputRows for batch in query.recentProgress))
             assert rows_of(lake.raw("payments"), "payment_id") == [(key,) for key in range(landed)]
         finally:
             query.stop()
