@@ -1,9 +1,5 @@
 """Each operator with its production settings, on the whole table `documents.parquet` of a folder."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +68,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary records in the shared folder, and describe what is read back from them."""
     folder = work_folder(spark, "records")
     write_records(read_documents(spark, data_dir), folder, training_tokenizer(), END_ID)
-    return read_records(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "bigint")("ids").alias("ids_crc32"),
+    return read_records(spark, folder, packed=True).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -134,8 +127,3 @@ def _removal(kept: str) -> list[Column]:
         F.col("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
     ]
-
-
-def _crc32_of_ids(sequences: pa.Array) -> pa.Array:
-    ids = sequences.values.to_numpy().astype("<u4")
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(sequences.offsets.to_pylist())], pa.int64())

@@ -89,15 +89,16 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None, packed: bool = False) -> DataFrame:
     """Every record's `doc_id`, `start` and `ids`, in the order written or in the random order that a seed fixes.
 
     Only the index is sorted; the ids are fetched by offset where they are needed. Damage raises `CorruptRecord`.
+    If `packed`, the ids are not an array but one binary value of little-endian 32-bit integers.
     """
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
     index = read_index(spark, folder).repartitionByRange(shuffle_tasks(spark), order).sortWithinPartitions(order)
-    fetch = partial(_fetch, shards=Files(spark, folder).address(f"{folder}/shards"))
-    return index.mapInArrow(fetch, "doc_id bigint, start bigint, ids array<int>")
+    fetch = partial(_fetch, shards=Files(spark, folder).address(f"{folder}/shards"), packed=packed)
+    return index.mapInArrow(fetch, f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}")
 
 
 def _checksum(data: bytes) -> bytes:
@@ -141,14 +142,18 @@ def _write_shard(
             bytes_before += n_bytes.sum()
 
 
-def _fetch(batches: Iterator[pa.RecordBatch], shards: str) -> Iterator[pa.RecordBatch]:
+def _fetch(batches: Iterator[pa.RecordBatch], shards: str, packed: bool) -> Iterator[pa.RecordBatch]:
     system, root = _file_system(shards)
     for batch in batches:
         portions = batch["n_bytes"].to_numpy().cumsum() // _READ_BYTES
         for portion in np.unique(portions):
             entries = batch.filter(portions == portion)
             sequences = [ids for run in _adjacent(entries.to_pylist()) for ids in _read_run(system, root, run)]
-            yield entries.select(["doc_id", "start"]).append_column("ids", list_array(sequences, np.int32))
+            if packed:
+                column = pa.array([ids.astype("<u4").tobytes() for ids in sequences])
+            else:
+                column = list_array(sequences, np.int32)
+            yield entries.select(["doc_id", "start"]).append_column("ids", column)
 
 
 def _adjacent(entries: list[dict]) -> list[list[dict]]:
