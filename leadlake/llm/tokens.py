@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import batched, pairwise
@@ -11,12 +13,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from leadlake.llm.batches import batch_function
 from leadlake.llm.corpus import carry, restore, text_bytes
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+# Latin-1 and Cyrillic letters, which Unicode composition leaves alone, followed by any marks that end a clause.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]*)([.,;:!?]*)")
+# Byte-level vocabularies write the bytes that Latin-1 cannot print as the characters from 256 on.
+_STAND_INS = {byte: 256 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,7 +35,9 @@ class LibraryTokenizer:
     """A tokenizer file, read where the job starts and sent along to the executors. No special tokens are added.
 
     Set `by_word` for a tokenizer that drops white space. Its tokens never depend on a neighboring word, so the ids
-    of words can be remembered, which is several times faster.
+    of words can be remembered, which is several times faster. Normalizing and splitting are two thirds of what a new
+    word costs, so where they would only lower its case and part it from its punctuation, it goes straight to the
+    library's model. The ids are the same either way.
     """
 
     def __init__(self, path: str, by_word: bool = False):
@@ -41,21 +50,27 @@ class LibraryTokenizer:
         self._known: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_library"} | {"_known": {}}
+        loaded = ("_library", "_plain_model")
+        return {name: value for name, value in vars(self).items() if name not in loaded} | {"_known": {}}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text, given as UTF-8 bytes."""
         if not self._by_word:
             encodings = (self._library.encode(_decode(text), add_special_tokens=False) for text in texts.to_pylist())
             return [np.array(encoding.ids, self.id_type) for encoding in encodings]
-        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        coded = words.values.view(pa.binary()).dictionary_encode()
-        spelled = pa.array(self._spell(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
-        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, spelled), b"")
+        bounds, words, spellings = self._split(texts)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.take(words)), b"")
         return [np.frombuffer(ids, self.id_type) for ids in joined.to_pylist()]
 
     def count(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(len, self.encode(texts)), pa.int64())
+        """The number of ids of each whole text. By word, that is a sum of lengths and no sequence is put together."""
+        if not self._by_word:
+            return pa.array(map(len, self.encode(texts)), pa.int64())
+        bounds, words, spellings = self._split(texts)
+        lengths = pc.binary_length(spellings).to_numpy() // self.id_type.itemsize
+        before = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(lengths[words.to_numpy()], out=before[1:])
+        return pa.array(np.diff(before[bounds.to_numpy()]))
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -64,12 +79,39 @@ class LibraryTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _plain_model(self) -> Model | None:
+        """The library's model, if the steps before it treat every character of plain words as `_spell_plain` does."""
+        library = self._library
+        added = [token.content for token in library.get_added_tokens_decoder().values()]
+        if library.normalizer is None or library.pre_tokenizer is None or any(map(_PLAIN_WORD.fullmatch, added)):
+            return None
+        singles = [match.groups() for match in map(_PLAIN_WORD.fullmatch, map(chr, range(0x500))) if match]
+        parts = ["".join(characters) for characters in zip(*singles)]
+        pieces = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str("".join(parts)))
+        agrees = [piece for piece, _ in pieces] == [_printable(part.lower().encode()) for part in parts]
+        return library.model if agrees else None
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """Where each text's words begin, each word's number among the distinct ones, and the packed ids of those."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        coded = words.values.view(pa.binary()).dictionary_encode()
+        # Unlike `to_pylist`, the way through NumPy makes no Arrow scalar for each word.
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return words.offsets, coded.indices, pa.array(self._spell(distinct), pa.binary())
+
     def _spell(self, words: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each of these distinct words."""
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # Common words are met early, so the later half is the one least likely to be asked for again.
+            for _ in range(len(self._known) - _REMEMBERED_WORDS // 2):
+                self._known.popitem()
         spelled = list(map(self._known.get, words))
-        for places in batched([at for at, ids in enumerate(spelled) if ids is None], _WORDS_PER_CALL):
+        unknown = [at for at, ids in enumerate(spelled) if ids is None]
+        if self._plain_model is not None:
+            for at in unknown:
+                spelled[at] = self._spell_plain(words[at])
+        for places in batched([at for at in unknown if spelled[at] is None], _WORDS_PER_CALL):
             new = [_decode(words[at]) for at in places]
             encoding = self._library.encode(new, is_pretokenized=True, add_special_tokens=False)
             packed = np.array(encoding.ids, self.id_type).tobytes()
@@ -78,6 +120,20 @@ class LibraryTokenizer:
                 spelled[at] = self._known[words[at]] = packed[start:end]
         return spelled
 
+    def _spell_plain(self, word: bytes) -> bytes | None:
+        """The packed ids of a plain word, whose spellings and punctuations all share the work. None for any other."""
+        if not (plain := _PLAIN_WORD.fullmatch(_decode(word))):
+            return None
+        packed = b""
+        for part in filter(None, plain.groups()):
+            piece = part.lower().encode()
+            if (ids := self._known.get(piece)) is None:
+                found = [token.id for token in self._plain_model.tokenize(_printable(piece))]
+                ids = self._known[piece] = array(self.id_type.char, found).tobytes()
+            packed += ids
+        self._known[word] = packed
+        return packed
+
 
 def count_tokens(docs: DataFrame, tokenizer: LibraryTokenizer) -> DataFrame:
     """The documents with `n_tokens`, which is 0 for a null or empty text. Other columns pass through."""
@@ -87,3 +143,8 @@ def count_tokens(docs: DataFrame, tokenizer: LibraryTokenizer) -> DataFrame:
 
 def _decode(text: bytes) -> str:
     return text.decode(errors="replace")
+
+
+def _printable(piece: bytes) -> str:
+    """Letters or marks as a byte-level vocabulary writes them."""
+    return piece.decode() if piece.isascii() else piece.decode("latin-1").translate(_STAND_INS)

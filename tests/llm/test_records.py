@@ -6,9 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from leadlake.llm import queries
+from leadlake.llm import queries, tokens
 from leadlake.llm.records import CorruptRecord, frame, read_index, read_records, unframe, write_records
 from leadlake.llm.tokens import LibraryTokenizer, tokenizer_file
 from tests import support
@@ -35,6 +35,39 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(library, by_word, tex
     assert [ids.tolist() for ids in encoded] == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(PIECES).map("".join), max_size=4))
+def test_counting_word_by_word_equals_counting_whole_texts(library, by_word, texts):
+    counts = by_word.count(pa.array([text.encode() for text in texts], pa.binary()))
+    assert counts.to_pylist() == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
+def test_plain_words_get_the_ids_of_the_whole_library(library, by_word):
+    assert by_word._plain_model is not None
+    shapes = ("{0}", "{0}{0}.", "Stra{0}e?!", "word{0}", "Word,{0}", "<|{0}ndoftext|>")
+    texts = [" ".join(shape.format(chr(point)) for shape in shapes) for point in range(0x530)]
+    encoded = by_word.encode(pa.array([text.encode() for text in texts]))
+    assert [ids.tolist() for ids in encoded] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_tokenizer_that_keeps_case_takes_no_shortcut(library, tmp_path):
+    cased = Tokenizer.from_str(library.to_str())
+    cased.normalizer = normalizers.NFC()
+    cased.save(str(tmp_path / "cased.json"))
+    (ids,) = LibraryTokenizer(str(tmp_path / "cased.json"), by_word=True).encode(pa.array([b"Some Words, some words."]))
+    assert ids.tolist() == cased.encode("Some Words, some words.", add_special_tokens=False).ids
+
+
+def test_a_full_word_memory_forgets_the_later_words_and_changes_no_ids(library, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 10)
+    tokenizer = queries.training_tokenizer()
+    for first in range(0, 60, 4):
+        text = " ".join(f"word{number}" for number in range(first, first + 6))
+        (ids,) = tokenizer.encode(pa.array([text.encode()]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert b"word0" in tokenizer._known and len(tokenizer._known) <= 10 + 6
+
+
 def test_the_query_reads_back_what_the_library_encodes(spark, corpus, library):
     expected = []
     for doc_id, text in read_corpus(corpus):
