@@ -58,9 +58,9 @@ def write_archive(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, tables: Iterable[str] = TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
