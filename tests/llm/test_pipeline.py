@@ -1,17 +1,34 @@
 from collections import Counter
-from pathlib import Path
+from contextlib import contextmanager
 from unittest import mock
-from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
 from leadlake.llm.queries import read_documents
 from leadlake.runtime import materialize, shared_folder
+from leadlake.sources.files import Files
 from tests.llm.corpora import odd_docs, prose, write_corpus
 from tests.llm.test_toxicity import labelled_docs
 from tests.support import rows_of
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.fixture
+def scratch_folders(monkeypatch) -> list[str]:
+    """The scratch folders that this test's jobs make. Other sessions may have theirs in the same shared folder."""
+    made, scratch = [], Files.scratch
+
+    @contextmanager
+    def noted(files: Files, parent: str):
+        with scratch(files, parent) as folder:
+            made.append(folder)
+            yield folder
+
+    monkeypatch.setattr(Files, "scratch", noted)
+    return made
+
+
+def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, scratch_folders):
     labelled, labels = labelled_docs()
     folder = write_corpus(tmp_path, odd_docs() + labelled, labels)
     stored = []
@@ -36,7 +53,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     texts = rows_of(trimmed.dropna(subset="text"), "doc_id", "text", "n_chars")
     assert [doc_id for doc_id, text, _ in texts if prose(70, 2) in text] == [7]
     assert all(len(text) == n_chars for _, text, n_chars in texts)
-    assert not list(Path(urlparse(shared_folder(spark)).path).glob("leadlake/scratch-*"))
+    assert scratch_folders and not any(map(Files(spark, shared_folder(spark)).exists, scratch_folders))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
