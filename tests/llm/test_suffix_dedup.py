@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from leadlake.llm import queries
+from leadlake.llm import queries, suffix_dedup
 from leadlake.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpora import age, assert_passed_through, documents, in_order, read_corpus
 from tests.support import rows_of
@@ -49,3 +49,40 @@ def test_dense_overlapping_repeats_equal_brute_force(spark, window, alphabet):
         for row in result.to_pylist()
     ]
     assert sorted(found) == sorted(brute_force(docs, window))
+
+
+def found_in(result):
+    return sorted(
+        (row["doc_id"], row["text"].encode(), [tuple(span.values()) for span in row["spans"]], row["kept_bytes"])
+        for row in result.toArrow().to_pylist()
+    )
+
+
+def test_only_a_crowded_passage_is_sorted_position_by_position_across_the_cluster(spark, monkeypatch):
+    chance, sorted_widely, seed_pairs = random.Random(1), set(), suffix_dedup._seed_pairs
+
+    def letters(count):
+        return "".join(chance.choices("abcdefgh", k=count))
+
+    def watched(entries, lengths):
+        sorted_widely.update(row.earliest for row in entries.collect())
+        return seed_pairs(entries, lengths)
+
+    common, rare = letters(80), [letters(80) for _ in range(10)]
+    docs = [(doc_id, letters(30) + passage + letters(30)) for doc_id, passage in enumerate([common] * 40 + rare * 3)]
+    monkeypatch.setattr(suffix_dedup, "_seed_pairs", watched)
+    assert found_in(remove_repeated_strings(documents(spark, docs))) == sorted(brute_force(docs, 50))
+    assert not sorted_widely
+    assert found_in(remove_repeated_strings(documents(spark, docs), waves=1, crowd=10)) == sorted(brute_force(docs, 50))
+    assert sorted_widely and max(sorted_widely) < 40
+
+
+def test_anchors_that_span_several_batches_equal_brute_force(spark):
+    chance, setting = random.Random(2), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = [(chance.randrange(50), "".join(chance.choices("aaab", k=chance.randrange(150)))) for _ in range(60)]
+    spark.conf.set(setting, 7)
+    try:
+        found = found_in(remove_repeated_strings(documents(spark, docs), 16, seed_bytes=3, waves=1, crowd=40))
+    finally:
+        spark.conf.unset(setting)
+    assert found == sorted(brute_force(docs, 16))
