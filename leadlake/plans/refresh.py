@@ -104,22 +104,19 @@ def _merge(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> dict[str,
     require_key_and_version(entity, rows)
     silver, rejects = lake.silver(entity.name), rejected_rows(lake, entity.name)
     bad_line_in = F.col(BAD_LINE_IN) if entity.is_feed else F.lit(None).cast("string")
-    found = rows.agg(
-        F.count("*").alias("read"),
-        F.count_if(~entity.is_usable()).alias("rejected"),
-        F.count(bad_line_in).alias("bad_lines"),
-        F.collect_set(bad_line_in).alias("damaged_files"),
-        F.collect_set(F.when(entity.is_usable(), silver.partition())).alias("partitions"),
-    ).first()
+    groups = rows.groupBy(F.when(entity.is_usable(), silver.partition()), bad_line_in).count().collect()
+    sizes = {partition: count for partition, _, count in groups if partition}
+    bad_lines = {file: count for _, file, count in groups if file}
+    rejected = sum(count for partition, _, count in groups if not partition)
     records, steps = without_bad_lines(rows), {}
-    if found.bad_lines:
-        steps["bad_lines"] = lambda: quarantine_files(lake, entity.name, list(map(unquote, found.damaged_files)))
-    if found.rejected > found.bad_lines and rejects.progress != label:
+    if bad_lines:
+        steps["bad_lines"] = lambda: quarantine_files(lake, entity.name, list(map(unquote, bad_lines)))
+    if rejected > sum(bad_lines.values()) and rejects.progress != label:
         steps["rejects"] = lambda: rejects.append(_judged(entity, records.where(~entity.is_usable())), progress=label)
-    if found.partitions:
-        steps["merge"] = lambda: merge_into_silver(silver, entity, records.drop(RAW_KEY), partitions=found.partitions)
+    if sizes:
+        steps["merge"] = lambda: merge_into_silver(silver, entity, records.drop(RAW_KEY), sizes=sizes)
     together(lake.spark, **steps)
-    return {"read": found.read, "rejected": found.rejected}
+    return {"read": rejected + sum(sizes.values()), "rejected": rejected}
 
 
 def _pass_through(lake: Lake, name: str, rows: DataFrame, label: str) -> dict[str, int]:

@@ -29,6 +29,8 @@ Cleaner = Callable[[str], Column]
 
 INGESTED = "ingested_datetime"
 _STORED = "_stored"
+# From this share of the stored rows on, sorting them all with a batch costs less than picking out its keys twice.
+BULK_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -112,24 +114,35 @@ def flag_repeats(entity: Entity, rows: DataFrame, parent: str) -> DataFrame:
 
 
 def merge_into_silver(
-    table: Table, entity: Entity, rows: DataFrame, now: datetime | None = None, partitions: list[str] | None = None
+    table: Table, entity: Entity, rows: DataFrame, now: datetime | None = None, sizes: Mapping[str, int] | None = None
 ) -> None:
     """Upsert extracted rows by column name. Nothing is deleted.
 
-    The batch meets only the stored rows of its own keys, in the `partitions` that it touches. Only the key ranges in
-    which it wins a row are rewritten, and a batch that wins none publishes nothing.
+    The batch meets only the partitions that it touches; `sizes` has its usable rows in each, if they are known. Only
+    the key ranges in which it wins a row are replaced, and a batch that wins none publishes nothing. A bulk load is
+    sorted together with those ranges and written in one pass. A smaller one is sorted with the rows of its own keys.
     """
     require_key_and_version(entity, rows)
     batch = admit(entity, rows, now)
-    partitions = table.partitions_of(batch) if partitions is None else partitions
+    sizes = table.sizes_of(batch) if sizes is None else sizes
+    partitions = list(sizes)
     if not table.exists:
         table.rewrite(partitions, reconcile(entity, batch))
         return
     stored = table.read(partitions)
-    holders = stored.join(batch.select(entity.key).distinct(), entity.key, "left_semi")
-    rivals = union_by_name([_uncleaned(entity, holders).withColumn(_STORED, F.lit(True)), batch])
+
+    def against(holders: DataFrame) -> DataFrame:
+        return _winners(entity, union_by_name([_uncleaned(entity, holders).withColumn(_STORED, F.lit(True)), batch]))
+
+    merged = against(stored)
+    # One pass cannot restate repeat flags, and would clean a new column in the rows that never had it.
+    suits_one_pass = not RULES[entity.name].repeats_of and set(merged.columns) == {*stored.columns, _STORED}
+    if sizes and suits_one_pass and sum(sizes.values()) >= BULK_SHARE * stored.count():
+        table.revise(partitions, merged.select(*map(column, stored.columns), F.isnull(_STORED).alias("_won")), "_won")
+        return
+    winners = against(stored.join(batch.select(entity.key).distinct(), entity.key, "left_semi"))
     with ExitStack() as caches:
-        changed = caches.enter_context(cached(_winners(entity, rivals).where(F.isnull(_STORED)).drop(_STORED)))
+        changed = caches.enter_context(cached(winners.where(F.isnull(_STORED)).drop(_STORED)))
         if (parent := RULES[entity.name].repeats_of) in changed.columns:
             changed = caches.enter_context(cached(_with_restated_flags(entity, parent, table, stored, changed)))
         table.replace_keys(changed.select(entity.key), changed)

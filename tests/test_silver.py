@@ -1,8 +1,11 @@
 """Merging into silver. The CSV texts, with their deliberately corrupted keys, are made up for the tests."""
 
+from unittest import mock
+
 import pytest
 
 from leadlake.entities import DATABASE_TABLES, ENTITIES, OPPORTUNITIES, REFUNDS, USERS
+from leadlake.plans import silver
 from leadlake.plans.refresh import refresh_silver, rejected_rows, screen_bronze
 from leadlake.plans.repair import repair_silver
 from leadlake.plans.silver import INGESTED, merge_into_silver, read_published, upsert_with_actions
@@ -37,6 +40,23 @@ def test_only_the_ranges_in_which_a_row_wins_are_rewritten(spark, lake):
     assert [name for name, paths in table.version.folders.items() if paths != before[name]] == ["key_range=1"]
 
 
+def test_a_bulk_load_is_merged_in_one_pass_and_a_small_one_by_its_keys(spark, lake):
+    table = lake.silver("users")
+
+    def merge(keys, hour):
+        with mock.patch.object(silver, "cached", wraps=silver.cached) as caching:
+            merge_into_silver(table, USERS, frame(spark, "users", *[user(key, hour, email=" A@X") for key in keys]))
+        return caching.call_count
+
+    merge(range(20), 1)
+    assert (merge(range(10, 30), 2), merge([0, 30], 3), merge([0, 30], 3)) == (0, 1, 1)
+    hours = dict.fromkeys(range(10), 1) | dict.fromkeys(range(10, 30), 2) | {0: 3, 30: 3}
+    stored = rows_of(table.read(), "user_id", "updated_at", "email", RAW + "email")
+    assert stored == [(key, at(hour) + LOCAL, "a@x", " A@X") for key, hour in hours.items()]
+    assert table.version.number == 3
+    assert set(rows_of(table.changed_since(1), "user_id")) == {(key,) for key in (0, *range(10, 31))}
+
+
 def test_a_repair_fills_in_missing_and_stale_rows_and_no_others(spark, lake):
     merge_into_silver(lake.silver("users"), USERS, frame(spark, "users", *[user(key, 1) for key in (1, 2, 3, 9)]))
     rows = [user(1, 1, run_id="again"), user(2, 2), user(3, 1, city="A"), user(4, 1), user(None, 1)]
