@@ -118,6 +118,19 @@ def test_a_refresh_reads_only_new_files_and_shifts_times_once(lake):
     assert rejects == [(None, "NULL_KEY"), ("2", "NO_VERSION"), ("2.5", "BAD_KEY")]
 
 
+def test_an_overlapping_export_is_merged_in_one_pass_and_can_be_repaired(spark, lake):
+    header = "user_id,updated_at,extracted_at\n"
+    land(lake, "users", "a", f"{header}1,2024-01-01 01:00:00,2024-01-01\n2,2024-01-01T01:00,2024-01-01\n")
+    refresh_silver(lake, ["users"])
+    land(lake, "users", "b", f"{header}2,2024-01-01 03:00:00+01,2024-01-02\n3,2024-01-01 02:00:00Z,2024-01-02\n")
+    with mock.patch.object(silver, "cached", wraps=silver.cached) as caching:
+        refresh_silver(lake, ["users"])
+    assert not caching.called
+    source = frame(spark, "users", *[user(key, 2) for key in (1, 2, 3, 4)])
+    repaired = repair_silver(lambda _: source, lake, ["users"])
+    assert rows_of(repaired, "key_id", "finding") == [(1, "STALE"), (4, "MISSING")]
+
+
 def test_silver_gains_new_columns_and_keeps_dropped_ones(lake):
     land(lake, "users", "a", "user_id,email,updated_at\n1, A@X ,2024-01-01\n2, B@X ,2024-01-01\n")
     refresh_silver(lake, ["users"])
