@@ -14,6 +14,9 @@ from leadlake.sources.lake import RAW, Lake
 from leadlake.sources.table import Table
 from leadlake.sources.tables import Tables
 
+# From this share of new rows on, building a key range whole costs less than finding which of its old rows changed.
+NEW_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -48,11 +51,32 @@ class Derived:
         if table.progress == versions:
             table.settle()
         elif table.progress and set(table.progress) <= set(versions):
-            affected = materialize(self._affected_keys(inputs, table))
-            table.replace_keys(affected, self.build(lake.around(self.grain, affected), affected), progress=versions)
+            self._restate(lake, inputs, table, versions)
         else:
             table.overwrite(self.build(lake, None), progress=versions, partitioned=True)
 
+    def _restate(self, lake: Lake, inputs: Mapping[str, Table], table: Table, versions: Mapping[str, int]) -> None:
+        """Build the key ranges that are filling up whole, and in all others only the affected rows."""
+        filling = self._filling_ranges(inputs[self.grain], table)
+        inside = table.partition().isin(filling) if filling else F.lit(False)
+        built = [self.build(lake.within(self.grain, filling), None).where(inside)] if filling else []
+        if {*table.version.folders, *inputs[self.grain].version.folders} == set(filling):
+            table.rewrite(filling, union_by_name(built), versions)
+            return
+        affected = materialize(self._affected_keys(inputs, table).where(~inside))
+        rows = union_by_name([*built, self.build(lake.around(self.grain, affected), affected)])
+        table.replace_keys(affected, rows, progress=versions, whole=filling)
+
+    @staticmethod
+    def _filling_ranges(silver: Table, table: Table) -> list[str]:
+        """The key ranges in which the table lacks at least `NEW_SHARE` of the rows that silver has."""
+        written = silver.written_since(table.progress.get(silver.version.table_id, 0))
+        if not written or silver.version.range_bits != table.version.range_bits:
+            return []
+        wanted = table.sizes_of(silver.read(written))
+        present = table.sizes_of(table.read(wanted))
+        return [name for name, size in wanted.items() if size - present.get(name, 0) >= NEW_SHARE * size]
+
     def _affected_keys(self, inputs: Mapping[str, Table], table: Table) -> DataFrame:
         """The keys that a changed row names, or named before its change. Links take one pass over their columns."""
         direct, linked = [], table.read().withColumn("_affected", F.lit(False))

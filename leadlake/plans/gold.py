@@ -17,7 +17,6 @@ from leadlake.plans.refresh import follow_bronze
 from leadlake.plans.silver import merge_into_silver
 from leadlake.runtime import for_each, small_frame
 from leadlake.sources.lake import Lake, declared_columns, open_tables
-from leadlake.sources.table import SIGN
 from leadlake.sources.tables import Tables
 from leadlake.streaming.bronze import follow_files
 
@@ -111,9 +110,7 @@ def _update_star(lake: Lake, extend: Callable[[History], None]) -> DataFrame:
         else:
             member.update(lake)
         table, identity = member.table(lake), [member.key, START] if name in HISTORIES else [member.key]
-        changes = table.changed_since(before).groupBy(*identity).agg(F.sum(SIGN).alias(SIGN))
-        inserted_updated_deleted = changes.agg(*[F.count_if(F.col(SIGN) == balance) for balance in (1, 0, -1)])
-        return *table.read().agg(*_control_totals(name)).first(), *inserted_updated_deleted.first()
+        return *table.read().agg(*_control_totals(name)).first(), *table.count_changes(before, identity)
 
     return small_frame(lake.spark, for_each(lake.spark, STAR, update), _UPDATE_SCHEMA)
 

@@ -14,6 +14,7 @@ from leadlake.plans.refresh import refresh_silver
 from leadlake.reports import catalog
 from leadlake.sources.archive import Archive
 from leadlake.sources.lake import Lake
+from leadlake.sources.table import Table
 from leadlake.sqltext import statement, statement_names
 from tests.support import (
     LOCAL,
@@ -108,6 +109,18 @@ def test_the_star_catches_up_with_bronze_and_silver(spark, lake):
     assert lake.gold("fact_activities").version.folders["key_range=1"] == bystander
 
 
+def test_a_load_that_doubles_a_fact_is_not_compared_row_by_row_in_silver(spark, lake):
+    def load(users, run):
+        rows = [{"activity_id": key, "user_id": user, "extracted_at": at(run)} for key, user in users.items()]
+        report = gold.load_into_star(lake, {"activities": frame(spark, "activities", *rows)})
+        return rows_of(report.where("table_name = 'fact_activities'"), "row_count", "rows_inserted", "rows_updated")
+
+    assert load({1: None, 2: None}, 1) == [(2, 2, 0)]
+    with mock.patch.object(Table, "changed_since", autospec=True, side_effect=Table.changed_since) as comparing:
+        assert load({1: None, 2: 7, 3: 7, 2**22: 7}, 2) == [(4, 2, 1)]
+    assert not comparing.called
+
+
 def test_a_doubled_fact_row_shows_in_the_totals(spark, lake, messy):
     gold.publish_star(Archive(spark, messy), lake)
     PAYMENT_FACT.table(lake).append(PAYMENT_FACT.table(lake).read().limit(1))
