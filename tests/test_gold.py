@@ -162,6 +162,23 @@ def test_each_kind_of_late_row_restates_only_its_payments(spark, lake):
     assert PAYMENT_FACT.table(lake).version.folders["key_range=1"] == bystander
 
 
+def test_a_load_builds_its_filling_range_whole_and_seeks_affected_payments_only_in_the_others(spark, lake):
+    def payments(*keys):
+        paid = {"amount": 100, "payment_status": "SUCCESS", "payment_datetime": at(9)}
+        return frame(spark, "payments", *[{"payment_id": key, **paid} for key in keys])
+
+    gold.run_load(lake, {"payments": payments(1, 2, 2**22, 2**23)})
+    bystander = PAYMENT_FACT.table(lake).version.folders["key_range=1"]
+    refunds = [{"refund_id": key, "payment_id": key, "refund_amount": 30} for key in (1, 2**23)]
+    with mock.patch.object(Lake, "around", autospec=True, side_effect=Lake.around) as seeking:
+        gold.run_load(lake, {"payments": payments(2**23 + 1), "refunds": frame(spark, "refunds", *refunds)})
+    assert rows_of(seeking.call_args.args[2]) == [(1,)]
+    stored = dict(rows_of(PAYMENT_FACT.table(lake).read(), "payment_id", "net_revenue"))
+    assert stored == {1: 70, 2: 100, 2**22: 100, 2**23: 70, 2**23 + 1: 100}
+    assert PAYMENT_FACT.table(lake).version.folders["key_range=1"] == bystander
+    assert_plain(PAYMENT_FACT.table(lake))
+
+
 def test_the_fact_notices_a_silver_layer_that_was_built_anew(spark, lake, tmp_path):
     for payment in (1, 2):
         rebuilt = Lake(spark, str(tmp_path / str(payment)), gold_root=lake.gold_root)
