@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.entities import ENTITIES
+from leadlake.entities import DATE, ENTITIES, FLAG, INTEGER, TEXT, TIME
+from leadlake.functions.columns import column
 from leadlake.functions.parsing import json_line
 from leadlake.runtime import for_each
 from leadlake.sources import bronze_csv, json_lines
@@ -23,7 +24,7 @@ def land_load(lake: Lake, load: Load) -> None:
 
 def land_once(lake: Lake, name: str, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """`land`, unless these very rows have landed before. Bronze keeps a receipt named after their checksum."""
-    checksum = F.sum(F.xxhash64(json_line(sorted(rows.columns))).cast("decimal(38)"))
+    checksum = F.sum(_row_hash(rows).cast("decimal(38)"))
     count, total = rows.agg(F.count("*"), checksum).first()
     files, receipt = Files(lake.spark, lake.bronze_root), f"{lake.bronze_root}/_receipts/{name}/{count}_{total}"
     if not files.exists(receipt):
@@ -34,7 +35,15 @@ def land_once(lake: Lake, name: str, rows: DataFrame, arrange: Callable[[DataFra
 def land(lake: Lake, name: str, rows: DataFrame) -> None:
     """Add database rows as CSV, or feed records as JSON lines."""
     if ENTITIES[name].is_feed:
-        lines = rows.select(json_line(rows.columns).alias("line"), F.col("extracted_at").alias("arrived_at"))
-        json_lines.write_lines(lines, lake.bronze(name))
+        json_lines.write_records(rows, lake.bronze(name), "extracted_at")
     else:
         bronze_csv.write_runs(rows, lake.bronze(name))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of each non-null value with its name. Only types that Spark hashes loosely or not at all become text."""
+    parts = []
+    for name, kind in sorted(rows.dtypes):
+        value = column(name) if kind in (INTEGER, TEXT, TIME, DATE, FLAG) else json_line([name])
+        parts += [F.when(column(name).isNotNull(), F.xxhash64(F.lit(name))), value]
+    return F.xxhash64(*parts)

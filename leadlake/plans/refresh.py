@@ -61,6 +61,7 @@ def follow_bronze(
     tally = Counter() if tally is None else tally
 
     def absorb(rows: DataFrame, label: str) -> None:
+        rows = _for_merging(entity, rows) if name in RULES else rows
         with cached(rows):
             tally.update(_merge(lake, entity, rows, label) if name in RULES else _pass_through(lake, name, rows, label))
 
@@ -100,8 +101,13 @@ def _judged(entity: Entity, rows: DataFrame) -> DataFrame:
     return rows.withColumns({"raw_id": raw_key, "verdict": verdict(entity, raw_key)}).drop(RAW_KEY)
 
 
-def _merge(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> dict[str, int]:
+def _for_merging(entity: Entity, rows: DataFrame) -> DataFrame:
+    """The rows as they are worth caching: only a reject needs its key as it was spelled."""
     require_key_and_version(entity, rows)
+    return rows.withColumn(RAW_KEY, F.when(~entity.is_usable(), F.col(RAW_KEY))) if RAW_KEY in rows.columns else rows
+
+
+def _merge(lake: Lake, entity: Entity, rows: DataFrame, label: str) -> dict[str, int]:
     silver, rejects = lake.silver(entity.name), rejected_rows(lake, entity.name)
     bad_line_in = F.col(BAD_LINE_IN) if entity.is_feed else F.lit(None).cast("string")
     groups = rows.groupBy(F.when(entity.is_usable(), silver.partition()), bad_line_in).count().collect()

@@ -120,7 +120,8 @@ def merge_into_silver(
 
     The batch meets only the partitions that it touches; `sizes` has its usable rows in each, if they are known. Only
     the key ranges in which it wins a row are replaced, and a batch that wins none publishes nothing. A bulk load is
-    sorted together with those ranges and written in one pass. A smaller one is sorted with the rows of its own keys.
+    sorted together with those ranges, or with all if repeats are flagged across them, and written in one pass. A
+    smaller one is sorted with the rows of its own keys.
     """
     require_key_and_version(entity, rows)
     batch = admit(entity, rows, now)
@@ -129,21 +130,27 @@ def merge_into_silver(
     if not table.exists:
         table.rewrite(partitions, reconcile(entity, batch))
         return
-    stored = table.read(partitions)
+    stored, parent = table.read(partitions), RULES[entity.name].repeats_of
+    flags = F.concat_ws(",", *[name for name in RULES[entity.name].flags if name in stored.columns])
 
     def against(holders: DataFrame) -> DataFrame:
-        return _winners(entity, union_by_name([_uncleaned(entity, holders).withColumn(_STORED, F.lit(True)), batch]))
-
-    merged = against(stored)
-    # One pass cannot restate repeat flags, and would clean a new column in the rows that never had it.
-    suits_one_pass = not RULES[entity.name].repeats_of and set(merged.columns) == {*stored.columns, _STORED}
-    if sizes and suits_one_pass and sum(sizes.values()) >= BULK_SHARE * stored.count():
-        table.revise(partitions, merged.select(*map(column, stored.columns), F.isnull(_STORED).alias("_won")), "_won")
+        """The winners. `_STORED` is null for a row of the batch, and else has the flags that the row had."""
+        return _winners(entity, union_by_name([_uncleaned(entity, holders.withColumn(_STORED, flags)), batch]))
+
+    reach, reached = ({*partitions, *table.version.folders}, table.read()) if parent else (partitions, stored)
+    merged = against(reached)
+    if parent in merged.columns:
+        merged = flag_repeats(entity, merged, parent)
+    # One pass would clean a new column in the rows that never had it.
+    suits_one_pass = set(merged.columns) == {*stored.columns, _STORED}
+    if sizes and suits_one_pass and sum(sizes.values()) >= BULK_SHARE * reached.count():
+        differs = ~flags.eqNullSafe(F.col(_STORED))
+        table.revise(reach, merged.select(*map(column, stored.columns), differs.alias("_differs")), "_differs")
         return
     winners = against(stored.join(batch.select(entity.key).distinct(), entity.key, "left_semi"))
     with ExitStack() as caches:
         changed = caches.enter_context(cached(winners.where(F.isnull(_STORED)).drop(_STORED)))
-        if (parent := RULES[entity.name].repeats_of) in changed.columns:
+        if parent in changed.columns:
             changed = caches.enter_context(cached(_with_restated_flags(entity, parent, table, stored, changed)))
         table.replace_keys(changed.select(entity.key), changed)
 

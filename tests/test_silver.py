@@ -99,6 +99,26 @@ def test_repeat_flags_are_restated_across_partitions(spark, lake):
     assert merge(2**30, payment=8, hour=4, run=3) == {1: "NO", 2**30: "NO"}
 
 
+@pytest.mark.parametrize(("others", "in_one_pass"), [(2, True), (20, False)])
+def test_bulk_and_small_loads_of_refunds_restate_the_same_flags(spark, lake, others, in_one_pass):
+    table = lake.silver("refunds")
+
+    def merge(payments, run):
+        rows = [{"refund_id": key, "payment_id": paid, "extracted_at": at(run)} for key, paid in payments.items()]
+        with mock.patch.object(silver, "cached", wraps=silver.cached) as caching:
+            merge_into_silver(table, REFUNDS, frame(spark, "refunds", *rows))
+        return not caching.called
+
+    unrelated = {2**24 + number: 100 + number for number in range(others)}
+    merge({1: 7, 2**22: 7, 2**22 + 1: 8, 2**23: None} | unrelated, run=1)
+    bystander = table.version.folders["key_range=4"]
+    for _ in range(2):
+        assert merge({1: 8, 2: None}, run=2) == in_one_pass
+        flags = dict(rows_of(table.read(), "refund_id", "payment_id_discrepancy"))
+        assert flags == dict.fromkeys([1, 2, 2**22, *unrelated], "NO") | {2**22 + 1: "YES", 2**23: "YES"}
+        assert (table.version.number, table.version.folders["key_range=4"]) == (2, bystander)
+
+
 def land(lake, name, run, text):
     put_file(f"{lake.bronze(name)}/year=2024/run_id={run}/data.csv", text)
 
